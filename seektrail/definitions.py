@@ -1,7 +1,7 @@
 """Plain SQL definitions of what the jobs return, in DuckDB's dialect.
 
 Each ``.sql`` file lies in the package of its job and states the result directly, without regard
-for scale. The tests hold the Spark jobs to them. A first line ``-- uses: a, b`` names the other
+for scale. The tests hold the Spark jobs to them. A line ``-- uses: a, b`` names the other
 definitions that a file selects from.
 """
 
@@ -21,10 +21,10 @@ def definition(name: str) -> str:
 
     def include(wanted: str) -> None:
         text = files[wanted].read_text(encoding="utf-8")
-        header = text.partition("\n")[0]
-        if header.startswith(_USES):
-            for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(","):
+                    include(used.strip())
         texts.setdefault(wanted, text)
 
     include(name)

@@ -12,7 +12,6 @@ from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, Fold, running, time_slice
 from seektrail.operators.pages import page_visits
 from seektrail.vocabulary import KEYSTROKES, QUERIES, SEARCH_MARKER
-from seektrail.workspace import materialize
 
 
 def search_keystrokes(activity: DataFrame, marker: str = SEARCH_MARKER) -> DataFrame:
@@ -64,13 +63,11 @@ def writing_time(activity: DataFrame) -> DataFrame:
     return counted.groupBy("user_id").agg((F.sum("gap_ms") / SECOND_MS).alias("writing_time_s"))
 
 
-def arrival_gaps(trail: DataFrame) -> DataFrame:
-    """The positive gaps of a `typing_trail` whose order need not follow the client's clock.
+def scan_arrivals(trail: DataFrame) -> DataFrame:
+    """Prepare a `typing_trail`, whose order need not follow client time, for `arrival_gaps`.
 
-    A keystroke is measured from the keystroke that arrived before it, at ``previous_at_ms``. Of
-    the boundaries with a lower client time, the last to arrive decides: if it is not below the
-    previous keystroke, it cuts the gap, and ``cut_at_ms`` tells when it arrived. A gap counts
-    if ``cut_at_ms`` is null.
+    Every row learns how many boundaries arrived before it and which was the last. Keystrokes stay
+    only if they are later than the one that arrived before them, which struct ``gap`` describes.
     """
     is_boundary = F.col("boundary_ms").isNotNull()
     row = F.struct(*ORDER, "ts_ms")
@@ -79,7 +76,7 @@ def arrival_gaps(trail: DataFrame) -> DataFrame:
         "last_boundary": Fold(F.max, F.when(is_boundary, row), inclusive=False),
         "boundaries_before": Fold(F.sum, is_boundary.cast("bigint"), inclusive=False),
     }
-    scanned = materialize(
+    return (
         running(trail, ["user_id"], folds)
         .where("boundary_ms IS NOT NULL OR previous.ts_ms < ts_ms")
         .selectExpr(
@@ -91,6 +88,16 @@ def arrival_gaps(trail: DataFrame) -> DataFrame:
             "IF(boundary_ms IS NULL, struct(origin, previous.ts_ms, previous.at_ms), NULL) AS gap",
         )
     )
+
+
+def arrival_gaps(scanned: DataFrame) -> DataFrame:
+    """The positive typing gaps in the result of `scan_arrivals`, which is read several times.
+
+    A keystroke is measured from the keystroke that arrived before it, at ``previous_at_ms``. Of
+    the boundaries with a lower client time, the last to arrive decides: if it is not below the
+    previous keystroke, it cuts the gap, and ``cut_at_ms`` tells when it arrived. A gap counts
+    if ``cut_at_ms`` is null.
+    """
     keystrokes = scanned.where("gap IS NOT NULL")
     overtaken = F.expr("coalesce(boundary.ts_ms >= ts_ms, false)")
     decided = stack(

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session, and helpers for working in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -40,3 +42,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inherit(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -15,6 +16,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -30,12 +37,16 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of `schema` from a table that a job may not have written to yet."""
-    nothing = spark.createDataFrame([], schema)
     if not glob(spark, path):
-        return nothing
-    return spark.read.schema(schema).parquet(path).selectExpr(*nothing.columns)
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

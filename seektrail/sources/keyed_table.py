@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seektrail.operators.combine import lookup
-from seektrail.sources.files import glob
+from seektrail.sources.files import glob, no_rows
 
 _COMMIT = "commit_id"
 
@@ -47,7 +47,7 @@ class KeyedTable:
         """
         commits = self._commits(before)
         if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         versions = self._scan(commits)
         if matching is not None:
             versions = lookup(versions, matching.distinct(), matching.columns, "left_semi")

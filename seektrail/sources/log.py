@@ -4,7 +4,7 @@ A location is either a path or ``kafka://host:port[,host:port...]``. Kafka needs
 ``spark-sql-kafka`` connector on the class path.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def send_to_kafka(messages: DataFrame, location: str, order: Sequence[str]) -> None:
+    """Send ``msg_key`` and ``msg_value`` to each row's ``topic``, every key's rows in `order`.
+
+    Kafka keeps a key in one partition and in the order sent, so one task sends each key's share
+    of a micro-batch. Bound that share with the job's batch size.
+    """
+    in_order = messages.repartition("topic", "msg_key").sortWithinPartitions(*order)
+    records = in_order.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    records.write.save(format="kafka", **kafka_options(location))
+
+
 def read_log(spark: SparkSession, location: str, topics: Collection[str] = ()) -> DataFrame:
     """Read the given topics. Files can also be read whole, by giving none."""
     if is_kafka(location):

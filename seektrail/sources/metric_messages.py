@@ -14,6 +14,7 @@ from seektrail.vocabulary import PAGE_STAY, TOTAL_PAGE_STAY
 # Older consumers expect single stays and their totals under each other's name.
 SWAPPED_STAY_NAMES = MappingProxyType({PAGE_STAY: TOTAL_PAGE_STAY, TOTAL_PAGE_STAY: PAGE_STAY})
 
+MESSAGE_SCHEMA = "userId string, value double, type string, metadata struct<studyId: string>"
 METRIC_COLUMNS = ("user_id", "metric_type", "metric_value", "study_id")
 
 

@@ -1,0 +1,113 @@
+"""What one micro-batch hands on to the next.
+
+Spark's per-key state operators pass all rows of a key through one task, and a shared login is too
+big for that. So a micro-batch runs the same sliced operators as the batch jobs, and its state is
+simply the few earlier *rows* that still matter: a page's first visit, an enter without an exit,
+the last total. They are kept in keyed tables and put in front of the next batch's rows.
+
+A batch reads the tables as they were before it and commits under its own id. Replaying it after
+a failure therefore sees the same state and replaces the same files.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from seektrail.functions.clock import BEGINNING_MS, END_MS
+from seektrail.session import concurrently
+from seektrail.sources.files import replace_table
+from seektrail.sources.keyed_table import KeyedTable
+
+# Ids of the steps before a stream's first micro-batch and after its last.
+SEED_BATCH_ID = -1
+FINAL_BATCH_ID = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class Store:
+    """A named part of the state, with one row per key."""
+
+    name: str
+    keys: tuple[str, ...]
+
+
+class MicroBatch:
+    """One micro-batch's view of the state.
+
+    The batch moves the stream's clock from `since_ms` to `until_ms`. Earlier batches settled
+    everything before `since_ms`, and no later row will take effect before `until_ms`.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, batch_id: int) -> None:
+        self.spark = spark
+        self.id = batch_id
+        self._state_dir = state_dir
+        self._clock = KeyedTable(spark, f"{state_dir}/clock", (), "until_ms bigint")
+        self._writes: list[Callable[[], None]] = []
+        self.since_ms = BEGINNING_MS
+        if self._clock.exists(before=batch_id):
+            self.since_ms = self._clock.read(before=batch_id).first().until_ms
+        self.until_ms = END_MS if batch_id == FINAL_BATCH_ID else self.since_ms
+
+    def advance(self, instant_ms: int | None) -> None:
+        """Move the clock to an instant. It never moves back."""
+        if instant_ms is not None:
+            self.until_ms = max(self.until_ms, instant_ms)
+
+    def origin(self, *fields: str | Column) -> Column:
+        """An ``origin`` that sorts after those of earlier batches, then by `fields`."""
+        return F.struct(F.lit(self.id).alias("batch_id"), *fields)
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows that stem from this batch and not from the state."""
+        return rows.where(f"origin.batch_id = {self.id}")
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute rows that several steps read. The next batch reuses the folder."""
+        return replace_table(rows, f"{self._state_dir}/staged/{name}")
+
+    def recall(
+        self, store: Store, schema: StructType, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The store's unexpired rows, or only those whose key columns occur in `matching`."""
+        table = self._table(store, StructType(list(schema)).add("expires_ms", "long"))
+        rows = table.read(before=self.id, matching=matching)
+        return rows.where(_alive_at(self.since_ms)).drop("expires_ms")
+
+    def resume(self, store: Store, rows: DataFrame) -> DataFrame:
+        """`rows` together with the stored rows that share a key with them."""
+        return rows.union(self.recall(store, rows.schema, rows.selectExpr(*store.keys)))
+
+    def remember(self, store: Store, rows: DataFrame) -> None:
+        """On commit, store one row per key, until the clock reaches its optional ``expires_ms``."""
+        if "expires_ms" not in rows.columns:
+            rows = rows.withColumn("expires_ms", F.lit(None).cast("bigint"))
+        table = self._table(store, rows.schema)
+        self.on_commit(lambda: table.upsert(rows, self.id, keep=_alive_at(self.until_ms)))
+
+    def hold_back(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Return the new and the waiting rows that the clock has passed; the others wait."""
+        passed = F.col("at_ms") < self.until_ms
+        expires = F.try_add("at_ms", F.lit(1))
+        self.remember(store, rows.where(~passed).withColumn("expires_ms", expires))
+        return rows.union(self.recall(store, rows.schema)).where(passed)
+
+    def on_commit(self, write: Callable[..., None], *arguments) -> None:
+        """Add a write that is safe to repeat to those that `commit` runs."""
+        self._writes.append(partial(write, *arguments))
+
+    def commit(self) -> None:
+        """Write the batch's output and state."""
+        clock = self.spark.sql(f"SELECT bigint({self.until_ms}) AS until_ms")
+        concurrently(self.spark, [*self._writes, partial(self._clock.upsert, clock, self.id)])
+
+    def _table(self, store: Store, schema: StructType) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self._state_dir}/{store.name}", store.keys, schema)
+
+
+def _alive_at(instant_ms: int) -> Column:
+    return F.expr(f"expires_ms IS NULL OR expires_ms > {instant_ms}")

@@ -1,0 +1,226 @@
+"""The nine metrics, advanced by one micro-batch at a time.
+
+Each tracker puts its stored rows in front of the batch, runs the shared operator, and remembers
+the rows that will matter next time.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seektrail.functions.clock import BEGINNING_MS, Expiry
+from seektrail.operators import bookmarks, markers, pages, studies, totals, waits, writing
+from seektrail.operators.combine import lookup, stack
+from seektrail.operators.expiry import accepted_toggles, accepted_visits, resets, surviving_gaps
+from seektrail.operators.ordered import ORDER, first_per_key, last_per_key, with_previous
+from seektrail.operators.pages import USER_PAGE
+from seektrail.operators.totals import measure
+from seektrail.session import concurrently
+from seektrail.streaming.state import MicroBatch, Store
+from seektrail.vocabulary import (
+    CHALLENGE_STARTED,
+    FIRST_QUERY_TIME,
+    IF_QUOTES,
+    METRICS,
+    PAGE_ENTER,
+    PAGE_STAY,
+    PRECISION,
+    RELEVANT_BOOKMARKS,
+    TOTAL_COVER,
+    TOTAL_PAGE_STAY,
+    TOTALS,
+    WRITING_TIME,
+)
+
+STUDIES = Store("studies", ("user_id",))
+SEEN_PAGES = Store("seen_pages", USER_PAGE)
+SET_BOOKMARKS = Store("set_bookmarks", USER_PAGE)
+OPEN_VISITS = Store("open_visits", USER_PAGE)
+TYPING = Store("typing", ("user_id", "boundary_ms"))
+RUNNING_CLOCKS = Store("running_clocks", ("user_id",))
+CURRENT_VALUES = Store("current_values", ("user_id", "metric_type"))
+
+
+@dataclass(frozen=True)
+class Trackers:
+    """The trackers of one micro-batch.
+
+    Attributes:
+        expiry: The sweeps that forget idle totals and old keys; by default there are none.
+        first_gap_in_ms: Count the milliseconds of a total's first typing gap as seconds.
+    """
+
+    batch: MicroBatch
+    activity: DataFrame
+    expiry: Expiry | None = None
+    first_gap_in_ms: bool = False
+
+    def updates(self, metrics: Collection[str] = METRICS) -> DataFrame:
+        """The batch's updates of the given metrics, labelled with their study."""
+        wanted = set(metrics)
+        adders = [
+            adder
+            for adder, feeds in (
+                (self._added_cover, {TOTAL_COVER, PRECISION}),
+                (self._added_bookmarks, {RELEVANT_BOOKMARKS, PRECISION}),
+                (self._added_writing, {WRITING_TIME}),
+                (self._added_stays, {PAGE_STAY, TOTAL_PAGE_STAY}),
+            )
+            if feeds & wanted
+        ]
+        newcomers, *added = concurrently(self.batch.spark, [self.newcomers, *adders])
+
+        parts = [self._running_values(stack(*added))] if added else []
+        if FIRST_QUERY_TIME in wanted:
+            parts.append(self._ticks())
+        if IF_QUOTES in wanted:
+            parts.append(measure(markers.quote_flags(self.activity), IF_QUOTES, "quoted"))
+        if CHALLENGE_STARTED in wanted:
+            parts.append(measure(markers.challenge_starts(self.activity), CHALLENGE_STARTED))
+        measured = self.batch.stage("updates", stack(*parts))
+
+        known = self.batch.recall(STUDIES, newcomers.schema, measured.select("user_id"))
+        labelled = studies.with_study(measured, newcomers.union(known))
+        expires = F.when(F.col("metric_type").isin(*TOTALS, PRECISION), self._deadline())
+        latest = last_per_key(labelled.drop("user_known"), CURRENT_VALUES.keys)
+        self.batch.remember(CURRENT_VALUES, latest.withColumn("expires_ms", expires))
+        return totals.as_metrics(labelled.where(F.col("metric_type").isin(*wanted)))
+
+    def newcomers(self) -> DataFrame:
+        """The first record of each user who had none before."""
+        records = self.batch.resume(STUDIES, studies.study_records(self.activity))
+        first = self.batch.stage("newcomers", self.batch.own(first_per_key(records, STUDIES.keys)))
+        self.batch.remember(STUDIES, first)
+        return first
+
+    def new_pages(self) -> DataFrame:
+        """The visits of pages that their user hasn't seen, or whose key has expired."""
+        visits = pages.page_visits(self.activity).selectExpr(*USER_PAGE, *ORDER)
+        visits = self.batch.resume(SEEN_PAGES, visits)
+        first = accepted_visits(visits, self.expiry) if self.expiry else pages.first_visits(visits)
+        first = self.batch.stage("new_pages", self.batch.own(first))
+        self.batch.remember(SEEN_PAGES, first.withColumn("expires_ms", self._deadline()))
+        return first
+
+    def bookmark_changes(self) -> DataFrame:
+        """The actions that really set or remove a relevant bookmark, with ``delta`` 1 or -1."""
+        toggles = self.batch.resume(SET_BOOKMARKS, bookmarks.toggles(self.activity))
+        if self.expiry:
+            changes = accepted_toggles(toggles, self.expiry)
+        else:
+            changes = bookmarks.transitions(toggles)
+        changes = self.batch.stage("bookmark_changes", self.batch.own(changes))
+
+        is_set = F.col("delta") > 0
+        last = last_per_key(changes, USER_PAGE).withColumns(
+            {
+                "ts_ms": F.col("at_ms"),
+                "opens": is_set,
+                "expires_ms": F.when(is_set, self._deadline()).otherwise(BEGINNING_MS),
+            }
+        )
+        self.batch.remember(SET_BOOKMARKS, last.drop("delta"))
+        return changes
+
+    def _added_cover(self) -> DataFrame:
+        return measure(self.new_pages(), TOTAL_COVER)
+
+    def _added_bookmarks(self) -> DataFrame:
+        return measure(self.bookmark_changes(), RELEVANT_BOOKMARKS, "delta")
+
+    def _added_stays(self) -> DataFrame:
+        visits = pages.page_visits(self.activity).select(*USER_PAGE, *ORDER, "ts_ms", "visit_state")
+        spans = self.batch.stage("spans", pages.visit_spans(self.batch.resume(OPEN_VISITS, visits)))
+        enters = spans.selectExpr(
+            *USER_PAGE,
+            "opened.*",
+            f"'{PAGE_ENTER}' AS visit_state",
+            f"IF(closed IS NULL, NULL, {BEGINNING_MS}) AS expires_ms",
+        )
+        self.batch.remember(OPEN_VISITS, last_per_key(enters, USER_PAGE))
+        return measure(pages.stays(spans), TOTAL_PAGE_STAY, "stay_ms")
+
+    def _added_writing(self) -> DataFrame:
+        trail = writing.typing_trail(self.activity)
+        scanned = writing.scan_arrivals(stack(trail, self._earlier_typing(trail)))
+        gaps = writing.arrival_gaps(self.batch.stage("typing", scanned))
+        if self.expiry:
+            counted = self._gaps_between_sweeps(self.batch.stage("gaps", gaps))
+            trail = self._after_sweeps(trail, counted)
+        else:
+            uncut = measure(gaps.where("cut_at_ms IS NULL"), WRITING_TIME, "gap_ms")
+            counted = self.batch.stage("counted_gaps", uncut)
+        self.batch.remember(TYPING, last_per_key(trail, TYPING.keys))
+        return self.batch.own(counted)
+
+    def _earlier_typing(self, trail: DataFrame) -> DataFrame:
+        """For each user who types now, the last keystroke and the boundaries that can decide.
+
+        A client's clock may be set back, so every boundary stays in the store. But of those below
+        all of a user's new keystrokes, only the last to arrive can decide anything.
+        """
+        keystrokes = trail.where("boundary_ms IS NULL")
+        typists = keystrokes.groupBy("user_id").agg(F.min("ts_ms").alias("lowest_ms"))
+        stored = self.batch.recall(TYPING, trail.schema, keystrokes.select("user_id"))
+        below = F.col("boundary_ms") < F.col("lowest_ms")
+        rivals = lookup(stored, typists, ["user_id"], "inner").withColumns(
+            {"below": below, "above_ms": F.when(~below, F.col("boundary_ms"))}
+        )
+        return last_per_key(rivals, ["user_id", "below", "above_ms"]).selectExpr(*trail.columns)
+
+    def _gaps_between_sweeps(self, gaps: DataFrame) -> DataFrame:
+        """The gaps that count despite the sweeps, together with the stored totals."""
+        schema = measure(gaps, WRITING_TIME).schema
+        held = self.batch.recall(CURRENT_VALUES, schema).where(F.col("metric_type") == WRITING_TIME)
+        both = stack(gaps, held.selectExpr("user_id", *ORDER, "amount AS gap_ms"))
+        counted = measure(surviving_gaps(both, self.expiry), WRITING_TIME, "gap_ms")
+        return self.batch.stage("counted_gaps", counted)
+
+    def _after_sweeps(self, trail: DataFrame, counted: DataFrame) -> DataFrame:
+        """Let the keystrokes and boundaries of users whose total was just forgotten expire."""
+        swept = (
+            resets(counted, self.expiry)
+            .where(F.col("at_ms") <= self.batch.until_ms)
+            .groupBy("user_id")
+            .agg(F.max("at_ms").alias("expires_ms"))
+        )
+        known = trail.union(self.batch.recall(TYPING, trail.schema, swept.select("user_id")))
+        expires = F.expr("IF(at_ms < expires_ms, expires_ms, NULL)")
+        return lookup(known, swept, ["user_id"]).withColumn("expires_ms", expires)
+
+    def _running_values(self, added: DataFrame) -> DataFrame:
+        """The totals and precision after each increment, and the single stays."""
+        continued = self.batch.resume(CURRENT_VALUES, added)
+        if self.first_gap_in_ms:
+            continued = self.batch.stage("inflated", self._inflate_first_gaps(continued))
+        single_stays = added.where(F.col("metric_type") == TOTAL_PAGE_STAY)
+        return stack(
+            self.batch.own(totals.running_values(continued, self.expiry)),
+            measure(single_stays, PAGE_STAY, "amount"),
+        )
+
+    def _inflate_first_gaps(self, added: DataFrame) -> DataFrame:
+        is_gap = F.col("metric_type") == WRITING_TIME
+        begins_total = F.isnull("previous") & (F.col("origin.batch_id") == self.batch.id)
+        if self.expiry:
+            begins_total |= self.expiry.deadline(F.col("previous.at_ms")) <= F.col("at_ms")
+        amount = F.col("amount") * F.when(begins_total, 1000).otherwise(1)
+        gaps = with_previous(added.where(is_gap), ["user_id"], "at_ms").withColumn("amount", amount)
+        return stack(added.where(~is_gap), gaps.drop("previous"))
+
+    def _ticks(self) -> DataFrame:
+        moves = waits.navigations(self.activity)
+        timeout = F.try_add("ts_ms", F.lit(waits.MAX_WAIT_MS + 1))
+        expires = F.when(F.col("is_start"), timeout).otherwise(BEGINNING_MS)
+        last = last_per_key(moves, RUNNING_CLOCKS.keys).withColumn("expires_ms", expires)
+        self.batch.remember(RUNNING_CLOCKS, last)
+
+        clocks = waits.clocks(moves.union(self.batch.recall(RUNNING_CLOCKS, moves.schema)))
+        ticks = waits.ticks(clocks, self.batch.since_ms, self.batch.until_ms)
+        return measure(ticks, FIRST_QUERY_TIME, "waited_ms")
+
+    def _deadline(self) -> Column:
+        """When a row is forgotten; null for never."""
+        return self.expiry.deadline(F.col("at_ms")) if self.expiry else F.lit(None).cast("bigint")
