@@ -1,0 +1,122 @@
+"""Reports with the submitted query as their subject."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seektrail.functions.clock import HOUR_MS
+from seektrail.functions.text import terms
+from seektrail.operators import bookmarks, graph, pages
+from seektrail.operators.combine import lookup, stack
+from seektrail.operators.ordered import ORDER, as_of, with_previous
+from seektrail.sources.archive import read_activity
+from seektrail.vocabulary import BOOKMARKS, QUERIES, VISITS
+
+
+def _credited(events: DataFrame, queries: DataFrame, reach_ms: int) -> DataFrame:
+    """The events that come less than `reach_ms` after their user's latest ``query``."""
+    placed = as_of(events, queries, ["user_id"], "query")
+    return placed.where(F.col("at_ms") - F.col("query.at_ms") < reach_ms)
+
+
+def query_outcomes(spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS) -> DataFrame:
+    """Tell what each query led to before the next one: pages, reading, bookmarks, or nothing."""
+    activity = read_activity(spark, data_dir, QUERIES, VISITS, BOOKMARKS)
+    queries = activity.where(F.col("source") == QUERIES).select("user_id", "at_ms", "seq")
+    events = stack(
+        pages.page_enters(activity).selectExpr("user_id", "at_ms", "url", "at_ms AS open_ms"),
+        pages.page_stays(activity).selectExpr("user_id", "enter_ms AS at_ms", "stay_ms"),
+        bookmarks.additions(activity).selectExpr("user_id", "at_ms", "true AS bookmarked"),
+    )
+    outcomes = (
+        _credited(events, queries, reach_ms)
+        .groupBy(F.col("query.seq").alias("seq"))
+        .agg(
+            F.count_distinct("url").alias("pages_opened"),
+            F.min("open_ms").alias("open_ms"),
+            F.sum("stay_ms").alias("stay_ms"),
+            F.count("bookmarked").alias("bookmarks_added"),
+        )
+    )
+    return (
+        queries.join(outcomes, "seq", "left")
+        .fillna(0, ["pages_opened", "stay_ms", "bookmarks_added"])
+        .selectExpr(
+            "seq",
+            "user_id",
+            "at_ms AS ts_ms",
+            "pages_opened",
+            "(open_ms - at_ms) / 1000 AS first_open_s",
+            "stay_ms / 1000 AS stay_s",
+            "bookmarks_added",
+            "pages_opened = 0 AND bookmarks_added = 0 AS abandoned",
+        )
+    )
+
+
+def query_reformulations(spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS) -> DataFrame:
+    """Classify how each query's terms change those of the user's previous query."""
+    queries = (
+        read_activity(spark, data_dir, QUERIES)
+        .select("seq", "user_id", *ORDER, terms(F.col("query_text")).alias("terms"))
+        .where("size(terms) > 0")
+    )
+    recent = F.col("at_ms") - F.col("previous.at_ms") <= reach_ms
+    shared, now, before = F.col("shared"), F.array_size("terms"), F.array_size("previous.terms")
+    kind = (
+        F.when(F.isnull("previous"), "first")
+        .when((shared == now) & (shared == before), "repeat")
+        .when(shared == before, "narrowed")
+        .when(shared == now, "widened")
+        .when(shared > 0, "changed")
+        .otherwise("new")
+    )
+    return (
+        with_previous(queries, ["user_id"], "seq", "at_ms", "terms")
+        .withColumn("previous", F.when(recent, F.col("previous")))
+        .withColumn("shared", F.array_size(F.array_intersect("terms", "previous.terms")))
+        .select(
+            "seq",
+            "user_id",
+            F.col("previous.seq").alias("previous_seq"),
+            kind.alias("kind"),
+            (shared / (now + before - shared)).alias("similarity"),
+        )
+    )
+
+
+def frequent_query_terms(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+    """Find the terms that occur in at least one of `one_in` queries, and count those queries.
+
+    The counts are exact: partial aggregation already shrinks a frequent term to one row per task.
+    """
+    queries = read_activity(spark, data_dir, QUERIES).where("query_text IS NOT NULL")
+    return (
+        queries.select(F.explode(terms(F.col("query_text"))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("queries"))
+        .where(F.col("queries") * one_in >= queries.agg(F.count("*")).scalar())
+    )
+
+
+def query_page_clusters(spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS) -> DataFrame:
+    """Group queries that lead, directly or through other queries, to the same bookmarked pages."""
+    activity = read_activity(spark, data_dir, QUERIES, BOOKMARKS)
+    key = F.array_join(F.sort_array(terms(F.col("query_text"))), " ").alias("key")
+    queries = activity.where(F.col("source") == QUERIES).select("user_id", "at_ms", "seq", key)
+    # Queries sort before pages, so a component's smallest node is its smallest query.
+    links = (
+        _credited(bookmarks.additions(activity), queries, reach_ms)
+        .where("query.key != ''")
+        .selectExpr(
+            "struct(false AS is_page, query.key AS name) AS src",
+            "struct(true AS is_page, url AS name) AS dst",
+        )
+    )
+    members = graph.connected_components(links).selectExpr("node.*", "component.name AS cluster_key")
+    sizes = members.groupBy("cluster_key").agg(
+        F.count_if(~F.col("is_page")).alias("cluster_queries"),
+        F.count_if("is_page").alias("cluster_pages"),
+    )
+    return lookup(members.where("NOT is_page"), sizes, ["cluster_key"]).selectExpr(
+        "name AS query_key", "cluster_key", "cluster_queries", "cluster_pages"
+    )

@@ -40,14 +40,14 @@ def typing_trail(activity: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def keystroke_gaps(activity: DataFrame) -> DataFrame:
-    """Each search keystroke, in client time, with the typing time that it adds.
+def keystroke_gaps(activity: DataFrame, *columns: str) -> DataFrame:
+    """Each search keystroke, in client time, with `columns` and the typing time that it adds.
 
     ``previous_ms`` is the time of the keystroke before it and ``boundary_ms`` that of the latest
     strictly earlier boundary. ``gap_ms`` is 0 for a keystroke that begins a spell of typing.
     """
     is_boundary = F.col("boundary_ms").isNotNull()
-    trail = typing_trail(activity, "key_code").withColumn("is_boundary", is_boundary)
+    trail = typing_trail(activity, *columns).withColumn("is_boundary", is_boundary)
     folds = {
         "previous_ms": Fold(F.max, F.when(~is_boundary, F.col("ts_ms")), inclusive=False),
         "boundary_ms": Fold(F.max, F.col("boundary_ms"), inclusive=False),
