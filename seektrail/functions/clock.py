@@ -25,6 +25,11 @@ def ceil_to(instant_ms: Column, step_ms: int) -> Column:
     return floor_to(F.try_add(instant_ms, F.lit(step_ms - 1)), step_ms)
 
 
+def elapsed(start: str, end: str) -> Column:
+    """The milliseconds between two columns as a double, which no client's clock can overflow."""
+    return F.expr(f"coalesce(double(try_subtract({end}, {start})), double({end}) - {start})")
+
+
 def utc_date(instant_ms: Column) -> Column:
     """The UTC calendar date of the instant."""
     return F.date_from_unix_date(F.floor(instant_ms / DAY_MS).cast("int"))

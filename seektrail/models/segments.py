@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,7 @@ def searcher_segments(
         for name in _FEATURES
     )
     points = users.select("user_id", F.array(*coordinates).alias("point"))
-    points = points.withColumn("features", array_to_vector(F.col("point")))
-    placed = _best_model(points, segments, restarts).transform(points)
+    placed = _with_segment(points, segments, restarts)
 
     centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES))))
     centres = placed.groupBy("segment").agg(centre.alias("centre"), F.count("*").alias("users"))
@@ -59,8 +58,14 @@ def searcher_segments(
     )
 
 
-def _best_model(points: DataFrame, segments: int, restarts: int) -> KMeansModel:
-    """The tightest of several fits, since k-means stops in whatever optimum is nearest."""
+def _with_segment(points: DataFrame, segments: int, restarts: int) -> DataFrame:
+    """Apply the tightest of several fits, since k-means stops in whatever optimum is nearest."""
+    few = sorted(row.point for row in points.select("point").distinct().take(segments + 1))
+    if len(few) <= segments:
+        number = F.array_position(F.lit(few), F.col("point")) - 1
+        return points.withColumn("segment", number.cast("int"))
+
+    points = points.withColumn("features", array_to_vector(F.col("point")))
     weighted = materialize(points.groupBy("features").count())
     estimators = (
         KMeans(
@@ -75,4 +80,4 @@ def _best_model(points: DataFrame, segments: int, restarts: int) -> KMeansModel:
         for seed in range(restarts)
     )
     models = concurrently(points.sparkSession, (partial(each.fit, weighted) for each in estimators))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

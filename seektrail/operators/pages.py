@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import MINUTE_MS, SECOND_MS, floor_to
+from seektrail.functions.clock import MINUTE_MS, SECOND_MS, elapsed, floor_to
 from seektrail.operators.ordered import ORDER, first_per_key, spans
 from seektrail.vocabulary import PAGE_ENTER, PAGE_EXIT, PAGE_MARKER, VISITS
 
@@ -49,14 +49,14 @@ def visit_spans(visits: DataFrame) -> DataFrame:
 
 def closed_visits(page_spans: DataFrame) -> DataFrame:
     """The closed spans of `visit_spans`, of any length, each placed at its exit."""
-    return page_spans.where("closed IS NOT NULL").selectExpr(
+    closed = page_spans.where("closed IS NOT NULL").selectExpr(
         *USER_PAGE,
         "closed.at_ms",
         "closed.origin",
         "opened.ts_ms AS enter_ms",
         "closed.ts_ms AS exit_ms",
-        "try_subtract(closed.ts_ms, opened.ts_ms) AS stay_ms",
     )
+    return closed.withColumn("stay_ms", elapsed("enter_ms", "exit_ms"))
 
 
 def stays(page_spans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ query or a page visit, lies between them. A pause alone never ends the typing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import HOUR_MS, SECOND_MS, floor_to
+from seektrail.functions.clock import HOUR_MS, SECOND_MS, elapsed, floor_to
 from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, Fold, running, time_slice
 from seektrail.operators.pages import page_visits
@@ -104,14 +104,14 @@ def arrival_gaps(scanned: DataFrame) -> DataFrame:
         keystrokes.where(~overtaken),
         _search_boundaries(keystrokes.where(overtaken), scanned.where("gap IS NULL")),
     )
-    return decided.selectExpr(
+    return decided.withColumn("gap_ms", elapsed("gap.ts_ms", "ts_ms")).selectExpr(
         "user_id",
         "at_ms",
         "gap.origin",
-        "try_subtract(ts_ms, gap.ts_ms) AS gap_ms",
+        "gap_ms",
         "gap.at_ms AS previous_at_ms",
         "IF(boundary.ts_ms >= gap.ts_ms, boundary.at_ms, NULL) AS cut_at_ms",
-    ).where("gap_ms IS NOT NULL")
+    )
 
 
 def _search_boundaries(keystrokes: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -50,9 +50,10 @@ _POINT_REQUEST = "from_ms IS NULL AND to_ms IS NULL"
 def _latest_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     keystrokes = writing.search_keystrokes(activity)
     visits = pages.closed_visits(pages.visit_spans(pages.page_visits(activity)))
+    last_stay = F.max_by("stay_ms", F.struct(*ORDER)).try_cast("bigint")
     return (
         keystrokes.groupBy("user_id").agg(F.max("ts_ms").alias("last_keystroke_ms")),
-        visits.groupBy("user_id").agg(F.max_by("stay_ms", F.struct(*ORDER)).alias("last_stay_ms")),
+        visits.groupBy("user_id").agg(last_stay.alias("last_stay_ms")),
     )
 
 

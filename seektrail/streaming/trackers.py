@@ -192,7 +192,8 @@ class Trackers:
 
     def _running_values(self, added: DataFrame) -> DataFrame:
         """The totals and precision after each increment, and the single stays."""
-        continued = self.batch.resume(CURRENT_VALUES, added)
+        stored = self.batch.recall(CURRENT_VALUES, added.schema, added.select("user_id"))
+        continued = added.union(stored.where(F.col("metric_type").isin(*TOTALS)))
         if self.first_gap_in_ms:
             continued = self.batch.stage("inflated", self._inflate_first_gaps(continued))
         single_stays = added.where(F.col("metric_type") == TOTAL_PAGE_STAY)
