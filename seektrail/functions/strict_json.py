@@ -1,40 +1,52 @@
-"""Strict JSON decoding on top of Spark's variant type.
+"""Strict JSON decoding.
 
-``from_json`` can't tell an absent member from a null or mistyped one, and it accepts text that
-isn't JSON. A variant keeps each member's own type, so every check here is exact.
+Schemas declare two kinds of member. A ``string`` accepts any value: a JSON string is unescaped and
+anything else becomes its JSON text. A ``variant`` keeps the value's own type for the ``as_*``
+functions to check. So a mistyped field never makes a whole document unreadable.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
-def _members_schema(names: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"{name}: variant" for name in names) + ">"
 
+def with_object(rows: DataFrame, name: str, raw: str, members: str) -> DataFrame:
+    """Parse the bytes in column `raw` into a struct `name` with the declared `members`.
 
-def with_object(rows: DataFrame, name: str, raw: str, members: Iterable[str]) -> DataFrame:
-    """Parse the bytes in column `raw` into a struct `name` with one variant per member.
-
-    The struct is null unless the bytes are exactly one JSON object in UTF-8. Of repeated members
-    the last counts, which Spark only allows through a session setting.
+    The struct is null unless the bytes are exactly one JSON object in UTF-8 and every member that
+    is declared as a struct is an object, null or absent. Of repeated members the last counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. Parsing "[text, checksum]" and finding
-    # the checksum in second place shows that nothing does.
-    checksum = F.xxhash64(raw)
+
+    # Spark ignores whatever follows the first value. Putting the text in a list and finding its
+    # checksum in second place shows that nothing does.
+    checksum = F.xxhash64(raw).cast("string")
     text = F.try_validate_utf8(F.col(raw).cast("string"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == checksum
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", _members_schema(members)))
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    schema = f"list array<struct<{members}, checksum: string>>, corrupt string"
+
+    # A member of the wrong shape does no harm if a repeat replaces it. A variant drops it.
+    without_repeats = F.from_json(F.to_json(F.try_parse_json(sealed)), schema, _OPTIONS)
+    parsed = F.col(name)
+    readable = F.isnull(parsed["corrupt"])
+    intact = readable & (F.get(parsed["list"], 1)["checksum"] == checksum)
+    return (
+        rows.withColumn(name, F.from_json(sealed, schema, _OPTIONS))
+        .withColumn(name, F.when(readable, parsed).otherwise(without_repeats))
+        .withColumn(name, F.when(intact, F.get(parsed["list"], 0)))
     )
 
 
-def as_object(member: Column, members: Iterable[str]) -> Column:
-    """A nested object as a struct of variants; null if the member is no object."""
-    return F.try_variant_get(member, "$", _members_schema(members))
+def has_member(raw: str, member: str) -> Column:
+    """Whether the object in column `raw` has the member, even as null."""
+    return F.array_contains(F.json_object_keys(F.col(raw).cast("string")), member)
 
 
 def as_boolean(member: Column) -> Column:
@@ -58,18 +70,6 @@ def as_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
-def as_text(members: Column, name: str, object_json: Column) -> Column:
-    """Member `name` as text: a string unescaped, any other non-null value as JSON.
-
-    A variant sorts nested members and drops trailing zeros, so the rare values that this would
-    alter are read again from `object_json`, the text of the enclosing object.
-    """
-    member = members[name]
-    altered = ~F.schema_of_variant(member).isin("STRING", "VOID", "BIGINT", "BOOLEAN")
-    as_written = F.from_json(object_json, f"{name} string")[name]
-    return F.when(altered, as_written).otherwise(member.try_cast("string"))
-
-
 def extract(rows: DataFrame, keep: Sequence[str], **values: Column) -> DataFrame:
     """Select `keep` and the named values so that later filters don't parse the JSON again.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seektrail.functions.clock import MINUTE_MS, floor_to
 from seektrail.functions.text import terms
-from seektrail.operators.combine import stack
+from seektrail.operators.combine import spread, stack
 from seektrail.sources.archive import read_activity
 from seektrail.sources.files import no_rows
 from seektrail.vocabulary import QUERIES
@@ -60,7 +60,7 @@ def query_topics(
     weight = F.nullif(F.array_max("weights"), F.lit(0.0))
     topic = (F.array_position("weights", weight) - 1).cast("int")
     return (
-        model.transform(queries.hint("rebalance"))
+        model.transform(spread(queries, "seq"))
         .withColumn("weights", vector_to_array(F.col("topicDistribution")))
         .select("seq", "user_id", topic.alias("topic"), weight.alias("weight"))
         .withColumn("topic_terms", F.get(F.lit(labels), "topic"))
@@ -76,10 +76,10 @@ def _fit(uses: DataFrame, vocabulary: list[str], topics: int, iterations: int) -
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     sittings = (
         uses.join(known, "term", "left_semi")
-        .groupBy("user_id", floor_to(F.col("ts_ms"), _SITTING_MS))
+        .groupBy("user_id", floor_to(F.col("ts_ms"), _SITTING_MS).alias("sitting_ms"))
         .agg(F.collect_set("term").alias("terms"))
     )
-    documents = materialize(vectorizer.transform(sittings).select("features"))
+    documents = materialize(vectorizer.transform(spread(sittings, "user_id", "sitting_ms")))
     lda = LDA(
         k=topics,
         maxIter=iterations,

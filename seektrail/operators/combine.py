@@ -30,3 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition for rows that are small now but costly to expand.
+
+    Adaptive execution would merge them into a few tasks, because it only sees their present size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,7 +1,7 @@
 """Graph algorithms over an edge list with the columns ``src`` and ``dst``.
 
 Every step is a join or an aggregate, so no task holds a hub's neighbours, and every iteration
-ends in a checkpoint, so a lost executor costs one iteration at most.
+ends in a written table, so a lost executor costs one iteration at most.
 """
 
 from itertools import count

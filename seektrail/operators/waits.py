@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import BEGINNING_MS, END_MS, MINUTE_MS, SECOND_MS, ceil_to
+from seektrail.operators.combine import spread
 from seektrail.operators.ordered import ORDER, with_next
 from seektrail.vocabulary import PAGE_ENTER, RESULTS_MARKER, SEARCH_PAGE, VISITS
 
@@ -44,8 +45,9 @@ def ticks(
     last = F.least(
         F.try_add("ts_ms", F.lit(max_wait_ms)), F.least("next.at_ms", F.lit(until_ms)) - 1
     )
-    instants = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(tick_ms))))
-    return started.select("user_id", instants.alias("at_ms"), "origin", "ts_ms").selectExpr(
+    ticking = spread(started.where(first <= last), "origin")
+    instants = F.explode(F.sequence(first, last, F.lit(tick_ms)))
+    return ticking.select("user_id", instants.alias("at_ms"), "origin", "ts_ms").selectExpr(
         "user_id", *ORDER, "at_ms - ts_ms AS waited_ms"
     )
 

@@ -31,20 +31,16 @@ from seektrail.vocabulary import APP_EVENTS, BOOKMARKS, KEYSTROKES, QUERIES, SOU
 # The topic that carries each kind of activity.
 DEFAULT_TOPICS = MappingProxyType({source: source for source in SOURCES})
 
-# The fields of a message: text fields by the column they fill, then the typed ones.
-_TEXT_FIELDS = {
-    "claimed_user_id": "userId",
-    "study_id": "studyId",
-    "url": "url",
-    "visit_state": "state",
-    "bookmark_action": "action",
-    "query_text": "query",
-    "event_type": "type",
-    "event_source": "source",
-}
-_WRAPPED_TIME = "localTimeStamp"
-_FLAT_TIME = "localTimestamp"
-_FIELDS = (*_TEXT_FIELDS.values(), "relevant", "userMade", "keyCode")
+# The fields of a message. Wrapped and flat messages spell the client's time differently.
+_FIELDS = (
+    "userId: string, studyId: string, url: string, state: string, action: string, query: string,"
+    " type: string, source: string, relevant: variant, userMade: variant, keyCode: variant"
+)
+_MESSAGE = f"payload: struct<{_FIELDS}, localTimeStamp: variant>, {_FIELDS}, localTimestamp: variant"
+_CHANGE_EVENT = (
+    "operationType: string,"
+    " fullDocument: struct<username: string, url: string, state: string, localTimestamp: variant>"
+)
 
 _REQUIRED = {
     VISITS: ("url", "visit_state", "ts_ms"),
@@ -79,40 +75,32 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
     """
     sources = F.create_map(*(F.lit(x) for source, topic in topics.items() for x in (topic, source)))
     subscribed = log.where(F.col("topic").isin(*topics.values()))
-    parsed = strict_json.with_object(
-        subscribed, "top", "msg_value", ("payload", *_FIELDS, _FLAT_TIME)
-    )
-    wrapped = F.col("top.payload").isNotNull()
-    payload = strict_json.as_object(F.col("top.payload"), (*_FIELDS, _WRAPPED_TIME))
-    unwrapped = parsed.withColumns(
-        {
-            "source": sources[F.col("topic")],
-            "arrival_ms": F.unix_millis("msg_ts"),
-            "fields": F.when(wrapped, payload).otherwise(F.col("top").dropFields("payload")),
-        }
+    parsed = strict_json.with_object(subscribed, "body", "msg_value", _MESSAGE).withColumns(
+        {"source": sources[F.col("topic")], "arrival_ms": F.unix_millis("msg_ts")}
     )
+    wrapped = F.isnotnull("body.payload")
+
+    def field(name: str) -> Column:
+        return F.expr(f"IF(body.payload IS NULL, body.{name}, body.payload.{name})")
 
-    fields = F.col("fields")
-    text = F.col("msg_value").cast("string")
-    fields_json = F.when(wrapped, F.from_json(text, "payload string")["payload"]).otherwise(text)
-    client_time = (
-        F.when(F.col("source") == BOOKMARKS, F.col("arrival_ms"))
-        .when(wrapped, strict_json.as_integer(fields[_WRAPPED_TIME], "bigint"))
-        .otherwise(strict_json.as_number(F.col("top")[_FLAT_TIME], "bigint"))
-    )
-    texts = {
-        column: strict_json.as_text(fields, name, fields_json)
-        for column, name in _TEXT_FIELDS.items()
-    }
     typed = strict_json.extract(
-        unwrapped,
+        parsed,
         [*log.columns, "source", "arrival_ms"],
-        well_formed=fields.isNotNull(),
-        ts_ms=client_time,
-        relevant=strict_json.as_boolean(fields["relevant"]),
-        user_made=strict_json.as_boolean(fields["userMade"]),
-        key_code=strict_json.as_integer(fields["keyCode"], "int"),
-        **texts,
+        well_formed=wrapped | F.isnotnull("body") & ~strict_json.has_member("msg_value", "payload"),
+        claimed_user_id=field("userId"),
+        study_id=field("studyId"),
+        url=field("url"),
+        ts_ms=F.when(F.col("source") == BOOKMARKS, F.col("arrival_ms"))
+        .when(wrapped, strict_json.as_integer(F.col("body.payload.localTimeStamp"), "bigint"))
+        .otherwise(strict_json.as_number(F.col("body.localTimestamp"), "bigint")),
+        visit_state=field("state"),
+        bookmark_action=field("action"),
+        relevant=strict_json.as_boolean(field("relevant")),
+        user_made=strict_json.as_boolean(field("userMade")),
+        key_code=strict_json.as_integer(field("keyCode"), "int"),
+        query_text=field("query"),
+        event_type=field("type"),
+        event_source=field("source"),
     )
     return (
         typed.withColumn("user_id", F.coalesce(key_text(), "claimed_user_id"))
@@ -150,24 +138,18 @@ def typed_rows(decoded: DataFrame, source: str) -> DataFrame:
 def decode_change_events(log: DataFrame) -> DataFrame:
     """The visits inside messages whose payload is a database insert event, held as a string."""
     payloads = strict_json.extract(
-        strict_json.with_object(log, "top", "msg_value", ["payload"]),
+        strict_json.with_object(log, "body", "msg_value", "payload: variant"),
         log.columns,
-        payload=strict_json.as_string(F.col("top.payload")),
+        payload=strict_json.as_string(F.col("body.payload")),
     ).where("payload IS NOT NULL")
-    members = ["username", "url", "state", _FLAT_TIME]
-    events = strict_json.with_object(
-        payloads, "event", "payload", ["operationType", "fullDocument"]
-    ).withColumn("document", strict_json.as_object(F.col("event.fullDocument"), members))
-
-    document = F.col("document")
-    document_json = F.from_json("payload", "fullDocument string")["fullDocument"]
+    document = F.col("event.fullDocument")
     visits = strict_json.extract(
-        events,
+        strict_json.with_object(payloads, "event", "payload", _CHANGE_EVENT),
         ["msg_partition", "msg_offset"],
-        operation=strict_json.as_string(F.col("event.operationType")),
-        user_id=F.coalesce(key_text(), strict_json.as_text(document, "username", document_json)),
-        url=strict_json.as_text(document, "url", document_json),
-        visit_state=strict_json.as_text(document, "state", document_json),
-        ts_ms=strict_json.as_number(document[_FLAT_TIME], "bigint"),
+        operation=F.col("event.operationType"),
+        user_id=F.coalesce(key_text(), document["username"]),
+        url=document["url"],
+        visit_state=document["state"],
+        ts_ms=strict_json.as_number(document["localTimestamp"], "bigint"),
     )
     return visits.where("operation = 'insert'").drop("operation").dropna()

@@ -41,19 +41,15 @@ def encode(metrics: DataFrame, topics: Mapping[str, str], *keep: str | Column) -
 
 def decode(log: DataFrame) -> DataFrame:
     """Add the metric's columns to each message, and a ``status`` as for activity messages."""
-    parsed = strict_json.with_object(
-        log, "top", "msg_value", ["userId", "value", "type", "metadata"]
-    ).withColumn("metadata", strict_json.as_object(F.col("top.metadata"), ["studyId"]))
-    top, text = F.col("top"), F.col("msg_value").cast("string")
-    metadata_json = F.from_json(text, "metadata string")["metadata"]
+    members = "userId: string, value: variant, type: string, metadata: variant"
     typed = strict_json.extract(
-        parsed,
+        strict_json.with_object(log, "body", "msg_value", members),
         log.columns,
-        well_formed=top.isNotNull(),
-        user_id=F.coalesce(key_text(), strict_json.as_text(top, "userId", text)),
-        metric_type=strict_json.as_text(top, "type", text),
-        metric_value=strict_json.as_number(top["value"], "double"),
-        study_id=strict_json.as_text(F.col("metadata"), "studyId", metadata_json),
+        well_formed=F.isnotnull("body"),
+        user_id=F.coalesce(key_text(), "body.userId"),
+        metric_type=F.col("body.type"),
+        metric_value=strict_json.as_number(F.col("body.value"), "double"),
+        study_id=F.try_variant_get("body.metadata", "$.studyId", "string"),
     )
     status = (
         F.when(F.isnull("msg_value"), "empty")

@@ -7,27 +7,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seektrail.sources.files import replace_table
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="seektrail-"))
-    return configured or context.getCheckpointDir()
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="seektrail-"))
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared space, for a job that was given no output location."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the shared space, below one folder for the whole Spark application."""
+    application = f"seektrail-{spark.sparkContext.applicationId}"
+    return f"{shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared space, where they outlive any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once, as a table in the shared space, where they outlive any executor.
+
+    Unlike a checkpoint, a Parquet table lets later steps skip columns and plan by its real size.
+    """
+    return replace_table(rows, scratch_dir(rows.sparkSession, "step"))
 
 
 @contextmanager
