@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from seektrail.functions.clock import MINUTE_MS, utc_date
 from seektrail.operators.combine import lookup, side_by_side
 from seektrail.operators.ordered import Fold, running
-from seektrail.plans.ingestion import decoded_activity
-from seektrail.sources import log
+from seektrail.sources import activity_messages, log
 from seektrail.sources.archive import OWN_COLUMNS, read_activity
 from seektrail.vocabulary import APP_EVENTS, KEYSTROKES, QUERIES, VISITS
 
@@ -72,7 +71,7 @@ def identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users whose key differs from their id, or who have several partitions or studies."""
     keyed_partition = F.when(F.isnotnull("msg_key"), F.col("msg_partition")).alias("partition")
     return (
-        log.accepted(decoded_activity(spark, data_dir))
+        log.accepted(activity_messages.read_decoded(spark, log.activity_log(data_dir)))
         .groupBy("user_id", keyed_partition, "study_id")
         .agg(
             F.count("*").alias("messages"),

@@ -112,7 +112,8 @@ def query_page_clusters(spark: SparkSession, data_dir: str, reach_ms: int = HOUR
             "struct(true AS is_page, url AS name) AS dst",
         )
     )
-    members = graph.connected_components(links).selectExpr("node.*", "component.name AS cluster_key")
+    components = graph.connected_components(links)
+    members = components.selectExpr("node.*", "component.name AS cluster_key")
     sizes = members.groupBy("cluster_key").agg(
         F.count_if(~F.col("is_page")).alias("cluster_queries"),
         F.count_if("is_page").alias("cluster_pages"),

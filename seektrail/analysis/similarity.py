@@ -71,9 +71,8 @@ def _candidates(elements: DataFrame, threshold: float) -> DataFrame:
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
-    pairs = lookup(
-        buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket"), ["bucket"], "inner"
-    )
+    left, right = (buckets.toDF(side, f"size_{side}", "bucket") for side in ("a", "b"))
+    pairs = lookup(left, right, ["bucket"], "inner")
     compatible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     return pairs.where("a < b").where(compatible).drop("bucket").distinct()
 

@@ -11,7 +11,10 @@ WITH counts AS (
 kept AS (
     SELECT user_id, start_ms
     FROM attempt_records
-    WHERE relevant AND user_made AND url IS NOT NULL AND bookmark_action IN ('Bookmark', 'Unbookmark')
+    WHERE relevant
+        AND user_made
+        AND url IS NOT NULL
+        AND bookmark_action IN ('Bookmark', 'Unbookmark')
     GROUP BY user_id, start_ms, url
     HAVING last(bookmark_action ORDER BY ts_ms, seq) = 'Bookmark'
 ),

@@ -4,7 +4,8 @@ WITH spans AS (
         seq,
         user_id,
         ts_ms,
-        least(ts_ms + 3600000, lead(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq)) AS end_ms
+        least(ts_ms + 3600000, lead(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq))
+            AS end_ms
     FROM search_queries
     WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL
 )

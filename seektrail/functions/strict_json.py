@@ -21,7 +21,8 @@ def with_object(rows: DataFrame, name: str, raw: str, members: str) -> DataFrame
     """Parse the bytes in column `raw` into a struct `name` with the declared `members`.
 
     The struct is null unless the bytes are exactly one JSON object in UTF-8 and every member that
-    is declared as a struct is an object, null or absent. Of repeated members the last counts.
+    is declared as a struct is an object, null or absent. Of repeated members the last counts;
+    for variants Spark allows them only through a session setting, which is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 

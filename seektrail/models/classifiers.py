@@ -83,13 +83,14 @@ def challenge_success_model(
     is_early = F.col("ts_ms") - F.col("user_id.start_ms") < early_ms
     early = owned.where(is_early)
     early_queries = F.count_if(is_early & (F.col("source") == QUERIES)).alias("early_queries")
+    early_marks = bookmarks.relevant_bookmarks(bookmarks.toggles(early))
     counts = ["early_queries", "early_cover", "early_bookmarks"]
     examples = (
         side_by_side(
             ["user_id"],
             owned.groupBy("user_id").agg(early_queries),
             pages.total_cover(pages.page_visits(early)).toDF("user_id", "early_cover"),
-            bookmarks.relevant_bookmarks(bookmarks.toggles(early)).toDF("user_id", "early_bookmarks"),
+            early_marks.toDF("user_id", "early_bookmarks"),
             bookmarks.relevant_bookmarks(bookmarks.toggles(owned)),
         )
         .fillna(0)
@@ -113,7 +114,9 @@ def _fold(time: str, test_from_ms: int) -> Column:
     return F.when(F.isnull("label"), "unlabelled").otherwise(labelled)
 
 
-def _learn(name: str, examples: DataFrame, features: list[str], output_dir: str | None) -> DataFrame:
+def _learn(
+    name: str, examples: DataFrame, features: list[str], output_dir: str | None
+) -> DataFrame:
     """Fit on the train fold, save and report, and score all examples. Features are SQL."""
     output_dir = output_dir or scratch_dir(examples.sparkSession, name)
     examples = materialize(examples)

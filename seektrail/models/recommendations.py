@@ -46,9 +46,9 @@ def page_recommendations(
     suggestions = replace_table(suggestions, f"{output_dir}/suggestions")
 
     outcomes = paths.where(held_out).join(suggestions, list(USER_PAGE), "left")
-    users, hits = F.count("*"), F.count("place")
-    figures = (users.alias("users"), hits.alias("hits"), F.try_divide(hits, users).alias("hit_share"))
-    report("page_recommendations", outcomes.agg(*figures), output_dir)
+    counts = outcomes.agg(F.count("*").alias("users"), F.count("place").alias("hits"))
+    figures = counts.withColumn("hit_share", F.try_divide("hits", "users"))
+    report("page_recommendations", figures, output_dir)
     return suggestions
 
 

@@ -48,10 +48,11 @@ def searcher_segments(
     points = users.select("user_id", F.array(*coordinates).alias("point"))
     placed = _with_segment(points, segments, restarts)
 
-    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES))))
+    axes = range(len(_FEATURES))
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
     centres = placed.groupBy("segment").agg(centre.alias("centre"), F.count("*").alias("users"))
     centres = replace_table(centres, f"{output_dir}/centres")
-    squares = ((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in range(len(_FEATURES)))
+    squares = ((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes)
     # One row per segment, so it is safe to broadcast.
     return placed.join(F.broadcast(centres), "segment").select(
         "user_id", "segment", F.sqrt(sum(squares)).alias("distance")

@@ -19,6 +19,8 @@ _SCHEMA = "seq bigint, user_id string, topic int, weight double, topic_terms str
 _SITTING_MS = 10 * MINUTE_MS
 _DOCUMENTS_PER_ITERATION = 50_000
 _TERMS_PER_LABEL = 5
+# The vocabulary is broadcast, so the length of its terms is bounded as well as their number.
+_MAX_TERM_LENGTH = 100
 
 
 def query_topics(
@@ -42,7 +44,8 @@ def query_topics(
     )
     uses = queries.select("user_id", "ts_ms", F.explode("terms").alias("term"))
     common = (
-        uses.groupBy("term")
+        uses.where(F.length("term") <= _MAX_TERM_LENGTH)
+        .groupBy("term")
         .agg(F.count_distinct("user_id").alias("users"))
         .where("users >= 2")
         .orderBy(F.desc("users"), "term")

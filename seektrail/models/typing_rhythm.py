@@ -46,10 +46,10 @@ def typing_anomalies(
     typists = materialize(_rhythms(activity).join(_jumps(activity), "user_id", "left").fillna(0))
 
     quartiles = F.percentile_approx("spread", [0.25, 0.5, 0.75])
-    deviation = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, F.lit(_MIN_DEVIATION))
+    deviation = (quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS
     usual = typists.where(F.col("gaps") >= min_gaps).agg(
         quartiles[1].alias("spread"),
-        deviation.alias("spread_deviation"),
+        F.greatest(deviation, F.lit(_MIN_DEVIATION)).alias("spread_deviation"),
         F.percentile_approx(F.col("jumps") / F.col("gaps"), 0.75).alias("jump_rate"),
     )
     usual = replace_table(usual, f"{output_dir}/usual_rhythm").first()

@@ -6,7 +6,7 @@ ends in a written table, so a lost executor costs one iteration at most.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seektrail.operators.combine import lookup, stack
@@ -37,12 +37,14 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     # An empty loop on each node keeps those that receive nothing in the result.
     shares = materialize(shares.union(everyone.selectExpr("node", "node AS dst", "0D AS share")))
     for _ in range(iterations):
+        passed_on = Observation()
         received = materialize(
             lookup(shares, scores, ["node"], "inner")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.expr("sum(share * score)").alias("received"))
+            .observe(passed_on, F.sum("received").alias("total"))
         )
-        stranded = 1 - received.agg(F.sum("received")).first()[0]
+        stranded = 1 - passed_on.get["total"]
         score = (1 - damping + damping * stranded) / size + damping * F.col("received")
         scores = received.select("node", score.alias("score"))
     return scores

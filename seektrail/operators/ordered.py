@@ -73,13 +73,13 @@ def running(
     )
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(_SLICE, *keys)
         .agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.combine(name).over(earlier) for name, fold in folds.items()})
         .dropna(how="all", subset=list(folds))
         .withColumn("_real", F.lit(False))
     )
-    within = Window.partitionBy(*keys, _SLICE).orderBy("_real", *order)
+    within = Window.partitionBy(_SLICE, *keys).orderBy("_real", *order)
     results = {
         name: fold.combine(name).over(
             within.rowsBetween(Window.unboundedPreceding, 0 if fold.inclusive else -1)
@@ -118,7 +118,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
 def _with_neighbour(rows: DataFrame, keys: Sequence[str], name: str, shifted: Column) -> DataFrame:
     # The first and last row of each slice move to the key's null slice, where they meet the rows
     # across the cut. All other rows have found their neighbour in the first pass.
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*ORDER)
+    within = Window.partitionBy(_SLICE, *keys).orderBy(*ORDER)
     inner = F.lag("at_ms").over(within).isNotNull() & F.lead("at_ms").over(within).isNotNull()
     return (
         rows.withColumn(_SLICE, time_slice(rows))
@@ -136,14 +136,14 @@ def spans(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
     is null for a span that is still open.
     """
     earlier = (
-        Window.partitionBy(*keys, _SLICE)
+        Window.partitionBy(_SLICE, *keys)
         .orderBy(F.coalesce("closed", "opened"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def join_pieces(pieces: DataFrame) -> DataFrame:
         numbered = pieces.withColumn("_closings", F.count("closed").over(earlier))
-        return numbered.groupBy(*keys, _SLICE, "_closings").agg(
+        return numbered.groupBy(_SLICE, *keys, "_closings").agg(
             F.min("opened").alias("opened"), F.min("closed").alias("closed")
         )
 

@@ -9,9 +9,9 @@ from seektrail.operators.combine import stack
 from seektrail.operators.expiry import accepted_toggles, accepted_visits, resets, surviving_gaps
 from seektrail.operators.ordered import Fold, running
 from seektrail.operators.totals import as_metrics, measure
-from seektrail.plans.ingestion import decoded_metrics
 from seektrail.sources import metric_messages
 from seektrail.sources.archive import read_activity
+from seektrail.sources.log import metric_log
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
@@ -28,7 +28,8 @@ from seektrail.workspace import materialize
 
 def merged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published updates that keep a user's metrics from expiring."""
-    return metric_messages.typed_rows(decoded_metrics(spark, data_dir, *WATCHED_TOPICS))
+    decoded = metric_messages.read_decoded(spark, metric_log(data_dir), WATCHED_TOPICS)
+    return metric_messages.typed_rows(decoded)
 
 
 def metric_last_update(spark: SparkSession, data_dir: str, expiry: Expiry = Expiry()) -> DataFrame:
@@ -87,6 +88,7 @@ def expire_idle_metrics(spark: SparkSession, data_dir: str, expiry: Expiry = Exp
         "resets": Fold(F.sum, F.isnull("origin").cast("bigint")),
     }
     replayed = running(stack(added, resets(added, expiry)), ["user_id", "metric_type"], folds)
-    return as_metrics(replayed.where("origin IS NOT NULL")).selectExpr(
-        "user_id", "metric_type", "origin.seq", "at_ms AS ts_ms", "resets + 1 AS life", "metric_value"
+    updates = as_metrics(replayed.where("origin IS NOT NULL")).withColumnRenamed("at_ms", "ts_ms")
+    return updates.selectExpr(
+        "user_id", "metric_type", "origin.seq", "ts_ms", "resets + 1 AS life", "metric_value"
     )

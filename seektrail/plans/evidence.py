@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seektrail.operators import bookmarks, pages, totals, waits, writing
 from seektrail.operators.combine import stack
+from seektrail.operators.ordered import ORDER, as_of
 from seektrail.sources.archive import read_activity
 from seektrail.vocabulary import BOOKMARKS, KEYSTROKES, PAGE_STAY, QUERIES, VISITS, WRITING_TIME
 
@@ -83,6 +84,22 @@ def boundary_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keystroke_boundary_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for each search keystroke, the last query or page visit strictly before it."""
+    activity = read_activity(spark, data_dir, KEYSTROKES, QUERIES, VISITS)
+    keystrokes = writing.search_keystrokes(activity)
+    just_before = keystrokes.selectExpr("seq", "user_id", "ts_ms", "ts_ms - 1 AS at_ms")
+    boundaries = writing.boundaries(activity).select("user_id", *ORDER)
+    return as_of(just_before, boundaries, ["user_id"], "boundary").selectExpr(
+        "seq",
+        "user_id",
+        "ts_ms",
+        "boundary.at_ms AS boundary_ms",
+        "boundary.origin.source_table AS boundary_table",
+        "boundary.origin.seq AS boundary_seq",
+    )
+
+
 def keystroke_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each search keystroke its latest earlier boundary and the typing time it adds."""
     gaps = writing.keystroke_gaps(read_activity(spark, data_dir, KEYSTROKES, QUERIES, VISITS))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from seektrail.operators import markers, studies, totals, waits
 from seektrail.operators.combine import stack
-from seektrail.plans.ingestion import decoded_metrics
 from seektrail.sources import archive, metric_messages
 from seektrail.sources.files import replace_table
-from seektrail.sources.log import POSITION
+from seektrail.sources.log import POSITION, metric_log
 from seektrail.sources.metric_messages import METRIC_COLUMNS
 from seektrail.vocabulary import (
     BOOKMARKS,
@@ -85,7 +84,8 @@ def write_metrics(
 
 def enrich_with_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the study that the archive knew at the time beside each published metric's own."""
-    published = metric_messages.typed_rows(decoded_metrics(spark, data_dir))
+    decoded = metric_messages.read_decoded(spark, metric_log(data_dir))
+    published = metric_messages.typed_rows(decoded)
     labelled = studies.with_study(
         published.withColumnRenamed("study_id", "published_study_id"),
         studies.first_studies(archive.read_activity(spark, data_dir)),

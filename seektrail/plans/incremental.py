@@ -44,10 +44,10 @@ class IncrementalMetrics:
     def apply(self, load_name: str, activity: DataFrame) -> bool:
         """Apply one load, unless one of this name is in the ledger. Tell whether it was new."""
         ledger = self.applied_loads()
-        number, repeats = ledger.agg(F.count("*"), F.count_if(ledger.load_name == load_name)).first()
-        if repeats:
+        if not ledger.where(F.col("load_name") == load_name).isEmpty():
             return False
 
+        number = ledger.count()
         loaded = replace_table(activity, f"{self._records_dir}/load_number={number}", "source")
         users = materialize(loaded.select("user_id").distinct())
         records = self._spark.read.schema(activity.schema).parquet(self._records_dir)

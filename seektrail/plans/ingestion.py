@@ -16,31 +16,14 @@ from seektrail.vocabulary import APP_EVENTS, BOOKMARKS, KEYSTROKES, QUERIES, VIS
 from seektrail.workspace import cached, scratch_dir
 
 
-def decoded_activity(
-    spark: SparkSession,
-    data_dir: str,
-    topics: Mapping[str, str] = DEFAULT_TOPICS,
-    strict: bool = False,
-) -> DataFrame:
-    """The distinct activity messages, decoded. If `strict`, an invalid one fails the read."""
-    raw = log.read_log(spark, log.activity_log(data_dir), topics.values())
-    decoded = activity_messages.decode(log.distinct_messages(raw), topics)
-    return log.require_valid(decoded) if strict else decoded
-
-
-def decoded_metrics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    """The distinct messages of the given metric topics, or of all, decoded."""
-    raw = log.read_log(spark, log.metric_log(data_dir), topics)
-    return metric_messages.decode(log.distinct_messages(raw))
-
-
 def validate_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sort activity messages into a valid and a rejected folder, and give each one's status."""
     output_dir = output_dir or scratch_dir(spark, "validation")
     verdict = F.when(F.col("status") == "ok", "valid").otherwise("rejected").alias("verdict")
-    checked = decoded_activity(spark, data_dir).select(*log.RAW_COLUMNS, "status", verdict)
+    decoded = activity_messages.read_decoded(spark, log.activity_log(data_dir))
+    checked = decoded.select(*log.RAW_COLUMNS, "status", verdict)
     stored = replace_table(checked, f"{output_dir}/messages", "verdict")
     return stored.select(*log.POSITION, "status")
 
@@ -49,17 +32,17 @@ def read_activity_log(
     spark: SparkSession, data_dir: str, topics: Mapping[str, str] = DEFAULT_TOPICS
 ) -> DataFrame:
     """Report what each partition holds, and where a strict read of it would stop."""
+    location = log.activity_log(data_dir)
     partition = ["topic", "msg_partition"]
     stops = (
-        log.rejected(decoded_activity(spark, data_dir, topics))
+        log.rejected(activity_messages.read_decoded(spark, location, topics))
         .groupBy(*partition)
         .agg(
             F.min("msg_offset").alias("stop_offset"),
             F.min_by("status", "msg_offset").alias("stop_status"),
         )
     )
-    raw = log.read_log(spark, log.activity_log(data_dir), topics.values())
-    positions = raw.select(*log.POSITION).distinct()
+    positions = log.read_log(spark, location, topics.values()).select(*log.POSITION).distinct()
     report = (
         lookup(positions, stops, partition)
         .groupBy(*partition, "stop_offset", "stop_status")
@@ -76,7 +59,9 @@ def read_activity_log(
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, source: str) -> DataFrame:
     output_dir = output_dir or scratch_dir(spark, source)
-    with cached(decoded_activity(spark, data_dir, {source: DEFAULT_TOPICS[source]})) as decoded:
+    topic = {source: DEFAULT_TOPICS[source]}
+    decoded = activity_messages.read_decoded(spark, log.activity_log(data_dir), topic)
+    with cached(decoded):
         replace_table(log.rejected(decoded), f"{output_dir}/quarantine/{source}")
         typed = activity_messages.typed_rows(decoded, source)
         return replace_table(typed, f"{output_dir}/{source}")
@@ -126,6 +111,6 @@ def recover_change_events(
 def read_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode published metric topics into a typed table, and quarantine unreadable messages."""
     output_dir = output_dir or scratch_dir(spark, "metrics")
-    with cached(decoded_metrics(spark, data_dir)) as decoded:
+    with cached(metric_messages.read_decoded(spark, log.metric_log(data_dir))) as decoded:
         replace_table(log.rejected(decoded), f"{output_dir}/quarantine/metrics")
         return replace_table(metric_messages.typed_rows(decoded), f"{output_dir}/metrics")

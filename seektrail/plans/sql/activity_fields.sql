@@ -31,10 +31,12 @@ SELECT
     fields ->> '$.query' AS query_text,
     fields ->> '$.type' AS event_type,
     fields ->> '$.source' AS event_source,
-    CASE WHEN json_type(fields, '$.relevant') = 'BOOLEAN' THEN (fields ->> '$.relevant')::BOOLEAN END
-        AS relevant,
-    CASE WHEN json_type(fields, '$.userMade') = 'BOOLEAN' THEN (fields ->> '$.userMade')::BOOLEAN END
-        AS user_made,
+    CASE
+        WHEN json_type(fields, '$.relevant') = 'BOOLEAN' THEN (fields ->> '$.relevant')::BOOLEAN
+    END AS relevant,
+    CASE
+        WHEN json_type(fields, '$.userMade') = 'BOOLEAN' THEN (fields ->> '$.userMade')::BOOLEAN
+    END AS user_made,
     CASE
         WHEN json_type(fields, '$.keyCode') LIKE '%INT' THEN try_cast(fields ->> '$.keyCode' AS INT)
     END AS key_code,

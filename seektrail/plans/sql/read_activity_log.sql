@@ -1,6 +1,8 @@
 -- uses: validate_messages
 WITH stopped AS (
-    SELECT *, min(msg_offset) FILTER (status <> 'ok') OVER (PARTITION BY topic, msg_partition) AS stop
+    SELECT
+        *,
+        min(msg_offset) FILTER (status <> 'ok') OVER (PARTITION BY topic, msg_partition) AS stop
     FROM validate_messages
 )
 SELECT

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import DAY_MS, floor_to
-from seektrail.operators import pages, studies, totals, writing
-from seektrail.operators.combine import lookup, side_by_side
-from seektrail.operators.ordered import ORDER, as_of
+from seektrail.operators import bookmarks, pages, studies, totals, waits, writing
+from seektrail.operators.combine import lookup, side_by_side, stack
+from seektrail.operators.ordered import ORDER, as_of, last_per_key
 from seektrail.operators.ranges import points_in_ranges
 from seektrail.plans.history import metric_history
 from seektrail.plans.metrics import cover_per_minute
 from seektrail.sources.archive import read_activity, read_requests
 from seektrail.sources.files import replace_table
 from seektrail.vocabulary import (
+    BOOKMARKS,
     KEYSTROKES,
     PRECISION,
+    QUERIES,
     RELEVANT_BOOKMARKS,
     TOTAL_COVER,
     TOTAL_PAGE_STAY,
@@ -44,6 +46,7 @@ DEFAULT_FROM_MS = 1_741_564_800_000
 DEFAULT_TO_MS = 1_742_774_400_000
 
 _ENTRY_SCHEMA = "store_name string, user_id string, number_value double, text_value string"
+_REQUEST = ("request_id", "store_name", "lookup_key")
 _POINT_REQUEST = "from_ms IS NULL AND to_ms IS NULL"
 
 
@@ -69,9 +72,10 @@ def store_entries(activity: DataFrame) -> DataFrame:
     values = totals.final_values(activity, known, *_latest_activity(activity))
     entries = [f"'{store}', double({column}), NULL" for store, column in NUMBER_STORES.items()]
     entries.append(f"'{STUDY_STORE}', NULL, study_id")
-    unpivot = f"stack({len(entries)}, {', '.join(entries)})"
+    listed = ", ".join(entries)
+    unpivot = f"stack({len(entries)}, {listed}) AS (store_name, number_value, text_value)"
     return (
-        values.selectExpr("user_id", "known", f"{unpivot} AS (store_name, number_value, text_value)")
+        values.selectExpr("user_id", "known", unpivot)
         .where(f"number_value IS NOT NULL OR (store_name = '{STUDY_STORE}' AND known)")
         .select("store_name", "user_id", "number_value", "text_value")
     )
@@ -84,6 +88,43 @@ def metric_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace_table(entries, f"{output_dir}/stores", "store_name")
 
 
+def bookkeeping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the metrics have to remember at the end of the archive, in five more stores.
+
+    ``dedup_store``
+        Each page that a user has seen or still has bookmarked, and since when.
+    ``page_sequence_store``
+        Each visit that is still open, and when it was entered.
+    ``first_page_store``
+        Each user whose last navigation opened the search page, and when.
+    ``reference_time_store``
+        Each typing boundary.
+    ``ttl_store``
+        Each of a user's totals, and when it last changed.
+    """
+    activity = read_activity(spark, data_dir, VISITS, BOOKMARKS, KEYSTROKES, QUERIES)
+    visits = pages.page_visits(activity)
+    seen = visits.groupBy("user_id", "url").agg(F.min("at_ms").alias("at_ms"))
+    marked = bookmarks.active(bookmarks.toggles(activity))
+    still_open = pages.visit_spans(visits).where("closed IS NULL")
+    waiting = last_per_key(waits.navigations(activity), ["user_id"]).where("is_start")
+    added = totals.increments(activity)
+    changed = added.groupBy("user_id", "metric_type").agg(F.max("at_ms").alias("at_ms"))
+
+    def entries(store: str, rows: DataFrame, kind: str, url: str, time: str) -> DataFrame:
+        columns = rows.selectExpr(f"'{store}'", "user_id", kind, url, time)
+        return columns.toDF("store_name", "user_id", "kind", "url", "time_ms")
+
+    return stack(
+        entries("dedup_store", seen, f"'{VISITS}'", "url", "at_ms"),
+        entries("dedup_store", marked, f"'{BOOKMARKS}'", "url", "since_ms"),
+        entries("page_sequence_store", still_open, f"'{VISITS}'", "url", "opened.ts_ms"),
+        entries("first_page_store", waiting, f"'{VISITS}'", "NULL", "ts_ms"),
+        entries("reference_time_store", writing.boundaries(activity), "source", "NULL", "ts_ms"),
+        entries("ttl_store", changed, "metric_type", "NULL", "at_ms"),
+    )
+
+
 def read_store(spark: SparkSession, snapshot_dir: str, store_name: str) -> DataFrame:
     """The entries of one store, from the folder that `metric_snapshot` wrote to."""
     if store_name not in (*NUMBER_STORES, STUDY_STORE):
@@ -100,7 +141,7 @@ def answer_lookups(requests: DataFrame, entries: DataFrame) -> DataFrame:
     return (
         lookup(requests.where(_POINT_REQUEST), table, ["store_name", "lookup_key"])
         .withColumn("status", status)
-        .select("request_id", "store_name", "lookup_key", "status", "number_value", "text_value")
+        .select(*_REQUEST, "status", "number_value", "text_value")
     )
 
 
@@ -116,7 +157,7 @@ def metric_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         read_requests(spark, data_dir)
         .where(_POINT_REQUEST)
         .where(F.col("store_name").isin(*METRIC_STORES))
-        .selectExpr("request_id", "store_name", "lookup_key", "unix_millis(requested_at) AS at_ms")
+        .selectExpr(*_REQUEST, "unix_millis(requested_at) AS at_ms")
     )
     updates = (
         metric_history(spark, data_dir)
@@ -131,7 +172,7 @@ def metric_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return as_of(requests, updates, ["lookup_key", "store_name"], "latest").selectExpr(
-        "request_id", "store_name", "lookup_key", "latest.metric_value", "latest.at_ms AS updated_ms"
+        *_REQUEST, "latest.metric_value", "latest.at_ms AS updated_ms"
     )
 
 

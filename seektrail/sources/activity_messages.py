@@ -20,12 +20,12 @@ from functools import reduce
 from operator import and_, or_
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.functions import strict_json
 from seektrail.sources.archive import OWN_COLUMNS
-from seektrail.sources.log import accepted
+from seektrail.sources.log import accepted, distinct_messages, read_log, require_valid
 from seektrail.vocabulary import APP_EVENTS, BOOKMARKS, KEYSTROKES, QUERIES, SOURCES, VISITS
 
 # The topic that carries each kind of activity.
@@ -36,7 +36,8 @@ _FIELDS = (
     "userId: string, studyId: string, url: string, state: string, action: string, query: string,"
     " type: string, source: string, relevant: variant, userMade: variant, keyCode: variant"
 )
-_MESSAGE = f"payload: struct<{_FIELDS}, localTimeStamp: variant>, {_FIELDS}, localTimestamp: variant"
+_PAYLOAD = f"{_FIELDS}, localTimeStamp: variant"
+_MESSAGE = f"{_FIELDS}, localTimestamp: variant, payload: struct<{_PAYLOAD}>"
 _CHANGE_EVENT = (
     "operationType: string,"
     " fullDocument: struct<username: string, url: string, state: string, localTimestamp: variant>"
@@ -109,6 +110,17 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
     )
 
 
+def read_decoded(
+    spark: SparkSession,
+    location: str,
+    topics: Mapping[str, str] = DEFAULT_TOPICS,
+    strict: bool = False,
+) -> DataFrame:
+    """A log's distinct activity messages, decoded. If `strict`, an invalid one fails the read."""
+    decoded = decode(distinct_messages(read_log(spark, location, topics.values())), topics)
+    return require_valid(decoded) if strict else decoded
+
+
 def _status() -> Column:
     complete = (
         reduce(and_, map(F.isnotnull, columns), F.col("source") == source)

@@ -16,6 +16,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or any path that matches a pattern."""
+    return bool(glob(spark, pattern))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -44,7 +49,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of `schema` from a table that a job may not have written to yet."""
-    if not glob(spark, path):
+    if not exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
 

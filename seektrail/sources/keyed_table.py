@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from pathlib import PurePosixPath
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from seektrail.operators.combine import lookup
 from seektrail.sources.files import glob, no_rows
 
 _COMMIT = "commit_id"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class KeyedTable:
@@ -36,6 +38,15 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._generation_size = generation_size
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
+        """An existing table, with the schema that it was written in."""
+        commits = cls(spark, path, keys, StructType())._commits(before=None)
+        if not commits:
+            raise FileNotFoundError(f"no finished commit in {path}")
+        stored = spark.read.parquet(f"{path}/{commits[0]}/{commits[-1]}")
+        return cls(spark, path, keys, stored.drop(_COMMIT).schema)
+
     def exists(self, before: int | None = None) -> bool:
         """Whether any commit, or any below `before`, has finished."""
         return bool(self._commits(before))
@@ -67,10 +78,12 @@ class KeyedTable:
         else:
             generation = commit_id
             if commits:
-                changes = self._latest(self._scan(commits).union(changes)).withColumn(_COMMIT, stamp)
+                merged = self._latest(self._scan(commits).union(changes))
+                changes = merged.withColumn(_COMMIT, stamp)
             if keep is not None:
                 changes = changes.where(keep)
-        changes.write.mode("overwrite").parquet(f"{self._path}/{generation}/{commit_id}")
+        writer = changes.write.mode("overwrite").option(_MARK_SUCCESS, "true")
+        writer.parquet(f"{self._path}/{generation}/{commit_id}")
 
     def _commits(self, before: int | None) -> list[int]:
         """The finished commits of the newest generation that has any, ascending."""

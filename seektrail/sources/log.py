@@ -16,6 +16,7 @@ LOG_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp,"
     " msg_key binary, msg_value binary"
 )
+REJECT_SCHEMA = f"{LOG_SCHEMA}, status string"
 POSITION = ("topic", "msg_partition", "msg_offset")
 RAW_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
 

@@ -1,14 +1,14 @@
 """Metric messages: ``{"userId", "value", "type", "metadata": {"studyId"}}``, keyed by user."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.functions import strict_json
 from seektrail.sources.activity_messages import key_text
-from seektrail.sources.log import POSITION, accepted
+from seektrail.sources.log import POSITION, accepted, distinct_messages, read_log
 from seektrail.vocabulary import PAGE_STAY, TOTAL_PAGE_STAY
 
 # Older consumers expect single stays and their totals under each other's name.
@@ -61,6 +61,11 @@ def decode(log: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).drop("well_formed")
 
 
+def read_decoded(spark: SparkSession, location: str, topics: Collection[str] = ()) -> DataFrame:
+    """A log's distinct messages of the given metric topics, or of all, decoded."""
+    return decode(distinct_messages(read_log(spark, location, topics)))
+
+
 def typed_rows(decoded: DataFrame) -> DataFrame:
     """The readable messages, with their position and arrival but without their bytes."""
     return accepted(decoded).selectExpr(

@@ -19,7 +19,9 @@ class ActiveUsersJob(WindowedJob):
     length: str = "5 minutes"
     slide: str = "1 minute"
 
-    _schema = "study_id string, window_start_ms bigint, users bigint, messages bigint, queries bigint"
+    _schema = (
+        "study_id string, window_start_ms bigint, users bigint, messages bigint, queries bigint"
+    )
 
     def _windows(self) -> DataFrame:
         raw = self._watermarked_log(self.topics.values()).dropDuplicates([*log.POSITION, "msg_ts"])

@@ -39,7 +39,7 @@ class EventTimeJob(StreamJob):
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of records. Repeating the last one changes nothing."""
-        batch = MicroBatch(records.sparkSession, self.state_dir, batch_id)
+        batch = self._open_batch(records.sparkSession, batch_id)
         records = batch.stage("arrived", records)
         arrival = F.unix_millis("msg_ts")
 
@@ -70,7 +70,7 @@ class EventTimeJob(StreamJob):
     def _drain(self) -> None:
         self.catch_up()
         nothing = files.no_rows(self.spark, self._records().schema)
-        self._release(MicroBatch(self.spark, self.state_dir, FINAL_BATCH_ID), nothing)
+        self._release(self._open_batch(self.spark, FINAL_BATCH_ID), nothing)
 
     def _release(self, batch: MicroBatch, records: DataFrame) -> None:
         origin = batch.origin(F.col("source").alias("source_table"), "seq")

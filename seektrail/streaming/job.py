@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seektrail.functions.clock import HOUR_MS
+from seektrail.operators.combine import stack
 from seektrail.session import session_settings
 from seektrail.sources import activity_messages, files, log
 from seektrail.streaming.state import FINAL_BATCH_ID, MicroBatch, Store
@@ -43,6 +44,9 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         self.output_dir = self.output_dir or scratch_dir(self.spark, type(self).__name__)
         self.state_dir = self.state_dir or f"{self.output_dir}/state"
+        self._quarantine_dir = f"{self.output_dir}/quarantine"
+        self._finished_marker = f"{self.state_dir}/finished"
+        self._staging_dir = scratch_dir(self.spark, "staging")
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Follow the input in the background until `stop` is called."""
@@ -66,11 +70,12 @@ class StreamJob(ABC):
     def finish(self) -> Self:
         """Declare the input complete: process the rest, and emit what was waiting for more.
 
-        A finished job can't be resumed, because its output assumes that nothing else arrived.
+        That output assumes that nothing else arrives, so any further input is an error.
         """
-        if not self._is_finished():
-            self._drain()
-            files.touch(self.spark, self._finished_marker)
+        if files.exists(self.spark, self._finished_marker):
+            return self.catch_up()
+        self._drain()
+        files.touch(self.spark, self._finished_marker)
         return self
 
     @abstractmethod
@@ -79,33 +84,39 @@ class StreamJob(ABC):
 
     def quarantined(self) -> DataFrame:
         """The invalid messages that the job has set aside, with their bytes and reason."""
-        return files.read_table(self.spark, self._quarantine_dir, f"{log.LOG_SCHEMA}, status string")
+        return files.read_table(self.spark, self._quarantine_dir, log.REJECT_SCHEMA)
+
+    def throughput(self) -> list[dict]:
+        """The input rows, duration and processing rate of this run's recent micro-batches."""
+        return [
+            {
+                "batch_id": progress.batchId,
+                "rows": progress.numInputRows,
+                "seconds": progress.durationMs["triggerExecution"] / 1000,
+                "rows_per_second": progress.processedRowsPerSecond,
+            }
+            for progress in (self.query.recentProgress if self.query else ())
+            if progress.numInputRows
+        ]
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
         """The streaming plan and its sink."""
 
     def _drain(self) -> None:
+        """Process the rest of a complete input. It must be safe to repeat."""
         self.catch_up()
 
     def _start(self, **trigger) -> StreamingQuery:
-        if self._is_finished():
-            raise RuntimeError(f"the input of {self.state_dir} was declared complete")
         with session_settings(self.spark, self._settings):
             writer = self._writer().option("checkpointLocation", f"{self.state_dir}/checkpoint")
             self.query = writer.trigger(**trigger).start()
         return self.query
 
-    def _is_finished(self) -> bool:
-        return bool(files.glob(self.spark, self._finished_marker))
-
-    @property
-    def _finished_marker(self) -> str:
-        return f"{self.state_dir}/finished"
-
-    @property
-    def _quarantine_dir(self) -> str:
-        return f"{self.output_dir}/quarantine"
+    def _open_batch(self, spark: SparkSession, batch_id: int) -> MicroBatch:
+        if files.exists(spark, self._finished_marker):
+            raise RuntimeError(f"new input for {self.state_dir}, which was declared complete")
+        return MicroBatch(spark, self.state_dir, self._staging_dir, batch_id)
 
 
 @dataclass(kw_only=True)
@@ -125,6 +136,21 @@ class ActivityJob(StreamJob):
     strict: bool = False
     redelivery_ms: int = HOUR_MS
 
+    def process_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of raw messages. Repeating the last one changes nothing."""
+        batch = self._open_batch(messages.sparkSession, batch_id)
+        staged = batch.stage("messages", self._decode_new(batch, messages))
+        batch.advance(staged.agg(F.max("arrival_ms")).first()[0])
+
+        decoded = staged.where("msg_offset IS NOT NULL")
+        if self.strict:
+            log.require_valid(decoded).count()
+        expires = (F.col("arrival_ms") + self.redelivery_ms).alias("expires_ms")
+        batch.remember(_DELIVERED, decoded.select(*log.POSITION, expires))
+        batch.on_commit(files.append_batch, log.rejected(decoded), self._quarantine_dir, batch_id)
+        self._apply(batch, in_arrival_order(batch, log.accepted(decoded)))
+        batch.commit()
+
     @abstractmethod
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
         """Derive a batch's output and state from its activity, and register their writes."""
@@ -135,43 +161,21 @@ class ActivityJob(StreamJob):
     def _messages(self) -> DataFrame:
         return log.stream_log(self.spark, self.source, self.topics.values(), self.batch_size)
 
-    def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw messages. Repeating the last one changes nothing."""
-        batch = MicroBatch(messages.sparkSession, self.state_dir, batch_id)
-        batch.advance(messages.agg(F.unix_millis(F.max("msg_ts"))).first()[0])
-
+    def _decode_new(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
+        """Decode what wasn't delivered before. Only invalid messages keep their bytes."""
         delivered = batch.recall(_DELIVERED, messages.select(*log.POSITION).schema)
         new = log.distinct_messages(messages).join(delivered, list(log.POSITION), "left_anti")
         decoded = activity_messages.decode(new, self.topics)
-        if self.strict:
-            decoded = log.require_valid(decoded)
-        bytes_if_invalid = F.expr("IF(status = 'ok', NULL, msg_value)")
-        decoded = batch.stage("messages", decoded.withColumn("msg_value", bytes_if_invalid))
-
-        expires = (F.col("arrival_ms") + self.redelivery_ms).alias("expires_ms")
-        batch.remember(_DELIVERED, decoded.select(*log.POSITION, expires))
-        batch.on_commit(files.append_batch, log.rejected(decoded), self._quarantine_dir, batch_id)
-        self._apply(batch, in_arrival_order(batch, log.accepted(decoded)))
-        batch.commit()
+        return decoded.withColumn("msg_value", F.expr("IF(status = 'ok', NULL, msg_value)"))
 
     def _run_out_the_clock(self, apply: Callable[[MicroBatch, DataFrame], None]) -> None:
         """Apply a last batch, without activity, that moves the clock to the end of time."""
-        batch = MicroBatch(self.spark, self.state_dir, FINAL_BATCH_ID)
-        decoded = activity_messages.decode(files.no_rows(self.spark, log.LOG_SCHEMA), self.topics)
-        apply(batch, in_arrival_order(batch, files.no_rows(self.spark, decoded.schema)))
+        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
+        nothing = activity_messages.decode(files.no_rows(self.spark, log.LOG_SCHEMA), self.topics)
+        apply(batch, in_arrival_order(batch, files.no_rows(self.spark, nothing.schema)))
         batch.commit()
 
 
-def in_arrival_order(batch: MicroBatch, decoded: DataFrame) -> DataFrame:
-    """Give decoded messages the ``at_ms`` and ``origin`` that make them an activity frame."""
-    return decoded.withColumns(
-        {
-            "at_ms": F.greatest(F.unix_millis("msg_ts"), F.lit(batch.since_ms)),
-            "origin": batch.origin("msg_ts", *log.POSITION),
-        }
-    )
-
-
 @dataclass(kw_only=True)
 class WindowedJob(StreamJob):
     """A job made of Spark's own windowed aggregates, which combine hot keys before the shuffle.
@@ -192,28 +196,51 @@ class WindowedJob(StreamJob):
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
 
-    @abstractmethod
-    def _windows(self) -> DataFrame:
-        """The streaming aggregate, built on `_watermarked_log`."""
+    def catch_up(self) -> Self:
+        """Process the input that is there now, and fail if any of it came too late to count."""
+        super().catch_up()
+        batches = self.query.recentProgress
+        if any(step.numRowsDroppedByWatermark for each in batches for step in each.stateOperators):
+            raise RuntimeError(f"{self.source} had messages for windows that were already written")
+        return self
 
     def result(self) -> DataFrame:
         return files.read_table(self.spark, f"{self.output_dir}/windows", self._schema)
 
+    @abstractmethod
+    def _windows(self) -> DataFrame:
+        """The streaming aggregate, built on `_watermarked_log`."""
+
     def _writer(self) -> DataStreamWriter:
         writer = self._windows().writeStream.outputMode("append").format("parquet")
         return writer.option("path", f"{self.output_dir}/windows")
 
     def _watermarked_log(self, topics: Collection[str]) -> DataFrame:
         messages = log.stream_log(self.spark, self.source, topics, self.batch_size)
-        end = files.stream_parquet(self.spark, f"{self.state_dir}/end/*.parquet", "msg_ts timestamp")
-        empty_message = end.withColumn("topic", F.lit(next(iter(topics))))
-        both = messages.unionByName(empty_message, allowMissingColumns=True)
-        return both.withWatermark("msg_ts", self.disorder)
+        end_files = f"{self.state_dir}/end/*.parquet"
+        end = files.stream_parquet(self.spark, end_files, "msg_ts timestamp")
+        return with_time_signals(messages, end, topics).withWatermark("msg_ts", self.disorder)
 
     def _drain(self) -> None:
-        # An empty message from the far future closes every window. It must not overtake any input.
+        # A signal from the far future closes every window. It must not overtake any input.
         if self.batch_size:
             self.catch_up()
-        end = self.spark.sql("SELECT timestamp'9000-01-01 00:00:00Z' AS msg_ts")
-        end.write.mode("append").parquet(f"{self.state_dir}/end")
+        if not files.exists(self.spark, f"{self.state_dir}/end/*.parquet"):
+            end = self.spark.sql("SELECT timestamp'9000-01-01 00:00:00Z' AS msg_ts")
+            end.write.mode("append").parquet(f"{self.state_dir}/end")
         self.catch_up()
+
+
+def with_time_signals(messages: DataFrame, times: DataFrame, topics: Collection[str]) -> DataFrame:
+    """Add a message without position or value for each ``msg_ts``. It only moves the clock."""
+    return stack(messages, times.withColumn("topic", F.lit(next(iter(topics)))))
+
+
+def in_arrival_order(batch: MicroBatch, decoded: DataFrame) -> DataFrame:
+    """Give decoded messages the ``at_ms`` and ``origin`` that make them an activity frame."""
+    return decoded.withColumns(
+        {
+            "at_ms": F.greatest(F.unix_millis("msg_ts"), F.lit(batch.since_ms)),
+            "origin": batch.origin("msg_ts", *log.POSITION),
+        }
+    )

@@ -70,7 +70,7 @@ class LandingJob(StreamJob):
         return messages.writeStream.foreachBatch(self.process_batch)
 
     def _landed(self) -> DataFrame:
-        schema = f"{log.LOG_SCHEMA}, status string, {_PARTITIONS}"
+        schema = f"{log.REJECT_SCHEMA}, {_PARTITIONS}"
         rejects = files.read_table(self.spark, self._quarantine_dir, schema)
         return stack(
             rejects.withColumn("arrival_ms", F.unix_millis("msg_ts")),

@@ -5,13 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from seektrail.functions.clock import Expiry
 from seektrail.operators.totals import as_metrics
 from seektrail.sources import files, log, metric_messages
-from seektrail.streaming.job import ActivityJob
-from seektrail.streaming.state import FINAL_BATCH_ID, MicroBatch
+from seektrail.streaming.job import ActivityJob, with_time_signals
+from seektrail.streaming.state import MicroBatch, read_state
 from seektrail.streaming.trackers import CURRENT_VALUES, Trackers
 from seektrail.vocabulary import (
     BOOKMARKS,
@@ -33,7 +32,6 @@ _PUBLISHED_SCHEMA = (
     "topic string, msg_key string, msg_value string, emit_ms bigint,"
     " cause struct<topic: string, msg_partition: int, msg_offset: bigint>"
 )
-_CURRENT_SCHEMA = "user_id string, metric_type string, amount double, study_id string, at_ms bigint"
 
 
 @dataclass(kw_only=True)
@@ -91,10 +89,9 @@ class MetricsJob(ActivityJob):
         messages = super()._messages()
         if not self.wall_clock:
             return messages
-        # One row without a topic in every batch: it moves the clock and is otherwise ignored.
         pulse = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        heartbeat = pulse.select(F.current_timestamp().alias("msg_ts"))
-        return messages.unionByName(heartbeat, allowMissingColumns=True)
+        batch_times = pulse.select(F.current_timestamp().alias("msg_ts"))
+        return with_time_signals(messages, batch_times, self.topics.values())
 
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
         if self.user_id_as_study:
@@ -110,7 +107,9 @@ class MetricsJob(ActivityJob):
             self._run_out_the_clock(self._apply_ticks)
 
     def _apply_ticks(self, batch: MicroBatch, activity: DataFrame) -> None:
-        self._publish(batch, Trackers(batch, activity).updates([FIRST_QUERY_TIME]))
+        trackers = Trackers(batch, activity)
+        if not trackers.running_clocks().isEmpty():
+            self._publish(batch, trackers.updates([FIRST_QUERY_TIME]))
 
     def _publish(self, batch: MicroBatch, updates: DataFrame) -> None:
         swaps = metric_messages.SWAPPED_STAY_NAMES if self.swap_stay_names else {}
@@ -119,16 +118,16 @@ class MetricsJob(ActivityJob):
         messages = metric_messages.encode(
             updates, topics, F.col("at_ms").alias("emit_ms"), F.col("origin").alias("cause")
         )
-        batch.on_commit(files.append_batch, messages, f"{self.output_dir}/topics", batch.id, "topic")
+        folder = f"{self.output_dir}/topics"
+        batch.on_commit(files.append_batch, messages, folder, batch.id, "topic")
         if self.brokers:
             batch.on_commit(log.send_to_kafka, messages, self.brokers, ("emit_ms", "cause"))
 
 
 def current_values(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each user's latest unexpired value of each metric, from a running or stopped job's state."""
-    reader = MicroBatch(spark, state_dir, FINAL_BATCH_ID + 1)
-    current = reader.recall(CURRENT_VALUES, StructType.fromDDL(_CURRENT_SCHEMA))
-    return as_metrics(current).withColumnRenamed("at_ms", "updated_ms")
+    current = as_metrics(read_state(spark, state_dir, CURRENT_VALUES))
+    return current.selectExpr(*metric_messages.METRIC_COLUMNS, "at_ms AS updated_ms")
 
 
 def _replay(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -77,9 +77,9 @@ class MetricExpiryJob(WindowedJob):
         updates = log.accepted(metric_messages.decode(self._watermarked_log(self.topics)))
         arrival = F.unix_millis("msg_ts")
         remaining = self.expiry.deadline(arrival) * 1000 - F.unix_micros("msg_ts") - 1
-        life = F.session_window("msg_ts", F.concat(remaining.cast("string"), F.lit(" microseconds")))
+        gap = F.concat(remaining.cast("string"), F.lit(" microseconds"))
         return (
-            updates.groupBy(*_METRIC, life)
+            updates.groupBy(*_METRIC, F.session_window("msg_ts", gap))
             .agg(
                 self.expiry.deadline(F.max(arrival)).alias("expired_ms"),
                 F.max(arrival).alias("last_update_ms"),

@@ -17,6 +17,10 @@ marked AS (
 marks AS (
     SELECT user_id, count(*) FILTER (kept) AS relevant_bookmarks FROM marked GROUP BY user_id
 )
-SELECT user_id, total_cover, relevant_bookmarks, relevant_bookmarks / total_cover AS search_precision
+SELECT
+    user_id,
+    total_cover,
+    relevant_bookmarks,
+    relevant_bookmarks / total_cover AS search_precision
 FROM seen
 FULL JOIN marks USING (user_id)

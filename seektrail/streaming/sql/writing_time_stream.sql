@@ -1,6 +1,6 @@
 -- uses: arrivals, causes
 WITH presses AS (
-    SELECT place, user_id, ts_ms, lag(ts_ms) OVER (PARTITION BY user_id ORDER BY place) AS previous_ms
+    SELECT *, lag(ts_ms) OVER (PARTITION BY user_id ORDER BY place) AS previous_ms
     FROM arrivals
     WHERE topic = 'keystrokes' AND contains(url, 'search')
 ),

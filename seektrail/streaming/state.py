@@ -35,6 +35,9 @@ class Store:
     keys: tuple[str, ...]
 
 
+_CLOCK = Store("clock", ())
+
+
 class MicroBatch:
     """One micro-batch's view of the state.
 
@@ -42,11 +45,14 @@ class MicroBatch:
     everything before `since_ms`, and no later row will take effect before `until_ms`.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    def __init__(
+        self, spark: SparkSession, state_dir: str, staging_dir: str, batch_id: int
+    ) -> None:
         self.spark = spark
         self.id = batch_id
         self._state_dir = state_dir
-        self._clock = KeyedTable(spark, f"{state_dir}/clock", (), "until_ms bigint")
+        self._staging_dir = staging_dir
+        self._clock = self._table(_CLOCK, "until_ms bigint")
         self._writes: list[Callable[[], None]] = []
         self.since_ms = BEGINNING_MS
         if self._clock.exists(before=batch_id):
@@ -68,7 +74,7 @@ class MicroBatch:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps read. The next batch reuses the folder."""
-        return replace_table(rows, f"{self._state_dir}/staged/{name}")
+        return replace_table(rows, f"{self._staging_dir}/{name}")
 
     def recall(
         self, store: Store, schema: StructType, matching: DataFrame | None = None
@@ -105,9 +111,16 @@ class MicroBatch:
         clock = self.spark.sql(f"SELECT bigint({self.until_ms}) AS until_ms")
         concurrently(self.spark, [*self._writes, partial(self._clock.upsert, clock, self.id)])
 
-    def _table(self, store: Store, schema: StructType) -> KeyedTable:
+    def _table(self, store: Store, schema: StructType | str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self._state_dir}/{store.name}", store.keys, schema)
 
 
+def read_state(spark: SparkSession, state_dir: str, store: Store) -> DataFrame:
+    """The unexpired rows of one store, for readers outside a running or stopped job."""
+    clock = KeyedTable.open(spark, f"{state_dir}/{_CLOCK.name}", _CLOCK.keys).read().first()
+    rows = KeyedTable.open(spark, f"{state_dir}/{store.name}", store.keys).read()
+    return rows.where(_alive_at(clock.until_ms))
+
+
 def _alive_at(instant_ms: int) -> Column:
     return F.expr(f"expires_ms IS NULL OR expires_ms > {instant_ms}")

@@ -41,6 +41,7 @@ OPEN_VISITS = Store("open_visits", USER_PAGE)
 TYPING = Store("typing", ("user_id", "boundary_ms"))
 RUNNING_CLOCKS = Store("running_clocks", ("user_id",))
 CURRENT_VALUES = Store("current_values", ("user_id", "metric_type"))
+STORES = (STUDIES, SEEN_PAGES, SET_BOOKMARKS, OPEN_VISITS, TYPING, RUNNING_CLOCKS, CURRENT_VALUES)
 
 
 @dataclass(frozen=True)
@@ -124,6 +125,10 @@ class Trackers:
         self.batch.remember(SET_BOOKMARKS, last.drop("delta"))
         return changes
 
+    def running_clocks(self) -> DataFrame:
+        """The starts from earlier batches whose clock is still ticking."""
+        return self.batch.recall(RUNNING_CLOCKS, waits.navigations(self.activity).schema)
+
     def _added_cover(self) -> DataFrame:
         return measure(self.new_pages(), TOTAL_COVER)
 
@@ -218,7 +223,7 @@ class Trackers:
         last = last_per_key(moves, RUNNING_CLOCKS.keys).withColumn("expires_ms", expires)
         self.batch.remember(RUNNING_CLOCKS, last)
 
-        clocks = waits.clocks(moves.union(self.batch.recall(RUNNING_CLOCKS, moves.schema)))
+        clocks = waits.clocks(moves.union(self.running_clocks()))
         ticks = waits.ticks(clocks, self.batch.since_ms, self.batch.until_ms)
         return measure(ticks, FIRST_QUERY_TIME, "waited_ms")
 

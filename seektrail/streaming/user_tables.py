@@ -83,13 +83,13 @@ class WarmStartJob(ActivityJob):
 
     def _writer(self) -> DataStreamWriter:
         marker = f"{self.state_dir}/seeded"
-        if not files.glob(self.spark, marker):
+        if not files.exists(self.spark, marker):
             self._seed()
             files.touch(self.spark, marker)
         return super()._writer()
 
     def _seed(self) -> None:
-        batch = MicroBatch(self.spark, self.state_dir, SEED_BATCH_ID)
+        batch = self._open_batch(self.spark, SEED_BATCH_ID)
         archived = read_activity(self.spark, self.archive_dir, VISITS, BOOKMARKS)
         seen = pages.page_visits(archived).select(*USER_PAGE).distinct()
         toggles = bookmarks.toggles(archived)

@@ -142,11 +142,14 @@ _USERS = ["shared"] * 8 + ["ana", "Ana", "bo,b-1", "zoë", "", None]
 _PAGES = ["/page/a", "/page/b", "/page/c", "/page/é,1", "/page/A", "/session/search-result?page=2"]
 _OTHER_URLS = ["/session/search", "/session/search-result?q=x", "/Page/a", "/", None]
 _WORDS = ["solar", "Wind", "wind", '"tide', "l'eau", "“sun”", "\t", "café", "🔎"]
-# Steps between arrivals: many ties, and pauses around the limits of waits, sessions and sweeps.
+
+# Milliseconds between arrivals, with their weights: many ties, and pauses around the limits of
+# waits, sessions and sweeps.
 _STEPS_MS = [0, 1, 250, 1000, 20_000, 60_000, 300_000, 3_600_000, 3_600_001, 14_400_000]
 _STEP_WEIGHTS = [25, 5, 25, 25, 10, 6, 2, 0.5, 0.5, 0.5]
-_CLOCK_ERRORS_MS = [0, -250, -1000, -30_000, 1000, 45_000, -600_000, -600_001, 7_200_000, -9_000_000]
-_CLOCK_ERROR_WEIGHTS = [50, 15, 10, 5, 5, 5, 1, 1, 2, 2]
+# How far a client's clock is off, with the weights.
+_ERRORS_MS = [0, -250, -1000, -30_000, 1000, 45_000, -600_000, -600_001, 7_200_000, -9_000_000]
+_ERROR_WEIGHTS = [50, 15, 10, 5, 5, 5, 1, 1, 2, 2]
 
 
 def messy_records(seed: int, size: int = 1500) -> list[dict]:
@@ -173,7 +176,7 @@ def messy_records(seed: int, size: int = 1500) -> list[dict]:
         row |= {"study_id": pick(["s1", "s1", "s2", "", None]), "partition": rng.randrange(2)}
         row["msg_ts"] += pick([0, 0, 500])
         if row["source"] != "bookmarks":
-            error = rng.choices(_CLOCK_ERRORS_MS, _CLOCK_ERROR_WEIGHTS)[0]
+            error = rng.choices(_ERRORS_MS, _ERROR_WEIGHTS)[0]
             row["ts_ms"] = row["ts_ms"] + error if rng.random() < 0.98 else None
         records += [row] * rng.choices([1, 2], [20, 1])[0]
     return numbered(sorted(records, key=lambda row: row["msg_ts"]))

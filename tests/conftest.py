@@ -44,13 +44,3 @@ def messy_dir(tmp_path_factory, messy_records) -> str:
     builders.write_log(folder, builders.messy_metric_messages(seed=3), "metric_messages")
     builders.write_requests(folder, builders.messy_requests(seed=4, records=messy_records))
     return str(folder)
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    builders.write_archive(folder, [])
-    builders.write_log(folder, [])
-    builders.write_log(folder, [], "metric_messages")
-    builders.write_requests(folder, [])
-    return str(folder)

@@ -28,7 +28,8 @@ def replay(data_dir: str, expiry: Expiry) -> list[tuple]:
         totals[row["user_id"], metric] = (life, total, deadline(row["ts_ms"]))
         updates.append((row["user_id"], metric, row["seq"], row["ts_ms"], life, total / unit))
 
-    for metric, name in (("totalcover", "page_visits"), ("bmrelevant", "relevant_bookmark_actions")):
+    deduplicated = {"totalcover": "page_visits", "bmrelevant": "relevant_bookmark_actions"}
+    for metric, name in deduplicated.items():
         held_until = defaultdict(int)
         for row in in_order(name):
             key = (row["user_id"], row["url"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from seektrail.plans import ingestion
-from seektrail.sources import log
+from seektrail.sources import activity_messages, log
 from tests.builders import T0, message, write_log
 from tests.compare import assert_same_rows, tuples
 
@@ -72,7 +72,10 @@ def test_text_is_kept_whole_and_other_values_become_json(spark, tmp_path):
     long_text = " é́\t🔎\n" * 5000
     queries = [json.dumps(long_text), "12", "1.0", "true", '{"z":1,"a":[null]}']
     texts = [long_text, *queries[1:]]
-    bodies = ['{"query": %s, "localTimestamp": -7.9}', '{"payload": {"query": %s, "localTimeStamp": -7}}']
+    bodies = [
+        '{"query": %s, "localTimestamp": -7.9}',
+        '{"payload": {"query": %s, "localTimeStamp": -7}}',
+    ]
     values = [body % text for body in bodies for text in queries]
     write_log(tmp_path, [message("search_queries", n, value) for n, value in enumerate(values)])
     typed = ingestion.ingest_queries(spark, str(tmp_path))
@@ -82,18 +85,19 @@ def test_text_is_kept_whole_and_other_values_become_json(spark, tmp_path):
 def test_the_key_decides_the_user_unless_it_is_null(spark, tmp_path):
     value = {"userId": "inner", "url": "/page/a", "relevant": True, "userMade": True}
     keys = ["outer", "", b"a\xffb", None]
-    sent = [message("bookmarks", n, value, key, msg_ts=T0 * 1000 + 999) for n, key in enumerate(keys)]
+    arrival = T0 * 1000 + 999
+    sent = [message("bookmarks", n, value, key, msg_ts=arrival) for n, key in enumerate(keys)]
     typed = ingestion.ingest_bookmarks(spark, write_log(tmp_path, sent))
-    users = ["outer", "", "a�b", "inner"]
+    users = ["outer", "", "a\ufffdb", "inner"]
     assert_same_rows(typed.select("user_id", "ts_ms"), [(user, T0) for user in users])
 
 
 def test_a_strict_read_names_the_bad_message(spark, tmp_path):
-    data_dir = write_log(tmp_path, [message("visits", 1, WRAPPED_VISIT)])
-    assert ingestion.decoded_activity(spark, data_dir, strict=True).count() == 1
+    location = log.activity_log(write_log(tmp_path, [message("visits", 1, WRAPPED_VISIT)]))
+    assert activity_messages.read_decoded(spark, location, strict=True).count() == 1
     write_log(tmp_path, [message("visits", 9, None, msg_partition=3)])
     with pytest.raises(PySparkException, match="topic visits, partition 3, offset 9: empty"):
-        ingestion.decoded_activity(spark, data_dir, strict=True).count()
+        activity_messages.read_decoded(spark, location, strict=True).count()
 
 
 def test_only_complete_inserts_are_recovered(spark, tmp_path):

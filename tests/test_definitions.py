@@ -2,7 +2,7 @@
 
 import pytest
 
-from seektrail.analysis import challenges, data_quality, navigation, queries, studies, users
+from seektrail.analysis import challenges, data_quality, navigation, searches, studies, users
 from seektrail.definitions import definition
 from seektrail.plans import cleanup, evidence, history, ingestion, metrics, stores
 from tests.compare import assert_matches_sql
@@ -19,6 +19,7 @@ JOBS = [
     evidence.bookmark_transitions,
     evidence.boundary_timeline,
     evidence.first_visits,
+    evidence.keystroke_boundary_asof,
     evidence.keystroke_gaps,
     evidence.open_page_visits,
     evidence.page_visits,
@@ -54,10 +55,11 @@ JOBS = [
     metrics.writing_time,
     navigation.page_engagement,
     navigation.page_transitions,
-    queries.frequent_query_terms,
-    queries.query_outcomes,
-    queries.query_page_clusters,
-    queries.query_reformulations,
+    searches.frequent_query_terms,
+    searches.query_outcomes,
+    searches.query_page_clusters,
+    searches.query_reformulations,
+    stores.bookkeeping_snapshot,
     stores.latest_user_activity,
     stores.metric_lookup,
     stores.metric_lookup_asof,

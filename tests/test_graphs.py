@@ -44,7 +44,8 @@ def test_a_cycle_that_reaches_no_target_gets_nulls(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1), (4, 3), (4, 0)], "src int, dst int")
     targets = spark.createDataFrame([(0,), (3,), (9,)], "node int")
     expected = [(0, 0, 0), (1, None, None), (2, None, None), (3, 0, 3), (4, 1, 0)]
-    assert_same_rows(graph.nearest_targets(edges, targets).select("node", "hops", "target"), expected)
+    nearest = graph.nearest_targets(edges, targets)
+    assert_same_rows(nearest.select("node", "hops", "target"), expected)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

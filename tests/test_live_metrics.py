@@ -150,8 +150,15 @@ def test_topics_are_settings_and_messages_are_json_keyed_by_user(spark, tmp_path
         "type": "lab.quotes",
         "metadata": {"studyId": "study-zoë"},
     }
-    with pytest.raises(RuntimeError, match="declared complete"):
-        job.catch_up()
+
+
+def test_a_finished_job_runs_out_its_clocks_once_and_refuses_new_input(spark, tmp_path):
+    first, second = as_messages([enter("u", ms, "/session/search") for ms in (0, 5000)])
+    job = run_with_restarts(spark, tmp_path, [[first]], metrics=["firstquerytime"])
+    assert values(job.finish()) == list(range(301))
+    write_log(tmp_path, [second])
+    with pytest.raises(StreamingQueryException, match="declared complete"):
+        job.finish()
 
 
 def test_strict_mode_names_the_invalid_message(spark, tmp_path):
@@ -185,7 +192,8 @@ def test_the_wall_clock_ticks_without_messages_and_across_a_stop(spark, tmp_path
 
 
 def test_the_wall_clock_catches_up_with_an_old_log_and_sweeps_it(spark, small_dir, tmp_path):
-    published = live_metrics.all_metrics_wall_clock_stream(spark, small_dir, state_dir=str(tmp_path))
+    state_dir = str(tmp_path)
+    published = live_metrics.all_metrics_wall_clock_stream(spark, small_dir, state_dir=state_dir)
     assert_same_rows(published, live_updates(small_dir, Expiry()))
-    left = {row.metric_type for row in current_values(spark, str(tmp_path)).collect()}
+    left = {row.metric_type for row in current_values(spark, state_dir).collect()}
     assert left == {"pagestay", "ifquotes", "firstquerytime", "challengestarted"}

@@ -53,7 +53,8 @@ def test_page_relevance_beats_a_fit_on_stay_alone_and_can_be_reloaded(spark, med
 def test_without_both_labels_in_training_every_score_is_a_half(spark, tmp_path):
     records = []
     for url, ms, relevant in [("/page/a", 0, True), ("/page/b", 50, False), ("/page/c", 9, None)]:
-        records += [enter("u", ms, url), leave("u", ms + 1, url), mark("u", ms, url, relevant=relevant)]
+        records += [enter("u", ms, url), leave("u", ms + 1, url)]
+        records.append(mark("u", ms, url, relevant=relevant))
     data_dir = write_archive(tmp_path, records)
     scored = classifiers.page_relevance_model(spark, data_dir, test_from_ms=T0 + 50)
     expected = [(True, "train", 0.5), (False, "test", 0.5), (None, "unlabelled", 0.5)]
@@ -118,7 +119,7 @@ def test_segments_are_as_tight_as_the_best_of_ten_k_means_runs(spark, medium_dir
 
 @pytest.mark.parametrize("covers", [[1, 1, 1], [1] * 30 + [2, 50, 51]])
 def test_few_distinct_points_each_get_a_segment(spark, tmp_path, covers):
-    visits = [enter(f"u{n}", 0, f"/page/{p}") for n, cover in enumerate(covers) for p in range(cover)]
+    visits = [enter(f"u{n}", 0, f"/page/{p}") for n, size in enumerate(covers) for p in range(size)]
     placed = searcher_segments(spark, write_archive(tmp_path, visits)).collect()
     assert len({row.segment for row in placed}) == len(set(covers))
     assert max(row.distance for row in placed) < 1e-9

@@ -35,9 +35,10 @@ def test_loads_cut_by_arrival_add_up_to_the_full_computation(spark, messy_dir):
     assert_matches_sql(merged, messy_dir, definition("final_metrics"))
 
 
-def test_a_late_record_removes_a_value_even_if_its_load_is_interrupted(spark, tmp_path, monkeypatch):
+def test_a_late_record_removes_a_value_despite_an_interruption(spark, tmp_path, monkeypatch):
     store_dir = str(tmp_path / "store")
-    first = write_archive(tmp_path / "1", [press("u", 0), press("u", 900), enter("v", 0, "/page/a")])
+    in_time = [press("u", 0), press("u", 900), enter("v", 0, "/page/a")]
+    first = write_archive(tmp_path / "1", in_time)
     second = write_archive(tmp_path / "2", [query("u", 400, "late")])
     incremental.apply_load(spark, first, store_dir)
     before = [("u", "writingtime", 0.9), ("v", "totalcover", 1.0)]

@@ -1,6 +1,7 @@
 """The other streaming jobs: each gives its defined result however its input is cut."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 def overlapping_parts(messages: list[dict]) -> list[list[dict]]:
     """Three parts that are cut between equal arrival times, with a copy across each cut."""
-    ties = [n for n in range(1, len(messages)) if messages[n]["msg_ts"] == messages[n - 1]["msg_ts"]]
+    ties = [n for n, (a, b) in enumerate(pairwise(messages), 1) if a["msg_ts"] == b["msg_ts"]]
     first, second = ties[len(ties) // 3], ties[2 * len(ties) // 3]
     return [messages[:first], messages[first - 1 : second], messages[second - 1 :]]
 
@@ -116,13 +117,18 @@ def test_the_metric_table_ignores_order_and_replays(spark, tmp_path):
 
 def test_metrics_expire_across_restarts_and_leave_no_state(spark, tmp_path):
     def new_job():
-        return published.MetricExpiryJob(spark, log.metric_log(str(tmp_path)), str(tmp_path / "out"))
+        source, output = log.metric_log(str(tmp_path)), str(tmp_path / "out")
+        return published.MetricExpiryJob(spark, source, output)
 
     parts = overlapping_parts(builders.messy_metric_messages(seed=12))
     job = run_with_restarts(new_job, tmp_path, parts, "metric_messages")
     assert_matches_sql(job.result(), str(tmp_path), definition("metric_expiry_stream"))
     assert job.query.lastProgress.stateOperators[0].numRowsTotal == 0
 
+    write_log(tmp_path, parts[-1], "metric_messages")
+    with pytest.raises(RuntimeError, match="already written"):
+        new_job().catch_up()
+
 
 def test_event_time_equals_the_backfill_of_the_records_in_time(spark, tmp_path, messy_records):
     usable = [row for row in messy_records if None not in (row["user_id"], row["ts_ms"])]
