@@ -1,15 +1,15 @@
 """Logistic models of page relevance and of success in a challenge.
 
-Both learn from rows before a cut-off time and are tested on those after it. Each job saves its
-pipeline as ``model`` and its log loss on the test rows as ``report`` in the output folder.
+Both learn from rows before a cut-off time and are tested on those after it. In its output
+folder each job saves its log loss on the test rows as ``report`` and, as ``model``, a
+``SQLTransformer`` that adds the ``score``: the probability that the label is true.
 """
 
 from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,14 +101,6 @@ def challenge_success_model(
     return _learn("challenge_success", examples, features, output_dir)
 
 
-def score(model: Transformer, examples: DataFrame) -> DataFrame:
-    """Add the ``score`` of a fitted or loaded model: the probability that the label is true."""
-    predicted = model.transform(examples)
-    learned = "probability" in predicted.columns
-    probability = vector_to_array(F.col("probability"))[1] if learned else F.lit(0.5)
-    return predicted.select(*examples.columns, probability.alias("score"))
-
-
 def _fold(time: str, test_from_ms: int) -> Column:
     labelled = F.when(F.col(time) < test_from_ms, "train").otherwise("test")
     return F.when(F.isnull("label"), "unlabelled").otherwise(labelled)
@@ -120,38 +112,39 @@ def _learn(
     """Fit on the train fold, save and report, and score all examples. Features are SQL."""
     output_dir = output_dir or scratch_dir(examples.sparkSession, name)
     examples = materialize(examples)
-    train = examples.where("fold = 'train'")
-
-    columns = {f"feature_{number}": sql for number, sql in enumerate(features)}
-    derived = ", ".join(f"{sql} AS {column}" for column, sql in columns.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        VectorAssembler(inputCols=list(columns), outputCol="features"),
-    ]
-    # With only one kind of label there is nothing to learn, and `score` answers 0.5.
-    if train.select("label").distinct().count() == 2:
-        stages.append(_fit(PipelineModel(stages).transform(train)))
-    model = PipelineModel(stages)
+    model = _fit(examples.where("fold = 'train'"), features)
     model.write().overwrite().save(f"{output_dir}/model")
 
-    scored = score(model, examples)
+    scored = model.transform(examples)
     figures = (F.count("*").alias("test_rows"), _log_loss().alias("test_log_loss"))
     report(name, scored.where("fold = 'test'").agg(*figures), output_dir)
     return scored
 
 
-def _fit(train: DataFrame) -> LogisticRegressionModel:
+def _fit(train: DataFrame, features: list[str]) -> SQLTransformer:
     """Prefer a lightly penalised fit, which is never overconfident, if it fits about as well."""
-    numeric = train.select("features", F.col("label").cast("double"))
+    if train.select("label").distinct().count() < 2:
+        return _scorer(0.0, {})
+    vectors = train.select(
+        array_to_vector(F.array(*(F.expr(f"double({sql})") for sql in features))).alias("features"),
+        F.col("label").cast("double"),
+    )
 
-    def attempt(penalty: float) -> tuple[LogisticRegressionModel, float]:
-        model = LogisticRegression(regParam=penalty).fit(numeric)
-        return model, score(model, train).agg(_log_loss()).first()[0]
+    def attempt(penalty: float) -> tuple[SQLTransformer, float]:
+        fitted = LogisticRegression(regParam=penalty).fit(vectors)
+        model = _scorer(fitted.intercept, dict(zip(features, fitted.coefficients.toArray())))
+        return model, model.transform(train).agg(_log_loss()).first()[0]
 
     attempts = (partial(attempt, penalty) for penalty in (0.0, _PENALTY))
     (plain, best_loss), (penalised, loss) = concurrently(train.sparkSession, attempts)
     return penalised if loss <= best_loss + _TOLERATED_LOSS else plain
 
 
+def _scorer(intercept: float, weights: dict[str, float]) -> SQLTransformer:
+    """The fitted formula as SQL, which a person can read and Spark compiles with the query."""
+    logit = f"{intercept}D" + "".join(f" + {weight}D * {sql}" for sql, weight in weights.items())
+    return SQLTransformer(statement=f"SELECT *, 1 / (1 + exp(-({logit}))) AS score FROM __THIS__")
+
+
 def _log_loss() -> Column:
     return F.expr("avg(-ln(greatest(IF(label, score, 1 - score), 1e-15)))")

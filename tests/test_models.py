@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from seektrail.models import classifiers
 from seektrail.models.recommendations import page_recommendations
@@ -46,8 +46,8 @@ def test_page_relevance_beats_a_fit_on_stay_alone_and_can_be_reloaded(spark, med
     assert reported.test_log_loss < np.log(2)
 
     reading = "SELECT 60D AS stay_s, 1 AS stays, 4D AS page_log_stay, 9 AS readers"
-    reloaded = PipelineModel.load(str(tmp_path / "model"))
-    assert 0 < classifiers.score(reloaded, spark.sql(reading)).first().score < 1
+    reloaded = SQLTransformer.load(str(tmp_path / "model"))
+    assert 0 < reloaded.transform(spark.sql(reading)).first().score < 1
 
 
 def test_without_both_labels_in_training_every_score_is_a_half(spark, tmp_path):
