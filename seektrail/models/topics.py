@@ -17,7 +17,8 @@ from seektrail.workspace import materialize, scratch_dir
 
 _SCHEMA = "seq bigint, user_id string, topic int, weight double, topic_terms string"
 _SITTING_MS = 10 * MINUTE_MS
-_DOCUMENTS_PER_ITERATION = 50_000
+# With weaker priors, a few topics take most of the queries early and never let go.
+_PRIOR = 0.2
 _TERMS_PER_LABEL = 5
 # The vocabulary is broadcast, so the length of its terms is bounded as well as their number.
 _MAX_TERM_LENGTH = 100
@@ -29,7 +30,7 @@ def query_topics(
     output_dir: str | None = None,
     topics: int = 20,
     vocabulary_size: int = 20_000,
-    iterations: int = 20,
+    iterations: int = 30,
 ) -> DataFrame:
     """Give each query its strongest topic, that topic's weight in it and its leading terms.
 
@@ -87,7 +88,10 @@ def _fit(uses: DataFrame, vocabulary: list[str], topics: int, iterations: int) -
         k=topics,
         maxIter=iterations,
         seed=1,
-        subsamplingRate=min(1.0, _DOCUMENTS_PER_ITERATION / documents.count()),
+        docConcentration=[_PRIOR],
+        topicConcentration=_PRIOR,
+        optimizeDocConcentration=False,
+        subsamplingRate=0.2,
         learningOffset=1.0,
     )
     return PipelineModel([vectorizer, lda.fit(documents)])
