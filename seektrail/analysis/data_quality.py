@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import MINUTE_MS, utc_date
-from seektrail.operators.combine import lookup, side_by_side
+from seektrail.operators.combine import side_by_side
 from seektrail.operators.ordered import Fold, running
 from seektrail.sources import activity_messages, log
 from seektrail.sources.archive import OWN_COLUMNS, read_activity
@@ -33,7 +33,7 @@ def arrival_delay_report(
         F.expr(f"greatest((double(max(seq)) - min(seq)) / {_SEQ_SLICES}, 1)").alias("slice_width")
     )
     in_order = running(
-        lookup(records, F.broadcast(extents), ["source"]),
+        records.join(F.broadcast(extents), "source"),
         ["source", "user_id"],
         {"newest_ms": Fold(F.max, F.col("ts_ms"))},
         order=["seq"],

@@ -10,6 +10,7 @@ from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, as_of, with_previous
 from seektrail.sources.archive import read_activity
 from seektrail.vocabulary import BOOKMARKS, QUERIES, VISITS
+from seektrail.workspace import materialize
 
 
 def _credited(events: DataFrame, queries: DataFrame, reach_ms: int) -> DataFrame:
@@ -28,7 +29,7 @@ def query_outcomes(spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS)
         bookmarks.additions(activity).selectExpr("user_id", "at_ms", "true AS bookmarked"),
     )
     outcomes = (
-        _credited(events, queries, reach_ms)
+        _credited(materialize(events), queries, reach_ms)
         .groupBy(F.col("query.seq").alias("seq"))
         .agg(
             F.count_distinct("url").alias("pages_opened"),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.operators import bookmarks, markers, pages, studies, totals, waits, writing
-from seektrail.operators.combine import stack
+from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, Fold, as_of, running
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
 from seektrail.sources.files import replace_table
 from seektrail.vocabulary import BOOKMARKS, KEYSTROKES, QUERIES, VISITS
-from seektrail.workspace import scratch_dir
+from seektrail.workspace import materialize, scratch_dir
 
 BACKSPACE = 8
 
@@ -60,7 +60,8 @@ def typing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each user's time on pages without counting overlapping tabs twice."""
-    changes = pages.page_stays(read_activity(spark, data_dir, VISITS)).selectExpr(
+    stays = pages.page_stays(read_activity(spark, data_dir, VISITS))
+    changes = materialize(stays.select("user_id", "enter_ms", "exit_ms")).selectExpr(
         "user_id", "stack(2, enter_ms, 1L, exit_ms, -1L) AS (at_ms, change)"
     )
     folds = {
@@ -87,13 +88,14 @@ def bookmark_context(spark: SparkSession, data_dir: str) -> DataFrame:
     Unseen bookmarks are what lifts precision above 1.
     """
     activity = read_activity(spark, data_dir, VISITS, BOOKMARKS)
-    sightings = stack(
-        pages.page_visits(activity).groupBy(*USER_PAGE).agg(F.min("at_ms").alias("at_ms")),
-        pages.page_stays(activity).selectExpr(*USER_PAGE, "enter_ms AS at_ms", "exit_ms"),
-    )
+    added = materialize(bookmarks.additions(activity))
+    visits = lookup(pages.page_visits(activity), added, USER_PAGE, "left_semi")
+    first = visits.groupBy(*USER_PAGE).agg(F.min("at_ms").alias("at_ms"))
+    stays = pages.page_stays(visits).selectExpr(*USER_PAGE, "enter_ms AS at_ms", "exit_ms")
+    sightings = materialize(stack(first, stays))
     reading = F.col("at_ms") < F.col("sighting.exit_ms")
     context = F.when(reading, "reading").when(F.isnotnull("sighting"), "seen").otherwise("unseen")
-    return as_of(bookmarks.additions(activity), sightings, USER_PAGE, "sighting").select(
+    return as_of(added, sightings, USER_PAGE, "sighting").select(
         "origin.seq",
         *USER_PAGE,
         F.col("at_ms").alias("ts_ms"),

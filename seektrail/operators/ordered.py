@@ -62,7 +62,8 @@ def running(
     """Add one running aggregate per entry of `folds`, over each key's rows in `order`.
 
     `slices` must never decrease along `order`; it defaults to slices of ``at_ms``. Each slice is
-    opened by an extra row that carries the aggregate of all earlier slices.
+    opened by an extra row that carries the aggregate of all earlier slices. That reads `rows`
+    twice, so materialize them if they are costly.
     """
     sliced = rows.withColumns(
         {

@@ -89,6 +89,35 @@ def _update(metric_type: Column, amount: Column) -> Column:
     return F.struct(metric_type.alias("metric_type"), amount.alias("amount"))
 
 
+def values_at(questions: DataFrame, added: DataFrame) -> DataFrame:
+    """Answer distinct questions about a user's running metric at an instant, from increments.
+
+    Each question gets the ``amount`` after all increments up to its ``at_ms`` and the time of the
+    last of them as ``updated_ms``. Both are null if the user had no value yet.
+    """
+    is_precision = F.col("metric_type") == PRECISION
+    both_counts = F.lit([RELEVANT_BOOKMARKS, TOTAL_COVER])
+    needed = F.explode(F.when(is_precision, both_counts).otherwise(F.array("metric_type")))
+    timeline = stack(
+        questions.withColumn("total", needed), added.withColumnRenamed("metric_type", "total")
+    )
+    folds = {
+        "amount": Fold(F.sum, F.col("amount")),
+        "updated_ms": Fold(F.max, F.when(F.isnotnull("amount"), F.col("at_ms"))),
+    }
+    # Only questions have a metric type here, so they sort after the increments of their instant.
+    scanned = running(timeline, ["user_id", "total"], folds, order=("at_ms", "metric_type"))
+
+    def amount_of(total: str) -> Column:
+        return F.max(F.when(F.col("total") == total, F.col("amount")))
+
+    ratio = amount_of(RELEVANT_BOOKMARKS) / amount_of(TOTAL_COVER)
+    amount = F.when(is_precision, ratio).otherwise(F.max("amount"))
+    updated = F.when(amount.isNotNull(), F.max("updated_ms"))
+    answers = scanned.where("metric_type IS NOT NULL").groupBy(*questions.columns)
+    return answers.agg(amount.alias("amount"), updated.alias("updated_ms"))
+
+
 def search_precision(activity: DataFrame) -> DataFrame:
     """Relevant bookmarks per distinct page, for users who have both. It can exceed 1."""
     marked = bookmarks.relevant_bookmarks(bookmarks.toggles(activity))

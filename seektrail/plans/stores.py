@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from seektrail.functions.clock import DAY_MS, floor_to
 from seektrail.operators import bookmarks, pages, studies, totals, waits, writing
 from seektrail.operators.combine import lookup, side_by_side, stack
-from seektrail.operators.ordered import ORDER, as_of, last_per_key
+from seektrail.operators.ordered import ORDER, last_per_key
 from seektrail.operators.ranges import points_in_ranges
-from seektrail.plans.history import metric_history
 from seektrail.plans.metrics import cover_per_minute
 from seektrail.sources.archive import read_activity, read_requests
 from seektrail.sources.files import replace_table
@@ -23,7 +22,7 @@ from seektrail.vocabulary import (
     VISITS,
     WRITING_TIME,
 )
-from seektrail.workspace import scratch_dir
+from seektrail.workspace import materialize, scratch_dir
 
 # Store names as dashboards ask for them, with the metric or the column that each one holds.
 METRIC_STORES = {
@@ -153,27 +152,21 @@ def metric_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for a running metric with the value it had at the time of asking."""
-    requests = (
+    questions = (
         read_requests(spark, data_dir)
         .where(_POINT_REQUEST)
         .where(F.col("store_name").isin(*METRIC_STORES))
-        .selectExpr(*_REQUEST, "unix_millis(requested_at) AS at_ms")
-    )
-    updates = (
-        metric_history(spark, data_dir)
-        .replace({metric: store for store, metric in METRIC_STORES.items()}, subset="metric_type")
         .selectExpr(
-            "metric_type AS store_name",
-            "user_id AS lookup_key",
-            "ts_ms AS at_ms",
-            "source_table",
-            "seq",
-            "metric_value",
+            *_REQUEST,
+            "lookup_key AS user_id",
+            "store_name AS metric_type",
+            "unix_millis(requested_at) AS at_ms",
         )
+        .replace(METRIC_STORES, subset="metric_type")
     )
-    return as_of(requests, updates, ["lookup_key", "store_name"], "latest").selectExpr(
-        *_REQUEST, "latest.metric_value", "latest.at_ms AS updated_ms"
-    )
+    activity = read_activity(spark, data_dir, VISITS, BOOKMARKS, KEYSTROKES, QUERIES)
+    answers = totals.values_at(questions, materialize(totals.increments(activity).drop("origin")))
+    return totals.as_metrics(answers).select(*_REQUEST, "metric_value", "updated_ms")
 
 
 def user_window_range(spark: SparkSession, data_dir: str) -> DataFrame:
