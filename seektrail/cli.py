@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seektrail.catalog import jobs
 from seektrail.functions.clock import Expiry
+from seektrail.operators.quirks import Quirks
 from seektrail.plans.incremental import apply_load
 from seektrail.session import build_session
 from seektrail.sources.activity_messages import DEFAULT_TOPICS
@@ -24,9 +25,7 @@ from seektrail.vocabulary import METRICS, SOURCES
 _logger = logging.getLogger(__name__)
 
 _STORES = {store.name: store for store in STORES}
-_LIVE_SWITCHES = {
-    "strict": "fail on an invalid message instead of quarantining it",
-    "wall_clock": "tick and sweep by the server's clock even when nothing arrives",
+_QUIRKS = {
     "first_gap_in_ms": "count a total's first typing gap in milliseconds",
     "user_id_as_study": "use the user id as the study unless a visit or event comes first",
     "swap_stay_names": "swap the names pagestay and totalpagestay",
@@ -78,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--expire", action="store_true", help="forget idle totals and old keys")
     live.add_argument("--max-age-ms", type=int, default=Expiry.max_age_ms)
     live.add_argument("--sweep-period-ms", type=int, default=Expiry.period_ms)
-    for name, meaning in _LIVE_SWITCHES.items():
+    live.add_argument("--strict", action="store_true", help="fail on an invalid message")
+    live.add_argument("--wall-clock", action="store_true", help="tick even when nothing arrives")
+    for name, meaning in _QUIRKS.items():
         live.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     live.add_argument("--batch-size", type=int, help="most files or offsets per micro-batch")
     how_long = live.add_mutually_exclusive_group()
@@ -137,7 +138,9 @@ def _live(options: argparse.Namespace) -> None:
         metric_topics=dict(options.metric_topic),
         brokers=options.brokers,
         expiry=Expiry(options.max_age_ms, options.sweep_period_ms) if options.expire else None,
-        **{name: getattr(options, name) for name in _LIVE_SWITCHES},
+        strict=options.strict,
+        wall_clock=options.wall_clock,
+        quirks=Quirks(**{name: getattr(options, name) for name in _QUIRKS}),
     )
     if options.finish:
         job.finish()

@@ -50,6 +50,10 @@ class Expiry:
         """The latest sweep at or before the instant."""
         return floor_to(instant_ms, self.period_ms)
 
+    def sweeps_between(self, after_ms: int, until_ms: int) -> int:
+        """The number of sweeps after one instant, up to and including another."""
+        return until_ms // self.period_ms - after_ms // self.period_ms
+
     def deadline(self, written_ms: Column) -> Column:
         """The sweep that forgets an entry written at this instant."""
         return self.last_sweep(written_ms + self.max_age_ms) + self.period_ms

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seektrail.operators import markers, studies, totals, waits
 from seektrail.operators.combine import stack
+from seektrail.operators.quirks import Quirks
 from seektrail.sources import archive, metric_messages
 from seektrail.sources.files import replace_table
 from seektrail.sources.log import POSITION, metric_log
@@ -34,22 +35,25 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_updates(activity: DataFrame) -> DataFrame:
+def labelled_updates(activity: DataFrame, quirks: Quirks = Quirks()) -> DataFrame:
     """Every update of the nine metrics, with the study that was known at its time."""
     added = materialize(totals.increments(activity))
     single_stays = added.where(F.col("metric_type") == TOTAL_PAGE_STAY)
     ticks = waits.ticks(waits.clocks(waits.navigations(activity)))
     updates = stack(
-        totals.running_values(added),
+        totals.running_values(quirks.on_increments(added)),
         totals.measure(single_stays, PAGE_STAY, "amount"),
         totals.measure(ticks, FIRST_QUERY_TIME, "waited_ms"),
         totals.measure(markers.quote_flags(activity), IF_QUOTES, "quoted"),
         totals.measure(markers.challenge_starts(activity), CHALLENGE_STARTED),
     )
-    return studies.with_study(totals.as_metrics(updates), studies.first_studies(activity))
+    known = studies.first_studies(quirks.on_activity(activity))
+    return quirks.on_metrics(studies.with_study(totals.as_metrics(updates), known))
 
 
-def all_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def all_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quirks: Quirks = Quirks()
+) -> DataFrame:
     """Store the history of all nine metrics, partitioned by type, and return it.
 
     Records without a user or a time go to ``rejects``. A rerun replaces both tables.
@@ -59,7 +63,7 @@ def all_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     records = archive.read_records(spark, data_dir)
     unusable = records.where(f"NOT ({archive.USABLE})").drop("at_ms", "origin")
     replace_table(unusable, f"{output_dir}/rejects", "source")
-    history = labelled_updates(records.where(archive.USABLE)).selectExpr(
+    history = labelled_updates(records.where(archive.USABLE), quirks).selectExpr(
         *METRIC_COLUMNS, "at_ms AS ts_ms", "origin.*"
     )
     return replace_table(history, f"{output_dir}/history", "metric_type")
@@ -70,13 +74,14 @@ def write_metrics(
     data_dir: str,
     output_dir: str | None = None,
     topics: Mapping[str, str] | None = None,
+    quirks: Quirks = Quirks(),
 ) -> DataFrame:
     """Export the history as JSON messages, one folder per topic, and return them as stored.
 
     `topics` maps metric types to other topic names. A rerun replaces the export.
     """
     output_dir = output_dir or scratch_dir(spark, "export")
-    updates = labelled_updates(archive.read_activity(spark, data_dir))
+    updates = labelled_updates(archive.read_activity(spark, data_dir), quirks)
     time = F.col("at_ms").alias("ts_ms")
     messages = metric_messages.encode(updates, topics or {}, time, "origin.*")
     return replace_table(messages, f"{output_dir}/topics", "topic")

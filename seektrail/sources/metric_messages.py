@@ -1,7 +1,6 @@
 """Metric messages: ``{"userId", "value", "type", "metadata": {"studyId"}}``, keyed by user."""
 
 from collections.abc import Collection, Mapping
-from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,6 @@ from pyspark.sql import functions as F
 from seektrail.functions import strict_json
 from seektrail.sources.activity_messages import key_text
 from seektrail.sources.log import POSITION, accepted, distinct_messages, read_log
-from seektrail.vocabulary import PAGE_STAY, TOTAL_PAGE_STAY
-
-# Older consumers expect single stays and their totals under each other's name.
-SWAPPED_STAY_NAMES = MappingProxyType({PAGE_STAY: TOTAL_PAGE_STAY, TOTAL_PAGE_STAY: PAGE_STAY})
 
 MESSAGE_SCHEMA = "userId string, value double, type string, metadata struct<studyId: string>"
 METRIC_COLUMNS = ("user_id", "metric_type", "metric_value", "study_id")

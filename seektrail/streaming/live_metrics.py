@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import Expiry
+from seektrail.operators.quirks import ALL_QUIRKS, Quirks
 from seektrail.operators.totals import as_metrics
 from seektrail.sources import files, log, metric_messages
 from seektrail.streaming.job import ActivityJob, with_time_signals
 from seektrail.streaming.state import MicroBatch, read_state
 from seektrail.streaming.trackers import CURRENT_VALUES, Trackers
 from seektrail.vocabulary import (
-    BOOKMARKS,
     CHALLENGE_STARTED,
     FIRST_QUERY_TIME,
     IF_QUOTES,
-    KEYSTROKES,
     METRICS,
     PAGE_STAY,
     PRECISION,
-    QUERIES,
     RELEVANT_BOOKMARKS,
     TOTAL_COVER,
     TOTAL_PAGE_STAY,
@@ -45,11 +43,7 @@ class MetricsJob(ActivityJob):
         expiry: The sweeps that forget idle totals and old keys; by default there are none.
         wall_clock: Let ticks and sweeps follow the server's clock even when nothing arrives.
             Otherwise time is that of the newest message, which makes a replay reproducible.
-        first_gap_in_ms: For older consumers, count a total's first typing gap a thousandfold.
-        user_id_as_study: For older consumers, use the user id as the study of users whose first
-            message is a bookmark, a keystroke or a query.
-        swap_stay_names: For older consumers, publish single stays and their totals under each
-            other's name.
+        quirks: The departures from the definitions that older consumers need; none by default.
     """
 
     metrics: Collection[str] = METRICS
@@ -57,9 +51,7 @@ class MetricsJob(ActivityJob):
     brokers: str | None = None
     expiry: Expiry | None = None
     wall_clock: bool = False
-    first_gap_in_ms: bool = False
-    user_id_as_study: bool = False
-    swap_stay_names: bool = False
+    quirks: Quirks = Quirks()
 
     def __post_init__(self) -> None:
         if not self.metrics or not set(self.metrics) <= set(METRICS):
@@ -94,12 +86,12 @@ class MetricsJob(ActivityJob):
         return with_time_signals(messages, batch_times, self.topics.values())
 
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        if self.user_id_as_study:
-            mislabelled = F.col("source").isin(BOOKMARKS, KEYSTROKES, QUERIES)
-            study = F.when(mislabelled, F.col("user_id")).otherwise(F.col("study_id"))
-            activity = activity.withColumn("study_id", study)
-        trackers = Trackers(batch, activity, self.expiry, self.first_gap_in_ms)
-        self._publish(batch, trackers.updates(self.metrics))
+        sweeps = self.expiry and self.expiry.sweeps_between(batch.since_ms, batch.until_ms)
+        if self.wall_clock and not sweeps and activity.isEmpty():
+            self._apply_ticks(batch, activity)
+        else:
+            trackers = Trackers(batch, self.quirks.on_activity(activity), self.expiry, self.quirks)
+            self._publish(batch, trackers.updates(self.metrics))
 
     def _drain(self) -> None:
         self.catch_up()
@@ -107,17 +99,15 @@ class MetricsJob(ActivityJob):
             self._run_out_the_clock(self._apply_ticks)
 
     def _apply_ticks(self, batch: MicroBatch, activity: DataFrame) -> None:
+        """The short way for a batch in which nothing but the ticking clocks can change."""
         trackers = Trackers(batch, activity)
         if not trackers.running_clocks().isEmpty():
             self._publish(batch, trackers.updates([FIRST_QUERY_TIME]))
 
     def _publish(self, batch: MicroBatch, updates: DataFrame) -> None:
-        swaps = metric_messages.SWAPPED_STAY_NAMES if self.swap_stay_names else {}
-        names = {metric: swaps.get(metric, metric) for metric in METRICS}
-        topics = {metric: self.metric_topics.get(name, name) for metric, name in names.items()}
-        messages = metric_messages.encode(
-            updates, topics, F.col("at_ms").alias("emit_ms"), F.col("origin").alias("cause")
-        )
+        named = self.quirks.on_metrics(updates)
+        timed = named.withColumnsRenamed({"at_ms": "emit_ms", "origin": "cause"})
+        messages = metric_messages.encode(timed, self.metric_topics, "emit_ms", "cause")
         folder = f"{self.output_dir}/topics"
         batch.on_commit(files.append_batch, messages, folder, batch.id, "topic")
         if self.brokers:
@@ -146,10 +136,11 @@ def all_metrics_expiring_stream(
     return _replay(spark, data_dir, expiry=expiry, **options)
 
 
-def all_metrics_legacy_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def all_metrics_legacy_stream(
+    spark: SparkSession, data_dir: str, quirks: Quirks = ALL_QUIRKS, **options
+) -> DataFrame:
     """Publish the nine metrics with the three quirks that older consumers depend on."""
-    quirks = {"first_gap_in_ms": True, "user_id_as_study": True, "swap_stay_names": True}
-    return _replay(spark, data_dir, **(quirks | options))
+    return _replay(spark, data_dir, quirks=quirks, **options)
 
 
 def all_metrics_wall_clock_stream(

@@ -68,9 +68,13 @@ class MicroBatch:
         """An ``origin`` that sorts after those of earlier batches, then by `fields`."""
         return F.struct(F.lit(self.id).alias("batch_id"), *fields)
 
+    def is_own(self) -> Column:
+        """Whether a row stems from this batch and not from the state."""
+        return F.expr(f"origin.batch_id = {self.id}")
+
     def own(self, rows: DataFrame) -> DataFrame:
-        """The rows that stem from this batch and not from the state."""
-        return rows.where(f"origin.batch_id = {self.id}")
+        """The rows that stem from this batch."""
+        return rows.where(self.is_own())
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps read. The next batch reuses the folder."""

@@ -14,8 +14,9 @@ from seektrail.functions.clock import BEGINNING_MS, Expiry
 from seektrail.operators import bookmarks, markers, pages, studies, totals, waits, writing
 from seektrail.operators.combine import lookup, stack
 from seektrail.operators.expiry import accepted_toggles, accepted_visits, resets, surviving_gaps
-from seektrail.operators.ordered import ORDER, first_per_key, last_per_key, with_previous
+from seektrail.operators.ordered import ORDER, first_per_key, last_per_key
 from seektrail.operators.pages import USER_PAGE
+from seektrail.operators.quirks import Quirks
 from seektrail.operators.totals import measure
 from seektrail.session import concurrently
 from seektrail.streaming.state import MicroBatch, Store
@@ -50,13 +51,13 @@ class Trackers:
 
     Attributes:
         expiry: The sweeps that forget idle totals and old keys; by default there are none.
-        first_gap_in_ms: Count the milliseconds of a total's first typing gap as seconds.
+        quirks: The quirks to apply to the totals.
     """
 
     batch: MicroBatch
     activity: DataFrame
     expiry: Expiry | None = None
-    first_gap_in_ms: bool = False
+    quirks: Quirks = Quirks()
 
     def updates(self, metrics: Collection[str] = METRICS) -> DataFrame:
         """The batch's updates of the given metrics, labelled with their study."""
@@ -199,23 +200,13 @@ class Trackers:
         """The totals and precision after each increment, and the single stays."""
         stored = self.batch.recall(CURRENT_VALUES, added.schema, added.select("user_id"))
         continued = added.union(stored.where(F.col("metric_type").isin(*TOTALS)))
-        if self.first_gap_in_ms:
-            continued = self.batch.stage("inflated", self._inflate_first_gaps(continued))
+        continued = self.quirks.on_increments(continued, self.expiry, self.batch.is_own())
         single_stays = added.where(F.col("metric_type") == TOTAL_PAGE_STAY)
         return stack(
             self.batch.own(totals.running_values(continued, self.expiry)),
             measure(single_stays, PAGE_STAY, "amount"),
         )
 
-    def _inflate_first_gaps(self, added: DataFrame) -> DataFrame:
-        is_gap = F.col("metric_type") == WRITING_TIME
-        begins_total = F.isnull("previous") & (F.col("origin.batch_id") == self.batch.id)
-        if self.expiry:
-            begins_total |= self.expiry.deadline(F.col("previous.at_ms")) <= F.col("at_ms")
-        amount = F.col("amount") * F.when(begins_total, 1000).otherwise(1)
-        gaps = with_previous(added.where(is_gap), ["user_id"], "at_ms").withColumn("amount", amount)
-        return stack(added.where(~is_gap), gaps.drop("previous"))
-
     def _ticks(self) -> DataFrame:
         moves = waits.navigations(self.activity)
         timeout = F.try_add("ts_ms", F.lit(waits.MAX_WAIT_MS + 1))

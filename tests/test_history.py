@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from seektrail.operators.quirks import ALL_QUIRKS
 from seektrail.plans import history, stores
 from seektrail.sources.archive import SchemaMismatch
-from seektrail.sources.metric_messages import SWAPPED_STAY_NAMES
 from tests.builders import enter, event, leave, mark, press, query, write_archive
 from tests.compare import assert_same_rows, defined
 
@@ -101,12 +101,20 @@ def test_exported_messages_parse_back_to_the_history(spark, messy_dir):
     assert_same_rows(parsed, [tuple(row.values()) for row in defined(messy_dir, "all_metrics")])
 
 
-def test_the_export_renames_topics_and_marks_unknown_users(spark, tmp_path):
-    data_dir = write_archive(tmp_path, SESSION)
-    messages = history.write_metrics(spark, data_dir, topics=SWAPPED_STAY_NAMES).collect()
-    bodies = [json.loads(message.msg_value) for message in messages]
-    assert sorted(body["value"] for body in bodies if body["type"] == "pagestay") == [5, 7.5]
-    assert {body["userId"] for body in bodies if body["metadata"] is None} == {"cy"}
+def test_the_export_takes_topic_names_and_quirks(spark, tmp_path):
+    messages = history.write_metrics(
+        spark, write_archive(tmp_path, SESSION), topics={"writingtime": "typed"}, quirks=ALL_QUIRKS
+    )
+    values, metadata = defaultdict(list), {}
+    for message in messages.orderBy("ts_ms").collect():
+        body = json.loads(message.msg_value)
+        values[message.topic].append(body["value"])
+        metadata[message.msg_key] = body["metadata"]
+    assert values["typed"] == [200, 200.3, 200.7]
+    assert (values["pagestay"], values["totalpagestay"]) == ([5, 7.5], [5, 2.5])
+    assert metadata["ana"] == {"studyId": "study-ana"}
+    assert metadata["bo"] == {"studyId": "bo"}
+    assert metadata["cy"] is None
 
 
 def test_one_store_is_read_by_name(spark, tmp_path):

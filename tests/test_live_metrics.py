@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from seektrail.definitions import definition
 from seektrail.functions.clock import HOUR_MS, Expiry
+from seektrail.operators.quirks import Quirks
 from seektrail.sources import files, log
 from seektrail.streaming import live_metrics
 from seektrail.streaming.live_metrics import MetricsJob, current_values
@@ -77,7 +78,7 @@ def test_default_sweeps_on_the_sample_log(spark, small_dir):
 )
 def test_frequent_sweeps_across_restarts(spark, tmp_path, expiry, first_gap_in_ms):
     parts = builders.cut(as_messages(builders.messy_records(seed=6)), 2)
-    job = run_with_restarts(spark, tmp_path, parts, expiry=expiry, first_gap_in_ms=first_gap_in_ms)
+    job = run_with_restarts(spark, tmp_path, parts, expiry=expiry, quirks=Quirks(first_gap_in_ms))
     assert_same_rows(job.result(), live_updates(str(tmp_path), expiry, first_gap_in_ms))
 
 
