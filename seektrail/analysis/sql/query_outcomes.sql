@@ -21,7 +21,7 @@ FROM
             AND v.ts_ms < q.end_ms
     ) AS o,
     LATERAL (
-        SELECT coalesce(sum(p.stay_s), 0) AS stay_s
+        SELECT coalesce(sum(exit_ms - enter_ms), 0) / 1000 AS stay_s
         FROM page_stay AS p
         WHERE p.user_id = q.user_id AND enter_ms >= q.ts_ms AND enter_ms < q.end_ms
     ) AS s,

@@ -5,7 +5,7 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from seektrail.operators.quirks import Quirks
 from seektrail.plans.incremental import apply_load
 from seektrail.session import build_session
 from seektrail.sources.activity_messages import DEFAULT_TOPICS
+from seektrail.streaming import active_users, event_time, landing, published, sessions, user_tables
 from seektrail.streaming.job import StreamJob
 from seektrail.streaming.live_metrics import MetricsJob, current_values
 from seektrail.streaming.state import read_state
@@ -24,6 +25,17 @@ from seektrail.vocabulary import METRICS, SOURCES
 
 _logger = logging.getLogger(__name__)
 
+_STREAMS = {
+    "active-users": active_users.ActiveUsersJob,
+    "attribution": sessions.AttributionJob,
+    "cover-windows": user_tables.CoverWindowsJob,
+    "event-time": event_time.EventTimeJob,
+    "first-study": user_tables.FirstSeenStudyJob,
+    "landing": landing.LandingJob,
+    "metric-expiry": published.MetricExpiryJob,
+    "metric-table": published.MetricTableJob,
+    "sessions": sessions.SessionsJob,
+}
 _STORES = {store.name: store for store in STORES}
 _QUIRKS = {
     "first_gap_in_ms": "count a total's first typing gap in milliseconds",
@@ -45,56 +57,69 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, function, shows_rows: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(command=function)
-        if shows_rows:
-            subparser.add_argument("--save", help="write the result to this new Parquet table")
-            subparser.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
         return subparser
 
     command("list", _list)
 
-    run = command("run", _run, shows_rows=True)
+    run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--output", help="folder for the tables, models and state that the job keeps")
 
-    load = command("load", _load, shows_rows=True)
+    load = command("load", _load)
     load.add_argument("load_dir", help="folder of the load's archive tables")
     load.add_argument("store_dir", help="folder of the table of current metrics")
 
     live = command("live", _live)
-    live.add_argument("source", help="folder of the raw log, or kafka://host:port")
-    live.add_argument("output_dir")
-    live.add_argument("--state-dir", help="by default 'state' in the output folder")
-    live.add_argument("--brokers", help="also publish to kafka://host:port")
-    live.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS, metavar="TYPE")
-    for flag, names in (("--topic", SOURCES), ("--metric-topic", METRICS)):
-        live.add_argument(
-            flag, type=_renaming(names), action="append", default=[], metavar="NAME=TOPIC"
-        )
-    live.add_argument("--expire", action="store_true", help="forget idle totals and old keys")
-    live.add_argument("--max-age-ms", type=int, default=Expiry.max_age_ms)
-    live.add_argument("--sweep-period-ms", type=int, default=Expiry.period_ms)
-    live.add_argument("--strict", action="store_true", help="fail on an invalid message")
-    live.add_argument("--wall-clock", action="store_true", help="tick even when nothing arrives")
-    for name, meaning in _QUIRKS.items():
-        live.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
-    live.add_argument("--batch-size", type=int, help="most files or offsets per micro-batch")
-    how_long = live.add_mutually_exclusive_group()
-    how_long.add_argument("--interval", default="10 seconds", help="time between micro-batches")
-    how_long.add_argument("--once", action="store_true", help="stop when the input is caught up")
-    how_long.add_argument("--finish", action="store_true", help="declare the input complete")
+    _add_stream_options(live)
+    _add_metric_options(live)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    _add_stream_options(stream)
 
-    state = command("state", _state, shows_rows=True)
+    state = command("state", _state)
     state.add_argument("state_dir")
     state.add_argument("--store", choices=_STORES, help="show this store instead of the values")
     state.add_argument("--user", help="only this user's rows")
+
+    for with_result in (run, load, state):
+        with_result.add_argument("--save", help="write the result to this new Parquet table")
+        with_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
     return parser
 
 
-def _renaming(names: Sequence[str]):
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="folder of the input, or kafka://host:port")
+    parser.add_argument("output_dir")
+    parser.add_argument("--state-dir", help="by default 'state' in the output folder")
+    parser.add_argument("--batch-size", type=int, help="most files or offsets per micro-batch")
+    how_long = parser.add_mutually_exclusive_group()
+    how_long.add_argument("--interval", default="10 seconds", help="time between micro-batches")
+    how_long.add_argument("--once", action="store_true", help="stop when the input is caught up")
+    how_long.add_argument("--finish", action="store_true", help="declare the input complete")
+
+
+def _add_metric_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--metrics", nargs="+", choices=METRICS, default=METRICS, metavar="TYPE")
+    for flag, names in (("--topic", SOURCES), ("--metric-topic", METRICS)):
+        parser.add_argument(
+            flag, type=_renaming(names), action="append", default=[], metavar="NAME=TOPIC"
+        )
+    parser.add_argument("--brokers", help="also publish to kafka://host:port")
+    parser.add_argument("--strict", action="store_true", help="fail on an invalid message")
+    parser.add_argument("--wall-clock", action="store_true", help="tick even when nothing arrives")
+    parser.add_argument("--expire", action="store_true", help="forget idle totals and old keys")
+    parser.add_argument("--max-age-ms", type=int, default=Expiry.max_age_ms)
+    parser.add_argument("--sweep-period-ms", type=int, default=Expiry.period_ms)
+    for name, meaning in _QUIRKS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+
+
+def _renaming(names: Sequence[str]) -> Callable[[str], tuple[str, str]]:
     def parse(text: str) -> tuple[str, str]:
         name, _, topic = text.partition("=")
         if name not in names or not topic:
@@ -142,6 +167,17 @@ def _live(options: argparse.Namespace) -> None:
         wall_clock=options.wall_clock,
         quirks=Quirks(**{name: getattr(options, name) for name in _QUIRKS}),
     )
+    _keep_running(job, options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run one of the other streaming jobs, until interrupted."""
+    locations = (options.source, options.output_dir, options.state_dir)
+    spark = build_session(options.master)
+    _keep_running(_STREAMS[options.job](spark, *locations, batch_size=options.batch_size), options)
+
+
+def _keep_running(job: StreamJob, options: argparse.Namespace) -> None:
     if options.finish:
         job.finish()
     elif options.once:

@@ -1,10 +1,12 @@
 """The live application: from the five raw activity topics to the nine metric topics."""
 
+import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from seektrail.functions.clock import Expiry
 from seektrail.operators.quirks import ALL_QUIRKS, Quirks
@@ -77,6 +79,16 @@ class MetricsJob(ActivityJob):
             )
         )
 
+    def _writer(self) -> DataStreamWriter:
+        # State that was built under other rules would give wrong figures without any sign of it.
+        rules = repr((sorted(self.metrics), self.expiry, self.quirks))
+        marker = f"{self.state_dir}/rules-{zlib.crc32(rules.encode()):08x}"
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, f"{self.state_dir}/rules-*"):
+                raise ValueError(f"{self.state_dir} was built with other metrics, expiry or quirks")
+            files.touch(self.spark, marker)
+        return super()._writer()
+
     def _messages(self) -> DataFrame:
         messages = super()._messages()
         if not self.wall_clock:

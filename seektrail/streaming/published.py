@@ -14,7 +14,7 @@ from seektrail.sources import files, log, metric_messages
 from seektrail.sources.keyed_table import KeyedTable
 from seektrail.sources.metric_messages import METRIC_COLUMNS
 from seektrail.streaming.job import StreamJob, WindowedJob
-from seektrail.vocabulary import WATCHED_TOPICS
+from seektrail.vocabulary import METRICS, WATCHED_TOPICS
 from seektrail.workspace import cached
 
 _METRIC = ["user_id", "metric_type"]
@@ -32,7 +32,7 @@ class MetricTableJob(StreamJob):
     position replaces it.
 
     Attributes:
-        topics: The topics to read; by default all that the files hold.
+        topics: The topics to read; by default all that the files hold, or the nine on Kafka.
     """
 
     topics: Collection[str] = ()
@@ -54,7 +54,8 @@ class MetricTableJob(StreamJob):
             table.upsert(last_per_key(stack(updates, stored), _METRIC), batch_id)
 
     def _writer(self) -> DataStreamWriter:
-        messages = log.stream_log(self.spark, self.source, self.topics, self.batch_size)
+        topics = self.topics or (METRICS if log.is_kafka(self.source) else ())
+        messages = log.stream_log(self.spark, self.source, topics, self.batch_size)
         return messages.writeStream.foreachBatch(self.process_batch)
 
     def _table(self, spark: SparkSession) -> KeyedTable:

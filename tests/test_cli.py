@@ -5,6 +5,7 @@ import pytest
 from seektrail.cli import main
 from seektrail.definitions import definition
 from seektrail.sources import log
+from seektrail.streaming.published import MetricTableJob
 from tests.builders import as_messages, enter, write_archive, write_log
 from tests.compare import assert_matches_sql
 
@@ -36,6 +37,13 @@ def test_load_prints_the_current_metrics(tmp_path, capsys):
     assert "ana|totalcover|1.0" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_stream_runs_another_job(spark, small_dir, tmp_path):
+    locations = [log.metric_log(small_dir), str(tmp_path)]
+    main(["stream", "metric-table", *locations, "--once"])
+    stored = MetricTableJob(spark, *locations).result()
+    assert_matches_sql(stored, small_dir, definition("metric_table_upsert_stream"))
+
+
 @pytest.mark.usefixtures("spark")
 def test_live_state_can_be_read_back(tmp_path, capsys, caplog):
     visits = [enter("ana", 0, "/page/a"), enter("ana", 1, "/page/b"), enter("bo", 2, "/page/c")]

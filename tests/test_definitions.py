@@ -1,5 +1,7 @@
 """Every batch job that has a SQL definition returns what it says."""
 
+import re
+
 import pytest
 
 from seektrail.analysis import challenges, data_quality, navigation, searches, studies, users
@@ -55,6 +57,7 @@ JOBS = [
     metrics.writing_time,
     navigation.page_engagement,
     navigation.page_transitions,
+    navigation.steps_to_relevant_page,
     searches.frequent_query_terms,
     searches.query_outcomes,
     searches.query_page_clusters,
@@ -78,6 +81,9 @@ JOBS = [
 
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_definition(spark, request, job, tables):
+def test_job_matches_its_definition(spark, request, capsys, job, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, definition(job.__name__))
+    result = job(spark, data_dir)
+    result.explain()
+    assert not re.search("Python|Cartesian|NestedLoop", capsys.readouterr().out)
+    assert_matches_sql(result, data_dir, definition(job.__name__))

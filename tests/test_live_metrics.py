@@ -168,6 +168,13 @@ def test_strict_mode_names_the_invalid_message(spark, tmp_path):
         new_job(spark, tmp_path, strict=True).catch_up()
 
 
+def test_state_is_not_resumed_under_other_rules(spark, tmp_path):
+    Path(log.activity_log(str(tmp_path))).mkdir()
+    new_job(spark, tmp_path).catch_up()
+    with pytest.raises(ValueError, match="other metrics, expiry or quirks"):
+        new_job(spark, tmp_path, expiry=Expiry()).catch_up()
+
+
 def test_unknown_metrics_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="metrics must be"):
         new_job(spark, tmp_path, metrics=["recall"])
