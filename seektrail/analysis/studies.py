@@ -9,7 +9,7 @@ from seektrail.operators.combine import lookup, stack
 from seektrail.operators.medians import exact_medians
 from seektrail.operators.studies import members
 from seektrail.sources.archive import read_activity
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import VISITS
 from seektrail.workspace import materialize, scratch_dir
 
@@ -94,7 +94,7 @@ def approx_study_reach(
     )
     periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all"))).alias("period")
     return (
-        replace_table(daily, f"{output_dir}/daily_sketches")
+        write_table(daily, f"{output_dir}/daily_sketches")
         .select("study_id", periods, *counted)
         .groupBy("study_id", "period")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))

@@ -8,7 +8,7 @@ from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, Fold, as_of, running
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import BOOKMARKS, KEYSTROKES, QUERIES, VISITS
 from seektrail.workspace import materialize, scratch_dir
 
@@ -38,7 +38,7 @@ def user_metric_profile(
         "mean_wait_s",
         "coalesce(challenges, 0) AS challenges",
     )
-    return replace_table(profiles, f"{output_dir}/profiles")
+    return write_table(profiles, f"{output_dir}/profiles")
 
 
 def typing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def _learn(
     output_dir = output_dir or scratch_dir(examples.sparkSession, name)
     examples = materialize(examples)
     model = _fit(examples.where("fold = 'train'"), features)
-    model.write().overwrite().save(f"{output_dir}/model")
+    model.save(f"{output_dir}/model")
 
     scored = model.transform(examples)
     figures = (F.count("*").alias("test_rows"), _log_loss().alias("test_log_loss"))

@@ -9,7 +9,7 @@ from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import Fold, running
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import VISITS
 from seektrail.workspace import materialize, scratch_dir
 
@@ -43,7 +43,7 @@ def page_recommendations(
     held_out = served & (F.col("step") == F.col("pages"))
     training = paths.where(~held_out)
     suggestions = _suggest(training, training.where(served), places)
-    suggestions = replace_table(suggestions, f"{output_dir}/suggestions")
+    suggestions = write_table(suggestions, f"{output_dir}/suggestions")
 
     outcomes = paths.where(held_out).join(suggestions, list(USER_PAGE), "left")
     counts = outcomes.agg(F.count("*").alias("users"), F.count("place").alias("hits"))

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 
 _logger = logging.getLogger(__name__)
 
 
 def report(model_name: str, figures: DataFrame, output_dir: str) -> None:
     """Store a single row of figures as the job's ``report`` table, and log it."""
-    stored = replace_table(figures, f"{output_dir}/report")
+    stored = write_table(figures, f"{output_dir}/report")
     _logger.info("%s: %s", model_name, stored.first().asDict())

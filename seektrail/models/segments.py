@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seektrail.operators import totals
 from seektrail.session import concurrently
 from seektrail.sources.archive import read_activity
-from seektrail.sources.files import no_rows, replace_table
+from seektrail.sources.files import no_rows, write_table
 from seektrail.vocabulary import BOOKMARKS, KEYSTROKES, QUERIES, TOTALS, VISITS
 from seektrail.workspace import materialize, scratch_dir
 
@@ -40,7 +40,7 @@ def searcher_segments(
         F.struct(*(F.avg(name).alias(name) for name in _FEATURES)).alias("mean"),
         F.struct(*(F.stddev_pop(name).alias(name) for name in _FEATURES)).alias("deviation"),
     )
-    mean, deviation = replace_table(scaling, f"{output_dir}/scaling").first()
+    mean, deviation = write_table(scaling, f"{output_dir}/scaling").first()
     coordinates = (
         (F.col(name) - mean[name]) / deviation[name] if deviation[name] > 1e-12 else F.lit(0.0)
         for name in _FEATURES
@@ -51,7 +51,7 @@ def searcher_segments(
     axes = range(len(_FEATURES))
     centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
     centres = placed.groupBy("segment").agg(centre.alias("centre"), F.count("*").alias("users"))
-    centres = replace_table(centres, f"{output_dir}/centres")
+    centres = write_table(centres, f"{output_dir}/centres")
     squares = ((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes)
     # One row per segment, so it is safe to broadcast.
     return placed.join(F.broadcast(centres), "segment").select(

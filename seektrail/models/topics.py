@@ -56,7 +56,7 @@ def query_topics(
         return stack(no_rows(spark, _SCHEMA), queries.select("seq", "user_id"))
 
     model = _fit(uses, vocabulary, topics, iterations)
-    model.write().overwrite().save(f"{output_dir}/model")
+    model.save(f"{output_dir}/model")
     labels = [
         " ".join(vocabulary[index] for index in row.termIndices)
         for row in sorted(model.stages[-1].describeTopics(_TERMS_PER_LABEL).collect())

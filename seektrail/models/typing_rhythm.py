@@ -7,7 +7,7 @@ from seektrail.functions.clock import SECOND_MS
 from seektrail.operators import writing
 from seektrail.operators.ordered import ORDER, with_previous
 from seektrail.sources.archive import read_activity
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import KEYSTROKES, QUERIES, VISITS
 from seektrail.workspace import materialize, scratch_dir
 
@@ -52,7 +52,7 @@ def typing_anomalies(
         F.greatest(deviation, F.lit(_MIN_DEVIATION)).alias("spread_deviation"),
         F.percentile_approx(F.col("jumps") / F.col("gaps"), 0.75).alias("jump_rate"),
     )
-    usual = replace_table(usual, f"{output_dir}/usual_rhythm").first()
+    usual = write_table(usual, f"{output_dir}/usual_rhythm").first()
 
     expected_jumps = F.col("gaps") * F.lit(usual.jump_rate)
     regularity = (F.lit(usual.spread) - F.col("spread")) / usual.spread_deviation

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seektrail.operators.combine import lookup
 from seektrail.sources import activity_messages, log, metric_messages
 from seektrail.sources.activity_messages import DEFAULT_TOPICS
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import APP_EVENTS, BOOKMARKS, KEYSTROKES, QUERIES, VISITS
 from seektrail.workspace import cached, scratch_dir
 
@@ -24,7 +24,7 @@ def validate_messages(
     verdict = F.when(F.col("status") == "ok", "valid").otherwise("rejected").alias("verdict")
     decoded = activity_messages.read_decoded(spark, log.activity_log(data_dir))
     checked = decoded.select(*log.RAW_COLUMNS, "status", verdict)
-    stored = replace_table(checked, f"{output_dir}/messages", "verdict")
+    stored = write_table(checked, f"{output_dir}/messages", "verdict")
     return stored.select(*log.POSITION, "status")
 
 
@@ -62,9 +62,9 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, source:
     topic = {source: DEFAULT_TOPICS[source]}
     decoded = activity_messages.read_decoded(spark, log.activity_log(data_dir), topic)
     with cached(decoded):
-        replace_table(log.rejected(decoded), f"{output_dir}/quarantine/{source}")
+        write_table(log.rejected(decoded), f"{output_dir}/quarantine/{source}")
         typed = activity_messages.typed_rows(decoded, source)
-        return replace_table(typed, f"{output_dir}/{source}")
+        return write_table(typed, f"{output_dir}/{source}")
 
 
 def ingest_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,12 +105,12 @@ def recover_change_events(
     output_dir = output_dir or scratch_dir(spark, "recovery")
     raw = log.read_log(spark, log.activity_log(data_dir), [DEFAULT_TOPICS[VISITS]])
     visits = activity_messages.decode_change_events(raw).distinct()
-    return replace_table(visits, f"{output_dir}/recovered_visits")
+    return write_table(visits, f"{output_dir}/recovered_visits")
 
 
 def read_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode published metric topics into a typed table, and quarantine unreadable messages."""
     output_dir = output_dir or scratch_dir(spark, "metrics")
     with cached(metric_messages.read_decoded(spark, log.metric_log(data_dir))) as decoded:
-        replace_table(log.rejected(decoded), f"{output_dir}/quarantine/metrics")
-        return replace_table(metric_messages.typed_rows(decoded), f"{output_dir}/metrics")
+        write_table(log.rejected(decoded), f"{output_dir}/quarantine/metrics")
+        return write_table(metric_messages.typed_rows(decoded), f"{output_dir}/metrics")

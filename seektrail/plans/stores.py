@@ -10,7 +10,7 @@ from seektrail.operators.ordered import ORDER, last_per_key
 from seektrail.operators.ranges import points_in_ranges
 from seektrail.plans.metrics import cover_per_minute
 from seektrail.sources.archive import read_activity, read_requests
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
@@ -84,7 +84,7 @@ def metric_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the current entries of all stores, one folder each, and return them."""
     output_dir = output_dir or scratch_dir(spark, "snapshot")
     entries = store_entries(read_activity(spark, data_dir))
-    return replace_table(entries, f"{output_dir}/stores", "store_name")
+    return write_table(entries, f"{output_dir}/stores", "store_name")
 
 
 def bookkeeping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,6 @@ def window_range(
     output_dir = output_dir or scratch_dir(spark, "windows")
     start = F.col("window_start_ms")
     by_day = cover_per_minute(spark, data_dir).withColumn("day_ms", floor_to(start, DAY_MS))
-    stored = replace_table(by_day.hint("rebalance", "day_ms"), f"{output_dir}/windows", "day_ms")
+    stored = write_table(by_day.hint("rebalance", "day_ms"), f"{output_dir}/windows", "day_ms")
     days = F.col("day_ms").between(from_ms - from_ms % DAY_MS, to_ms)
     return stored.where(days & start.between(from_ms, to_ms)).drop("day_ms")

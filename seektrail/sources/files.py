@@ -1,5 +1,7 @@
 """Parquet folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,15 +12,16 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a Hadoop glob pattern, in descending order and fetched on demand."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
+    for status in reversed(file_system.globStatus(hadoop_path) or ()):
+        yield status.getPath().toString()
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or any path that matches a pattern."""
-    return bool(glob(spark, pattern))
+    return any(glob(spark, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -47,17 +50,32 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns of `schema` from a table that a job may not have written to yet."""
-    if not exists(spark, path):
+def read_table(spark: SparkSession, path: str, schema: str, partitions: str = "") -> DataFrame:
+    """The columns of `schema` from a table that a job may not have written to yet.
+
+    A pattern in `partitions` limits the read, and the listing of files, to the matching folders.
+    """
+    folders = list(glob(spark, f"{path}/{partitions}"))
+    if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
+    table = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return table.selectExpr(*StructType.fromDDL(schema).names)
+
+
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `rows` as a new table and return them as stored. An existing path is an error."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return _as_stored(rows, path)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Make `rows` the whole content of a table, and return them as stored."""
+    """Like `write_table`, for a step that may be repeated and then replaces its earlier output."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    return _as_stored(rows, path)
+
+
+def _as_stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

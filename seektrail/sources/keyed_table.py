@@ -41,10 +41,11 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
         """An existing table, with the schema that it was written in."""
-        commits = cls(spark, path, keys, StructType())._commits(before=None)
+        untyped = cls(spark, path, keys, StructType())
+        commits = untyped._commits(before=None)
         if not commits:
             raise FileNotFoundError(f"no finished commit in {path}")
-        stored = spark.read.parquet(f"{path}/{commits[0]}/{commits[-1]}")
+        stored = spark.read.parquet(untyped._folder(commits[0], commits[-1]))
         return cls(spark, path, keys, stored.drop(_COMMIT).schema)
 
     def exists(self, before: int | None = None) -> bool:
@@ -83,13 +84,15 @@ class KeyedTable:
             if keep is not None:
                 changes = changes.where(keep)
         writer = changes.write.mode("overwrite").option(_MARK_SUCCESS, "true")
-        writer.parquet(f"{self._path}/{generation}/{commit_id}")
+        writer.parquet(self._folder(generation, commit_id))
+
+    def _folder(self, generation: int, commit_id: int) -> str:
+        return f"{self._path}/{generation:010d}/{commit_id:010d}"
 
     def _commits(self, before: int | None) -> list[int]:
         """The finished commits of the newest generation that has any, ascending."""
-        folders = glob(self._spark, f"{self._path}/*")
-        for generation in sorted((int(PurePosixPath(f).name) for f in folders), reverse=True):
-            markers = glob(self._spark, f"{self._path}/{generation}/*/_SUCCESS")
+        for generation in glob(self._spark, f"{self._path}/*"):
+            markers = glob(self._spark, f"{generation}/*/_SUCCESS")
             finished = (int(PurePosixPath(marker).parent.name) for marker in markers)
             commits = sorted(commit for commit in finished if before is None or commit < before)
             if commits:
@@ -98,7 +101,7 @@ class KeyedTable:
 
     def _scan(self, commits: list[int]) -> DataFrame:
         stored = StructType(list(self._schema)).add(_COMMIT, "long")
-        folders = (f"{self._path}/{commits[0]}/{commit}" for commit in commits)
+        folders = (self._folder(commits[0], commit) for commit in commits)
         return self._spark.read.schema(stored).parquet(*folders)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from seektrail.sources import activity_messages, files, log
 from seektrail.streaming.job import StreamJob
 from seektrail.workspace import cached
 
-_PARTITIONS = "arrival_date date, batch_id int"
-
 
 @dataclass(kw_only=True)
 class LandingJob(StreamJob):
@@ -29,10 +27,10 @@ class LandingJob(StreamJob):
 
     topics: Mapping[str, str] = field(default_factory=activity_messages.DEFAULT_TOPICS.copy)
 
-    def table(self, source: str) -> DataFrame:
-        """The typed table of one kind of activity."""
-        schema = f"{activity_messages.typed_schema(source)}, {_PARTITIONS}"
-        return files.read_table(self.spark, f"{self.output_dir}/{source}", schema)
+    def table(self, source: str, dates: str = "*") -> DataFrame:
+        """The typed table of one kind of activity, or its arrival dates that match a pattern."""
+        folder = f"{self.output_dir}/{source}"
+        return self._read(folder, activity_messages.typed_schema(source), dates)
 
     def result(self) -> DataFrame:
         return (
@@ -69,23 +67,26 @@ class LandingJob(StreamJob):
         messages = log.stream_log(self.spark, self.source, self.topics.values(), self.batch_size)
         return messages.writeStream.foreachBatch(self.process_batch)
 
-    def _landed(self) -> DataFrame:
-        schema = f"{log.REJECT_SCHEMA}, {_PARTITIONS}"
-        rejects = files.read_table(self.spark, self._quarantine_dir, schema)
-        return stack(
-            rejects.withColumn("arrival_ms", F.unix_millis("msg_ts")),
-            *(self.table(s).withColumn("topic", F.lit(topic)) for s, topic in self.topics.items()),
+    def _read(self, folder: str, schema: str, dates: str) -> DataFrame:
+        partitioned = f"{schema}, arrival_date date, batch_id int"
+        return files.read_table(self.spark, folder, partitioned, f"arrival_date={dates}")
+
+    def _landed(self, dates: str = "*") -> DataFrame:
+        rejects = self._read(self._quarantine_dir, log.REJECT_SCHEMA, dates)
+        typed = (
+            self.table(source, dates).withColumn("topic", F.lit(topic))
+            for source, topic in self.topics.items()
         )
+        return stack(rejects.withColumn("arrival_ms", F.unix_millis("msg_ts")), *typed)
 
     def _overlap(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The positions that earlier batches landed within this batch's range of arrival times."""
         arrival = F.unix_millis("msg_ts")
-        first, last = map(F.lit, messages.agg(F.min(arrival), F.max(arrival)).first())
+        dates = F.collect_set(utc_date(arrival).cast("string"))
+        first, last, listed = messages.agg(F.min(arrival), F.max(arrival), dates).first()
         return (
-            self._landed()
-            .where(F.col("batch_id") < batch_id)
-            .where(F.col("arrival_date").between(utc_date(first), utc_date(last)))
-            .where(F.col("arrival_ms").between(first, last))
+            self._landed("{" + ",".join(listed) + "}")
+            .where((F.col("batch_id") < batch_id) & F.col("arrival_ms").between(first, last))
             .select(*log.POSITION)
         )
 

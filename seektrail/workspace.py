@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import write_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later steps skip columns and plan by its real size.
     """
-    return replace_table(rows, scratch_dir(rows.sparkSession, "step"))
+    return write_table(rows, scratch_dir(rows.sparkSession, "step"))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from seektrail.operators.quirks import ALL_QUIRKS
 from seektrail.plans import history, stores
@@ -117,9 +118,11 @@ def test_the_export_takes_topic_names_and_quirks(spark, tmp_path):
     assert metadata["cy"] is None
 
 
-def test_one_store_is_read_by_name(spark, tmp_path):
-    snapshot_dir = str(tmp_path / "out")
-    stores.metric_snapshot(spark, write_archive(tmp_path / "archive", SESSION), snapshot_dir)
+def test_one_store_is_read_by_name_and_never_written_over(spark, tmp_path):
+    data_dir, snapshot_dir = write_archive(tmp_path / "archive", SESSION), str(tmp_path / "out")
+    stores.metric_snapshot(spark, data_dir, snapshot_dir)
+    with pytest.raises(AnalysisException, match="already exists"):
+        stores.metric_snapshot(spark, data_dir, snapshot_dir)
     entries = stores.read_store(spark, snapshot_dir, "precision_store")
     assert_same_rows(entries, [("ana", 0.5, None), ("bo", 0.0, None)])
     with pytest.raises(KeyError):

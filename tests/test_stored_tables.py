@@ -23,7 +23,7 @@ def test_commits_upsert_delete_and_merge_into_generations(spark, tmp_path):
     commit(2, "('b', 99), ('lost', 99)")
     commit(2, "('b', 4)")
     commit(3, "('c', 5)")
-    (tmp_path / "4" / "4").mkdir(parents=True)
+    (tmp_path / "0000000004" / "0000000004").mkdir(parents=True)
 
     assert_same_rows(table.read(), [("b", 4), ("c", 5)])
     assert_same_rows(table.read(before=2), [("a", None), ("b", 2), ("c", 3)])
@@ -58,5 +58,5 @@ def test_a_late_record_removes_a_value_despite_an_interruption(spark, tmp_path,
     for load in (second, first, second):
         assert_same_rows(incremental.apply_load(spark, load, store_dir), before[1:])
     assert_same_rows(store.applied_loads(), [(first, 0), (second, 1)])
-    changed = spark.read.parquet(f"{store_dir}/metrics/0/1").select("user_id")
+    changed = spark.read.parquet(f"{store_dir}/metrics/*/0000000001").select("user_id")
     assert tuples(changed) == [("u",)]
