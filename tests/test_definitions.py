@@ -1,12 +1,14 @@
-"""Every batch job that has a SQL definition returns what it says."""
+"""Every batch job that has a SQL definition returns what it says, with built-in operators only."""
 
 import re
+from functools import partial
 
 import pytest
 
 from seektrail.analysis import challenges, data_quality, navigation, searches, studies, users
 from seektrail.definitions import definition
 from seektrail.plans import cleanup, evidence, history, ingestion, metrics, stores
+from seektrail.session import concurrently
 from tests.compare import assert_matches_sql
 
 JOBS = [
@@ -79,11 +81,12 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_definition(spark, request, capsys, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    result.explain()
+def test_job_matches_its_definition(spark, small_dir, messy_dir, capsys, job):
+    def check(data_dir: str) -> None:
+        result = job(spark, data_dir)
+        result.explain()
+        assert_matches_sql(result, data_dir, definition(job.__name__))
+
+    concurrently(spark, [partial(check, small_dir), partial(check, messy_dir)])
     assert not re.search("Python|Cartesian|NestedLoop", capsys.readouterr().out)
-    assert_matches_sql(result, data_dir, definition(job.__name__))
