@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.operators.combine import lookup, stack
-from seektrail.workspace import materialize
+from seektrail.operators.combine import lookup, spread, stack
+from seektrail.workspace import cached, materialize
 
 
 def nodes(edges: DataFrame) -> DataFrame:
@@ -18,34 +18,43 @@ def nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float, iterations: int, edges_per_part: int = 100_000
+) -> DataFrame:
     """Each node's ``score`` after a fixed number of iterations over edges that have a ``weight``.
 
     Scores start equal and add up to 1. A node without outgoing edges gives to all nodes alike.
+
+    The edges are partitioned once, and each iteration sends the scores to them. A hub's edges are
+    dealt into several parts, each of which gets a copy of its score.
     """
     edges = materialize(edges)
-    everyone = materialize(nodes(edges))
-    size = everyone.count()
-    scores = everyone.withColumn("score", F.lit(1 / max(size, 1)))
-    if size == 0:
-        return scores
-
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["src"]).selectExpr(
-        "src AS node", "dst", "weight / outgoing AS share"
+    parts = F.floor(F.count("weight") / edges_per_part) + 1
+    everyone = materialize(
+        edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"), parts.alias("parts"))
     )
-    # An empty loop on each node keeps those that receive nothing in the result.
-    shares = materialize(shares.union(everyone.selectExpr("node", "node AS dst", "0D AS share")))
-    for _ in range(iterations):
-        received = materialize(
-            lookup(shares, scores, ["node"], "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("sum(share * score)").alias("received"))
-        )
-        stranded = 1 - received.agg(F.sum("received")).first()[0]
-        score = (1 - damping + damping * stranded) / size + damping * F.col("received")
-        scores = received.select("node", score.alias("score"))
-    return scores
+    size = max(everyone.count(), 1)
+    shares = lookup(edges.withColumnRenamed("src", "node"), everyone, ["node"]).selectExpr(
+        "node", "pmod(xxhash64(dst), parts) AS part", "dst", "weight / outgoing AS share"
+    )
+
+    scores = everyone.withColumn("score", F.lit(1 / size))
+    with cached(spread(shares, "node", "part").sortWithinPartitions("node", "part")) as placed:
+        for _ in range(iterations):
+            copies = scores.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "score")
+            sent = placed.join(copies, ["node", "part"])
+            received = materialize(
+                stack(everyone, sent.selectExpr("dst AS node", "share * score AS received"))
+                .groupBy("node")
+                .agg(F.sum("received").alias("received"), F.max("parts").alias("parts"))
+                .fillna(0)
+            )
+            stranded = 1 - (received.agg(F.sum("received")).first()[0] or 0)
+            score = (1 - damping + damping * stranded) / size + damping * F.col("received")
+            scores = received.withColumn("score", score)
+    return scores.select("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -27,6 +27,13 @@ def test_page_rank_matches_the_power_iteration(spark, small_dir):
     assert_same_rows(navigation.page_rank(spark, small_dir), scores.items())
 
 
+def test_splitting_a_hub_changes_no_score(spark):
+    edges = spark.range(1, 10).selectExpr("0L AS src", "id AS dst", "1L AS weight")
+    from_all = (0.15 + 0.85 * 0.9) / 10
+    expected = [(0, from_all), *((spoke, from_all + 0.85 * 0.1 / 9) for spoke in range(1, 10))]
+    assert_same_rows(graph.page_rank(edges, 0.85, iterations=1, edges_per_part=2), expected)
+
+
 def test_steps_to_a_relevant_page_match_repeated_relaxation(spark, small_dir):
     edges = [(row["from_url"], row["to_url"]) for row in defined(small_dir, "page_transitions")]
     urls = {url for edge in edges for url in edge}
