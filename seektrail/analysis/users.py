@@ -89,7 +89,8 @@ def bookmark_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     activity = read_activity(spark, data_dir, VISITS, BOOKMARKS)
     added = materialize(bookmarks.additions(activity))
-    visits = lookup(pages.page_visits(activity), added, USER_PAGE, "left_semi")
+    marked = added.select(*USER_PAGE).distinct()
+    visits = lookup(pages.page_visits(activity), marked, USER_PAGE, "left_semi")
     first = visits.groupBy(*USER_PAGE).agg(F.min("at_ms").alias("at_ms"))
     stays = pages.page_stays(visits).selectExpr(*USER_PAGE, "enter_ms AS at_ms", "exit_ms")
     sightings = materialize(stack(first, stays))

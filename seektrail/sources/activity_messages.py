@@ -80,6 +80,12 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
         {"source": sources[F.col("topic")], "arrival_ms": F.unix_millis("msg_ts")}
     )
     wrapped = F.isnotnull("body.payload")
+    flat = F.isnotnull("body") & ~strict_json.has_member("msg_value", "payload")
+    client_time = (
+        F.when(F.col("source") == BOOKMARKS, F.col("arrival_ms"))
+        .when(wrapped, strict_json.as_integer(F.col("body.payload.localTimeStamp"), "bigint"))
+        .otherwise(strict_json.as_number(F.col("body.localTimestamp"), "bigint"))
+    )
 
     def field(name: str) -> Column:
         return F.expr(f"IF(body.payload IS NULL, body.{name}, body.payload.{name})")
@@ -87,13 +93,11 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
     typed = strict_json.extract(
         parsed,
         [*log.columns, "source", "arrival_ms"],
-        well_formed=wrapped | F.isnotnull("body") & ~strict_json.has_member("msg_value", "payload"),
+        well_formed=wrapped | flat,
         claimed_user_id=field("userId"),
         study_id=field("studyId"),
         url=field("url"),
-        ts_ms=F.when(F.col("source") == BOOKMARKS, F.col("arrival_ms"))
-        .when(wrapped, strict_json.as_integer(F.col("body.payload.localTimeStamp"), "bigint"))
-        .otherwise(strict_json.as_number(F.col("body.localTimestamp"), "bigint")),
+        ts_ms=client_time,
         visit_state=field("state"),
         bookmark_action=field("action"),
         relevant=strict_json.as_boolean(field("relevant")),

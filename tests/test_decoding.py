@@ -1,6 +1,7 @@
 """Validation and decoding of raw messages. The damaged messages are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -68,6 +69,46 @@ def test_each_message_gets_the_first_status_that_applies(spark, tmp_path):
     assert_same_rows(rejects.select("msg_offset", "msg_value"), invalid)
 
 
+def decode_keystroke(value: bytes) -> tuple:
+    """The status, time and key code of a keyed keystroke message, by Python's own parser."""
+    try:
+        # int() refuses NaN and Infinity, which aren't JSON.
+        body = json.loads(value.decode(), parse_constant=int)
+    except ValueError:
+        body = None
+    fields = body.get("payload", body) if isinstance(body, dict) else None
+    if not isinstance(fields, dict):
+        return ("malformed",)
+    flat = fields is body
+    time, key = fields.get("localTimestamp" if flat else "localTimeStamp"), fields.get("keyCode")
+    timed = (type(time) is int or flat and type(time) is float) and -(2**63) <= time < 2**63
+    if timed and type(key) is int and -(2**31) <= key < 2**31 and fields.get("url") is not None:
+        return "ok", int(time), key
+    return ("bad_field",)
+
+
+def test_randomly_damaged_messages_are_decoded_as_python_decodes_them(spark, tmp_path):
+    originals = [
+        b'{"schema":[1,{"b":null}],"payload":{"url":"\\u00e9","keyCode":8,"localTimeStamp":17}}',
+        b'{"url":"/session/search","keyCode":65,"x":[true],"localTimestamp":1.7434E12}',
+    ]
+    scraps = [bytes([byte]) for byte in b'{}[]",:\\ \n\x00\xff0-.e/']
+    scraps += [b"", b"null", b"9" * 10, b'"payload":7,', b'"payload":null,', b'"keyCode":{},']
+    rng, values = random.Random(0), []
+    for _ in range(20_000):
+        value = rng.choice(originals)
+        for _ in range(rng.choice([1, 1, 2])):
+            at = rng.randrange(len(value) + 1)
+            value = value[:at] + rng.choice(scraps) + value[at + rng.choice([0, 0, 1, 2]) :]
+        values.append(value)
+    write_log(tmp_path, [message("keystrokes", n, value) for n, value in enumerate(values)])
+
+    decoded = activity_messages.read_decoded(spark, log.activity_log(str(tmp_path)))
+    for value, *found in tuples(decoded.select("msg_value", "status", "ts_ms", "key_code")):
+        expected = decode_keystroke(value)
+        assert tuple(found[: len(expected)]) == expected, value
+
+
 def test_text_is_kept_whole_and_other_values_become_json(spark, tmp_path):
     long_text = " é́\t🔎\n" * 5000
     queries = [json.dumps(long_text), "12", "1.0", "true", '{"z":1,"a":[null]}']
