@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.operators import pages
-from seektrail.operators.combine import lookup, stack
+from seektrail.operators.combine import lookup, many_to_many, stack
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
 from seektrail.vocabulary import VISITS
@@ -45,7 +45,7 @@ def similar_searchers(
     )
     for side in ("a", "b"):
         owners_of_side = owners.selectExpr(f"set_id AS {side}", f"user_id AS owner_{side}")
-        matches = lookup(matches, owners_of_side, [side], "inner")
+        matches = many_to_many(owners_of_side, matches, [side])
     return matches.where("a != b OR owner_a < owner_b").selectExpr(
         "least(owner_a, owner_b) AS user_a",
         "greatest(owner_a, owner_b) AS user_b",
@@ -72,7 +72,7 @@ def _candidates(elements: DataFrame, threshold: float) -> DataFrame:
         .drop("band")
     )
     left, right = (buckets.toDF(side, f"size_{side}", "bucket") for side in ("a", "b"))
-    pairs = lookup(left, right, ["bucket"], "inner")
+    pairs = many_to_many(left, right, ["bucket"])
     compatible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     return pairs.where("a < b").where(compatible).drop("bucket").distinct()
 

@@ -32,6 +32,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int = 1000
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Such a key can be too small for adaptive execution to split and still give a huge result. Its
+    left rows are dealt into blocks here, and each block meets its own copy of the right rows.
+    """
+    blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    one_block = F.pmod(F.xxhash64(*left.columns), "_blocks")
+    every_block = F.expr("explode(sequence(0, _blocks - 1))")
+    dealt = lookup(left, blocks, keys, "inner").withColumn("_block", one_block)
+    copied = lookup(right, blocks, keys, "inner").withColumn("_block", every_block)
+    on = [*keys, "_block"]
+    return spread(dealt, *on).join(spread(copied, *on), on).drop("_block", "_blocks")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition for rows that are small now but costly to expand.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.operators.combine import lookup
+from seektrail.operators.combine import lookup, many_to_many
 
 
 def points_in_ranges(
@@ -22,10 +22,9 @@ def points_in_ranges(
     gridded = ranges.where("from_ms <= to_ms").withColumn("_bits", bits)
     cells = F.expr("explode(sequence(shiftright(from_ms, _bits), shiftright(to_ms, _bits)))")
     copies = lookup(points, gridded.select(*keys, "_bits").distinct(), keys, "inner")
-    candidates = lookup(
+    candidates = many_to_many(
         gridded.withColumn("_cell", cells),
         copies.withColumn("_cell", F.expr(f"shiftright({instant}, _bits)")),
         [*keys, "_bits", "_cell"],
-        "inner",
     )
     return candidates.where(f"{instant} BETWEEN from_ms AND to_ms").drop("_bits", "_cell")

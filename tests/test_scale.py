@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seektrail import workspace
 from seektrail.operators import ordered
-from seektrail.operators.combine import lookup
+from seektrail.operators.combine import lookup, many_to_many
 from seektrail.operators.medians import exact_medians
 from seektrail.operators.ordered import Fold
 from seektrail.plans import metrics
@@ -83,6 +83,15 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, skewed, ca
         assert "skew=true" in plan_of(deviations.agg(F.expr("sum(abs(amount - mean))")), capsys)
 
 
+def test_a_many_to_many_join_spreads_a_hot_key_and_loses_no_pair(skewed):
+    left = skewed.where("ts_ms < 400").selectExpr("user_id", "ts_ms AS a")
+    right = skewed.where("ts_ms < 50").selectExpr("user_id", "ts_ms AS b")
+    joined = many_to_many(left, right, ["user_id"], block_size=5)
+    placed = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], tuples(left.join(right, "user_id")))
+    assert max(Counter(row[-1] for row in placed).values()) < 0.3 * len(placed)
+
+
 def test_medians_are_exact(skewed):
     values = skewed.selectExpr("user_id", "IF(amount < 30, 0, at_ms * amount / 7) AS value")
     expected = values.groupBy("user_id").agg(F.median("value"))
