@@ -29,7 +29,7 @@ def by_attempt(activity: DataFrame) -> DataFrame:
         records.select("user_id", *ORDER, *needed, F.isnull(start).alias("follows")),
         ["user_id"],
         {"start_ms": Fold(F.max, start)},
-        order=("at_ms", "follows"),
+        order=("at_ms", "follows", "origin"),
     ).where("start_ms IS NOT NULL")
     return materialize(owned.selectExpr("struct(user_id, start_ms) AS user_id", *ORDER, *needed))
 

@@ -5,6 +5,10 @@ third of a table. These operators cut each key's rows into slices of time, work
 and exchange at most two rows per slice between them. A task therefore sees one slice of a key or
 that key's slice summaries, whose number depends on the time covered and not on the traffic.
 The results equal those of the plain window.
+
+A stuck clock or a storm of resent records can crowd even one slice. Setting
+``spark.seektrail.sliceRows`` cuts such slices into parts of about that many rows, at the price of
+one more pass over the input.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import MINUTE_MS
+from seektrail.operators.combine import stack
 
 SLICE_SETTING = "spark.seektrail.sliceMs"
+SLICE_ROWS_SETTING = "spark.seektrail.sliceRows"
 ORDER = ("at_ms", "origin")
 
 _SLICE = "_slice"
+# Bounds what is broadcast. Fewer cuts give larger slices, but never another result.
+_MAX_CUTS = 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -36,6 +44,37 @@ def time_slice(rows: DataFrame, clock: str = "at_ms") -> Column:
     return F.expr(f"{clock} div {width}")
 
 
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER, slices: Column | None = None
+) -> DataFrame:
+    sliced = rows.withColumn(_SLICE, time_slice(rows) if slices is None else slices)
+    target = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    return _cut_crowded(sliced, keys, order, int(target)) if target else sliced
+
+
+def _cut_crowded(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], target: int
+) -> DataFrame:
+    """Pick one in `target` rows by hash. In a slice with several of them, each begins a part."""
+    placed = sliced.withColumns({"_group": F.xxhash64(_SLICE, *keys), "_place": F.struct(*order)})
+    cuts = (
+        placed.where(F.xxhash64("_place") % target == 0)
+        .withColumn("_picked", F.count("*").over(Window.partitionBy("_group")))
+        .where("_picked > 2")
+        .orderBy(F.xxhash64("_place"), "_group", "_place")
+        .limit(_MAX_CUTS)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    # A binary search, unrolled so that generated code reads the cuts without copying them.
+    parted = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_part", F.lit(0))
+    for bit in reversed(range(_MAX_CUTS.bit_length())):
+        further = f"_part + {2**bit}"
+        step = f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _part)"
+        parted = parted.withColumn("_part", F.expr(step))
+    return parted.withColumn(_SLICE, F.struct(_SLICE, "_part")).selectExpr(*sliced.columns)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row. It is an aggregate, so repeats collapse before the shuffle."""
     return _extreme_per_key(rows, keys, F.min)
@@ -65,13 +104,8 @@ def running(
     opened by an extra row that carries the aggregate of all earlier slices. That reads `rows`
     twice, so materialize them if they are costly.
     """
-    sliced = rows.withColumns(
-        {
-            _SLICE: time_slice(rows) if slices is None else slices,
-            "_real": F.lit(True),
-            **{name: fold.value for name, fold in folds.items()},
-        }
-    )
+    values = {name: fold.value for name, fold in folds.items()}
+    sliced = _sliced(rows, keys, order, slices).withColumns({"_real": F.lit(True), **values})
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(_SLICE, *keys)
@@ -98,12 +132,11 @@ def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], name: str) ->
     It is null where there is no such mark.
     """
     rest = [column for column in marks.columns if column not in (*keys, "at_ms")]
-    packed = marks.select(
-        *keys, "at_ms", F.struct("at_ms", *rest).alias(name), F.lit(False).alias("_asking")
-    )
-    both = rows.withColumn("_asking", F.lit(True)).unionByName(packed, allowMissingColumns=True)
-    answered = running(both, keys, {name: Fold(F.max, F.col(name))}, order=("at_ms", "_asking"))
-    return answered.where("_asking").drop("_asking")
+    packed = marks.select(*keys, "at_ms", F.struct("at_ms", *rest).alias(name))
+    # Marks have no turn, so they sort first at their instant. The rows' order is of no account.
+    both = stack(rows.withColumn("_turn", F.xxhash64(*rows.columns)), packed)
+    answered = running(both, keys, {name: Fold(F.max, F.col(name))}, ("at_ms", "_turn", name))
+    return answered.where("_turn IS NOT NULL").drop("_turn")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
@@ -122,7 +155,7 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], name: str, shifted: Co
     within = Window.partitionBy(_SLICE, *keys).orderBy(*ORDER)
     inner = F.lag("at_ms").over(within).isNotNull() & F.lead("at_ms").over(within).isNotNull()
     return (
-        rows.withColumn(_SLICE, time_slice(rows))
+        _sliced(rows, keys)
         .withColumns({name: shifted.over(within), _SLICE: F.when(inner, F.col(_SLICE))})
         .withColumn(name, F.coalesce(name, shifted.over(within)))
         .drop(_SLICE)
@@ -149,11 +182,8 @@ def spans(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
         )
 
     row = F.struct(*ORDER, "ts_ms")
-    pieces = rows.select(
-        *keys,
-        time_slice(rows).alias(_SLICE),
-        F.when(opens, row).alias("opened"),
-        F.when(~opens, row).alias("closed"),
+    pieces = _sliced(rows, keys).select(
+        *keys, _SLICE, F.when(opens, row).alias("opened"), F.when(~opens, row).alias("closed")
     )
     # A piece between two closings is final. A slice's first and last piece may reach across the
     # cut, so they move to the key's null slice and are joined there.

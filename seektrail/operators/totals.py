@@ -98,15 +98,14 @@ def values_at(questions: DataFrame, added: DataFrame) -> DataFrame:
     is_precision = F.col("metric_type") == PRECISION
     both_counts = F.lit([RELEVANT_BOOKMARKS, TOTAL_COVER])
     needed = F.explode(F.when(is_precision, both_counts).otherwise(F.array("metric_type")))
-    timeline = stack(
-        questions.withColumn("total", needed), added.withColumnRenamed("metric_type", "total")
-    )
+    asked = questions.select("*", needed.alias("total"), F.xxhash64("*").alias("turn"))
+    timeline = stack(asked, added.withColumnRenamed("metric_type", "total"))
     folds = {
         "amount": Fold(F.sum, F.col("amount")),
         "updated_ms": Fold(F.max, F.when(F.isnotnull("amount"), F.col("at_ms"))),
     }
-    # Only questions have a metric type here, so they sort after the increments of their instant.
-    scanned = running(timeline, ["user_id", "total"], folds, order=("at_ms", "metric_type"))
+    # Increments have no turn, so they sort before the questions of their instant.
+    scanned = running(timeline, ["user_id", "total"], folds, order=("at_ms", "turn"))
 
     def amount_of(total: str) -> Column:
         return F.max(F.when(F.col("total") == total, F.col("amount")))
@@ -114,7 +113,7 @@ def values_at(questions: DataFrame, added: DataFrame) -> DataFrame:
     ratio = amount_of(RELEVANT_BOOKMARKS) / amount_of(TOTAL_COVER)
     amount = F.when(is_precision, ratio).otherwise(F.max("amount"))
     updated = F.when(amount.isNotNull(), F.max("updated_ms"))
-    answers = scanned.where("metric_type IS NOT NULL").groupBy(*questions.columns)
+    answers = scanned.where("turn IS NOT NULL").groupBy(*questions.columns)
     return answers.agg(amount.alias("amount"), updated.alias("updated_ms"))
 
 

@@ -65,10 +65,21 @@ def test_sliced_operators_equal_plain_windows(spark, skewed, slice_ms):
     ],
     ids=["running", "with_previous", "spans", "as_of"],
 )
-def test_a_hot_user_is_spread_over_the_tasks(spark, skewed, operator):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = operator(skewed).withColumn("task", F.spark_partition_id()).collect()
-    assert max(Counter(row.task for row in placed).values()) < 0.3 * len(placed)
+def test_a_hot_user_is_spread_over_the_tasks_even_with_a_stuck_clock(spark, skewed, operator):
+    def run(rows: DataFrame, settings: dict[str, str]) -> tuple[Counter, float]:
+        uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, uncoalesced | settings):
+            placed = operator(rows).withColumn("task", F.spark_partition_id()).collect()
+        largest_task = max(Counter(row.task for row in placed).values())
+        return Counter(row[:-1] for row in placed), largest_task / len(placed)
+
+    assert run(skewed, {})[1] < 0.3
+
+    stuck = skewed.withColumn("at_ms", F.col("at_ms") * 0)
+    expected, share_by_time = run(stuck, {})
+    result, share_by_rows = run(stuck, {ordered.SLICE_ROWS_SETTING: "200"})
+    assert result == expected
+    assert share_by_rows < 0.3 < share_by_time
 
 
 def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, skewed, capsys):
