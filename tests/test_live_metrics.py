@@ -82,6 +82,30 @@ def test_frequent_sweeps_across_restarts(spark, tmp_path, expiry, first_gap_in_m
     assert_same_rows(job.result(), live_updates(str(tmp_path), expiry, first_gap_in_ms))
 
 
+def test_a_clock_set_back_still_meets_the_boundaries_of_earlier_batches(spark, tmp_path):
+    boundaries = [query("u", 150, "x"), query("u", 900, "y")]
+    presses = [press("u", 1000 + ms, ts_ms=T0 + ms) for ms in (100, 200, 500)]
+    messages = as_messages(boundaries + presses)
+    job = run_with_restarts(spark, tmp_path, [messages[:2], messages[2:]], metrics=["writingtime"])
+    assert values(job) == [0.3]
+
+
+def test_clocks_run_and_stop_across_a_batch_cut(spark, tmp_path):
+    search, results = "/session/search", "/session/search-result?q=x"
+    before = [
+        enter("silent", 0, results),
+        enter("answered", 0, search),
+        enter("stopped at the cut", 0, search),
+        enter("silent", 500, search),
+        enter("answered", 1500, results),
+        event("other", 3000),
+    ]
+    *first, last = as_messages([*before, enter("stopped at the cut", 3000, results)])
+    job = run_with_restarts(spark, tmp_path, [first, [last]], metrics=["firstquerytime"])
+    ticks = dict(tuples(job.result().groupBy("user_id").count()))
+    assert ticks == {"silent": 300, "answered": 2, "stopped at the cut": 3}
+
+
 def test_a_forgotten_boundary_no_longer_cuts_a_gap(spark, tmp_path):
     later = 6 * HOUR_MS
     before = [press("u", 0), press("u", 100), query("u", 200, "x", ts_ms=T0 + later + 50)]
