@@ -75,6 +75,13 @@ def test_a_query_of_the_same_millisecond_counts_from_the_next_batch(spark, tmp_p
     assert tuples(credited.select("query_text", "since_query_ms")) == [("tide", 0)]
 
 
+def test_a_window_adds_up_the_new_pages_of_two_batches(spark, tmp_path):
+    for sent in as_messages([builders.enter("u", 0, "/page/a"), builders.enter("u", 9, "/page/b")]):
+        write_log(tmp_path, [sent])
+    windows = user_tables.cover_per_minute_stream(spark, str(tmp_path), batch_size=1)
+    assert tuples(windows) == [("u", builders.T0, builders.T0 + 60_000, 2)]
+
+
 def test_landing_takes_each_message_once_in_any_order(spark, tmp_path):
     def new_job():
         return landing.LandingJob(spark, log.activity_log(str(tmp_path)), str(tmp_path / "out"))
