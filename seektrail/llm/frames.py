@@ -57,6 +57,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def other_columns(rows: DataFrame, *names: str) -> list[Column]:
+    """All columns but the named ones, whatever characters their own names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name not in names]
+
+
 def store(rows: DataFrame, path: str | None = None, *partition_by: str) -> DataFrame:
     """Write `rows` as a new table, by default in the shared space, and return them as stored."""
     spark = rows.sparkSession

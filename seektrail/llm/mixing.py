@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from seektrail.llm.frames import (
     ROW_KEY,
     doc_id,
+    other_columns,
     row_key,
     running_total,
     shuffle_partitions,
@@ -166,8 +167,7 @@ class Mixture:
 
 def _document_key(docs: DataFrame) -> list[Column]:
     """A `row_key` that only identical rows share."""
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    return row_key(F.to_json(F.struct(*others)))
+    return row_key(F.to_json(F.struct(*other_columns(docs, "text"))))
 
 
 def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:

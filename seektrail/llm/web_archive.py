@@ -8,7 +8,7 @@ the address of its payload. Reading joins the two and verifies each payload agai
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.llm.frames import store, text_bytes
+from seektrail.llm.frames import other_columns, store, text_bytes
 from seektrail.llm.warc import base32, warc_header
 from seektrail.operators.combine import lookup
 
@@ -35,8 +35,7 @@ def archive_records(records: DataFrame, path: str) -> None:
 
     Other columns, such as the file that a record came from, are kept in a struct ``origin``.
     """
-    names = enumerate(records.columns)
-    others = [records[place] for place, name in names if name not in ("header", "payload")]
+    others = other_columns(records, "header", "payload")
     headers = records.select(
         text_bytes("header").alias("header"),
         _address(text_bytes("payload")),
