@@ -21,8 +21,9 @@ from seektrail.workspace import scratch_dir
 
 MAX_FILTER_BYTES = 1 << 26
 
-# With one byte of filter per row, four probes suspect one unique row in 15,000.
-_PROBES = 4
+# A filter of this size suspects one unique row in 1,700.
+_BYTES_PER_ROW = 2
+_PROBES = 8
 _BUILDERS = 16
 _STRIPE_BYTES = 1 << 20
 
@@ -34,8 +35,8 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     texts the row with the largest ``doc_id`` is kept. A null id is the smallest, and of rows that
     tie exactly one is kept. Other columns are ignored, and no rows give no rows.
 
-    A filter takes a byte per row. A corpus of more than `max_filter_bytes` rows is divided by hash
-    into slices, each with a filter of its own, so no broadcast exceeds that size.
+    A filter takes two bytes per row. If that exceeds `max_filter_bytes`, the rows are divided by
+    hash into slices, each with a filter of its own, so no broadcast exceeds that size.
     """
     hashes = store(docs.select(doc_id(), _text_sha256()))
     marked = _mark(hashes, hashes, max_filter_bytes)
@@ -59,17 +60,17 @@ def _text_sha256() -> Column:
 
 
 def _mark(rows: DataFrame, hashes: DataFrame, max_filter_bytes: int) -> DataFrame:
-    total = max(hashes.count(), 1)
-    slices = math.ceil(total / max_filter_bytes)
+    size = _BYTES_PER_ROW * max(hashes.count(), 1)
+    slices = math.ceil(size / max_filter_bytes)
     if slices == 1:
-        return _mark_slice(rows, _repeated_bits(hashes, total))
+        return _mark_slice(rows, _repeated_bits(hashes, size))
 
     spark = rows.sparkSession
     sliced = store(rows.withColumn("slice", F.pmod(F.hash("text_sha256"), slices)), None, "slice")
     folder = scratch_dir(spark, "copies")
     for number in range(slices):
         own = sliced.where(F.col("slice") == number).drop("slice")
-        store(_mark_slice(own, _repeated_bits(own, math.ceil(total / slices))), f"{folder}/{number}")
+        store(_mark_slice(own, _repeated_bits(own, size // slices)), f"{folder}/{number}")
     return spark.read.parquet(f"{folder}/*")
 
 
