@@ -1,12 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from seektrail.workspace import scratch_dir
 
 ROW_KEY = ["id", "variant"]
 
+_BATCH_BYTES = 2 << 20
 _WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.block.size": str(32 << 20),
@@ -52,6 +54,12 @@ def row_key(*content: Column) -> list[Column]:
     return [F.coalesce(doc_id(), last).alias("id"), variant.alias("variant")]
 
 
+def once_per_key(rows: DataFrame) -> DataFrame:
+    """One of the rows of each `ROW_KEY`, partitioned for a join on that key."""
+    twin = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id"))
+    return rows.withColumn("twin", twin).where("twin = 1").drop("twin")
+
+
 def whole_row() -> Column:
     """All columns as one struct ``row``, in which no name can clash with a working column."""
     return F.struct("*").alias("row")
@@ -111,6 +119,26 @@ def running_total(rows: DataFrame, order: list[str], weight: str | None = None)
     return placed.drop("range", "base")
 
 
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Apply to each partition a `function` that gives tuples, and return them a few MB at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in function(batches):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*held)), schema=fields)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=fields)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,

@@ -11,11 +11,11 @@ from seektrail.llm.exact_dedup import mark_exact_copies
 from seektrail.llm.mixing import Mixture, cycling_weights
 from seektrail.llm.near_dedup import Similarity, mark_near_copies
 from seektrail.llm.neighbours import nearest_neighbours
-from seektrail.llm.packing import cut_documents, pack_pieces
+from seektrail.llm.packing import encode_pieces, pack_pieces
 from seektrail.llm.quality import KEEP_THRESHOLD, fit_quality, score_quality
 from seektrail.llm.substring_dedup import remove_repeats
 from seektrail.llm.token_files import read_token_files, write_token_files
-from seektrail.llm.tokens import TOKEN, encode_documents, tokenizer_file
+from seektrail.llm.tokens import TOKEN, tokenizer_file
 from seektrail.llm.toxicity import fit_toxicity, score_toxicity
 from seektrail.llm.training import held_out
 from seektrail.llm.warc import header_field
@@ -92,8 +92,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_documents(encode_documents(docs, tokenizer_file(), end_id=1), SEQUENCE_TOKENS)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    pieces = encode_pieces(docs, tokenizer_file(), end_id=1, capacity=SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return pack_pieces(digests, SEQUENCE_TOKENS)
 
 

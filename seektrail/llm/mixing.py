@@ -13,12 +13,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
     ROW_KEY,
     doc_id,
+    once_per_key,
     other_columns,
     row_key,
     running_total,
@@ -143,9 +144,7 @@ class Mixture:
 
     def shards(self) -> DataFrame:
         """The mix in its shuffled order: each copy's ``shard`` and the whole ``document``."""
-        rows = self._docs.select(whole_row(), *_document_key(self._docs))
-        once = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id")) == 1
-        distinct = rows.withColumn("once", once).where("once")
+        distinct = once_per_key(self._docs.select(whole_row(), *_document_key(self._docs)))
         place = F.xxhash64(F.lit(self._seed), "before", "epoch").alias("place")
         mixed = self._copies().select(*ROW_KEY, "shard", place).join(distinct, ROW_KEY)
         shuffled = mixed.repartition("shard").sortWithinPartitions("shard", "place")

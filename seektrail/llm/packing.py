@@ -10,12 +10,22 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.llm.frames import running_total, small_table, store, whole_row
-from seektrail.llm.tokens import TOKEN
-
+from seektrail.llm.frames import (
+    doc_id,
+    map_to_rows,
+    running_total,
+    small_table,
+    store,
+    valid_text,
+    whole_row,
+)
+from seektrail.llm.tokens import TOKEN, shared_encoder
+
+_PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _SLOT = "length long, first long, stop long, repeats long, first_sequence long, first_offset long"
 
 
@@ -55,21 +65,25 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(patterns, reverse=True)
 
 
-def cut_documents(encoded: DataFrame, capacity: int) -> DataFrame:
-    """Cut each row's ``ids`` into pieces of `capacity` tokens and a shorter rest.
+def encode_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+    """Encode each text, append `end_id`, and cut it into pieces of `capacity` ids and a rest.
 
     A piece has ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``. A document that fits
-    a sequence stays whole, and one with null or no ids has no piece.
+    a sequence stays whole, and a null or empty text is the end id alone. Every row is encoded, also
+    if its ``doc_id`` is null or repeated. Other columns are ignored.
     """
-    width = TOKEN.itemsize
-    sized = encoded.selectExpr("doc_id", "ids", f"octet_length(ids) DIV {width} AS doc_tokens")
-    # Slicing before the rows multiply keeps a long document from being copied for each piece.
-    pieces = f"""transform(sequence(0, doc_tokens - 1, {capacity}), start -> struct(
-        start,
-        least({capacity}, doc_tokens - start) AS length,
-        substring(ids, start * {width} + 1, {capacity * width}) AS ids
-    ))"""
-    return sized.where("doc_tokens > 0").selectExpr("doc_id", f"inline({pieces})", "doc_tokens")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    end, step = np.array(end_id, TOKEN).tobytes(), capacity * TOKEN.itemsize
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for number, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
+                content, total = ids.tobytes() + end, len(ids) + 1
+                for start in range(0, total, capacity):
+                    at = start * TOKEN.itemsize
+                    yield number, start, min(capacity, total - start), content[at : at + step], total
+
+    return map_to_rows(docs.select(doc_id(), valid_text()), cut, _PIECE)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -6,7 +6,7 @@ little-endian unsigned integers: 16 bits wide if the vocabulary allows it, other
 """
 
 from collections.abc import Collection, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from seektrail.llm.frames import (
     doc_id,
+    map_to_rows,
     row_key,
     running_total,
     shuffle_partitions,
@@ -39,8 +40,6 @@ _SHARD = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
-_DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
-_BATCH_TOKENS = 1 << 20
 
 
 def write_token_files(
@@ -117,30 +116,16 @@ def read_token_files(
         bounds = F.col("first_doc_id"), F.col("last_doc_id")
         manifest = manifest.where(F.exists(listed, lambda number: number.between(*bounds)))
 
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.to_pylist():
-                with open_file(f"{folder}/{shard['file']}") as source:
-                    yield from _read_shard(SeekableReader(source), shard, wanted)
+    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            with open_file(f"{folder}/{shard['file']}") as source:
+                reader, id_type = SeekableReader(source), np.dtype(shard["id_type"])
+                lengths = (reader.sizes // id_type.itemsize).tolist()
+                starts = accumulate(lengths, initial=shard["start"])
+                for place, (number, start) in enumerate(zip(reader.doc_ids, starts)):
+                    if wanted is None or number in wanted:
+                        ids = np.frombuffer(reader.read(place), id_type)
+                        yield number, start, ids.astype(TOKEN).tobytes()
 
     shards = manifest.repartition(shuffle_partitions(spark))
-    return shards.mapInArrow(read_shards, from_arrow_schema(_DOCUMENT))
-
-
-def _read_shard(
-    reader: SeekableReader, shard: dict, wanted: frozenset[int] | None
-) -> Iterator[pa.RecordBatch]:
-    id_type = np.dtype(shard["id_type"])
-    lengths = reader.sizes // id_type.itemsize
-    starts = (shard["start"] + np.cumsum(lengths) - lengths).tolist()
-    rows, held = [], 0
-    for place, number in enumerate(reader.doc_ids):
-        if wanted is None or number in wanted:
-            ids = np.frombuffer(reader.read(place), id_type).astype(TOKEN)
-            rows.append({"doc_id": number, "start": starts[place], "ids": ids.tobytes()})
-            held += len(ids)
-        if held >= _BATCH_TOKENS:
-            yield pa.RecordBatch.from_pylist(rows, _DOCUMENT)
-            rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _DOCUMENT)
+    return map_to_rows(shards, read_shards, "doc_id long, start long, ids binary")

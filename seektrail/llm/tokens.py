@@ -1,7 +1,7 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library.
 
 Token ids travel through Spark as one binary value per text, in little-endian unsigned 32-bit
-integers, which the JVM can slice and checksum without touching each id.
+integers, which the JVM can move and checksum without touching each id.
 """
 
 import json
@@ -15,16 +15,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from seektrail.llm.frames import doc_id, valid_text
 from seektrail.llm.texts import Texts, chain, eight_bytes, first_bytes
 
 TOKEN = np.dtype("<u4")
 
 _PORTION_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 16
 _KEY_BYTES = 23
 
 
@@ -53,16 +53,25 @@ class Encoder:
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, which must be valid UTF-8."""
         for texts in Texts.of(column).portions(_PORTION_BYTES):
-            if len(self._ids) >= self._remembered_ids:
-                self._forget()
             cut = self._may_cut(texts.data)
             cut[texts.offsets] = True
             edges = np.flatnonzero(cut)
-            words, new = self._words.number(_word_keys(texts.data, edges))
-            self._learn(*_gather(texts.data, edges, new))
-            ids, bounds = _gather(np.asarray(self._ids), np.asarray(self._bounds), words)
+            steps = range(0, max(len(edges) - 1, 1), _WORDS_AT_ONCE)
+            parts = (self._look_up(texts.data, edges[at : at + _WORDS_AT_ONCE + 1]) for at in steps)
+            ids, lengths = zip(*parts)
+            bounds = np.cumsum(np.concatenate([[0], *lengths]))
             starts = bounds[np.searchsorted(edges, texts.offsets[1:-1])]
-            yield from np.split(ids.astype(TOKEN, copy=False), starts)
+            yield from np.split(np.concatenate(ids, dtype=TOKEN), starts)
+
+    def _look_up(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between `edges`, and how many each word has."""
+        if len(self._ids) >= self._remembered_ids:
+            self._forget()
+        data, edges = data[edges[0] : edges[-1]], edges - edges[0]
+        words, new = self._words.number(_word_keys(data, edges))
+        self._learn(*_gather(data, edges, new))
+        ids, bounds = _gather(np.asarray(self._ids), np.asarray(self._bounds), words)
+        return ids, np.diff(bounds)
 
     def _forget(self) -> None:
         self._words, self._ids, self._bounds = _WordTable(), array("I"), array("q", [0])
@@ -218,20 +227,3 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
         return shared.value["encoder"]
 
     return encoder
-
-
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, which end in `end_id`; an empty text has only that."""
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
-    end = np.array(end_id, TOKEN).tobytes()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = encoder().encode(batch["text"])
-            for at in range(0, len(batch), 1000):
-                doc_ids = batch["doc_id"].slice(at, 1000)
-                ids = [next(encoded).tobytes() + end for _ in range(len(doc_ids))]
-                yield pa.record_batch([doc_ids, pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    texts = docs.select(doc_id(), valid_text())
-    return texts.mapInArrow(encode, "doc_id long, ids binary")

@@ -17,14 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.llm.frames import shuffle_partitions, store
+from seektrail.llm.frames import map_to_rows, shuffle_partitions, store
 from seektrail.llm.storage import create_file, open_file, qualified
 from seektrail.sources.files import exists, no_rows
 
 RECORD_END = b"\r\n\r\n"
 
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
-_BATCH_BYTES = 8 << 20
 
 # The digits that `conv` uses for base 32, and those of RFC 4648.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -106,23 +105,12 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, pattern):
         return no_rows(spark, schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             with open_file(quote(uri, safe="/:@")) as source:
                 stream = gzip.open(source) if uri.endswith(".gz") else io.BufferedReader(source)
-                yield from _record_batches(uri.rpartition("/")[2], stream)
+                for number, record in enumerate(parse_records(stream)):
+                    yield uri.rpartition("/")[2], number, *record
 
     files = spark.read.format("binaryFile").load(pattern).select("path")
-    return files.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
-
-
-def _record_batches(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for number, (header, payload) in enumerate(parse_records(stream)):
-        rows.append({"file": name, "number": number, "header": header, "payload": payload})
-        held += len(header) + len(payload)
-        if held >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+    return map_to_rows(files.repartition(shuffle_partitions(spark)), read, schema)
