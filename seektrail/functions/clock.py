@@ -30,6 +30,13 @@ def elapsed(start: str, end: str) -> Column:
     return F.expr(f"coalesce(double(try_subtract({end}, {start})), double({end}) - {start})")
 
 
+def whole_ms_between(start: str, end: str) -> Column:
+    """Like `elapsed`, as a long that stops at its limit instead of overflowing."""
+    limit = f"IF({end} > {start}, {2**63 - 1}L, {-(2**63)}L)"
+    exact = f"try_subtract({end}, {start})"
+    return F.expr(f"IF({start} IS NULL OR {end} IS NULL, NULL, coalesce({exact}, {limit}))")
+
+
 def utc_date(instant_ms: Column) -> Column:
     """The UTC calendar date of the instant."""
     return F.date_from_unix_date(F.floor(instant_ms / DAY_MS).cast("int"))
@@ -55,5 +62,6 @@ class Expiry:
         return until_ms // self.period_ms - after_ms // self.period_ms
 
     def deadline(self, written_ms: Column) -> Column:
-        """The sweep that forgets an entry written at this instant."""
-        return self.last_sweep(written_ms + self.max_age_ms) + self.period_ms
+        """The sweep that forgets an entry written at this instant; null at the end of time."""
+        survived = self.last_sweep(F.try_add(written_ms, F.lit(self.max_age_ms)))
+        return F.try_add(survived, F.lit(self.period_ms))

@@ -23,8 +23,8 @@ from seektrail.operators.combine import stack
 SLICE_SETTING = "spark.seektrail.sliceMs"
 SLICE_ROWS_SETTING = "spark.seektrail.sliceRows"
 ORDER = ("at_ms", "origin")
+SLICE = "_slice"
 
-_SLICE = "_slice"
 # Bounds what is broadcast. Fewer cuts give larger slices, but never another result.
 _MAX_CUTS = 2**15 - 1
 
@@ -44,10 +44,11 @@ def time_slice(rows: DataFrame, clock: str = "at_ms") -> Column:
     return F.expr(f"{clock} div {width}")
 
 
-def _sliced(
+def in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER, slices: Column | None = None
 ) -> DataFrame:
-    sliced = rows.withColumn(_SLICE, time_slice(rows) if slices is None else slices)
+    """Add the column `SLICE`, whose values cut each key's rows into stretches of the `order`."""
+    sliced = rows.withColumn(SLICE, time_slice(rows) if slices is None else slices)
     target = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
     return _cut_crowded(sliced, keys, order, int(target)) if target else sliced
 
@@ -56,7 +57,7 @@ def _cut_crowded(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], target: int
 ) -> DataFrame:
     """Pick one in `target` rows by hash. In a slice with several of them, each begins a part."""
-    placed = sliced.withColumns({"_group": F.xxhash64(_SLICE, *keys), "_place": F.struct(*order)})
+    placed = sliced.withColumns({"_group": F.xxhash64(SLICE, *keys), "_place": F.struct(*order)})
     cuts = (
         placed.where(F.xxhash64("_place") % target == 0)
         .withColumn("_picked", F.count("*").over(Window.partitionBy("_group")))
@@ -72,7 +73,7 @@ def _cut_crowded(
         further = f"_part + {2**bit}"
         step = f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _part)"
         parted = parted.withColumn("_part", F.expr(step))
-    return parted.withColumn(_SLICE, F.struct(_SLICE, "_part")).selectExpr(*sliced.columns)
+    return parted.withColumn(SLICE, F.struct(SLICE, "_part")).selectExpr(*sliced.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,16 +106,16 @@ def running(
     twice, so materialize them if they are costly.
     """
     values = {name: fold.value for name, fold in folds.items()}
-    sliced = _sliced(rows, keys, order, slices).withColumns({"_real": F.lit(True), **values})
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = in_slices(rows, keys, order, slices).withColumns({"_real": F.lit(True), **values})
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(_SLICE, *keys)
+        sliced.groupBy(SLICE, *keys)
         .agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold.combine(name).over(earlier) for name, fold in folds.items()})
         .dropna(how="all", subset=list(folds))
         .withColumn("_real", F.lit(False))
     )
-    within = Window.partitionBy(_SLICE, *keys).orderBy("_real", *order)
+    within = Window.partitionBy(SLICE, *keys).orderBy("_real", *order)
     results = {
         name: fold.combine(name).over(
             within.rowsBetween(Window.unboundedPreceding, 0 if fold.inclusive else -1)
@@ -122,7 +123,7 @@ def running(
         for name, fold in folds.items()
     }
     opened = sliced.unionByName(carries, allowMissingColumns=True)
-    return opened.withColumns(results).where("_real").drop(_SLICE, "_real")
+    return opened.withColumns(results).where("_real").drop(SLICE, "_real")
 
 
 def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -139,26 +140,41 @@ def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], name: str) ->
     return answered.where("_turn IS NOT NULL").drop("_turn")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def ranked(rows: DataFrame, keys: Sequence[str], by: str, name: str) -> DataFrame:
+    """Add each row's ``rank`` in its key, from 1. A hash of `name` orders and splits the ties."""
+    return running(
+        rows.withColumn("_lot", F.xxhash64(name)),
+        keys,
+        {"rank": Fold(F.sum, F.lit(1))},
+        order=(by, "_lot", name),
+        slices=F.struct(by, F.shiftright("_lot", 58).alias("part")),
+    ).drop("_lot")
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], *columns: str, order: Sequence[str] = ORDER
+) -> DataFrame:
     """Add struct ``previous``: `columns` of the key's preceding row, null for the first."""
-    return _with_neighbour(rows, keys, "previous", F.lag(F.struct(*columns)))
+    return _with_neighbour(rows, keys, "previous", F.lag(F.struct(*columns)), order)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Add struct ``next``: `columns` of the key's following row, null for the last."""
-    return _with_neighbour(rows, keys, "next", F.lead(F.struct(*columns)))
+    return _with_neighbour(rows, keys, "next", F.lead(F.struct(*columns)), ORDER)
 
 
-def _with_neighbour(rows: DataFrame, keys: Sequence[str], name: str, shifted: Column) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], name: str, shifted: Column, order: Sequence[str]
+) -> DataFrame:
     # The first and last row of each slice move to the key's null slice, where they meet the rows
     # across the cut. All other rows have found their neighbour in the first pass.
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*ORDER)
+    within = Window.partitionBy(SLICE, *keys).orderBy(*order)
     inner = F.lag("at_ms").over(within).isNotNull() & F.lead("at_ms").over(within).isNotNull()
     return (
-        _sliced(rows, keys)
-        .withColumns({name: shifted.over(within), _SLICE: F.when(inner, F.col(_SLICE))})
+        in_slices(rows, keys, order)
+        .withColumns({name: shifted.over(within), SLICE: F.when(inner, F.col(SLICE))})
         .withColumn(name, F.coalesce(name, shifted.over(within)))
-        .drop(_SLICE)
+        .drop(SLICE)
     )
 
 
@@ -170,23 +186,23 @@ def spans(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
     is null for a span that is still open.
     """
     earlier = (
-        Window.partitionBy(_SLICE, *keys)
+        Window.partitionBy(SLICE, *keys)
         .orderBy(F.coalesce("closed", "opened"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def join_pieces(pieces: DataFrame) -> DataFrame:
         numbered = pieces.withColumn("_closings", F.count("closed").over(earlier))
-        return numbered.groupBy(_SLICE, *keys, "_closings").agg(
+        return numbered.groupBy(SLICE, *keys, "_closings").agg(
             F.min("opened").alias("opened"), F.min("closed").alias("closed")
         )
 
     row = F.struct(*ORDER, "ts_ms")
-    pieces = _sliced(rows, keys).select(
-        *keys, _SLICE, F.when(opens, row).alias("opened"), F.when(~opens, row).alias("closed")
+    pieces = in_slices(rows, keys).select(
+        *keys, SLICE, F.when(opens, row).alias("opened"), F.when(~opens, row).alias("closed")
     )
     # A piece between two closings is final. A slice's first and last piece may reach across the
     # cut, so they move to the key's null slice and are joined there.
-    final_slice = F.expr(f"CASE WHEN _closings > 0 AND closed IS NOT NULL THEN {_SLICE} END")
-    joined = join_pieces(join_pieces(pieces).withColumn(_SLICE, final_slice))
-    return joined.where("opened IS NOT NULL").drop(_SLICE, "_closings")
+    final_slice = F.expr(f"CASE WHEN _closings > 0 AND closed IS NOT NULL THEN {SLICE} END")
+    joined = join_pieces(join_pieces(pieces).withColumn(SLICE, final_slice))
+    return joined.where("opened IS NOT NULL").drop(SLICE, "_closings")

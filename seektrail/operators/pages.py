@@ -35,16 +35,17 @@ def new_pages_per_window(visits: DataFrame, window_ms: int = MINUTE_MS) -> DataF
     reached = visits.groupBy(*USER_PAGE).agg(
         floor_to(F.min("at_ms"), window_ms).alias("window_start_ms")
     )
-    window_end = (F.col("window_start_ms") + window_ms).alias("window_end_ms")
+    window_end = F.try_add("window_start_ms", F.lit(window_ms)).alias("window_end_ms")
     return reached.groupBy("user_id", "window_start_ms", window_end).agg(
         F.count("*").alias("new_pages")
     )
 
 
-def visit_spans(visits: DataFrame) -> DataFrame:
-    """Per user and url, the spans from a first unmatched enter to the next exit."""
+def visit_spans(visits: DataFrame, *keys: str) -> DataFrame:
+    """Per user, url and further `keys`, the spans from a first unmatched enter to the next exit."""
     state = F.col("visit_state")
-    return spans(visits.where(state.isin(PAGE_ENTER, PAGE_EXIT)), USER_PAGE, state == PAGE_ENTER)
+    moves = visits.where(state.isin(PAGE_ENTER, PAGE_EXIT))
+    return spans(moves, [*USER_PAGE, *keys], state == PAGE_ENTER)
 
 
 def closed_visits(page_spans: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def increments(activity: DataFrame) -> DataFrame:
     return stack(
         measure(pages.first_visits(pages.page_visits(activity)), TOTAL_COVER),
         measure(bookmarks.transitions(bookmarks.toggles(activity)), RELEVANT_BOOKMARKS, "delta"),
-        measure(writing.keystroke_gaps(activity).where("gap_ms > 0"), WRITING_TIME, "gap_ms"),
+        measure(writing.counted_gaps(activity), WRITING_TIME, "gap_ms"),
         measure(pages.page_stays(activity), TOTAL_PAGE_STAY, "stay_ms"),
     )
 
@@ -120,7 +120,7 @@ def values_at(questions: DataFrame, added: DataFrame) -> DataFrame:
 def search_precision(activity: DataFrame) -> DataFrame:
     """Relevant bookmarks per distinct page, for users who have both. It can exceed 1."""
     marked = bookmarks.relevant_bookmarks(bookmarks.toggles(activity))
-    return _with_precision(marked.join(pages.total_cover(pages.page_visits(activity)), "user_id"))
+    return with_precision(marked.join(pages.total_cover(pages.page_visits(activity)), "user_id"))
 
 
 def final_values(activity: DataFrame, *further: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def final_values(activity: DataFrame, *further: DataFrame) -> DataFrame:
 
     The columns of `further` frames, each with one row per user, are joined in the same shuffle.
     """
-    return _with_precision(
+    return with_precision(
         side_by_side(
             ["user_id"],
             pages.total_cover(pages.page_visits(activity)),
@@ -147,5 +147,6 @@ def final_metrics(values: DataFrame, *ids: str) -> DataFrame:
     return long.where("metric_value IS NOT NULL")
 
 
-def _with_precision(counts: DataFrame) -> DataFrame:
+def with_precision(counts: DataFrame) -> DataFrame:
+    """Add ``search_precision`` to users' ``relevant_bookmarks`` and ``total_cover``."""
     return counts.withColumn("search_precision", F.expr("relevant_bookmarks / total_cover"))

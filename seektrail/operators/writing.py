@@ -4,15 +4,26 @@ The gap between two keystrokes on a search page counts as typing unless a *bound
 query or a page visit, lies between them. A pause alone never ends the typing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import HOUR_MS, SECOND_MS, elapsed, floor_to
+from seektrail.functions.clock import HOUR_MS, SECOND_MS, elapsed, floor_to, whole_ms_between
 from seektrail.operators.combine import lookup, stack
-from seektrail.operators.ordered import ORDER, Fold, running, time_slice
+from seektrail.operators.ordered import (
+    ORDER,
+    SLICE,
+    Fold,
+    in_slices,
+    running,
+    time_slice,
+    with_previous,
+)
 from seektrail.operators.pages import page_visits
 from seektrail.vocabulary import KEYSTROKES, QUERIES, SEARCH_MARKER
 
+# A boundary ends the typing after the keystrokes of its own instant, not before them.
+_TRAIL_ORDER = ("at_ms", "is_boundary", "origin")
+
 
 def search_keystrokes(activity: DataFrame, marker: str = SEARCH_MARKER) -> DataFrame:
     """Keystrokes whose url holds the search marker anywhere."""
@@ -52,15 +63,68 @@ def keystroke_gaps(activity: DataFrame, *columns: str) -> DataFrame:
         "previous_ms": Fold(F.max, F.when(~is_boundary, F.col("ts_ms")), inclusive=False),
         "boundary_ms": Fold(F.max, F.col("boundary_ms"), inclusive=False),
     }
-    gap = F.expr("IF(previous_ms IS NULL OR boundary_ms >= previous_ms, 0, ts_ms - previous_ms)")
-    scanned = running(trail, ["user_id"], folds, order=("at_ms", "is_boundary", "origin"))
+    begins = F.expr("previous_ms IS NULL OR boundary_ms >= previous_ms")
+    gap = F.when(begins, 0).otherwise(whole_ms_between("previous_ms", "ts_ms"))
+    scanned = running(trail, ["user_id"], folds, order=_TRAIL_ORDER)
     return scanned.where("NOT is_boundary").drop("is_boundary").withColumn("gap_ms", gap)
 
 
+def counted_gaps(activity: DataFrame) -> DataFrame:
+    """The keystrokes of `keystroke_gaps` with a positive ``gap_ms``, and their ``previous_at_ms``.
+
+    Such a keystroke directly follows another in the trail, so one pass over the activity will do.
+    """
+    trail = typing_trail(activity).withColumn("is_boundary", F.isnotnull("boundary_ms"))
+    return (
+        with_previous(trail, ["user_id"], "at_ms", "is_boundary", order=_TRAIL_ORDER)
+        .where("NOT is_boundary AND NOT previous.is_boundary AND previous.at_ms < at_ms")
+        .selectExpr("user_id", *ORDER, "previous.at_ms AS previous_at_ms")
+        .withColumn("gap_ms", whole_ms_between("previous_at_ms", "at_ms"))
+    )
+
+
+def typing_summaries(activity: DataFrame, *keys: str) -> DataFrame:
+    """The `merge_typing` summary of each user, or of each stretch of time that `keys` name."""
+    trail = typing_trail(activity, *keys).withColumn("is_boundary", F.isnotnull("boundary_ms"))
+    singles = in_slices(trail, ["user_id"], _TRAIL_ORDER).selectExpr(
+        "user_id",
+        *keys,
+        SLICE,
+        "double(NULL) AS typed_ms",
+        *(f"IF(is_boundary, NULL, at_ms) AS {end}_keystroke_ms" for end in ("first", "last")),
+        *(f"boundary_ms AS {end}_boundary_ms" for end in ("first", "last")),
+    )
+    return merge_typing(merge_typing(singles, SLICE, "user_id", *keys), "user_id", *keys)
+
+
+def merge_typing(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Merge the summaries of consecutive stretches of a trail into one per key.
+
+    A summary has the times of its first and last keystroke and boundary, and in ``typed_ms`` the
+    sum of the gaps that count, which is null if none does.
+    """
+    start = F.least("first_keystroke_ms", "first_boundary_ms")
+    end = F.greatest("last_keystroke_ms", "last_boundary_ms")
+    starts_cut = ~start.eqNullSafe(F.col("first_keystroke_ms"))
+    ends_cut = end.eqNullSafe(F.col("last_boundary_ms"))
+    in_order = Window.partitionBy(*keys).orderBy(start, starts_cut, end, ends_cut)
+    bridge = F.when(~starts_cut, elapsed("typing_since_ms", "first_keystroke_ms"))
+    typed = F.sum(F.zeroifnull("typed_ms") + F.zeroifnull(bridge))
+    return (
+        summaries.withColumn("typing_since_ms", F.lag(F.when(~ends_cut, end)).over(in_order))
+        .groupBy(*keys)
+        .agg(
+            F.nullifzero(typed).alias("typed_ms"),
+            *(F.min(name).alias(name) for name in ("first_keystroke_ms", "first_boundary_ms")),
+            *(F.max(name).alias(name) for name in ("last_keystroke_ms", "last_boundary_ms")),
+        )
+    )
+
+
 def writing_time(activity: DataFrame) -> DataFrame:
     """Per user with a gap that counts, the sum of those gaps in seconds."""
-    counted = keystroke_gaps(activity).where("gap_ms > 0")
-    return counted.groupBy("user_id").agg((F.sum("gap_ms") / SECOND_MS).alias("writing_time_s"))
+    typists = typing_summaries(activity).where("typed_ms IS NOT NULL")
+    return typists.select("user_id", (F.col("typed_ms") / SECOND_MS).alias("writing_time_s"))
 
 
 def scan_arrivals(trail: DataFrame) -> DataFrame:

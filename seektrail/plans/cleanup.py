@@ -10,8 +10,8 @@ from seektrail.operators.expiry import accepted_toggles, accepted_visits, resets
 from seektrail.operators.ordered import Fold, running
 from seektrail.operators.totals import as_metrics, measure
 from seektrail.sources import metric_messages
-from seektrail.sources.archive import read_activity
-from seektrail.sources.log import metric_log
+from seektrail.sources.archive import provenance, read_activity
+from seektrail.sources.log import metric_log, read_log
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
@@ -28,8 +28,8 @@ from seektrail.workspace import materialize
 
 def merged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published updates that keep a user's metrics from expiring."""
-    decoded = metric_messages.read_decoded(spark, metric_log(data_dir), WATCHED_TOPICS)
-    return metric_messages.typed_rows(decoded)
+    decoded = metric_messages.decode(read_log(spark, metric_log(data_dir), WATCHED_TOPICS))
+    return metric_messages.typed_rows(decoded).distinct()
 
 
 def metric_last_update(spark: SparkSession, data_dir: str, expiry: Expiry = Expiry()) -> DataFrame:
@@ -53,26 +53,15 @@ def expiring_dedup(spark: SparkSession, data_dir: str, expiry: Expiry = Expiry()
         accepted_visits(pages.page_visits(activity), expiry).withColumn("delta", F.lit(1)),
         accepted_toggles(bookmarks.toggles(activity), expiry),
     )
-    return accepted.selectExpr("origin.*", "user_id", "url", "at_ms AS ts_ms", "delta").withColumn(
-        "expires_ms", F.when(F.col("delta") > 0, expiry.deadline(F.col("ts_ms")))
-    )
+    rows = accepted.selectExpr(*provenance(), "user_id", "url", "at_ms AS ts_ms", "delta")
+    expires = F.when(F.col("delta") > 0, expiry.deadline(F.col("ts_ms")))
+    return rows.withColumn("expires_ms", expires)
 
 
 def expire_idle_metrics(spark: SparkSession, data_dir: str, expiry: Expiry = Expiry()) -> DataFrame:
     """Replay the four totals so that one left idle starts its next ``life`` from zero."""
     activity = read_activity(spark, data_dir, VISITS, BOOKMARKS, KEYSTROKES, QUERIES)
-    gaps = materialize(
-        writing.keystroke_gaps(activity)
-        .where("gap_ms > 0")
-        .selectExpr(
-            "user_id",
-            "at_ms",
-            "origin",
-            "gap_ms",
-            "previous_ms AS previous_at_ms",
-            "bigint(NULL) AS cut_at_ms",
-        )
-    )
+    gaps = materialize(writing.counted_gaps(activity).selectExpr("*", "bigint(NULL) AS cut_at_ms"))
     added = materialize(
         stack(
             measure(accepted_visits(pages.page_visits(activity), expiry), TOTAL_COVER),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seektrail.operators import bookmarks, pages, totals, waits, writing
 from seektrail.operators.combine import stack
 from seektrail.operators.ordered import ORDER, as_of
-from seektrail.sources.archive import read_activity
+from seektrail.sources.archive import provenance, read_activity, table_name
 from seektrail.vocabulary import BOOKMARKS, KEYSTROKES, PAGE_STAY, QUERIES, VISITS, WRITING_TIME
 
 _RECORD = ("seq", "user_id", "study_id", "url", "ts_ms")
@@ -67,7 +67,7 @@ def search_keystrokes(spark: SparkSession, data_dir: str) -> DataFrame:
 def typing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the queries and page visits that end a spell of typing, one per row."""
     boundaries = writing.boundaries(read_activity(spark, data_dir, QUERIES, VISITS))
-    return boundaries.select("origin.*", "user_id", "ts_ms")
+    return boundaries.selectExpr(*provenance(), "user_id", "ts_ms")
 
 
 def boundary_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +88,15 @@ def keystroke_boundary_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each search keystroke, the last query or page visit strictly before it."""
     activity = read_activity(spark, data_dir, KEYSTROKES, QUERIES, VISITS)
     keystrokes = writing.search_keystrokes(activity)
-    just_before = keystrokes.selectExpr("seq", "user_id", "ts_ms", "ts_ms - 1 AS at_ms")
+    instant = "try_subtract(ts_ms, 1) AS at_ms"
+    just_before = keystrokes.selectExpr("seq", "user_id", "ts_ms", instant)
     boundaries = writing.boundaries(activity).select("user_id", *ORDER)
     return as_of(just_before, boundaries, ["user_id"], "boundary").selectExpr(
         "seq",
         "user_id",
         "ts_ms",
         "boundary.at_ms AS boundary_ms",
-        "boundary.origin.source_table AS boundary_table",
+        f"{table_name('boundary.origin')} AS boundary_table",
         "boundary.origin.seq AS boundary_seq",
     )
 
@@ -110,9 +111,9 @@ def valid_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single durations that count: positive typing gaps and positive page stays."""
     activity = read_activity(spark, data_dir, KEYSTROKES, QUERIES, VISITS)
     durations = stack(
-        totals.measure(writing.keystroke_gaps(activity), WRITING_TIME, "gap_ms"),
+        totals.measure(writing.counted_gaps(activity), WRITING_TIME, "gap_ms"),
         totals.measure(pages.page_stays(activity), PAGE_STAY, "stay_ms"),
     )
-    return totals.as_metrics(durations.where("amount > 0")).selectExpr(
-        "user_id", "metric_type", "metric_value AS duration_s", "at_ms AS ts_ms", "origin.*"
+    return totals.as_metrics(durations).selectExpr(
+        "user_id", "metric_type", "metric_value AS duration_s", "at_ms AS ts_ms", *provenance()
     )

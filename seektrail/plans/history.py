@@ -31,7 +31,7 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = archive.read_activity(spark, data_dir, VISITS, BOOKMARKS, KEYSTROKES, QUERIES)
     updates = totals.running_values(materialize(totals.increments(activity)))
     return totals.as_metrics(updates).selectExpr(
-        "user_id", "metric_type", "metric_value", "at_ms AS ts_ms", "origin.*"
+        "user_id", "metric_type", "metric_value", "at_ms AS ts_ms", *archive.provenance()
     )
 
 
@@ -64,7 +64,7 @@ def all_metrics(
     unusable = records.where(f"NOT ({archive.USABLE})").drop("at_ms", "origin")
     replace_table(unusable, f"{output_dir}/rejects", "source")
     history = labelled_updates(records.where(archive.USABLE), quirks).selectExpr(
-        *METRIC_COLUMNS, "at_ms AS ts_ms", "origin.*"
+        *METRIC_COLUMNS, "at_ms AS ts_ms", *archive.provenance()
     )
     return replace_table(history, f"{output_dir}/history", "metric_type")
 
@@ -82,8 +82,8 @@ def write_metrics(
     """
     output_dir = output_dir or scratch_dir(spark, "export")
     updates = labelled_updates(archive.read_activity(spark, data_dir), quirks)
-    time = F.col("at_ms").alias("ts_ms")
-    messages = metric_messages.encode(updates, topics or {}, time, "origin.*")
+    cause = map(F.expr, ("at_ms AS ts_ms", *archive.provenance()))
+    messages = metric_messages.encode(updates, topics or {}, *cause)
     return replace_table(messages, f"{output_dir}/topics", "topic")
 
 

@@ -32,17 +32,17 @@ def read_activity_log(
     spark: SparkSession, data_dir: str, topics: Mapping[str, str] = DEFAULT_TOPICS
 ) -> DataFrame:
     """Report what each partition holds, and where a strict read of it would stop."""
-    location = log.activity_log(data_dir)
+    messages = log.read_log(spark, log.activity_log(data_dir), topics.values())
     partition = ["topic", "msg_partition"]
     stops = (
-        log.rejected(activity_messages.read_decoded(spark, location, topics))
+        log.rejected(activity_messages.decode(messages, topics))
         .groupBy(*partition)
         .agg(
             F.min("msg_offset").alias("stop_offset"),
             F.min_by("status", "msg_offset").alias("stop_status"),
         )
     )
-    positions = log.read_log(spark, location, topics.values()).select(*log.POSITION).distinct()
+    positions = messages.select(*log.POSITION).distinct()
     report = (
         lookup(positions, stops, partition)
         .groupBy(*partition, "stop_offset", "stop_status")

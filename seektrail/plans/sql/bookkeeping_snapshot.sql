@@ -1,5 +1,5 @@
 -- uses: first_visits, active_bookmarks, open_page_visits, search_starts, typing_boundaries
--- uses: metric_history
+-- uses: metric_history, bookmark_transitions, usable_records
 SELECT 'dedup_store' AS store_name, user_id, 'visits' AS kind, url, ts_ms AS time_ms
 FROM first_visits
 UNION ALL
@@ -12,11 +12,19 @@ UNION ALL
 SELECT 'first_page_store', user_id, 'visits', NULL, start_ms
 FROM search_starts
 WHERE next_ms IS NULL
+    AND start_ms >= (SELECT epoch_us(max(msg_ts)) // 1000 - 300000 FROM usable_records)
 UNION ALL
 SELECT 'reference_time_store', user_id, source_table, NULL, ts_ms
 FROM typing_boundaries
 UNION ALL
-SELECT 'ttl_store', user_id, metric_type, NULL, max(ts_ms)
+SELECT 'ttl_store', user_id, replace(metric_type, 'totalpagestay', 'pagestay'), NULL, max(ts_ms)
 FROM metric_history
-WHERE metric_type <> 'precision'
 GROUP BY user_id, metric_type
+UNION ALL
+SELECT 'ttl_store', user_id, 'visits', url, ts_ms
+FROM first_visits
+UNION ALL
+SELECT 'ttl_store', user_id, 'bookmarks', url, max(ts_ms)
+FROM bookmark_transitions
+WHERE delta = 1
+GROUP BY user_id, url

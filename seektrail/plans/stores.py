@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import DAY_MS, floor_to
+from seektrail.functions.clock import DAY_MS, SECOND_MS, floor_to
 from seektrail.operators import bookmarks, pages, studies, totals, waits, writing
 from seektrail.operators.combine import lookup, side_by_side, stack
 from seektrail.operators.ordered import ORDER, last_per_key
@@ -14,12 +14,15 @@ from seektrail.sources.files import write_table
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
+    PAGE_STAY,
     PRECISION,
     QUERIES,
     RELEVANT_BOOKMARKS,
     TOTAL_COVER,
     TOTAL_PAGE_STAY,
+    TOTALS,
     VISITS,
+    WATCHED_TOPICS,
     WRITING_TIME,
 )
 from seektrail.workspace import materialize, scratch_dir
@@ -32,10 +35,12 @@ METRIC_STORES = {
     "writing_time_store": WRITING_TIME,
     "total_page_stay_store": TOTAL_PAGE_STAY,
 }
+KEYSTROKE_STORE = "last_keystroke_store"
+STAY_STORE = "page_stay_store"
 NUMBER_STORES = {
     **{store: totals.VALUE_COLUMNS[metric] for store, metric in METRIC_STORES.items()},
-    "last_keystroke_store": "last_keystroke_ms",
-    "page_stay_store": "last_stay_ms",
+    KEYSTROKE_STORE: "last_keystroke_ms",
+    STAY_STORE: "last_stay_ms",
 }
 STUDY_STORE = "metadata_store"
 WINDOW_STORE = "totalcover-store-windowed"
@@ -47,28 +52,40 @@ DEFAULT_TO_MS = 1_742_774_400_000
 _ENTRY_SCHEMA = "store_name string, user_id string, number_value double, text_value string"
 _REQUEST = ("request_id", "store_name", "lookup_key")
 _POINT_REQUEST = "from_ms IS NULL AND to_ms IS NULL"
+# Up to this many requested users, their hashes are broadcast to skip everyone else's records.
+_MAX_FILTERED_USERS = 1_000_000
 
 
-def _latest_activity(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keystrokes = writing.search_keystrokes(activity)
+def _reading(activity: DataFrame) -> DataFrame:
+    """Per user with a finished visit, the length of the last one and the sum of the stays."""
     visits = pages.closed_visits(pages.visit_spans(pages.page_visits(activity)))
-    last_stay = F.max_by("stay_ms", F.struct(*ORDER)).try_cast("bigint")
-    return (
-        keystrokes.groupBy("user_id").agg(F.max("ts_ms").alias("last_keystroke_ms")),
-        visits.groupBy("user_id").agg(last_stay.alias("last_stay_ms")),
+    return visits.groupBy("user_id").agg(
+        F.max_by("stay_ms", F.struct(*ORDER)).try_cast("bigint").alias("last_stay_ms"),
+        (F.nullifzero(F.sum("stay_ms")) / SECOND_MS).alias("total_page_stay_s"),
     )
 
 
 def latest_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's latest search keystroke and the length of their latest finished visit."""
     activity = read_activity(spark, data_dir, KEYSTROKES, VISITS)
-    return side_by_side(["user_id"], *_latest_activity(activity))
+    keystrokes = writing.search_keystrokes(activity)
+    times = keystrokes.selectExpr("user_id", "ts_ms AS last_keystroke_ms")
+    return side_by_side(["user_id"], times, _reading(activity).drop("total_page_stay_s"))
 
 
 def store_entries(activity: DataFrame) -> DataFrame:
     """One row per store and user that has an entry. A known user's study may be null."""
-    known = studies.first_studies(activity).selectExpr("user_id", "study_id", "true AS known")
-    values = totals.final_values(activity, known, *_latest_activity(activity))
+    typing = ("user_id", "last_keystroke_ms", f"typed_ms / {SECOND_MS} AS writing_time_s")
+    values = totals.with_precision(
+        side_by_side(
+            ["user_id"],
+            pages.total_cover(pages.page_visits(activity)),
+            bookmarks.relevant_bookmarks(bookmarks.toggles(activity)),
+            writing.typing_summaries(activity).selectExpr(*typing),
+            _reading(activity),
+            studies.first_studies(activity).selectExpr("user_id", "study_id", "true AS known"),
+        )
+    )
     entries = [f"'{store}', double({column}), NULL" for store, column in NUMBER_STORES.items()]
     entries.append(f"'{STUDY_STORE}', NULL, study_id")
     listed = ", ".join(entries)
@@ -95,20 +112,24 @@ def bookkeeping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ``page_sequence_store``
         Each visit that is still open, and when it was entered.
     ``first_page_store``
-        Each user whose last navigation opened the search page, and when.
+        Each user whose last navigation opened the search page, and when, unless that wait had
+        timed out by the archive's last arrival.
     ``reference_time_store``
         Each typing boundary.
     ``ttl_store``
-        Each of a user's totals, and when it last changed.
+        What a sweep would age: when each watched metric of a user was last published, and when
+        each key of ``dedup_store`` was last accepted. Removing a bookmark leaves its entry here.
     """
-    activity = read_activity(spark, data_dir, VISITS, BOOKMARKS, KEYSTROKES, QUERIES)
+    activity = read_activity(spark, data_dir)
+    end_ms = activity.agg(F.max(F.unix_millis("msg_ts"))).first()[0] or 0
     visits = pages.page_visits(activity)
     seen = visits.groupBy("user_id", "url").agg(F.min("at_ms").alias("at_ms"))
     marked = bookmarks.active(bookmarks.toggles(activity))
     still_open = pages.visit_spans(visits).where("closed IS NULL")
-    waiting = last_per_key(waits.navigations(activity), ["user_id"]).where("is_start")
-    added = totals.increments(activity)
-    changed = added.groupBy("user_id", "metric_type").agg(F.max("at_ms").alias("at_ms"))
+    last_moves = last_per_key(waits.navigations(activity), ["user_id"])
+    waiting = last_moves.where(F.col("is_start") & (F.col("ts_ms") >= end_ms - waits.MAX_WAIT_MS))
+    last_time = F.max("at_ms").alias("at_ms")
+    accepted = bookmarks.additions(activity).groupBy("user_id", "url").agg(last_time)
 
     def entries(store: str, rows: DataFrame, kind: str, url: str, time: str) -> DataFrame:
         columns = rows.selectExpr(f"'{store}'", "user_id", kind, url, time)
@@ -120,20 +141,41 @@ def bookkeeping_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         entries("page_sequence_store", still_open, f"'{VISITS}'", "url", "opened.ts_ms"),
         entries("first_page_store", waiting, f"'{VISITS}'", "NULL", "ts_ms"),
         entries("reference_time_store", writing.boundaries(activity), "source", "NULL", "ts_ms"),
-        entries("ttl_store", changed, "metric_type", "NULL", "at_ms"),
+        entries("ttl_store", _last_published(activity), "metric_type", "NULL", "at_ms"),
+        entries("ttl_store", seen, f"'{VISITS}'", "url", "at_ms"),
+        entries("ttl_store", accepted, f"'{BOOKMARKS}'", "url", "at_ms"),
     )
 
 
+def _last_published(activity: DataFrame) -> DataFrame:
+    """When each user's watched metrics last changed. Precision follows either of its counts."""
+    per_user = totals.increments(activity).groupBy("user_id")
+    counts = F.col(TOTAL_COVER), F.col(RELEVANT_BOOKMARKS)
+    has_both = counts[0].isNotNull() & counts[1].isNotNull()
+    return (
+        per_user.pivot("metric_type", list(TOTALS))
+        .agg(F.max("at_ms"))
+        .withColumnRenamed(TOTAL_PAGE_STAY, PAGE_STAY)
+        .withColumn(PRECISION, F.when(has_both, F.greatest(*counts)))
+        .unpivot("user_id", list(WATCHED_TOPICS), "metric_type", "at_ms")
+        .where("at_ms IS NOT NULL")
+    )
+
+
+def _read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    return spark.read.schema(_ENTRY_SCHEMA).parquet(f"{snapshot_dir}/stores")
+
+
 def read_store(spark: SparkSession, snapshot_dir: str, store_name: str) -> DataFrame:
     """The entries of one store, from the folder that `metric_snapshot` wrote to."""
     if store_name not in (*NUMBER_STORES, STUDY_STORE):
         raise KeyError(f"unknown store: {store_name}")
-    entries = spark.read.schema(_ENTRY_SCHEMA).parquet(f"{snapshot_dir}/stores")
+    entries = _read_snapshot(spark, snapshot_dir)
     return entries.where(F.col("store_name") == store_name).drop("store_name")
 
 
 def answer_lookups(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Answer the requests for a single value from `store_entries` or a stored snapshot."""
+    """Answer the requests for a single value from `store_entries`, a snapshot or a live job."""
     table = entries.withColumnRenamed("user_id", "lookup_key").withColumn("status", F.lit("found"))
     known_store = F.col("store_name").isin(*NUMBER_STORES, STUDY_STORE)
     status = F.coalesce("status", F.when(known_store, "missing"), F.lit("unknown_store"))
@@ -144,10 +186,20 @@ def answer_lookups(requests: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def metric_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for a user's current value: found, missing or unknown_store."""
-    entries = store_entries(read_activity(spark, data_dir))
-    return answer_lookups(read_requests(spark, data_dir), entries)
+def metric_lookup(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Answer each request for a user's current value: found, missing or unknown_store.
+
+    Values come from the folder that `metric_snapshot` wrote to, or else from the archived records
+    of the users who were asked for.
+    """
+    requests = read_requests(spark, data_dir).where(_POINT_REQUEST)
+    if snapshot_dir:
+        return answer_lookups(requests, _read_snapshot(spark, snapshot_dir))
+    activity = read_activity(spark, data_dir)
+    asked = requests.select(F.xxhash64("lookup_key").alias("asked")).distinct()
+    if asked.count() <= _MAX_FILTERED_USERS:
+        activity = activity.join(F.broadcast(asked), F.expr("xxhash64(user_id) = asked"), "semi")
+    return answer_lookups(requests, store_entries(activity))
 
 
 def metric_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ REQUEST_SCHEMA = (
 # A record takes part in a metric only if it says who acted and when.
 USABLE = "user_id IS NOT NULL AND ts_ms IS NOT NULL"
 
+# An ``origin`` holds its table as a place in this list, which sorts like the name but is cheaper.
+_TABLE_NAMES = sorted(SOURCES)
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a column or holds it in another type."""
@@ -59,8 +62,8 @@ def check_schemas(spark: SparkSession, data_dir: str) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def as_records(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack archive tables, keyed by their names, in the activity schema and in client time."""
+def as_records(tables: dict[str, DataFrame], *extra: str) -> DataFrame:
+    """Stack archive tables, keyed by name, as activity in client time with `extra` columns."""
 
     def widen(source: str, table: DataFrame) -> DataFrame:
         own = [
@@ -73,12 +76,23 @@ def as_records(tables: dict[str, DataFrame]) -> DataFrame:
             *SHARED_COLUMNS,
             *own,
             "ts_ms AS at_ms",
-            f"struct('{source}' AS source_table, seq) AS origin",
+            f"struct({_TABLE_NAMES.index(source)}Y AS table_number, seq) AS origin",
+            *extra,
         )
 
     return reduce(DataFrame.union, (widen(source, table) for source, table in tables.items()))
 
 
+def table_name(origin: str = "origin") -> str:
+    """SQL for the name of the table that an archived record's origin points to."""
+    return f"elt({origin}.table_number + 1, {', '.join(map(repr, _TABLE_NAMES))})"
+
+
+def provenance() -> tuple[str, str]:
+    """SQL for the ``source_table`` and ``seq`` of the record in ``origin``."""
+    return f"{table_name()} AS source_table", "origin.seq"
+
+
 def read_records(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
     """Every record of the named tables, or of all five, usable or not."""
     return as_records(

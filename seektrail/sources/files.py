@@ -1,27 +1,36 @@
 """Parquet folders on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Without a limit on files, a long backlog is still cut into batches, so that progress is saved.
+_MAX_BATCH_BYTES = 64 << 30
+# Spark would skip a new file that is a week older than the newest one.
+_MAX_FILE_AGE = "1000000d"
+
+_claimed: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a Hadoop glob pattern, in descending order and fetched on demand."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    for status in reversed(file_system.globStatus(hadoop_path) or ()):
-        yield status.getPath().toString()
+    statuses = file_system.globStatus(hadoop_path)
+    if not statuses:
+        return []
+    # Joined in the JVM, because fetching each path would take several calls.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or any path that matches a pattern."""
-    return any(glob(spark, pattern))
+    return bool(glob(spark, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -30,19 +39,43 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """If `path` doesn't exist yet, note that this run creates it and may `discard` it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        _claimed.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str, child: str | None = None) -> None:
+    """Remove a path that this run created, or one `child` of it. Any other path is left alone."""
+    if path in _claimed:
+        file_system, hadoop_path = _resolve(spark, f"{path}/{child}" if child else path)
+        file_system.delete(hadoop_path, True)
+        if not child:
+            _claimed.remove(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files of a Parquet table, oldest first."""
+    """Stream the files of a Parquet table, oldest first. ``feed`` names each row's file."""
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.isFile(hadoop_path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    return with_feed(reader.parquet(path))
+
+
+def with_feed(table: DataFrame) -> DataFrame:
+    """Add ``feed``, the file that each row was read from."""
+    return table.withColumn("feed", F.col("_metadata.file_path"))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -50,16 +83,19 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, schema: str, partitions: str = "") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, partitions: str = ""
+) -> DataFrame:
     """The columns of `schema` from a table that a job may not have written to yet.
 
     A pattern in `partitions` limits the read, and the listing of files, to the matching folders.
     """
-    folders = list(glob(spark, f"{path}/{partitions}"))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    folders = glob(spark, f"{path}/{partitions}")
     if not folders:
         return no_rows(spark, schema)
     table = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-    return table.selectExpr(*StructType.fromDDL(schema).names)
+    return table.selectExpr(*fields.names)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -75,6 +111,12 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _as_stored(rows, path)
 
 
+def extend_table(rows: DataFrame, path: str) -> DataFrame:
+    """Add `rows` to a table, which need not exist yet, and return all of its rows."""
+    rows.write.mode("append").parquet(path)
+    return _as_stored(rows, path)
+
+
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 

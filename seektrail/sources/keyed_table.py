@@ -1,113 +1,153 @@
-"""Upserts on plain Parquet, for clusters without a table format that offers MERGE."""
+"""Upserts on a partitioned Parquet table, for clusters without a table format that has MERGE."""
 
-from collections.abc import Sequence
-from pathlib import PurePosixPath
-from typing import Self
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seektrail.operators.combine import lookup
-from seektrail.sources.files import glob, no_rows
+from seektrail.sources import files
 
-_COMMIT = "commit_id"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+PARTS_SETTING = "spark.seektrail.tableParts"
 
 
+@dataclass
 class KeyedTable:
-    """A table with one row per key and a single writer, changed by numbered commits.
+    """A table with one row per key and a single writer, changed by numbered batches.
 
-    A commit writes only the rows that it changes, to ``<path>/<generation>/<commit>``, and the
-    highest commit wins on reading. Every `generation_size` commits the rows are merged into the
-    first commit of a new generation, after which older generations are no longer read.
-    Readers ignore unfinished commits, and repeating a commit replaces it.
+    Rows lie in ``batch_id=<batch>/part=<part>``, sorted by key, where the part is a hash of the
+    first key column. A batch reads only the parts that it asks about and writes only the rows that
+    it changes; the highest batch wins. A part that has `merge_after` folders is rewritten as one.
+    Readers ignore unfinished batches, and repeating a batch replaces it.
+
+    The first batch fixes the number of parts: ``spark.seektrail.tableParts``, or else the number of
+    shuffle partitions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | str,
-        generation_size: int = 16,
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._keys = list(keys)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._generation_size = generation_size
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
-        """An existing table, with the schema that it was written in."""
-        untyped = cls(spark, path, keys, StructType())
-        commits = untyped._commits(before=None)
-        if not commits:
-            raise FileNotFoundError(f"no finished commit in {path}")
-        stored = spark.read.parquet(untyped._folder(commits[0], commits[-1]))
-        return cls(spark, path, keys, stored.drop(_COMMIT).schema)
-
-    def exists(self, before: int | None = None) -> bool:
-        """Whether any commit, or any below `before`, has finished."""
-        return bool(self._commits(before))
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    schema: StructType | str
+    merge_after: int = 16
+
+    def __post_init__(self) -> None:
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last commit, or of the last one below `before`.
+        """The rows as of the last batch, or of the last one below `before`.
 
-        `matching` holds some of the key columns and keeps only the rows that occur in it.
+        `matching` holds the first key column and maybe more; only rows that occur in it are read.
         """
-        commits = self._commits(before)
-        if not commits:
-            return no_rows(self._spark, self._schema)
-        versions = self._scan(commits)
+        layout = _Layout(self.spark, self.path, before)
+        parts = layout.batches.keys()
+        if parts and matching is not None:
+            parts &= {row[0] for row in matching.select(self._part(layout)).distinct().collect()}
+        if not parts:
+            return files.no_rows(self.spark, self.schema)
+        versions = self._scan(layout, parts)
         if matching is not None:
             versions = lookup(versions, matching.distinct(), matching.columns, "left_semi")
-        return self._latest(versions) if len(commits) > 1 else self._conform(versions)
+        if any(len(layout.batches[part]) > 1 for part in parts):
+            versions = self._latest(versions)
+        return versions.selectExpr(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, commit_id: int, keep: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch_id: int, keep: Column | None = None, purge: bool = False
+    ) -> None:
         """Insert or replace `rows`, which hold each key once.
 
-        Rows that fail `keep` are left out of a new generation. To delete a key, upsert such a
-        row for it and filter by the same condition when reading.
+        Rows that fail `keep` are dropped when their part is rewritten; `purge` rewrites all parts
+        now. To delete a key, upsert such a row for it and filter by the same condition on reading.
         """
-        commits = self._commits(commit_id)
-        stamp = F.lit(commit_id).cast("bigint")
-        changes = self._conform(rows).withColumn(_COMMIT, stamp)
-        if 0 < len(commits) < self._generation_size:
-            generation = commits[0]
-        else:
-            generation = commit_id
-            if commits:
-                merged = self._latest(self._scan(commits).union(changes))
-                changes = merged.withColumn(_COMMIT, stamp)
-            if keep is not None:
-                changes = changes.where(keep)
-        writer = changes.write.mode("overwrite").option(_MARK_SUCCESS, "true")
-        writer.parquet(self._folder(generation, commit_id))
-
-    def _folder(self, generation: int, commit_id: int) -> str:
-        return f"{self._path}/{generation:010d}/{commit_id:010d}"
-
-    def _commits(self, before: int | None) -> list[int]:
-        """The finished commits of the newest generation that has any, ascending."""
-        for generation in glob(self._spark, f"{self._path}/*"):
-            markers = glob(self._spark, f"{generation}/*/_SUCCESS")
-            finished = (int(PurePosixPath(marker).parent.name) for marker in markers)
-            commits = sorted(commit for commit in finished if before is None or commit < before)
-            if commits:
-                return commits
-        return []
-
-    def _scan(self, commits: list[int]) -> DataFrame:
-        stored = StructType(list(self._schema)).add(_COMMIT, "long")
-        folders = (self._folder(commits[0], commit) for commit in commits)
-        return self._spark.read.schema(stored).parquet(*folders)
+        layout = _Layout(self.spark, self.path, batch_id)
+        layout.discard_superseded()
+        limit = 1 if purge else self.merge_after
+        merged = [part for part, batches in layout.batches.items() if len(batches) >= limit]
+        unmerged = [part for part in layout.batches if part not in merged]
+
+        changes = rows.select(*self.schema.names, self._part(layout))
+        if merged:
+            is_merged = F.col("part").isin(merged)
+            own = changes.where(is_merged).withColumn("batch_id", F.lit(batch_id))
+            whole = self._latest(self._scan(layout, merged).unionByName(own))
+            changes = changes.where(~is_merged).unionByName(whole)
+        if keep is not None:
+            changes = changes.where(keep | F.col("part").isin(unmerged))
+
+        folder = f"{self.path}/batch_id={batch_id}"
+        in_parts = changes.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
+        files.replace_table(in_parts, files.claim(self.spark, folder), "part")
+        for part in merged:
+            files.touch(self.spark, f"{folder}/_merged-{part}")
+        files.touch(self.spark, f"{folder}/_finished-{layout.parts}")
+
+    def _part(self, layout: "_Layout") -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), layout.parts).cast("int").alias("part")
+
+    def _scan(self, layout: "_Layout", parts: Iterable[int]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("batch_id", "integer").add("part", "integer")
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*layout.folders(parts))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
-        newest = versions.groupBy(*self._keys).agg(F.max_by(values, _COMMIT).alias("_row"))
-        return self._conform(newest.selectExpr(*self._keys, "_row.*"))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._schema.names)
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        keys, newest = ("part", *self.keys), F.max_by(values, "batch_id").alias("_row")
+        return versions.groupBy(*keys).agg(newest).selectExpr(*keys, "_row.*")
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns that a keyed table was written with, unless it is empty."""
+    layout = _Layout(spark, path, before=None)
+    folders = layout.folders(layout.batches)
+    return spark.read.parquet(folders[0]).schema if folders else None
+
+
+def discard_superseded(spark: SparkSession, path: str, before: int) -> None:
+    """Free what this run wrote to a keyed table and no batch from `before` on can need."""
+    _Layout(spark, path, before).discard_superseded()
+
+
+class _Layout:
+    """A table's number of ``parts``, and for each part the ``batches`` that hold its rows."""
+
+    def __init__(self, spark: SparkSession, path: str, before: int | None) -> None:
+        self._spark, self._path = spark, path
+        listed = defaultdict(lambda: defaultdict(list))
+        for entry in files.glob(spark, f"{path}/batch_id=*/*[0-9]"):
+            batch, kind, number = re.search(r"=(-?\d+)/(\w+)[=-](\d+)$", entry).groups()
+            if before is None or int(batch) < before:
+                listed[int(batch)][kind].append(int(number))
+
+        default_parts = spark.conf.get("spark.sql.shuffle.partitions")
+        self.parts = int(spark.conf.get(PARTS_SETTING, default_parts))
+        self.batches: dict[int, list[int]] = {}
+        self._written: dict[int, list[int]] = {}
+        self._last_merges: dict[int, int] = {}
+        for batch, entries in sorted(listed.items()):
+            if entries["_finished"]:
+                self.parts, self._written[batch] = entries["_finished"][0], entries["part"]
+                for part in entries["_merged"]:
+                    self.batches.pop(part, None)
+                    self._last_merges[part] = batch
+                for part in entries["part"]:
+                    self.batches.setdefault(part, []).append(batch)
+
+    def folders(self, parts: Iterable[int]) -> list[str]:
+        return [f"{self._path}/batch_id={n}/part={p}" for p in parts for n in self.batches[p]]
+
+    def discard_superseded(self) -> None:
+        # The markers of these batches say how many parts there are, and which folders are void.
+        marked = {*self._last_merges.values(), max(self._written, default=None)}
+        for batch, parts in self._written.items():
+            folder = f"{self._path}/batch_id={batch}"
+            superseded = [part for part in parts if batch not in self.batches.get(part, ())]
+            if superseded == parts and batch not in marked:
+                files.discard(self._spark, folder)
+            else:
+                for part in superseded:
+                    files.discard(self._spark, folder, f"part={part}")

@@ -74,12 +74,16 @@ def read_log(spark: SparkSession, location: str, topics: Collection[str] = ()) -
 def stream_log(
     spark: SparkSession, location: str, topics: Collection[str] = (), batch_size: int | None = None
 ) -> DataFrame:
-    """Like `read_log`, as a stream of at most `batch_size` files or Kafka offsets per batch."""
+    """Like `read_log`, as a stream of at most `batch_size` files or Kafka offsets per batch.
+
+    ``feed`` names the file or the Kafka partition that each message came from.
+    """
     if is_kafka(location):
         options = kafka_options(location, topics)
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
-        return from_kafka(spark.readStream.load(format="kafka", **options))
+        messages = from_kafka(spark.readStream.load(format="kafka", **options))
+        return messages.withColumn("feed", F.concat_ws("/", "topic", "msg_partition"))
     return _subscribed(stream_parquet(spark, location, LOG_SCHEMA, batch_size), topics)
 
 

@@ -1,48 +1,69 @@
 """How many users of each study are active, in sliding windows."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.sources import activity_messages, log
-from seektrail.streaming.job import WindowedJob
+from seektrail.functions.clock import MINUTE_MS, floor_to
+from seektrail.operators.combine import stack
+from seektrail.sources import log
+from seektrail.sources.keyed_table import KeyedTable
+from seektrail.streaming.job import ActivityJob
+from seektrail.streaming.state import MicroBatch
 from seektrail.vocabulary import QUERIES
 
+_WINDOW = ["window_start_ms", "study_id"]
+_SCHEMA = "study_id string, window_start_ms bigint, users bigint, messages bigint, queries bigint"
+
 
 @dataclass(kw_only=True)
-class ActiveUsersJob(WindowedJob):
-    """Count users, messages and queries per study in windows of `length`, one every `slide`."""
-
-    topics: Mapping[str, str] = field(default_factory=activity_messages.DEFAULT_TOPICS.copy)
-    length: str = "5 minutes"
-    slide: str = "1 minute"
-
-    _schema = (
-        "study_id string, window_start_ms bigint, users bigint, messages bigint, queries bigint"
-    )
-
-    def _windows(self) -> DataFrame:
-        raw = self._watermarked_log(self.topics.values()).dropDuplicates([*log.POSITION, "msg_ts"])
-        valid = log.accepted(activity_messages.decode(raw, self.topics))
-        per_user = (
-            valid.where("study_id IS NOT NULL")
-            .groupBy(F.window("msg_ts", self.length, self.slide), "study_id", "user_id")
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(F.col("source") == QUERIES).alias("queries"),
-            )
-        )
-        per_study = per_user.groupBy("window", "study_id").agg(
-            F.count("*").alias("users"),
-            F.sum("messages").alias("messages"),
-            F.sum("queries").alias("queries"),
+class ActiveUsersJob(ActivityJob):
+    """Keep a table of users, messages and queries per study and window of arrival time.
+
+    A window begins every `slide_ms` and lasts `slides` of them. Windows are never closed, so a
+    message counts in its own windows however late it is read.
+    """
+
+    slide_ms: int = MINUTE_MS
+    slides: int = 5
+
+    def result(self) -> DataFrame:
+        return self._table(self.spark).read()
+
+    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
+        slot = floor_to(F.col("arrival_ms"), self.slide_ms).alias("slot_ms")
+        per_slot = activity.where("study_id IS NOT NULL").groupBy("study_id", "user_id", slot)
+        queries = F.count_if(F.col("source") == QUERIES).alias("queries")
+        present = batch.stage("present", per_slot.agg(F.count("*").alias("messages"), queries))
+        first_ms = present.agg(F.min("slot_ms")).first()[0]
+        if first_ms is None:
+            return
+
+        sightings = present.select("study_id", "user_id", "slot_ms")
+        seen = batch.timed_table("sightings", sightings.schema, "slot_ms")
+        batch.on_commit(seen.append, sightings, batch.id)
+        reach_ms = (self.slides - 1) * self.slide_ms
+        earlier = seen.read(first_ms - reach_ms, range(batch.id))
+        start = F.expr(f"explode(sequence(slot_ms - {reach_ms}, slot_ms, {self.slide_ms}))")
+        sums = [F.sum(name).alias(name) for name in ("messages", "queries")]
+        is_new = (F.count("messages") == F.count("*")).cast("bigint").alias("users")
+        added = (
+            stack(present, earlier)
+            .withColumn("window_start_ms", start)
+            .groupBy(*_WINDOW, "user_id")
+            .agg(is_new, *sums)
+            .where("messages > 0")
         )
-        start = F.unix_millis("window.start").alias("window_start_ms")
-        return per_study.select("study_id", start, "users", "messages", "queries")
+        table = self._table(batch.spark)
+        touched = present.select(start.alias("window_start_ms"), "study_id")
+        windows = stack(added, table.read(batch.id, touched)).groupBy(*_WINDOW)
+        batch.on_commit(table.upsert, windows.agg(F.sum("users").alias("users"), *sums), batch.id)
+
+    def _table(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{self.output_dir}/windows", _WINDOW, _SCHEMA)
 
 
 def active_users_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Tell, minute by minute, how many users of each study were active in the last five."""
-    return ActiveUsersJob(spark, log.activity_log(data_dir), **options).finish().result()
+    return ActiveUsersJob(spark, log.activity_log(data_dir), **options).catch_up().result()

@@ -1,0 +1,58 @@
+"""What a stream has yet to read. Its clock must not pass the oldest arrival in there."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from seektrail.streaming.state import MicroBatch, Store
+
+_READ_FILES = Store("read_files", ("feed",))
+
+
+def feeds(rows: DataFrame, *keys: str) -> list[Row]:
+    """Each file or Kafka partition of a batch, with ``rows``, ``oldest_ms`` and ``newest_ms``."""
+    arrival = F.unix_millis("msg_ts")
+    extents = F.min(arrival).alias("oldest_ms"), F.max(arrival).alias("newest_ms")
+    return rows.groupBy("feed", *keys).agg(F.count("*").alias("rows"), *extents).collect()
+
+
+def slowest_partition_ms(arrived: Sequence[Row], batch_size: int | None) -> int | None:
+    """Where Kafka's backlog may begin, or None if the batch was too small to have left one.
+
+    A limited batch takes something from every partition that has more. It counts offsets, of which
+    some hold no message, so half the limit is taken as a sign of a backlog.
+    """
+    if not batch_size or 2 * sum(feed.rows for feed in arrived) < batch_size:
+        return None
+    return min(feed.newest_ms for feed in arrived)
+
+
+class UnreadFiles:
+    """The input files that no batch has had yet. Each is scanned once, for its oldest arrival."""
+
+    def __init__(self) -> None:
+        self._read: set[str] | None = None
+        self._oldest_ms: dict[str, int | None] = {}
+
+    def oldest_ms(
+        self, batch: MicroBatch, arrived: Iterable[Row], tables: Iterable[DataFrame]
+    ) -> int | None:
+        """The oldest ``msg_ts`` that the `tables` still hold, now that these `feeds` arrived."""
+        names = [feed.feed for feed in arrived]
+        listed = F.explode(F.lit(names).cast("array<string>")).alias("feed")
+        ledger = batch.spark.range(1, numPartitions=1).select(listed)
+        if self._read is None:
+            self._read = {row.feed for row in batch.recall(_READ_FILES, ledger.schema).collect()}
+        if names:
+            batch.remember(_READ_FILES, ledger)
+        self._read.update(names)
+
+        for name in names:
+            self._oldest_ms.pop(name, None)
+        for table in tables:
+            present = {path.replace(":///", ":/", 1) for path in table.inputFiles()}
+            if unknown := present - self._read - self._oldest_ms.keys():
+                found = feeds(table.where(F.col("feed").isin(*unknown)))
+                self._oldest_ms |= dict.fromkeys(unknown) | {f.feed: f.oldest_ms for f in found}
+        return min((ms for ms in self._oldest_ms.values() if ms is not None), default=None)

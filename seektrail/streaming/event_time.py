@@ -1,20 +1,24 @@
 """The nine metrics in the order things happened, whatever the order in which they arrived."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from seektrail.functions.clock import MINUTE_MS
+from seektrail.functions.clock import END_MS, MINUTE_MS
 from seektrail.sources import archive, files
 from seektrail.sources.metric_messages import METRIC_COLUMNS
+from seektrail.streaming import backlog
 from seektrail.streaming.job import StreamJob
-from seektrail.streaming.state import FINAL_BATCH_ID, MicroBatch, Store
+from seektrail.streaming.progress import FINAL_BATCH_ID
+from seektrail.streaming.state import MicroBatch, Store
 from seektrail.streaming.trackers import Trackers
 from seektrail.vocabulary import SOURCES
 
-_WAITING = Store("waiting_records", ("source", "seq"))
+_TABLE_PROGRESS = Store("table_progress", ("source",))
 _HISTORY_SCHEMA = (
     "user_id string, metric_type string, metric_value double, study_id string, ts_ms bigint,"
     " source_table string, seq bigint"
@@ -26,6 +30,7 @@ class EventTimeJob(StreamJob):
     """Follow the five archive tables in `source` and append to a history equal to the backfill's.
 
     A record waits until no earlier one can still arrive in time, so no published row is revised.
+    The table that is furthest behind sets the pace, also while it has nothing new.
 
     Attributes:
         max_delay_ms: Records that arrive longer than this after their client time go to the
@@ -41,17 +46,35 @@ class EventTimeJob(StreamJob):
         """Take in one micro-batch of records. Repeating the last one changes nothing."""
         batch = self._open_batch(records.sparkSession, batch_id)
         records = batch.stage("arrived", records)
-        arrival = F.unix_millis("msg_ts")
-
-        # The table that is furthest behind sets the pace; one with nothing new holds nobody up.
-        newest = records.groupBy("source").agg(F.max(arrival).alias("arrival_ms"))
-        batch.advance(newest.agg(F.min("arrival_ms") - self.max_delay_ms).first()[0])
+        arrived = backlog.feeds(records, "source")
+        complete_ms = self._complete_until(batch, arrived)
+        batch.advance(None if complete_ms is None else complete_ms - self.max_delay_ms)
 
+        records, arrival = records.drop("feed"), F.unix_millis("msg_ts")
         late = F.col("ts_ms") < F.greatest(arrival - self.max_delay_ms, F.lit(batch.since_ms))
         set_aside = records.where(late).drop("at_ms")
         batch.on_commit(files.append_batch, set_aside, f"{self.output_dir}/late", batch_id)
         self._release(batch, records.where(~late))
 
+    def _complete_until(self, batch: MicroBatch, arrived: Sequence[Row]) -> int | None:
+        """The arrival time that all five tables have reached, with nothing older left unread."""
+        schema = StructType.fromDDL("source string, newest_ms bigint")
+        reached = dict(batch.recall(_TABLE_PROGRESS, schema).collect())
+        for feed in arrived:
+            reached[feed.source] = max(feed.newest_ms, reached.get(feed.source, feed.newest_ms))
+        if arrived:
+            batch.remember(_TABLE_PROGRESS, batch.spark.createDataFrame(reached.items(), schema))
+
+        def table(source: str) -> DataFrame:
+            reader = batch.spark.read.schema(archive.table_schema(source))
+            rows = reader.parquet(archive.table_path(self.source, source))
+            return files.with_feed(rows).where(archive.USABLE)
+
+        unread_ms = self._unread.oldest_ms(batch, arrived, map(table, SOURCES))
+        if len(reached) < len(SOURCES):
+            return None
+        return min(*reached.values(), END_MS if unread_ms is None else unread_ms)
+
     def _writer(self) -> DataStreamWriter:
         return self._records().writeStream.foreachBatch(self.process_batch)
 
@@ -65,16 +88,17 @@ class EventTimeJob(StreamJob):
             )
             for source in SOURCES
         }
-        return archive.as_records(streams).where(archive.USABLE).drop("origin")
+        return archive.as_records(streams, "feed").where(archive.USABLE).drop("origin")
 
     def _drain(self) -> None:
         self.catch_up()
-        nothing = files.no_rows(self.spark, self._records().schema)
-        self._release(self._open_batch(self.spark, FINAL_BATCH_ID), nothing)
+        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
+        batch.advance(END_MS)
+        self._release(batch, files.no_rows(self.spark, self._records().drop("feed").schema))
 
     def _release(self, batch: MicroBatch, records: DataFrame) -> None:
         origin = batch.origin(F.col("source").alias("source_table"), "seq")
-        activity = batch.hold_back(_WAITING, records).withColumn("origin", origin)
+        activity = batch.hold_back("waiting_records", records).withColumn("origin", origin)
         updates = Trackers(batch, activity).updates()
         history = updates.selectExpr(
             *METRIC_COLUMNS, "at_ms AS ts_ms", "origin.source_table", "origin.seq"

@@ -2,22 +2,22 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
-from typing import ClassVar, Self
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seektrail.functions.clock import HOUR_MS
-from seektrail.operators.combine import stack
-from seektrail.session import session_settings
+from seektrail.functions.clock import END_MS
 from seektrail.sources import activity_messages, files, log
-from seektrail.streaming.state import FINAL_BATCH_ID, MicroBatch, Store
-from seektrail.workspace import scratch_dir
+from seektrail.streaming import backlog, state
+from seektrail.streaming.progress import FINAL_BATCH_ID
+from seektrail.streaming.state import MicroBatch
+from seektrail.workspace import cached, scratch_dir
 
-_DELIVERED = Store("delivered", log.POSITION)
+_DELIVERED_SCHEMA = "topic string, msg_partition int, msg_offset bigint, arrival_ms bigint"
 
 
 @dataclass
@@ -28,7 +28,7 @@ class StreamJob(ABC):
         source: Where the input lies.
         output_dir: Where results go; by default a new folder in the shared workspace.
         state_dir: Where checkpoints and state go; by default ``state`` in `output_dir`.
-        batch_size: The most files, or Kafka offsets, in one micro-batch; by default no limit.
+        batch_size: The most files, or Kafka offsets, in one micro-batch.
     """
 
     spark: SparkSession
@@ -39,14 +39,13 @@ class StreamJob(ABC):
     batch_size: int | None = None
     query: StreamingQuery | None = field(default=None, init=False)
 
-    _settings: ClassVar[Mapping[str, str]] = {}
-
     def __post_init__(self) -> None:
         self.output_dir = self.output_dir or scratch_dir(self.spark, type(self).__name__)
         self.state_dir = self.state_dir or f"{self.output_dir}/state"
         self._quarantine_dir = f"{self.output_dir}/quarantine"
         self._finished_marker = f"{self.state_dir}/finished"
         self._staging_dir = scratch_dir(self.spark, "staging")
+        self._unread = backlog.UnreadFiles()
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Follow the input in the background until `stop` is called."""
@@ -65,6 +64,7 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Process the input that is there now, then stop."""
         self._start(availableNow=True).awaitTermination()
+        state.discard_superseded(self.spark, self.state_dir)
         return self
 
     def finish(self) -> Self:
@@ -108,9 +108,9 @@ class StreamJob(ABC):
         self.catch_up()
 
     def _start(self, **trigger) -> StreamingQuery:
-        with session_settings(self.spark, self._settings):
-            writer = self._writer().option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            self.query = writer.trigger(**trigger).start()
+        self._unread = backlog.UnreadFiles()
+        writer = self._writer().option("checkpointLocation", f"{self.state_dir}/checkpoint")
+        self.query = writer.trigger(**trigger).start()
         return self.query
 
     def _open_batch(self, spark: SparkSession, batch_id: int) -> MicroBatch:
@@ -120,124 +120,111 @@ class StreamJob(ABC):
 
 
 @dataclass(kw_only=True)
-class ActivityJob(StreamJob):
-    """A job that applies the valid activity messages in arrival order, each one once.
+class LogJob(StreamJob):
+    """A job that applies a log's valid messages in arrival order, each one once.
 
-    Nothing is dropped as late: a message that turns up behind the stream's clock takes effect at
-    the clock's present time.
+    How the log is cut into files and batches doesn't matter: a message waits until nothing older is
+    left unread, and a copy is recognised however much later it comes. Nothing is dropped as late.
+    A message that is added to the log when newer ones have already been applied is applied next.
 
     Attributes:
-        topics: The topic of each kind of activity that the job reads.
         strict: Fail on an invalid message instead of quarantining it.
-        redelivery_ms: How long after a message's arrival a copy of it is still recognised.
     """
 
-    topics: Mapping[str, str] = field(default_factory=activity_messages.DEFAULT_TOPICS.copy)
     strict: bool = False
-    redelivery_ms: int = HOUR_MS
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of raw messages. Repeating the last one changes nothing."""
         batch = self._open_batch(messages.sparkSession, batch_id)
-        staged = batch.stage("messages", self._decode_new(batch, messages))
-        batch.advance(staged.agg(F.max("arrival_ms")).first()[0])
+        delivered = batch.timed_table("delivered", _DELIVERED_SCHEMA, "arrival_ms")
+        with cached(messages):
+            feeds = backlog.feeds(messages)
+            arrived = [feed for feed in feeds if feed.feed is not None]
+            newest_ms = max((feed.newest_ms for feed in feeds), default=None)
+            batch.advance(newest_ms, self._backlog_ms(batch, arrived))
+
+            # A copy has its original's arrival time, so only that stretch needs to be checked.
+            oldest_ms = min((feed.oldest_ms for feed in arrived), default=END_MS)
+            known = delivered.read(oldest_ms, range(batch_id))
+            known = known.where(F.col("arrival_ms") <= newest_ms)
+            decoded = batch.stage("messages", self._decode_new(messages, known))
 
-        decoded = staged.where("msg_offset IS NOT NULL")
         if self.strict:
             log.require_valid(decoded).count()
-        expires = (F.col("arrival_ms") + self.redelivery_ms).alias("expires_ms")
-        batch.remember(_DELIVERED, decoded.select(*log.POSITION, expires))
+        positions = decoded.selectExpr(*log.POSITION, "unix_millis(msg_ts) AS arrival_ms")
+        batch.on_commit(delivered.append, positions, batch_id)
         batch.on_commit(files.append_batch, log.rejected(decoded), self._quarantine_dir, batch_id)
-        self._apply(batch, in_arrival_order(batch, log.accepted(decoded)))
-        batch.commit()
+        self._release(batch, log.accepted(decoded))
+
+    @abstractmethod
+    def _topics(self) -> Collection[str]:
+        """The topics that the job reads."""
+
+    @abstractmethod
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        """Add the typed fields and a ``status`` to raw messages."""
 
     @abstractmethod
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        """Derive a batch's output and state from its activity, and register their writes."""
+    def _apply(self, batch: MicroBatch, messages: DataFrame) -> None:
+        """Derive a batch's output and state from its valid messages, and register their writes."""
+
+    def _waits_for_the_clock(self) -> bool:
+        """Whether some output is due only to the passing of time."""
+        return False
 
     def _writer(self) -> DataStreamWriter:
         return self._messages().writeStream.foreachBatch(self.process_batch)
 
     def _messages(self) -> DataFrame:
-        return log.stream_log(self.spark, self.source, self.topics.values(), self.batch_size)
+        """The log as a stream. A row without a ``feed`` is no message and only moves the clock."""
+        return log.stream_log(self.spark, self.source, self._topics(), self.batch_size)
+
+    def _backlog_ms(self, batch: MicroBatch, arrived: Sequence[Row]) -> int | None:
+        if log.is_kafka(self.source):
+            return backlog.slowest_partition_ms(arrived, self.batch_size)
+        table = files.with_feed(log.read_log(batch.spark, self.source, self._topics()))
+        return self._unread.oldest_ms(batch, arrived, [table])
 
-    def _decode_new(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
+    def _decode_new(self, messages: DataFrame, known: DataFrame) -> DataFrame:
         """Decode what wasn't delivered before. Only invalid messages keep their bytes."""
-        delivered = batch.recall(_DELIVERED, messages.select(*log.POSITION).schema)
-        new = log.distinct_messages(messages).join(delivered, list(log.POSITION), "left_anti")
-        decoded = activity_messages.decode(new, self.topics)
+        distinct = log.distinct_messages(messages.where("feed IS NOT NULL").drop("feed"))
+        decoded = self._decode(distinct.join(known, list(log.POSITION), "left_anti"))
         return decoded.withColumn("msg_value", F.expr("IF(status = 'ok', NULL, msg_value)"))
 
-    def _run_out_the_clock(self, apply: Callable[[MicroBatch, DataFrame], None]) -> None:
-        """Apply a last batch, without activity, that moves the clock to the end of time."""
-        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
-        nothing = activity_messages.decode(files.no_rows(self.spark, log.LOG_SCHEMA), self.topics)
-        apply(batch, in_arrival_order(batch, files.no_rows(self.spark, nothing.schema)))
+    def _release(self, batch: MicroBatch, accepted: DataFrame) -> None:
+        timed = in_arrival_order(batch, accepted).drop("origin")
+        due = batch.hold_back("waiting_messages", timed, only_for_backlog=True)
+        self._apply(batch, in_arrival_order(batch, due))
         batch.commit()
 
+    def _drain(self) -> None:
+        self.catch_up()
+        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
+        if self._waits_for_the_clock() or batch.earlier.caught_up_id != batch.earlier.batch_id:
+            batch.advance(END_MS)
+            nothing = self._decode(files.no_rows(self.spark, log.LOG_SCHEMA))
+            self._release(batch, files.no_rows(self.spark, nothing.schema))
+
 
 @dataclass(kw_only=True)
-class WindowedJob(StreamJob):
-    """A job made of Spark's own windowed aggregates, which combine hot keys before the shuffle.
-
-    A window is written, and its state dropped, once the watermark on arrival time has passed it.
+class ActivityJob(LogJob):
+    """A job over the raw activity topics, whose messages it gets as an activity frame.
 
     Attributes:
-        disorder: How far a message's arrival may lie behind the newest one of earlier batches.
+        topics: The topic of each kind of activity that the job reads.
     """
 
-    disorder: str = "1 minute"
-
-    _schema: ClassVar[str]
-    _settings: ClassVar[Mapping[str, str]] = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-
-    def catch_up(self) -> Self:
-        """Process the input that is there now, and fail if any of it came too late to count."""
-        super().catch_up()
-        batches = self.query.recentProgress
-        if any(step.numRowsDroppedByWatermark for each in batches for step in each.stateOperators):
-            raise RuntimeError(f"{self.source} had messages for windows that were already written")
-        return self
-
-    def result(self) -> DataFrame:
-        return files.read_table(self.spark, f"{self.output_dir}/windows", self._schema)
-
-    @abstractmethod
-    def _windows(self) -> DataFrame:
-        """The streaming aggregate, built on `_watermarked_log`."""
-
-    def _writer(self) -> DataStreamWriter:
-        writer = self._windows().writeStream.outputMode("append").format("parquet")
-        return writer.option("path", f"{self.output_dir}/windows")
-
-    def _watermarked_log(self, topics: Collection[str]) -> DataFrame:
-        messages = log.stream_log(self.spark, self.source, topics, self.batch_size)
-        end_files = f"{self.state_dir}/end/*.parquet"
-        end = files.stream_parquet(self.spark, end_files, "msg_ts timestamp")
-        return with_time_signals(messages, end, topics).withWatermark("msg_ts", self.disorder)
-
-    def _drain(self) -> None:
-        # A signal from the far future closes every window. It must not overtake any input.
-        if self.batch_size:
-            self.catch_up()
-        if not files.exists(self.spark, f"{self.state_dir}/end/*.parquet"):
-            end = self.spark.sql("SELECT timestamp'9000-01-01 00:00:00Z' AS msg_ts")
-            end.write.mode("append").parquet(f"{self.state_dir}/end")
-        self.catch_up()
+    topics: Mapping[str, str] = field(default_factory=activity_messages.DEFAULT_TOPICS.copy)
 
+    def _topics(self) -> Collection[str]:
+        return self.topics.values()
 
-def with_time_signals(messages: DataFrame, times: DataFrame, topics: Collection[str]) -> DataFrame:
-    """Add a message without position or value for each ``msg_ts``. It only moves the clock."""
-    return stack(messages, times.withColumn("topic", F.lit(next(iter(topics)))))
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return activity_messages.decode(messages, self.topics)
 
 
 def in_arrival_order(batch: MicroBatch, decoded: DataFrame) -> DataFrame:
-    """Give decoded messages the ``at_ms`` and ``origin`` that make them an activity frame."""
+    """Add the ``at_ms`` and ``origin`` by which messages take effect, after all earlier batches."""
     return decoded.withColumns(
         {
             "at_ms": F.greatest(F.unix_millis("msg_ts"), F.lit(batch.since_ms)),

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seektrail.functions.clock import Expiry
+from seektrail.operators.combine import stack
 from seektrail.operators.quirks import ALL_QUIRKS, Quirks
 from seektrail.operators.totals import as_metrics
+from seektrail.plans import stores
 from seektrail.sources import files, log, metric_messages
-from seektrail.streaming.job import ActivityJob, with_time_signals
-from seektrail.streaming.state import MicroBatch, read_state
-from seektrail.streaming.trackers import CURRENT_VALUES, Trackers
+from seektrail.sources.archive import read_requests
+from seektrail.streaming.job import ActivityJob
+from seektrail.streaming.progress import FINAL_BATCH_ID
+from seektrail.streaming.state import MicroBatch, Store, read_state
+from seektrail.streaming.trackers import CURRENT_VALUES, LAST_STAYS, LAST_TYPING, STUDIES, Trackers
 from seektrail.vocabulary import (
     CHALLENGE_STARTED,
     FIRST_QUERY_TIME,
@@ -43,7 +47,7 @@ class MetricsJob(ActivityJob):
         metric_topics: Other topic names for metric types.
         brokers: A ``kafka://`` location to publish to, at least once, besides the folders.
         expiry: The sweeps that forget idle totals and old keys; by default there are none.
-        wall_clock: Let ticks and sweeps follow the server's clock even when nothing arrives.
+        wall_clock: Let ticks and sweeps follow the server's clock once there is no backlog.
             Otherwise time is that of the newest message, which makes a replay reproducible.
         quirks: The departures from the definitions that older consumers need; none by default.
     """
@@ -94,21 +98,19 @@ class MetricsJob(ActivityJob):
         if not self.wall_clock:
             return messages
         pulse = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        batch_times = pulse.select(F.current_timestamp().alias("msg_ts"))
-        return with_time_signals(messages, batch_times, self.topics.values())
+        return stack(messages, pulse.select(F.current_timestamp().alias("msg_ts")))
 
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        sweeps = self.expiry and self.expiry.sweeps_between(batch.since_ms, batch.until_ms)
-        if self.wall_clock and not sweeps and activity.isEmpty():
-            self._apply_ticks(batch, activity)
-        else:
+        if self.expiry and batch.id != FINAL_BATCH_ID:
+            batch.purge = self.expiry.sweeps_between(batch.since_ms, batch.until_ms) > 0
+        if batch.purge or not activity.isEmpty():
             trackers = Trackers(batch, self.quirks.on_activity(activity), self.expiry, self.quirks)
             self._publish(batch, trackers.updates(self.metrics))
+        elif FIRST_QUERY_TIME in self.metrics:
+            self._apply_ticks(batch, activity)
 
-    def _drain(self) -> None:
-        self.catch_up()
-        if FIRST_QUERY_TIME in self.metrics:
-            self._run_out_the_clock(self._apply_ticks)
+    def _waits_for_the_clock(self) -> bool:
+        return FIRST_QUERY_TIME in self.metrics
 
     def _apply_ticks(self, batch: MicroBatch, activity: DataFrame) -> None:
         """The short way for a batch in which nothing but the ticking clocks can change."""
@@ -118,20 +120,50 @@ class MetricsJob(ActivityJob):
 
     def _publish(self, batch: MicroBatch, updates: DataFrame) -> None:
         named = self.quirks.on_metrics(updates)
-        timed = named.withColumnsRenamed({"at_ms": "emit_ms", "origin": "cause"})
-        messages = metric_messages.encode(timed, self.metric_topics, "emit_ms", "cause")
+        emitted = f"IF(metric_type = '{FIRST_QUERY_TIME}', at_ms, unix_millis(origin.msg_ts))"
+        timed = named.withColumns({"emit_ms": F.expr(emitted), "cause": F.col("origin")})
+        messages = metric_messages.encode(timed, self.metric_topics, "emit_ms", "cause", "at_ms")
         folder = f"{self.output_dir}/topics"
-        batch.on_commit(files.append_batch, messages, folder, batch.id, "topic")
+        batch.on_commit(files.append_batch, messages.drop("at_ms"), folder, batch.id, "topic")
         if self.brokers:
-            batch.on_commit(log.send_to_kafka, messages, self.brokers, ("emit_ms", "cause"))
+            batch.on_commit(log.send_to_kafka, messages, self.brokers, ("at_ms", "cause"))
 
 
 def current_values(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each user's latest unexpired value of each metric, from a running or stopped job's state."""
-    current = as_metrics(read_state(spark, state_dir, CURRENT_VALUES))
+    schema = "user_id string, metric_type string, amount double, study_id string, at_ms bigint"
+    current = as_metrics(read_state(spark, state_dir, CURRENT_VALUES, schema))
     return current.selectExpr(*metric_messages.METRIC_COLUMNS, "at_ms AS updated_ms")
 
 
+def live_entries(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The eight named stores of a running or stopped job, as `stores.answer_lookups` takes them."""
+
+    def entries(store: Store, schema: str, name: str, value: str) -> DataFrame:
+        rows = read_state(spark, state_dir, store, f"user_id string, {schema}")
+        return rows.selectExpr("*", f"'{name}' AS store_name", value)
+
+    names = {metric: name for name, metric in stores.METRIC_STORES.items()}
+    running = current_values(spark, state_dir).where(F.col("metric_type").isin(*names))
+    typed = "is_boundary boolean, ts_ms bigint"
+    return stack(
+        running.replace(names, subset="metric_type").selectExpr(
+            "metric_type AS store_name", "user_id", "metric_value AS number_value"
+        ),
+        entries(LAST_TYPING, typed, stores.KEYSTROKE_STORE, "double(ts_ms) AS number_value").where(
+            "NOT is_boundary"
+        ),
+        entries(LAST_STAYS, "stay_ms double", stores.STAY_STORE, "stay_ms AS number_value"),
+        entries(STUDIES, "study_id string", stores.STUDY_STORE, "study_id AS text_value"),
+    ).select("store_name", "user_id", "number_value", "text_value")
+
+
+def live_metric_lookup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Catch up with the raw log, and answer each request for a value from the job's state."""
+    job = MetricsJob(spark, log.activity_log(data_dir), **options).catch_up()
+    return stores.answer_lookups(read_requests(spark, data_dir), live_entries(spark, job.state_dir))
+
+
 def _replay(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return MetricsJob(spark, log.activity_log(data_dir), **options).finish().result()
 

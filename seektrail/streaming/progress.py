@@ -1,0 +1,44 @@
+"""How far in time each micro-batch went, noted in the names of empty marker files."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from seektrail.functions.clock import BEGINNING_MS
+from seektrail.sources import files
+
+# Ids of the steps before a stream's first micro-batch and after its last.
+SEED_BATCH_ID = -1
+FINAL_BATCH_ID = 2**31 - 1
+
+
+class Progress(NamedTuple):
+    """Where a stream stood after one batch.
+
+    Attributes:
+        until_ms: Everything before this instant was settled.
+        newest_ms: The latest time seen so far. It lies further on while there is a backlog.
+        caught_up_id: The last batch that left no backlog.
+    """
+
+    batch_id: int = SEED_BATCH_ID
+    until_ms: int = BEGINNING_MS
+    newest_ms: int = BEGINNING_MS
+    caught_up_id: int = SEED_BATCH_ID
+
+    def after(self, batch_id: int, newest_ms: int | None, backlog_ms: int | None) -> "Progress":
+        """Move on to the newest time seen, or only to the start of the backlog if there is one."""
+        newest = self.newest_ms if newest_ms is None else max(self.newest_ms, newest_ms)
+        if backlog_ms is None:
+            return Progress(batch_id, max(self.until_ms, newest), newest, batch_id)
+        return Progress(batch_id, max(self.until_ms, backlog_ms), newest, self.caught_up_id)
+
+    def marker(self, state_dir: str) -> str:
+        """The file that records this progress."""
+        return f"{state_dir}/progress/{'_'.join(map(str, self))}"
+
+
+def recorded(spark: SparkSession, state_dir: str) -> list[Progress]:
+    """The progress at the start and after the last few batches, in order."""
+    names = (path.rpartition("/")[2] for path in files.glob(spark, f"{state_dir}/progress/[0-9]*"))
+    return [Progress(), *sorted(Progress(*map(int, name.split("_"))) for name in names)]

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,11 +13,14 @@ from seektrail.operators.ordered import last_per_key
 from seektrail.sources import files, log, metric_messages
 from seektrail.sources.keyed_table import KeyedTable
 from seektrail.sources.metric_messages import METRIC_COLUMNS
-from seektrail.streaming.job import StreamJob, WindowedJob
+from seektrail.streaming.job import LogJob, StreamJob
+from seektrail.streaming.state import MicroBatch, Store
 from seektrail.vocabulary import METRICS, WATCHED_TOPICS
 from seektrail.workspace import cached
 
 _METRIC = ["user_id", "metric_type"]
+_LAST_UPDATES = Store("last_updates", ("user_id", "metric_type"))
+_REMOVAL_SCHEMA = "user_id string, metric_type string, expired_ms bigint, last_update_ms bigint"
 _TABLE_SCHEMA = (
     "user_id string, metric_type string, metric_value double, study_id string, at_ms bigint,"
     " origin struct<msg_ts: timestamp, topic: string, msg_partition: int, msg_offset: bigint>"
@@ -63,30 +66,46 @@ class MetricTableJob(StreamJob):
 
 
 @dataclass(kw_only=True)
-class MetricExpiryJob(WindowedJob):
+class MetricExpiryJob(LogJob):
     """Tell which user's metric is forgotten at which sweep.
 
-    An entry's life is a session window that each message extends to just before its own deadline.
+    Between sweeps a batch only notes the last updates. The stored entries are read at a sweep.
     """
 
     topics: Collection[str] = WATCHED_TOPICS
     expiry: Expiry = Expiry()
 
-    _schema = "user_id string, metric_type string, expired_ms bigint, last_update_ms bigint"
-
-    def _windows(self) -> DataFrame:
-        updates = log.accepted(metric_messages.decode(self._watermarked_log(self.topics)))
-        arrival = F.unix_millis("msg_ts")
-        remaining = self.expiry.deadline(arrival) * 1000 - F.unix_micros("msg_ts") - 1
-        gap = F.concat(remaining.cast("string"), F.lit(" microseconds"))
-        return (
-            updates.groupBy(*_METRIC, F.session_window("msg_ts", gap))
-            .agg(
-                self.expiry.deadline(F.max(arrival)).alias("expired_ms"),
-                F.max(arrival).alias("last_update_ms"),
-            )
-            .drop("session_window")
+    def result(self) -> DataFrame:
+        return files.read_table(self.spark, f"{self.output_dir}/removals", _REMOVAL_SCHEMA)
+
+    def _topics(self) -> Collection[str]:
+        return self.topics
+
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return metric_messages.decode(messages)
+
+    def _waits_for_the_clock(self) -> bool:
+        return True
+
+    def _apply(self, batch: MicroBatch, updates: DataFrame) -> None:
+        due = self.expiry.deadline(F.col("at_ms")).alias("due_ms")
+        spells = updates.groupBy(*_METRIC, due).agg(
+            F.min("at_ms").alias("first_ms"), F.max(F.unix_millis("msg_ts")).alias("last_update_ms")
         )
+        batch.purge = self.expiry.sweeps_between(batch.since_ms, batch.until_ms) > 0
+        if batch.purge:
+            stored = batch.recall(_LAST_UPDATES, spells.schema)
+            spells = spells.union(stored.where(F.col("due_ms") <= batch.until_ms))
+
+        # A metric has at most one spell per sweep, however many messages it gets.
+        in_order = Window.partitionBy(*_METRIC).orderBy("due_ms", "last_update_ms")
+        following = F.lead("first_ms").over(in_order)
+        spells = batch.stage("spells", spells.withColumn("next_ms", following))
+        removals = spells.where(F.col("due_ms") <= F.least("next_ms", F.lit(batch.until_ms)))
+        removed = removals.selectExpr(*_METRIC, "due_ms AS expired_ms", "last_update_ms")
+        batch.on_commit(files.append_batch, removed, f"{self.output_dir}/removals", batch.id)
+        last = spells.where("next_ms IS NULL").drop("next_ms")
+        batch.remember(_LAST_UPDATES, last.withColumn("expires_ms", F.col("due_ms")))
 
 
 def metric_table_upsert_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -19,7 +19,6 @@ from seektrail.vocabulary import QUERIES, VISITS
 _OPEN_SESSIONS = Store("open_sessions", ("user_id",))
 _SESSION_PAGES = Store("session_pages", ("user_id", "start_ms", "url"))
 _LAST_QUERIES = Store("last_queries", ("user_id",))
-_WAITING_OPENS = Store("waiting_opens", ("msg_partition", "msg_offset"))
 
 _SESSION = ["user_id", "start_ms"]
 _SESSION_SCHEMA = (
@@ -96,8 +95,8 @@ class SessionsJob(ActivityJob):
             .drop("begins_ms")
         )
 
-    def _drain(self) -> None:
-        self.catch_up()._run_out_the_clock(self._apply)
+    def _waits_for_the_clock(self) -> bool:
+        return True
 
 
 @dataclass(kw_only=True)
@@ -121,25 +120,23 @@ class AttributionJob(ActivityJob):
         queries = activity.where(F.col("source") == QUERIES).select("user_id", *ORDER, "query_text")
         last = last_per_key(queries, _LAST_QUERIES.keys)
         batch.remember(_LAST_QUERIES, last.withColumn("expires_ms", F.col("at_ms") + self.reach_ms))
-        queries = queries.union(batch.recall(_LAST_QUERIES, queries.schema))
 
         # A query of the same millisecond still counts, and it may come in the next batch.
-        opens = pages.page_enters(activity).select(*_WAITING_OPENS.keys, "user_id", "url", "at_ms")
-        opens = batch.hold_back(_WAITING_OPENS, opens)
+        opened = ("msg_partition", "msg_offset", "user_id", "url", "arrival_ms")
+        opens = pages.page_enters(activity).select(*opened, "at_ms")
+        opens = batch.hold_back("waiting_opens", opens)
+        earlier = batch.recall(_LAST_QUERIES, queries.schema, opens.select("user_id"))
 
         age = F.col("at_ms") - F.col("query.at_ms")
-        credited = as_of(opens, queries, ["user_id"], "query").select(
-            *_WAITING_OPENS.keys,
-            "user_id",
-            "url",
-            F.col("at_ms").alias("arrival_ms"),
+        credited = as_of(opens, queries.union(earlier), ["user_id"], "query").select(
+            *opened,
             F.when(age < self.reach_ms, F.col("query.query_text")).alias("query_text"),
             F.when(age < self.reach_ms, age).alias("since_query_ms"),
         )
         batch.on_commit(files.append_batch, credited, f"{self.output_dir}/opens", batch.id)
 
-    def _drain(self) -> None:
-        self.catch_up()._run_out_the_clock(self._apply)
+    def _waits_for_the_clock(self) -> bool:
+        return True
 
 
 def search_sessions_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -3,10 +3,10 @@
 Spark's per-key state operators pass all rows of a key through one task, and a shared login is too
 big for that. So a micro-batch runs the same sliced operators as the batch jobs, and its state is
 simply the few earlier *rows* that still matter: a page's first visit, an enter without an exit,
-the last total. They are kept in keyed tables and put in front of the next batch's rows.
+the last total. They are kept in partitioned tables and put in front of the next batch's rows.
 
-A batch reads the tables as they were before it and commits under its own id. Replaying it after
-a failure therefore sees the same state and replaces the same files.
+A batch reads the tables as they were before it and writes under its own id. Replaying it after a
+failure therefore sees the same state and replaces the same files.
 """
 
 from collections.abc import Callable
@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seektrail.functions.clock import BEGINNING_MS, END_MS
 from seektrail.session import concurrently
-from seektrail.sources.files import replace_table
+from seektrail.sources import files, keyed_table
 from seektrail.sources.keyed_table import KeyedTable
-
-# Ids of the steps before a stream's first micro-batch and after its last.
-SEED_BATCH_ID = -1
-FINAL_BATCH_ID = 2**31 - 1
+from seektrail.sources.timed_table import TimedTable
+from seektrail.streaming import progress
+from seektrail.streaming.progress import FINAL_BATCH_ID
 
 
 @dataclass(frozen=True)
@@ -34,8 +32,9 @@ class Store:
     name: str
     keys: tuple[str, ...]
 
-
-_CLOCK = Store("clock", ())
+    def path(self, state_dir: str) -> str:
+        """Where its table lies."""
+        return f"{state_dir}/stores/{self.name}"
 
 
 class MicroBatch:
@@ -43,6 +42,9 @@ class MicroBatch:
 
     The batch moves the stream's clock from `since_ms` to `until_ms`. Earlier batches settled
     everything before `since_ms`, and no later row will take effect before `until_ms`.
+
+    Attributes:
+        purge: Whether the stores that are written drop all their expired rows in this batch.
     """
 
     def __init__(
@@ -50,19 +52,32 @@ class MicroBatch:
     ) -> None:
         self.spark = spark
         self.id = batch_id
+        self.purge = False
         self._state_dir = state_dir
         self._staging_dir = staging_dir
-        self._clock = self._table(_CLOCK, "until_ms bigint")
         self._writes: list[Callable[[], None]] = []
-        self.since_ms = BEGINNING_MS
-        if self._clock.exists(before=batch_id):
-            self.since_ms = self._clock.read(before=batch_id).first().until_ms
-        self.until_ms = END_MS if batch_id == FINAL_BATCH_ID else self.since_ms
 
-    def advance(self, instant_ms: int | None) -> None:
-        """Move the clock to an instant. It never moves back."""
-        if instant_ms is not None:
-            self.until_ms = max(self.until_ms, instant_ms)
+        start, *recorded = progress.recorded(spark, state_dir)
+        *obsolete, self.earlier = [start, *(step for step in recorded if step.batch_id < batch_id)]
+        for step in obsolete:
+            files.discard(spark, step.marker(state_dir))
+        self.progress = next((step for step in recorded if step.batch_id == batch_id), self.earlier)
+
+    @property
+    def since_ms(self) -> int:
+        """Where the clock stood before this batch."""
+        return self.earlier.until_ms
+
+    @property
+    def until_ms(self) -> int:
+        """Where the clock stands after this batch."""
+        return self.progress.until_ms
+
+    def advance(self, newest_ms: int | None, backlog_ms: int | None = None) -> None:
+        """Move the clock, before anything is written. A replay keeps the first attempt's choice."""
+        if self.progress.batch_id != self.id:
+            self.progress = self.earlier.after(self.id, newest_ms, backlog_ms)
+            files.touch(self.spark, files.claim(self.spark, self.progress.marker(self._state_dir)))
 
     def origin(self, *fields: str | Column) -> Column:
         """An ``origin`` that sorts after those of earlier batches, then by `fields`."""
@@ -78,7 +93,7 @@ class MicroBatch:
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute rows that several steps read. The next batch reuses the folder."""
-        return replace_table(rows, f"{self._staging_dir}/{name}")
+        return files.replace_table(rows, f"{self._staging_dir}/{name}")
 
     def recall(
         self, store: Store, schema: StructType, matching: DataFrame | None = None
@@ -94,17 +109,30 @@ class MicroBatch:
 
     def remember(self, store: Store, rows: DataFrame) -> None:
         """On commit, store one row per key, until the clock reaches its optional ``expires_ms``."""
-        if "expires_ms" not in rows.columns:
+        expiring = "expires_ms" in rows.columns
+        if not expiring:
             rows = rows.withColumn("expires_ms", F.lit(None).cast("bigint"))
-        table = self._table(store, rows.schema)
-        self.on_commit(lambda: table.upsert(rows, self.id, keep=_alive_at(self.until_ms)))
-
-    def hold_back(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Return the new and the waiting rows that the clock has passed; the others wait."""
+        upsert = self._table(store, rows.schema).upsert
+        self.on_commit(upsert, rows, self.id, _alive_at(self.until_ms), expiring and self.purge)
+
+    def timed_table(self, name: str, schema: StructType | str, clock: str) -> TimedTable:
+        """A part of the state that is appended to and read by time."""
+        return TimedTable(self.spark, f"{self._state_dir}/{name}", schema, clock)
+
+    def hold_back(self, name: str, rows: DataFrame, only_for_backlog: bool = False) -> DataFrame:
+        """Return the new and the waiting rows that the clock has passed; the others wait.
+
+        With `only_for_backlog`, a batch that leaves no backlog returns all of them.
+        """
+        table = self.timed_table(name, rows.schema, "at_ms")
+        first_id = self.earlier.caught_up_id + 1 if only_for_backlog else 0
+        pending = rows.union(table.read(self.since_ms, range(first_id, self.id)))
+        self.on_commit(table.discard_before, self.since_ms)
+        if self.id == FINAL_BATCH_ID or only_for_backlog and self.progress.caught_up_id == self.id:
+            return pending
         passed = F.col("at_ms") < self.until_ms
-        expires = F.try_add("at_ms", F.lit(1))
-        self.remember(store, rows.where(~passed).withColumn("expires_ms", expires))
-        return rows.union(self.recall(store, rows.schema)).where(passed)
+        self.on_commit(table.append, rows.where(~passed), self.id)
+        return pending.where(passed)
 
     def on_commit(self, write: Callable[..., None], *arguments) -> None:
         """Add a write that is safe to repeat to those that `commit` runs."""
@@ -112,18 +140,32 @@ class MicroBatch:
 
     def commit(self) -> None:
         """Write the batch's output and state."""
-        clock = self.spark.sql(f"SELECT bigint({self.until_ms}) AS until_ms")
-        concurrently(self.spark, [*self._writes, partial(self._clock.upsert, clock, self.id)])
+        concurrently(self.spark, self._writes)
 
-    def _table(self, store: Store, schema: StructType | str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self._state_dir}/{store.name}", store.keys, schema)
+    def _table(self, store: Store, schema: StructType) -> KeyedTable:
+        return KeyedTable(self.spark, store.path(self._state_dir), store.keys, schema)
 
 
-def read_state(spark: SparkSession, state_dir: str, store: Store) -> DataFrame:
-    """The unexpired rows of one store, for readers outside a running or stopped job."""
-    clock = KeyedTable.open(spark, f"{state_dir}/{_CLOCK.name}", _CLOCK.keys).read().first()
-    rows = KeyedTable.open(spark, f"{state_dir}/{store.name}", store.keys).read()
-    return rows.where(_alive_at(clock.until_ms))
+def read_state(spark: SparkSession, state_dir: str, store: Store, schema: str = "") -> DataFrame:
+    """The unexpired rows of one store, for readers outside a running or stopped job.
+
+    `schema` names the wanted columns, keys included. By default they are those that were stored.
+    """
+    _, *recorded = progress.recorded(spark, state_dir)
+    if not recorded:
+        raise FileNotFoundError(f"no job has left state in {state_dir}")
+    path = store.path(state_dir)
+    columns = None if schema else keyed_table.stored_schema(spark, path)
+    declared = f"{schema or 'user_id string'}, expires_ms bigint"
+    rows = KeyedTable(spark, path, store.keys, columns or declared).read()
+    return rows.where(_alive_at(recorded[-1].until_ms))
+
+
+def discard_superseded(spark: SparkSession, state_dir: str) -> None:
+    """Free the stored rows that were kept only in case the last micro-batch had to be replayed."""
+    for path in files.glob(spark, Store("*", ()).path(state_dir)):
+        store = Store(path.rpartition("/")[2], ())
+        keyed_table.discard_superseded(spark, store.path(state_dir), FINAL_BATCH_ID)
 
 
 def _alive_at(instant_ms: int) -> Column:

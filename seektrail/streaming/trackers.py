@@ -39,10 +39,22 @@ STUDIES = Store("studies", ("user_id",))
 SEEN_PAGES = Store("seen_pages", USER_PAGE)
 SET_BOOKMARKS = Store("set_bookmarks", USER_PAGE)
 OPEN_VISITS = Store("open_visits", USER_PAGE)
+LAST_STAYS = Store("last_stays", ("user_id",))
 TYPING = Store("typing", ("user_id", "boundary_ms"))
+LAST_TYPING = Store("last_typing", ("user_id", "is_boundary"))
 RUNNING_CLOCKS = Store("running_clocks", ("user_id",))
 CURRENT_VALUES = Store("current_values", ("user_id", "metric_type"))
-STORES = (STUDIES, SEEN_PAGES, SET_BOOKMARKS, OPEN_VISITS, TYPING, RUNNING_CLOCKS, CURRENT_VALUES)
+STORES = (
+    STUDIES,
+    SEEN_PAGES,
+    SET_BOOKMARKS,
+    OPEN_VISITS,
+    LAST_STAYS,
+    TYPING,
+    LAST_TYPING,
+    RUNNING_CLOCKS,
+    CURRENT_VALUES,
+)
 
 
 @dataclass(frozen=True)
@@ -146,6 +158,9 @@ class Trackers:
             f"IF(closed IS NULL, NULL, {BEGINNING_MS}) AS expires_ms",
         )
         self.batch.remember(OPEN_VISITS, last_per_key(enters, USER_PAGE))
+        closed = pages.closed_visits(spans).select("user_id", *ORDER, "stay_ms")
+        last = last_per_key(closed, LAST_STAYS.keys)
+        self.batch.remember(LAST_STAYS, last.withColumn("expires_ms", self._deadline()))
         return measure(pages.stays(spans), TOTAL_PAGE_STAY, "stay_ms")
 
     def _added_writing(self) -> DataFrame:
@@ -159,18 +174,24 @@ class Trackers:
             uncut = measure(gaps.where("cut_at_ms IS NULL"), WRITING_TIME, "gap_ms")
             counted = self.batch.stage("counted_gaps", uncut)
         self.batch.remember(TYPING, last_per_key(trail, TYPING.keys))
+        kinds = trail.withColumn("is_boundary", F.isnotnull("boundary_ms"))
+        self.batch.remember(LAST_TYPING, last_per_key(kinds, LAST_TYPING.keys))
         return self.batch.own(counted)
 
     def _earlier_typing(self, trail: DataFrame) -> DataFrame:
         """For each user who types now, the last keystroke and the boundaries that can decide.
 
         A client's clock may be set back, so every boundary stays in the store. But of those below
-        all of a user's new keystrokes, only the last to arrive can decide anything.
+        all of a user's new keystrokes, only the last to arrive can decide anything. So the others
+        are read only for users who type at a time before their last boundary.
         """
         keystrokes = trail.where("boundary_ms IS NULL")
         typists = keystrokes.groupBy("user_id").agg(F.min("ts_ms").alias("lowest_ms"))
-        stored = self.batch.recall(TYPING, trail.schema, keystrokes.select("user_id"))
+        kinds = trail.withColumn("is_boundary", F.lit(True)).schema
+        last = self.batch.recall(LAST_TYPING, kinds, keystrokes.select("user_id"))
         below = F.col("boundary_ms") < F.col("lowest_ms")
+        set_back = lookup(last, typists, ["user_id"], "inner").where(~below).select("user_id")
+        stored = stack(last.drop("is_boundary"), self.batch.recall(TYPING, trail.schema, set_back))
         rivals = lookup(stored, typists, ["user_id"], "inner").withColumns(
             {"below": below, "above_ms": F.when(~below, F.col("boundary_ms"))}
         )

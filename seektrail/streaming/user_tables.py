@@ -16,7 +16,8 @@ from seektrail.sources import files, log
 from seektrail.sources.archive import read_activity
 from seektrail.sources.keyed_table import KeyedTable
 from seektrail.streaming.job import ActivityJob, in_arrival_order
-from seektrail.streaming.state import SEED_BATCH_ID, MicroBatch
+from seektrail.streaming.progress import SEED_BATCH_ID
+from seektrail.streaming.state import MicroBatch
 from seektrail.streaming.trackers import SEEN_PAGES, SET_BOOKMARKS, Trackers
 from seektrail.vocabulary import BOOKMARKS, VISITS
 
@@ -31,7 +32,7 @@ class FirstSeenStudyJob(ActivityJob):
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
         table = self._table(batch.spark)
         first = studies.first_studies(activity).selectExpr(
-            "user_id", "study_id", "at_ms AS arrival_ms", "origin.topic"
+            "user_id", "study_id", "unix_millis(origin.msg_ts) AS arrival_ms", "origin.topic"
         )
         known = table.read(before=batch.id, matching=activity.select("user_id"))
         batch.on_commit(table.upsert, first.join(known, "user_id", "left_anti"), batch.id)
@@ -53,14 +54,16 @@ class CoverWindowsJob(ActivityJob):
 
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
         table = self._table(batch.spark)
-        added = pages.new_pages_per_window(Trackers(batch, activity).new_pages(), self.window_ms)
+        new_pages = Trackers(batch, activity).new_pages()
+        arrived = new_pages.withColumn("at_ms", F.unix_millis("origin.msg_ts"))
+        added = pages.new_pages_per_window(arrived, self.window_ms)
         stored = table.read(before=batch.id, matching=added.select("user_id", "window_start_ms"))
         windows = stack(added, stored).groupBy("user_id", "window_start_ms", "window_end_ms")
         batch.on_commit(table.upsert, windows.agg(F.sum("new_pages").alias("new_pages")), batch.id)
 
     def _table(self, spark: SparkSession) -> KeyedTable:
         schema = "user_id string, window_start_ms bigint, window_end_ms bigint, new_pages bigint"
-        keys = ["user_id", "window_start_ms"]
+        keys = ["window_start_ms", "user_id"]
         return KeyedTable(spark, f"{self.output_dir}/windows", keys, schema)
 
 

@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seektrail.sources.files import write_table
+from seektrail.sources.files import claim, discard, write_table
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later steps skip columns and plan by its real size.
     """
-    return write_table(rows, scratch_dir(rows.sparkSession, "step"))
+    folder = claim(rows.sparkSession, scratch_dir(rows.sparkSession, "step"))
+    stored = write_table(rows, folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for table in tables:
+        discard(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager

@@ -14,7 +14,18 @@ from seektrail.sources import files, log
 from seektrail.streaming import live_metrics
 from seektrail.streaming.live_metrics import MetricsJob, current_values
 from tests import builders
-from tests.builders import T0, as_messages, enter, event, leave, press, query, write_log
+from tests.builders import (
+    T0,
+    as_messages,
+    enter,
+    event,
+    leave,
+    mark,
+    press,
+    query,
+    write_log,
+    write_requests,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, defined, tuples
 from tests.row_by_row import live_updates
 
@@ -139,7 +150,41 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubling(spark, tmp_path, mo
 def test_a_message_behind_the_clock_is_applied_and_not_dropped(spark, tmp_path):
     late, early = as_messages([enter("u", 0, "/page/a"), enter("u", 9 * HOUR_MS, "/page/b")])
     job = run_with_restarts(spark, tmp_path, [[early], [late]], metrics=["totalcover"])
-    assert_same_rows(job.result().select("msg_offset", "metric_value"), [(2, 1.0), (1, 2.0)])
+    published = job.result().select("msg_offset", "metric_value", "emit_ms")
+    assert_same_rows(published, [(2, 1.0, T0 + 9 * HOUR_MS), (1, 2.0, T0)])
+
+
+def test_the_state_shrinks_after_a_sweep(spark, tmp_path):
+    visits = [enter(f"u{n}", 0, f"/page/{n * 7919}") for n in range(5000)]
+    *before, after = as_messages([*visits, enter("u0", 6 * HOUR_MS, "/page/0")])
+    sizes = []
+    for part in (before, [after]):
+        write_log(tmp_path, part)
+        job = new_job(spark, tmp_path, metrics=["totalcover"], expiry=Expiry()).catch_up()
+        sizes.append(sum(file.stat().st_size for file in Path(job.state_dir).rglob("*.parquet")))
+    assert sizes[1] < 0.6 * sizes[0]
+    assert tuples(current_values(spark, job.state_dir).select("user_id")) == [("u0",)]
+
+
+def test_requests_are_answered_from_the_live_state(spark, tmp_path):
+    reading = [enter("u", 0, "/page/a"), leave("u", 2000, "/page/a"), mark("u", 2500, "/page/a")]
+    set_back = [enter("u", 3000, "/page/b"), leave("u", 3001, "/page/b", ts_ms=T0 + 2900)]
+    write_log(tmp_path, as_messages([*reading, *set_back, press("u", 4000), press("u", 4250)]))
+    expected = [
+        ("totalcover_store", "u", "found", 2.0, None),
+        ("bmrelevant_store", "u", "found", 1.0, None),
+        ("precision_store", "u", "found", 0.5, None),
+        ("writing_time_store", "u", "found", 0.25, None),
+        ("total_page_stay_store", "u", "found", 2.0, None),
+        ("last_keystroke_store", "u", "found", T0 + 4250.0, None),
+        ("page_stay_store", "u", "found", -100.0, None),
+        ("metadata_store", "u", "found", None, "study-u"),
+        ("totalcover_store", "U", "missing", None, None),
+        ("cover", "u", "unknown_store", None, None),
+    ]
+    write_requests(tmp_path, [{"store_name": row[0], "lookup_key": row[1]} for row in expected])
+    answers = live_metrics.live_metric_lookup(spark, str(tmp_path))
+    assert_same_rows(answers.drop("request_id"), expected)
 
 
 def test_absurd_client_clocks_do_not_stop_the_job(spark, tmp_path):

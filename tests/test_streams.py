@@ -5,9 +5,11 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from seektrail.definitions import definition
 from seektrail.sources import log
+from seektrail.sources.keyed_table import stored_schema
 from seektrail.streaming import active_users, landing, published, sessions, user_tables
 from seektrail.streaming.event_time import EventTimeJob
 from tests import builders
@@ -130,10 +132,10 @@ def test_metrics_expire_across_restarts_and_leave_no_state(spark, tmp_path):
     parts = overlapping_parts(builders.messy_metric_messages(seed=12))
     job = run_with_restarts(new_job, tmp_path, parts, "metric_messages")
     assert_matches_sql(job.result(), str(tmp_path), definition("metric_expiry_stream"))
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 0
+    assert stored_schema(spark, f"{job.state_dir}/stores/last_updates") is None
 
     write_log(tmp_path, parts[-1], "metric_messages")
-    with pytest.raises(RuntimeError, match="already written"):
+    with pytest.raises(StreamingQueryException, match="declared complete"):
         new_job().catch_up()
 
 
