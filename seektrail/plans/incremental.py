@@ -4,8 +4,9 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seektrail.operators import totals
+from seektrail.operators import daily, totals
 from seektrail.operators.combine import lookup
 from seektrail.sources.archive import read_activity
 from seektrail.sources.files import read_table, replace_table
@@ -23,13 +24,15 @@ class IncrementalMetrics:
     """The five running metrics over everything loaded so far, kept in `store_dir`.
 
     A late record takes its place by client time and can raise, lower or remove a value. So the
-    loaded records are kept, and each load recomputes the users that occur in it. A load is
-    entered in the ledger last, and until then a repeated run overwrites whatever it wrote.
+    records are kept by day, beside a summary of each user's day. A load reads only the records of
+    the days that it touches, and its users' values follow from their summaries. It is entered in
+    the ledger last, and until then a repeated run overwrites whatever it wrote.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark = spark
         self._records_dir = f"{store_dir}/records"
+        self._summaries_dir = f"{store_dir}/summaries"
         self._ledger_dir = f"{store_dir}/loads"
         self._table = KeyedTable(spark, f"{store_dir}/metrics", _KEYS, _SCHEMA)
 
@@ -48,10 +51,15 @@ class IncrementalMetrics:
             return False
 
         number = ledger.count()
-        loaded = replace_table(activity, f"{self._records_dir}/load_number={number}", "source")
-        users = materialize(loaded.select("user_id").distinct())
-        records = self._spark.read.schema(activity.schema).parquet(self._records_dir)
-        values = totals.final_values(lookup(records, users, ["user_id"], "left_semi"))
+        by_day = daily.with_day(activity).hint("rebalance", "day")
+        loaded = replace_table(by_day, f"{self._records_dir}/load_number={number}", "day")
+        touched = materialize(loaded.select("user_id", "day").distinct())
+        users = touched.select("user_id")
+
+        renewed = daily.summarise(self._records_of(touched, by_day.schema))
+        summaries = KeyedTable(self._spark, self._summaries_dir, daily.KEYS, renewed.schema)
+        summaries.upsert(renewed, number)
+        values = daily.final_values(materialize(summaries.read(number + 1, matching=users)))
         stored = self._table.read(before=number, matching=users)
         changes = (
             totals.final_metrics(values)
@@ -64,6 +72,12 @@ class IncrementalMetrics:
         replace_table(entry, f"{self._ledger_dir}/load_number={number}")
         return True
 
+    def _records_of(self, touched: DataFrame, schema: StructType) -> DataFrame:
+        """All loaded records of the given users' days."""
+        days = ",".join(str(row.day) for row in touched.select("day").distinct().collect())
+        records = read_table(self._spark, self._records_dir, schema, f"*/day={{{days}}}")
+        return materialize(lookup(records, touched, ["user_id", "day"], "left_semi"))
+
 
 def apply_load(spark: SparkSession, load_dir: str, store_dir: str) -> DataFrame:
     """Apply the archive tables in `load_dir`, once, and return the current metrics."""

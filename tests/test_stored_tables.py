@@ -1,35 +1,100 @@
 """Keyed tables, and the incremental metrics that are kept in one."""
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from seektrail.definitions import definition
+from seektrail.functions.clock import DAY_MS
+from seektrail.operators import daily, totals
 from seektrail.plans import incremental
-from seektrail.sources.keyed_table import KeyedTable
-from tests.builders import enter, press, query, write_archive
+from seektrail.session import session_settings
+from seektrail.sources import files
+from seektrail.sources.archive import read_activity
+from seektrail.sources.keyed_table import PARTS_SETTING, KeyedTable
+from seektrail.workspace import materialize
+from tests.builders import enter, leave, mark, press, query, write_archive
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 
-def test_commits_upsert_delete_and_merge_into_generations(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], "key string, value int", generation_size=2)
+def keyed_table(spark, folder: Path) -> KeyedTable:
+    return KeyedTable(spark, str(folder), ["key"], "key string, value int", merge_after=2)
+
 
-    def commit(number: int, values: str) -> None:
-        rows = spark.sql(f"SELECT col1 AS key, int(col2) AS value FROM VALUES {values}")
-        table.upsert(rows, number, keep=F.isnotnull("value"))
+def upsert(table: KeyedTable, batch_id: int, values: str, **options) -> None:
+    rows = table.spark.sql(f"SELECT col1 AS key, int(col2) AS value FROM VALUES {values}")
+    table.upsert(rows, batch_id, keep=F.isnotnull("value"), **options)
 
+
+def test_batches_upsert_delete_merge_and_can_be_repeated(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
     assert table.read().isEmpty()
-    commit(0, "('a', 1), ('b', 2)")
-    commit(1, "('a', NULL), ('c', 3)")
-    commit(2, "('b', 99), ('lost', 99)")
-    commit(2, "('b', 4)")
-    commit(3, "('c', 5)")
-    (tmp_path / "0000000004" / "0000000004").mkdir(parents=True)
+    with session_settings(spark, {PARTS_SETTING: "1"}):
+        upsert(table, 0, "('a', 1), ('b', 2)")
+    upsert(table, 1, "('a', NULL), ('c', 3)")
+    upsert(table, 2, "('b', 99), ('lost', 99)")
+    upsert(table, 2, "('b', 4)")
+    assert_same_rows(table.read(before=2), [("a", None), ("b", 2), ("c", 3)])
+    upsert(table, 3, "('c', 5)")
+    assert {folder.name for folder in tmp_path.iterdir()} == {"batch_id=2", "batch_id=3"}
 
+    (tmp_path / "batch_id=4" / "_merged-0").mkdir(parents=True)
     assert_same_rows(table.read(), [("b", 4), ("c", 5)])
-    assert_same_rows(table.read(before=2), [("a", None), ("b", 2), ("c", 3)])
     assert_same_rows(table.read(matching=spark.sql("SELECT 'c' AS key")), [("c", 5)])
 
 
+def test_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
+    table.upsert(spark.range(8000).selectExpr("string(id) AS key", "0 AS value"), 0)
+    upsert(table, 1, "('7', 1)")
+    upsert(table, 2, "('7', 2)")
+    found = table.read(matching=spark.sql("SELECT '7' AS key"))
+    assert tuples(found) == [("7", 2)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 1200
+    assert 800 < spark.read.parquet(f"{tmp_path}/batch_id=2").count() < 1200
+    assert table.read().count() == 8000
+
+
+def test_a_restart_across_a_merge_removes_nothing_of_the_earlier_run(spark, tmp_path, monkeypatch):
+    table = keyed_table(spark, tmp_path)
+    upsert(table, 0, "('a', 1), ('b', 2)")
+    upsert(table, 1, "('a', NULL)", purge=True)
+    monkeypatch.setattr(files, "_claimed", set())
+    upsert(table, 1, "('a', NULL)", purge=True)
+    upsert(table, 2, "('b', 3)", purge=True)
+    upsert(table, 3, "('c', 4)")
+    assert_same_rows(table.read(), [("b", 3), ("c", 4)])
+    assert spark.read.parquet(f"{tmp_path}/batch_id=0").count() == 2
+
+
+def test_a_load_reads_no_records_of_other_days(spark, tmp_path):
+    earlier = [enter("u", 0, "/page/a"), mark("u", 1, "/page/a"), press("u", 5)]
+    earlier += [enter("u", 2 * DAY_MS, "/page/a"), leave("u", 2 * DAY_MS + 1000, "/page/a")]
+    between = [press("u", DAY_MS + 5), mark("u", DAY_MS, "/page/a", "Unbookmark")]
+    store_dir = tmp_path / "store"
+    incremental.apply_load(spark, write_archive(tmp_path / "1", earlier), str(store_dir))
+    for file in (store_dir / "records").rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    current = incremental.apply_load(spark, write_archive(tmp_path / "2", between), str(store_dir))
+    assert dict(tuples(current.drop("user_id"))) == {
+        "totalcover": 1,
+        "bmrelevant": 0,
+        "precision": 0,
+        "writingtime": 86_400,
+        "totalpagestay": 172_801,
+    }
+
+
+def test_daily_summaries_give_the_same_values_as_the_records(spark, tmp_path, messy_records):
+    rng = random.Random(0)
+    scattered = [row | {"ts_ms": rng.randrange(400) * DAY_MS // 4} for row in messy_records]
+    data_dir = write_archive(tmp_path, scattered)
+    values = daily.final_values(materialize(daily.summarise(read_activity(spark, data_dir))))
+    assert_matches_sql(totals.final_metrics(values), data_dir, definition("final_metrics"))
+
+
 def test_loads_cut_by_arrival_add_up_to_the_full_computation(spark, messy_dir):
     merged = incremental.incremental_metrics_merge(spark, messy_dir)
     assert_matches_sql(merged, messy_dir, definition("final_metrics"))
@@ -44,10 +109,10 @@ def test_a_late_record_removes_a_value_despite_an_interruption(spark, tmp_path,
     before = [("u", "writingtime", 0.9), ("v", "totalcover", 1.0)]
     store = incremental.IncrementalMetrics(spark, store_dir)
 
-    upsert = KeyedTable.upsert
+    real_upsert = KeyedTable.upsert
 
     def upsert_and_fail(*arguments, **options):
-        upsert(*arguments, **options)
+        real_upsert(*arguments, **options)
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
@@ -58,5 +123,5 @@ def test_a_late_record_removes_a_value_despite_an_interruption(spark, tmp_path,
     for load in (second, first, second):
         assert_same_rows(incremental.apply_load(spark, load, store_dir), before[1:])
     assert_same_rows(store.applied_loads(), [(first, 0), (second, 1)])
-    changed = spark.read.parquet(f"{store_dir}/metrics/*/0000000001").select("user_id")
+    changed = spark.read.parquet(f"{store_dir}/metrics/batch_id=1").select("user_id")
     assert tuples(changed) == [("u",)]
