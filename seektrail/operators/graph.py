@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.operators.combine import lookup, spread, stack
-from seektrail.workspace import cached, materialize
+from seektrail.sources.files import extend_table
+from seektrail.workspace import cached, materialize, release, scratch_dir
 
-
-def nodes(edges: DataFrame) -> DataFrame:
-    """Each ``node`` at either end of an edge."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+_EVERY_PART = "explode(sequence(0, parts - 1)) AS part"
 
 
 def page_rank(
@@ -40,10 +38,10 @@ def page_rank(
         "node", "pmod(xxhash64(dst), parts) AS part", "dst", "weight / outgoing AS share"
     )
 
-    scores = everyone.withColumn("score", F.lit(1 / size))
+    scores, earlier = everyone.withColumn("score", F.lit(1 / size)), []
     with cached(spread(shares, "node", "part").sortWithinPartitions("node", "part")) as placed:
         for _ in range(iterations):
-            copies = scores.selectExpr("node", "explode(sequence(0, parts - 1)) AS part", "score")
+            copies = scores.selectExpr("node", _EVERY_PART, "score")
             sent = placed.join(copies, ["node", "part"])
             received = materialize(
                 stack(everyone, sent.selectExpr("dst AS node", "share * score AS received"))
@@ -51,6 +49,8 @@ def page_rank(
                 .agg(F.sum("received").alias("received"), F.max("parts").alias("parts"))
                 .fillna(0)
             )
+            release(*earlier)
+            earlier = [received]
             stranded = 1 - (received.agg(F.sum("received")).first()[0] or 0)
             score = (1 - damping + damping * stranded) / size + damping * F.col("received")
             scores = received.withColumn("score", score)
@@ -66,7 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
     links = materialize(links)
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(earlier, halfway)
     leaves = links.selectExpr("high AS node", "low AS component")
     return leaves.union(links.selectExpr("low AS node", "low AS component").distinct())
 
@@ -90,25 +92,38 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return degrees.where("leaf AND links > 1").isEmpty()
 
 
-def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def nearest_targets(
+    edges: DataFrame, targets: DataFrame, edges_per_part: int = 100_000
+) -> DataFrame:
     """Each node with the fewest ``hops`` to a node in `targets`, and the smallest such ``target``.
 
     Both are null where no target can be reached. The search runs backwards from all targets at
-    once, and each iteration drops the edges of the nodes that it has settled.
+    once. The edges are partitioned once, as for `page_rank`, and an iteration writes only the nodes
+    that it newly reaches.
     """
     edges = materialize(edges)
-    frontier = materialize(targets.selectExpr("node", "node AS target").distinct())
-    settled = frontier.withColumn("hops", F.lit(0))
-    remaining = edges
-    for hops in count(1):
-        sources = frontier.selectExpr("node AS src")
-        remaining = materialize(lookup(remaining, sources, ["src"], "left_anti"))
-        frontier = materialize(
-            lookup(remaining, frontier.withColumnRenamed("node", "dst"), ["dst"], "inner")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("target").alias("target"))
-        )
-        if frontier.isEmpty():
-            break
-        settled = stack(settled, frontier.withColumn("hops", F.lit(hops)))
-    return nodes(edges).join(settled, "node", "left")
+    everyone = materialize(
+        edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, incoming)")
+        .groupBy("node")
+        .agg(F.expr(f"sum(incoming) DIV {edges_per_part} + 1 AS parts"))
+    )
+    arriving = lookup(edges.withColumnRenamed("dst", "node"), everyone, ["node"])
+    dealt = arriving.selectExpr("node", "pmod(xxhash64(src), parts) AS part", "src")
+    ways = lookup(dealt, everyone.withColumnRenamed("node", "src"), ["src"])
+
+    folder = scratch_dir(edges.sparkSession, "settled")
+    reached = everyone.join(targets, "node", "left_semi").withColumn("target", F.col("node"))
+    with cached(spread(ways, "node", "part").sortWithinPartitions("node", "part")) as placed:
+        for hops in count():
+            settled = extend_table(reached.withColumn("hops", F.lit(hops)), folder)
+            frontier = settled.where(F.col("hops") == hops)
+            if frontier.isEmpty():
+                break
+            copies = frontier.selectExpr("node", _EVERY_PART, "target")
+            reached = (
+                placed.join(copies, ["node", "part"])
+                .groupBy(F.col("src").alias("node"), "parts")
+                .agg(F.min("target").alias("target"))
+                .join(settled, "node", "left_anti")
+            )
+    return everyone.join(settled, "node", "left").select("node", "target", "hops")

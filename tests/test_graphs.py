@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 from seektrail.analysis import navigation
 from seektrail.operators import graph
@@ -55,6 +56,14 @@ def test_a_cycle_that_reaches_no_target_gets_nulls(spark):
     assert_same_rows(nearest.select("node", "hops", "target"), expected)
 
 
+def test_a_long_chain_writes_each_node_once_and_no_edge_again(spark, monkeypatch):
+    monkeypatch.setattr(graph, "materialize", Mock(wraps=graph.materialize))
+    edges = spark.range(1, 20).selectExpr("id AS src", "least(id - 1, 8) AS dst")
+    nearest = graph.nearest_targets(edges, spark.sql("SELECT 0L AS node"), edges_per_part=2)
+    assert_same_rows(nearest, [(node, 0, min(node, 9)) for node in range(20)])
+    assert graph.materialize.call_count == 2
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(200), 200)
     spokes = range(1000, 1100)
