@@ -1,29 +1,23 @@
 """Users who visited nearly the same pages: a sign of copying, or of one person with two logins."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.operators import pages
 from seektrail.operators.combine import lookup, many_to_many, stack
+from seektrail.operators.ordered import ranked
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
 from seektrail.vocabulary import VISITS
 from seektrail.workspace import materialize
 
-# Two sets agree in one band with a probability of about jaccard ** _BINS.
-_BINS = 5
-_MISS_RATE = 0.001
-
 
 def similar_searchers(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_pages: int = 5
 ) -> DataFrame:
     """Find pairs of users whose sets of pages have a Jaccard similarity of at least `threshold`.
 
-    Candidates come from MinHash and are then counted exactly, so every pair returned qualifies.
-    A pair right at the threshold is missed about once in a thousand times, a closer one less.
+    Candidates share one of their rarest pages and are then counted exactly, so no pair is missed.
     Users with identical sets are compared only once, through one of them.
     """
     visits = pages.page_visits(read_activity(spark, data_dir, VISITS))
@@ -55,26 +49,29 @@ def similar_searchers(
 
 
 def _candidates(elements: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets, of compatible sizes, that agree in at least one band.
+    """Pairs of sets that share a page early enough, with all pages in order of rarity, to qualify.
 
-    Each band deals the pages into bins and takes the smallest hash per bin (Li, Owen and Zhang,
-    "One Permutation Hashing", 2012). A page can fill only one bin, so sharing a page that
-    everybody visits doesn't bring users together.
+    From their first common page on, both sets must have enough pages left (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008). So pages that everybody visits bring
+    together only users who visited little else.
     """
-    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-min(threshold**_BINS, 0.99)))
-    page_hash = F.col("page_hash")
-    minima = (F.min(F.when(F.pmod(page_hash, _BINS) == n, page_hash)) for n in range(_BINS))
-    buckets = materialize(
-        elements.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("page_hash", F.xxhash64("band", "url"))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+    readers = elements.groupBy("url").agg(F.count("*").alias("readers"))
+    shared = materialize(lookup(elements, readers.where("readers > 1"), ["url"], "inner"))
+    from_commonest = shared.withColumn("commonness", -F.col("readers"))
+    leading = materialize(
+        ranked(from_commonest, ["set_id"], "commonness", "url")
+        .where(F.col("rank") / F.col("size") >= threshold)
+        .select("set_id", "size", "rank", "url")
+    )
+    left, right = (leading.toDF(side, f"size_{side}", f"left_{side}", "url") for side in "ab")
+    at_most = F.least("left_a", "left_b")
+    return (
+        many_to_many(left, right, ["url"])
+        .where("a < b")
+        .where(at_most / (F.col("size_a") + F.col("size_b") - at_most) >= threshold)
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
     )
-    left, right = (buckets.toDF(side, f"size_{side}", "bucket") for side in ("a", "b"))
-    pairs = many_to_many(left, right, ["bucket"])
-    compatible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return pairs.where("a < b").where(compatible).drop("bucket").distinct()
 
 
 def _overlaps(candidates: DataFrame, elements: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seektrail import workspace
-from seektrail.operators import ordered
+from seektrail.analysis import similarity
+from seektrail.operators import ordered, totals, writing
 from seektrail.operators.combine import lookup, many_to_many
 from seektrail.operators.medians import exact_medians
 from seektrail.operators.ordered import Fold
-from seektrail.plans import metrics
+from seektrail.plans import metrics, stores
 from seektrail.session import session_settings
 from seektrail.sources import activity_messages, log
+from seektrail.sources.archive import read_activity
 from tests.compare import assert_same_rows, tuples
 
 
@@ -117,6 +119,25 @@ def test_filters_and_columns_reach_the_scans(spark, small_dir, capsys):
     assert "ReadSchema: struct<user_id:string,url:string,ts_ms:bigint>" in plan
 
 
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [(writing.writing_time, 3), (totals.increments, 6), (stores.store_entries, 11)],
+)
+def test_each_metric_scans_its_tables_once(spark, small_dir, capsys, operator, scans):
+    operator(read_activity(spark, small_dir)).explain()
+    assert capsys.readouterr().out.count("FileScan") == scans
+
+
+@pytest.mark.parametrize("sets", [1000, 2000])
+def test_common_pages_make_no_candidates_of_similar_searchers(spark, sets):
+    elements = spark.range(sets).selectExpr(
+        "id AS set_id",
+        "6 AS size",
+        "explode(array('a', 'b', 'c', 'own' || id, 'x' || (id DIV 2), 'y' || (id DIV 2))) AS url",
+    )
+    assert similarity._candidates(elements, 0.7).count() == sets // 2
+
+
 def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, small_dir, capsys):
     decoded = activity_messages.read_decoded(spark, log.activity_log(small_dir))
     filtered = log.accepted(decoded).where("contains(url, 'page')")
