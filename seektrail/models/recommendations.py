@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seektrail.models.report import report
 from seektrail.operators import pages
 from seektrail.operators.combine import lookup, stack
-from seektrail.operators.ordered import Fold, running
+from seektrail.operators.ordered import Fold, ranked, running
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources.archive import read_activity
 from seektrail.sources.files import write_table
@@ -15,10 +15,6 @@ from seektrail.workspace import materialize, scratch_dir
 
 # Users need this many pages before one is held out and they get suggestions.
 _MIN_PAGES = 5
-# Pages are neighbours if a user reached them at most this many new pages apart.
-_NEIGHBOURHOOD = 3
-# A rule "readers of a also read b" needs this share of a's neighbours; the rest is noise.
-_MIN_CONFIDENCE = 0.01
 # Added to a page's number of neighbours, so that rarely read pages make weaker rules.
 _SHRINKAGE = 10
 # The weight of each of a user's pages, relative to the next more recent one.
@@ -26,10 +22,16 @@ _DECAY = 0.7
 
 
 def page_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    places: int = 5,
+    neighbourhood: int = 3,
 ) -> DataFrame:
     """Store unseen pages to suggest to each user, and report how often they were right.
 
+    The model has a rule "readers of a also read b" for all pages that someone reached at most
+    `neighbourhood` new pages apart. A suggestion scores by the best rule from a page of its user.
     Each user's last new page is held out of training, and counts as a hit if it is suggested.
     """
     output_dir = output_dir or scratch_dir(spark, "recommendations")
@@ -42,7 +44,8 @@ def page_recommendations(
     served = F.col("pages") >= _MIN_PAGES
     held_out = served & (F.col("step") == F.col("pages"))
     training = paths.where(~held_out)
-    suggestions = _suggest(training, training.where(served), places)
+    rules = _rules(training, neighbourhood)
+    suggestions = _suggest(training, training.where(served), rules, places)
     suggestions = write_table(suggestions, f"{output_dir}/suggestions")
 
     outcomes = paths.where(held_out).join(suggestions, list(USER_PAGE), "left")
@@ -52,13 +55,16 @@ def page_recommendations(
     return suggestions
 
 
-def _suggest(training: DataFrame, seen: DataFrame, places: int) -> DataFrame:
-    """Rank unseen pages by the rules that point to them, and all others by popularity."""
+def _suggest(training: DataFrame, seen: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    """Rank unseen pages by the best rule that points to them, and all others by popularity."""
+    # For a user who has seen n pages, no rule of a page can win after its n + places best.
+    offered = lookup(seen, rules.groupBy("url").count(), ["url"], "inner")
+    useful = F.expr(f"explode(sequence(1, least(count, pages - 1 + {places})))")
     recency = F.pow(F.lit(_DECAY), F.col("pages") - 1 - F.col("step"))
     scored = materialize(
-        lookup(seen, _rules(training), ["url"], "inner")
+        lookup(offered.withColumn("rank", useful), rules, ["url", "rank"], "inner")
         .groupBy("user_id", F.col("neighbour").alias("url"))
-        .agg(F.round(F.sum(recency * F.col("confidence")), 12).alias("score"))
+        .agg(F.max(recency * F.col("confidence")).alias("score"))
         .join(seen, list(USER_PAGE), "left_anti")
     )
     # Among the n + places most popular pages, a user who has seen n finds enough new ones.
@@ -68,7 +74,8 @@ def _suggest(training: DataFrame, seen: DataFrame, places: int) -> DataFrame:
     popular = lookup(wanted, _popularity_ranks(training), ["rank"], "inner")
     fillers = popular.join(stack(seen, scored).select(*USER_PAGE), list(USER_PAGE), "left_anti")
 
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "rank", "url")
+    order = F.desc("score"), "rank", F.xxhash64("url"), "url"
+    best_first = Window.partitionBy("user_id").orderBy(*order)
     return (
         stack(scored, fillers.withColumn("score", F.lit(0.0)))
         .select("user_id", F.row_number().over(best_first).alias("place"), "url", "score")
@@ -76,30 +83,22 @@ def _suggest(training: DataFrame, seen: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _rules(training: DataFrame) -> DataFrame:
-    """For each ``url``, the pages that make up a notable share of its neighbours."""
-    offsets = [offset for offset in range(-_NEIGHBOURHOOD, _NEIGHBOURHOOD + 1) if offset]
+def _rules(training: DataFrame, neighbourhood: int) -> DataFrame:
+    """Each ``neighbour`` of each ``url``, with its ``confidence`` and its ``rank`` by that."""
+    offsets = [offset for offset in range(-neighbourhood, neighbourhood + 1) if offset]
     shifted = training.withColumn("offset", F.explode(F.lit(offsets))).selectExpr(
         "user_id", "step + offset AS step", "url AS neighbour"
     )
-    pairs = training.join(shifted, ["user_id", "step"]).groupBy("url", "neighbour").count()
+    together = training.join(shifted, ["user_id", "step"])
+    pairs = materialize(together.groupBy("url", "neighbour").count())
     sizes = pairs.groupBy("url").agg(F.sum("count").alias("neighbours"))
-    return (
-        lookup(pairs, sizes, ["url"])
-        .selectExpr("url", "neighbour", f"count / (neighbours + {_SHRINKAGE}) AS confidence")
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-    )
+    in_order = ranked(pairs.withColumn("rarity", -F.col("count")), ["url"], "rarity", "neighbour")
+    confidence = f"count / (neighbours + {_SHRINKAGE}) AS confidence"
+    rules = lookup(in_order, sizes, ["url"]).selectExpr("url", "rank", "neighbour", confidence)
+    return materialize(rules)
 
 
 def _popularity_ranks(training: DataFrame) -> DataFrame:
-    """Number all urls from 1 by falling readership; a hash splits and orders the many ties."""
-    readers = training.groupBy("url").agg(
-        (-F.count("*")).alias("rarity"), F.xxhash64("url").alias("lot")
-    )
-    return running(
-        readers,
-        [],
-        {"rank": Fold(F.sum, F.lit(1))},
-        order=("rarity", "lot", "url"),
-        slices=F.struct("rarity", F.shiftright("lot", 58).alias("part")),
-    ).select("url", "rank")
+    """Number all urls from 1 by falling readership."""
+    readers = training.groupBy("url").agg((-F.count("*")).alias("rarity"))
+    return ranked(readers, [], "rarity", "url").select("url", "rank")

@@ -1,8 +1,8 @@
 """Subjects of queries, learned by latent Dirichlet allocation."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ _SITTING_MS = 10 * MINUTE_MS
 # With weaker priors, a few topics take most of the queries early and never let go.
 _PRIOR = 0.2
 _TERMS_PER_LABEL = 5
-# The vocabulary is broadcast, so the length of its terms is bounded as well as their number.
-_MAX_TERM_LENGTH = 100
 
 
 def query_topics(
@@ -29,13 +27,14 @@ def query_topics(
     data_dir: str,
     output_dir: str | None = None,
     topics: int = 20,
-    vocabulary_size: int = 20_000,
-    iterations: int = 30,
+    width: int = 2**14,
+    iterations: int = 50,
 ) -> DataFrame:
     """Give each query its strongest topic, that topic's weight in it and its leading terms.
 
-    All three are null for a query that has no term in the model's vocabulary: the terms that most
-    users, and at least two, have searched for. The fitted pipeline is saved as ``model``.
+    All three are null only for a query without terms. Every term counts: terms are hashed into
+    `width` slots, which bounds the model, and a label names the most used term of each leading
+    slot. The fitted pipeline, which takes a column ``terms``, is saved as ``model``.
     """
     output_dir = output_dir or scratch_dir(spark, "topics")
     queries = (
@@ -43,46 +42,39 @@ def query_topics(
         .where("query_text IS NOT NULL")
         .select("seq", "user_id", "ts_ms", terms(F.col("query_text")).alias("terms"))
     )
-    uses = queries.select("user_id", "ts_ms", F.explode("terms").alias("term"))
-    common = (
-        uses.where(F.length("term") <= _MAX_TERM_LENGTH)
-        .groupBy("term")
-        .agg(F.count_distinct("user_id").alias("users"))
-        .where("users >= 2")
-        .orderBy(F.desc("users"), "term")
-    )
-    vocabulary = [row.term for row in common.take(vocabulary_size)]
-    if not vocabulary:
+    slot = f"string(pmod(xxhash64(term), {width}))"
+    uses = queries.selectExpr("user_id", "ts_ms", "explode(terms) AS term")
+    uses = uses.withColumn("slot", F.expr(slot))
+    slots = sorted(row.slot for row in uses.select("slot").distinct().collect())
+    if not slots:
         return stack(no_rows(spark, _SCHEMA), queries.select("seq", "user_id"))
 
-    model = _fit(uses, vocabulary, topics, iterations)
+    hashing = f"SELECT *, array_distinct(transform(terms, term -> {slot})) AS slots FROM __THIS__"
+    vectorizer = CountVectorizerModel.from_vocabulary(slots, "slots", "features")
+    lda = _fit(uses, vectorizer, topics, iterations)
+    model = PipelineModel([SQLTransformer(statement=hashing), vectorizer, lda])
     model.save(f"{output_dir}/model")
-    labels = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.stages[-1].describeTopics(_TERMS_PER_LABEL).collect())
-    ]
+
     weight = F.nullif(F.array_max("weights"), F.lit(0.0))
     topic = (F.array_position("weights", weight) - 1).cast("int")
     return (
         model.transform(spread(queries, "seq"))
         .withColumn("weights", vector_to_array(F.col("topicDistribution")))
         .select("seq", "user_id", topic.alias("topic"), weight.alias("weight"))
-        .withColumn("topic_terms", F.get(F.lit(labels), "topic"))
+        .join(materialize(_labels(uses, slots, lda)), "topic", "left")
+        .select("seq", "user_id", "topic", "weight", "topic_terms")
     )
 
 
-def _fit(uses: DataFrame, vocabulary: list[str], topics: int, iterations: int) -> PipelineModel:
+def _fit(
+    uses: DataFrame, vectorizer: CountVectorizerModel, topics: int, iterations: int
+) -> LDAModel:
     """Learn from one document per user and sitting: a single query is too short to learn from.
 
-    A document holds each term of the vocabulary at most once, which bounds its size.
+    A document holds each slot at most once, which bounds its size.
     """
-    known = F.broadcast(uses.sparkSession.createDataFrame(zip(vocabulary), "term string"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    sittings = (
-        uses.join(known, "term", "left_semi")
-        .groupBy("user_id", floor_to(F.col("ts_ms"), _SITTING_MS).alias("sitting_ms"))
-        .agg(F.collect_set("term").alias("terms"))
-    )
+    sitting = floor_to(F.col("ts_ms"), _SITTING_MS).alias("sitting_ms")
+    sittings = uses.groupBy("user_id", sitting).agg(F.collect_set("slot").alias("slots"))
     documents = materialize(vectorizer.transform(spread(sittings, "user_id", "sitting_ms")))
     lda = LDA(
         k=topics,
@@ -94,4 +86,18 @@ def _fit(uses: DataFrame, vocabulary: list[str], topics: int, iterations: int) -
         subsamplingRate=0.2,
         learningOffset=1.0,
     )
-    return PipelineModel([vectorizer, lda.fit(documents)])
+    return lda.fit(documents)
+
+
+def _labels(uses: DataFrame, slots: list[str], lda: LDAModel) -> DataFrame:
+    """Each ``topic`` with its ``topic_terms``."""
+    leading = (
+        lda.describeTopics(_TERMS_PER_LABEL)
+        .select("topic", F.posexplode("termIndices").alias("place", "index"))
+        .withColumn("slot", F.get(F.split(F.lit(" ".join(slots)), " "), "index"))
+    )
+    most_used = F.max_by("term", F.struct("count", "term")).alias("term")
+    names = uses.groupBy("slot", "term").count().groupBy("slot").agg(most_used)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "term")))["term"]
+    labels = leading.join(names, "slot").groupBy("topic")
+    return labels.agg(F.array_join(in_order, " ").alias("topic_terms"))

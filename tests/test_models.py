@@ -50,6 +50,23 @@ def test_page_relevance_beats_a_fit_on_stay_alone_and_can_be_reloaded(spark, med
     assert 0 < reloaded.transform(spark.sql(reading)).first().score < 1
 
 
+def test_changing_test_labels_changes_no_score(spark, tmp_path):
+    def scores(flip: bool) -> list[tuple]:
+        records = []
+        for n in range(40):
+            user, url, relevant = f"u{n}", f"/page/{n % 7}", (n % 3 > 0) != (flip and n >= 30)
+            stay_ms = 900 * (n % 3) + 400 * (n % 5 + 1)
+            records += [enter(user, n, url), leave(user, n + stay_ms, url)]
+            records.append(mark(user, n, url, relevant=relevant))
+        data_dir = write_archive(tmp_path / str(flip), records)
+        scored = classifiers.page_relevance_model(spark, data_dir, test_from_ms=T0 + 30)
+        return tuples(scored.select("user_id", "fold", "score"))
+
+    unchanged = scores(flip=False)
+    assert len({score for _, fold, score in unchanged if fold == "test"}) > 1
+    assert_same_rows(scores(flip=True), unchanged)
+
+
 def test_without_both_labels_in_training_every_score_is_a_half(spark, tmp_path):
     records = []
     for url, ms, relevant in [("/page/a", 0, True), ("/page/b", 50, False), ("/page/c", 9, None)]:
@@ -159,14 +176,24 @@ def test_a_user_without_neighbours_is_given_popular_pages(spark, tmp_path):
     assert_same_rows(suggestions, expected)
 
 
+def test_a_hub_with_many_equally_likely_neighbours_still_gives_rules(spark, tmp_path):
+    visits = [enter("u", n, f"/page/{name}") for n, name in enumerate([*"abcd", "hub", "last"])]
+    for n in range(200):
+        visits += [enter(f"reader-{n}", 0, "/page/hub"), enter(f"reader-{n}", 1, f"/page/{n}")]
+    suggestions = page_recommendations(spark, write_archive(tmp_path, visits))
+    assert tuples(suggestions.select("score")) == [(1 / 213,)] * 5
+
+
 def test_planted_subjects_come_out_as_topics(spark, tmp_path):
     rng = random.Random(0)
     subjects = [rng.randrange(3) for _ in range(300)]
     texts = [" ".join(f"s{subject}w{rng.randrange(8)}" for _ in range(5)) for subject in subjects]
-    records = [query(f"u{n}", 0, text) for n, text in enumerate([*texts, " ", "unheard", None])]
+    texts += [" ", "unheard", "long" * 100, None]
+    records = [query(f"u{n}", 0, text) for n, text in enumerate(texts)]
     found = query_topics(spark, write_archive(tmp_path, records), topics=6).orderBy("seq").collect()
 
-    assert [row[2:] for row in found[300:]] == [(None, None, None)] * 2
+    assert found[300][2:] == (None, None, None)
+    assert len(found) == 303 and all(None not in row for row in found[:300] + found[301:])
     members = defaultdict(Counter)
     for row, subject in zip(found, subjects):
         members[row.topic][subject] += 1
