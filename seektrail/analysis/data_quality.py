@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import MINUTE_MS, utc_date
+from seektrail.functions.clock import MINUTE_MS, utc_date, whole_ms_between
 from seektrail.operators.combine import side_by_side
 from seektrail.operators.ordered import Fold, running
 from seektrail.sources import activity_messages, log
@@ -23,21 +23,22 @@ def arrival_delay_report(
     These are the records that make live metrics differ from the backfilled history.
     """
     activity = read_activity(spark, data_dir, *_CLIENT_TIMED)
-    arrival = F.unix_millis("msg_ts")
+    delay = whole_ms_between("ts_ms", "unix_millis(msg_ts)")
     records = activity.withColumns(
-        {"arrival_date": utc_date(arrival), "delay_ms": arrival - F.col("ts_ms")}
+        {"arrival_date": utc_date(F.unix_millis("msg_ts")), "delay_ms": delay}
     )
 
+    # Quantiles, because one outlying number would stretch a slice over all the others.
+    usual = F.percentile_approx(F.col("seq").cast("double"), [0.01, 0.99], 1000)
+    width = F.greatest((usual[1] - usual[0]) / _SEQ_SLICES, F.lit(1)).cast("bigint")
     # One row per table, so it is safe to broadcast.
-    extents = activity.groupBy("source").agg(
-        F.expr(f"greatest((double(max(seq)) - min(seq)) / {_SEQ_SLICES}, 1)").alias("slice_width")
-    )
+    extents = activity.groupBy("source").agg(width.alias("slice_width"))
     in_order = running(
         records.join(F.broadcast(extents), "source"),
         ["source", "user_id"],
         {"newest_ms": Fold(F.max, F.col("ts_ms"))},
         order=["seq"],
-        slices=F.floor(F.col("seq") / F.col("slice_width")),
+        slices=F.expr("seq DIV slice_width"),
     )
     day = ["source", "arrival_date"]
     delays = in_order.groupBy(*day).agg(
@@ -70,8 +71,9 @@ def arrival_delay_report(
 def identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users whose key differs from their id, or who have several partitions or studies."""
     keyed_partition = F.when(F.isnotnull("msg_key"), F.col("msg_partition")).alias("partition")
+    decoded = activity_messages.decode(log.read_log(spark, log.activity_log(data_dir)))
     return (
-        log.accepted(activity_messages.read_decoded(spark, log.activity_log(data_dir)))
+        log.distinct_messages(log.accepted(decoded))
         .groupBy("user_id", keyed_partition, "study_id")
         .agg(
             F.count("*").alias("messages"),

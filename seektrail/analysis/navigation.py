@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import HOUR_MS
+from seektrail.functions.clock import HOUR_MS, elapsed
 from seektrail.operators import bookmarks, graph, pages
 from seektrail.operators.combine import side_by_side
 from seektrail.operators.medians import exact_medians
@@ -17,7 +17,8 @@ def moves(activity: DataFrame, reach_ms: int = HOUR_MS) -> DataFrame:
     """Each time a user entered page ``dst`` at most `reach_ms` after another page, ``src``."""
     return (
         with_previous(pages.page_enters(activity), ["user_id"], "url", "at_ms")
-        .where(f"url != previous.url AND at_ms - previous.at_ms <= {reach_ms}")
+        .where("url != previous.url")
+        .where(elapsed("previous.at_ms", "at_ms") <= reach_ms)
         .selectExpr("user_id", "previous.url AS src", "url AS dst")
     )
 

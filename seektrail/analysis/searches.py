@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import HOUR_MS
+from seektrail.functions.clock import HOUR_MS, elapsed
 from seektrail.functions.text import terms
 from seektrail.operators import bookmarks, graph, pages
 from seektrail.operators.combine import lookup, stack
@@ -16,7 +16,7 @@ from seektrail.workspace import materialize
 def _credited(events: DataFrame, queries: DataFrame, reach_ms: int) -> DataFrame:
     """The events that come less than `reach_ms` after their user's latest ``query``."""
     placed = as_of(events, queries, ["user_id"], "query")
-    return placed.where(F.col("at_ms") - F.col("query.at_ms") < reach_ms)
+    return placed.where(elapsed("query.at_ms", "at_ms") < reach_ms)
 
 
 def query_outcomes(spark: SparkSession, data_dir: str, reach_ms: int = HOUR_MS) -> DataFrame:
@@ -61,7 +61,7 @@ def query_reformulations(spark: SparkSession, data_dir: str, reach_ms: int = HOU
         .select("seq", "user_id", *ORDER, terms(F.col("query_text")).alias("terms"))
         .where("size(terms) > 0")
     )
-    recent = F.col("at_ms") - F.col("previous.at_ms") <= reach_ms
+    recent = elapsed("previous.at_ms", "at_ms") <= reach_ms
     shared, now, before = F.col("shared"), F.array_size("terms"), F.array_size("previous.terms")
     kind = (
         F.when(F.isnull("previous"), "first")

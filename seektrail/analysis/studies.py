@@ -104,7 +104,7 @@ def approx_study_reach(
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tails of page stays, typing gaps and search waits in each study."""
     activity = read_activity(spark, data_dir)
-    gaps = writing.keystroke_gaps(activity).where("gap_ms > 0")
+    gaps = writing.counted_gaps(activity)
     answered = waits.search_waits(activity).where("outcome = 'results'")
     stays = pages.page_stays(activity)
     durations = stack(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seektrail.functions.clock import elapsed
 from seektrail.operators import bookmarks, markers, pages, studies, totals, waits, writing
 from seektrail.operators.combine import lookup, stack
 from seektrail.operators.ordered import ORDER, Fold, as_of, running
@@ -52,7 +53,7 @@ def typing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("ts_ms").alias("end_ms"),
         F.count("*").alias("presses"),
         F.count_if(F.col("key_code") == BACKSPACE).alias("backspaces"),
-        ((F.max("ts_ms") - F.min("ts_ms")) / 1000).alias("duration_s"),
+        (elapsed("min(ts_ms)", "max(ts_ms)") / 1000).alias("duration_s"),
         F.max("gap_ms").alias("longest_pause_ms"),
     )
     return bursts.drop("boundary_ms")
@@ -70,7 +71,7 @@ def active_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Exits sort before enters of the same instant, so stays that only touch don't overlap.
     stretches = running(changes, ["user_id"], folds, order=("at_ms", "change"))
-    length = F.col("at_ms") - F.col("previous_ms")
+    length = elapsed("previous_ms", "at_ms")
     return (
         stretches.where("open_pages > 0")
         .groupBy("user_id")
@@ -101,5 +102,5 @@ def bookmark_context(spark: SparkSession, data_dir: str) -> DataFrame:
         *USER_PAGE,
         F.col("at_ms").alias("ts_ms"),
         context.alias("context"),
-        F.when(reading, (F.col("at_ms") - F.col("sighting.at_ms")) / 1000).alias("read_s"),
+        F.when(reading, elapsed("sighting.at_ms", "at_ms") / 1000).alias("read_s"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.analysis.challenges import by_attempt
-from seektrail.functions.clock import MINUTE_MS
+from seektrail.functions.clock import MINUTE_MS, elapsed
 from seektrail.models.report import report
 from seektrail.operators import bookmarks, pages
 from seektrail.operators.combine import lookup, side_by_side
@@ -80,7 +80,7 @@ def challenge_success_model(
 ) -> DataFrame:
     """Score, from its first minutes, how likely each attempt is to end with a relevant bookmark."""
     owned = by_attempt(read_activity(spark, data_dir, VISITS, BOOKMARKS, QUERIES, APP_EVENTS))
-    is_early = F.col("ts_ms") - F.col("user_id.start_ms") < early_ms
+    is_early = elapsed("user_id.start_ms", "ts_ms") < early_ms
     early = owned.where(is_early)
     early_queries = F.count_if(is_early & (F.col("source") == QUERIES)).alias("early_queries")
     early_marks = bookmarks.relevant_bookmarks(bookmarks.toggles(early))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import SECOND_MS
+from seektrail.functions.clock import SECOND_MS, elapsed
 from seektrail.operators import writing
 from seektrail.operators.ordered import ORDER, with_previous
 from seektrail.sources.archive import read_activity
@@ -79,8 +79,7 @@ def _rhythms(activity: DataFrame) -> DataFrame:
     steps = (F.when(F.count_if(gap % ms == 0) > 0.5 * F.count(gap), ms) for ms in _CLOCK_STEPS_MS)
     half_step = F.least(F.coalesce(*steps, F.lit(1)), quartiles[0]) / 2
     return (
-        writing.keystroke_gaps(activity)
-        .where(gap > 0)
+        writing.counted_gaps(activity)
         .groupBy("user_id")
         .agg(
             F.count(gap).alias("gaps"),
@@ -99,7 +98,8 @@ def _jumps(activity: DataFrame) -> DataFrame:
     )
     return (
         with_previous(keystrokes, ["user_id"], "at_ms", "place")
-        .where(f"place != previous.place AND at_ms - previous.at_ms < {SECOND_MS}")
+        .where("place != previous.place")
+        .where(elapsed("previous.at_ms", "at_ms") < SECOND_MS)
         .groupBy("user_id")
         .agg(F.count("*").alias("jumps"))
     )
