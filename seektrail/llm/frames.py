@@ -122,7 +122,7 @@ def running_total(rows: DataFrame, order: list[str], weight: str | None = None)
 def map_to_rows(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Apply to each partition a `function` that gives tuples, and return them a few MB at a time."""
+    """Map each partition by a `function` that gives tuples, and return them a few MB at a time."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

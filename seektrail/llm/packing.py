@@ -80,8 +80,8 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
             for number, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 content, total = ids.tobytes() + end, len(ids) + 1
                 for start in range(0, total, capacity):
-                    at = start * TOKEN.itemsize
-                    yield number, start, min(capacity, total - start), content[at : at + step], total
+                    at, length = start * TOKEN.itemsize, min(capacity, total - start)
+                    yield number, start, length, content[at : at + step], total
 
     return map_to_rows(docs.select(doc_id(), valid_text()), cut, _PIECE)
 

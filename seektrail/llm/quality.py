@@ -150,8 +150,8 @@ def fit_quality(
     sample = (
         labelled_sample(docs, labels, breaks + 1, max_lines, max_documents)
         .where(F.col("text").rlike(r"\S"))
-        .select("id", F.xxhash64("text").alias("tie"), "label", "weight", describe("text").alias("x"))
-        .select("id", "tie", "label", "weight", "x.*")
+        .withColumns({"tie": F.xxhash64("text"), "lines": describe("text")})
+        .select("id", "tie", "label", "weight", "lines.*")
         .toArrow()
         .sort_by([("id", "ascending"), ("tie", "ascending")])
     )

@@ -75,7 +75,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
 
 
 def write_warc_files(records: DataFrame, path: str, level: int = 6) -> DataFrame:
-    """Write a file for each partition of `records` into a new folder; list ``file``, ``records``."""
+    """Write a file per partition into a new folder, and list each ``file`` with its ``records``."""
     spark = records.sparkSession
     if exists(spark, f"{path}/*"):
         raise FileExistsError(f"{path} is not empty")
