@@ -66,12 +66,13 @@ def _mark(rows: DataFrame, hashes: DataFrame, max_filter_bytes: int) -> DataFram
         return _mark_slice(rows, _repeated_bits(hashes, size))
 
     spark = rows.sparkSession
-    sliced = store(rows.withColumn("slice", F.pmod(F.hash("text_sha256"), slices)), None, "slice")
     folder = scratch_dir(spark, "copies")
+    numbered = rows.withColumn("slice", F.pmod(F.hash("text_sha256"), slices))
+    sliced = store(numbered, f"{folder}/sliced", "slice")
     for number in range(slices):
         own = sliced.where(F.col("slice") == number).drop("slice")
-        store(_mark_slice(own, _repeated_bits(own, size // slices)), f"{folder}/{number}")
-    return spark.read.parquet(f"{folder}/*")
+        store(_mark_slice(own, _repeated_bits(own, size // slices)), f"{folder}/marked/{number}")
+    return spark.read.parquet(f"{folder}/marked/*")
 
 
 def _mark_slice(rows: DataFrame, repeated_bits: np.ndarray) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from seektrail.operators.combine import spread
 from seektrail.session import session_settings
 from seektrail.sources.files import no_rows, write_table
-from seektrail.workspace import scratch_dir
+from seektrail.workspace import materialize
 
 ROW_KEY = ["id", "variant"]
 
@@ -71,10 +71,9 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
 
 
 def store(rows: DataFrame, path: str | None = None, *partition_by: str) -> DataFrame:
-    """Write `rows` as a new table, by default in the shared space, and return them as stored."""
-    spark = rows.sparkSession
-    with session_settings(spark, _WRITE_SETTINGS):
-        return write_table(rows, path or scratch_dir(spark, "corpus"), *partition_by)
+    """Write `rows` compactly as a new table, or `materialize` them, and return them as stored."""
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        return write_table(rows, path, *partition_by) if path else materialize(rows)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -90,16 +90,17 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ``ids`` and their checksum."""
     pieces = encode_pieces(docs, tokenizer_file(), end_id=1, capacity=SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces."""
-    return packing_layout(read(spark, data_dir, "documents"))
+    pieces = sequence_pieces(read(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     lengths are ranked by a hash of the row, so reruns agree. No rows give no sequences.
     """
     rows = pieces.drop("sequence_id", "offset").select(whole_row(), F.col("length").cast("long"))
-    rows = store(rows.withColumn("draw", F.xxhash64("row")))
+    labels = {"draw": F.xxhash64("row"), "piece": F.monotonically_increasing_id()}
+    rows = store(rows.withColumns(labels))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid).count().collect())
     if None in histogram:
@@ -102,16 +103,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # At most 2 * capacity patterns, each with fewer than sqrt(2 * capacity) different lengths.
     plan = _slots(plan_patterns(histogram, capacity), histogram)
-    return (
-        running_total(rows, ["length", "draw"])
+    places = (
+        running_total(rows.drop("row"), ["length", "draw", "piece"])
         .join(small_table(pieces.sparkSession, plan, _SLOT), "length")
         .where("first <= before AND before < stop")
         .selectExpr(
-            "row.*",
+            "piece",
             "first_sequence + (before - first) DIV repeats AS sequence_id",
             "first_offset + (before - first) % repeats * length AS offset",
         )
     )
+    return rows.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
 def _slots(patterns: list[Pattern], histogram: Mapping[int, int]) -> Iterator[tuple]:
