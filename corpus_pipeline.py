@@ -1,42 +1,60 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns of their input.
+folder. All but the last return the columns of their input, extra ones included, whatever their
+names. Texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seektrail.llm.exact_dedup import drop_exact_copies
 from seektrail.llm.frames import store
-from seektrail.llm.jobs import packing_layout, read, training_labels
+from seektrail.llm.jobs import SEQUENCE_TOKENS, read, sequence_pieces, training_labels
 from seektrail.llm.mixing import Mixture, cycling_weights
 from seektrail.llm.near_dedup import Similarity, drop_near_copies
+from seektrail.llm.packing import pack_pieces
 from seektrail.llm.quality import drop_low_quality, fit_quality
+from seektrail.workspace import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a quality model, fitted on the folder's labels, accepts."""
+    """Keep the documents that a quality model, fitted on the folder's labels, accepts.
+
+    Null and blank texts go. Only the text decides, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ at most in the case of A to Z."""
+    """Keep one of the documents whose texts differ at most in the case of A to Z.
+
+    The largest ``doc_id`` stays, and only one row if several tie. A null text is empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80% of their five-word shingles."""
+    """Keep one of each group of documents that share 80% of their five-word shingles.
+
+    The smallest ``doc_id`` stays, and a repeated row once. A text without words is in no group.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources weigh 1, 2, 3 in turn; a copy is a row."""
+    """Leave out or repeat documents until the sources weigh 1, 2, 3 in turn; a copy is a row.
+
+    A null source is a source of its own, repeated rows count separately, and blank texts go.
+    """
     return Mixture(docs, cycling_weights).shards().select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix and place its pieces in sequences of 2,048 tokens."""
-    return packing_layout(docs)
+    """Encode every row of the mix and place its pieces in sequences of 2,048 tokens.
+
+    Each piece has its token ``ids``. Repeated rows are all packed; a null text is the end id alone.
+    """
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -50,7 +68,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written and read back."""
-    docs = read(spark, sf_dir, "documents")
+    docs, written = read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
+        release(*written)
+        written = [docs]
     return docs
