@@ -118,7 +118,8 @@ def extend_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*quoted)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
