@@ -11,8 +11,8 @@ Only connectivity is wanted, so the pairs of a list are never written out:
   the estimate share one. Values that are common to a whole language are thereby never used.
 - Each node is first compared with one *leader*, the most typical node in its lists. Those linked to
   it form a *group* that needs no further comparison within. The others form a second group.
-- Groups that share a list are then compared in *tiles* of bounded size, each of which gives back no
-  more than a spanning forest.
+- A node then visits each larger group with which it shares a list. Groups meet their visitors in
+  *tiles* of bounded size, each of which gives back no more than a spanning forest.
 """
 
 import math
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
@@ -30,6 +30,7 @@ from seektrail.llm.frames import (
     doc_id,
     group_slices,
     map_groups,
+    once_per_key,
     row_key,
     store,
     text_bytes,
@@ -38,6 +39,7 @@ from seektrail.llm.frames import (
 from seektrail.llm.texts import Texts, ascii_lower, chain, is_space, owners, places, span_hashes
 from seektrail.operators.combine import lookup, stack
 from seektrail.operators.graph import connected_components
+from seektrail.workspace import release
 
 _BLOCK_SHINGLES_PER_NODE = 500
 
@@ -93,8 +95,8 @@ class Similarity:
 
         That sketch reaches as far as both are complete: to the smaller of their largest values.
         """
-        unlimited = np.iinfo(np.int64).max
-        reach = np.array([own[-1] if len(own) == self.sketch_size else unlimited for own in sketches])
+        top = np.iinfo(np.int64).max
+        reach = np.array([own[-1] if len(own) == self.sketch_size else top for own in sketches])
 
         def within(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
             return np.array([sketches[row].searchsorted(reach[others], "right") for row in rows])
@@ -135,7 +137,7 @@ def _overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -
 
 
 def mark_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 256
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -149,13 +151,11 @@ def mark_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 256
 ) -> DataFrame:
     """The rows that `mark_near_copies` keeps, with all their columns; a repeated row only once."""
     kept = _mark(docs, similarity, block_nodes).where("kept")
-    rows = docs.select(whole_row(), *row_key())
-    once = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id")) == 1
-    distinct = rows.withColumn("once", once).where("once")
+    distinct = once_per_key(docs.select(whole_row(), *row_key()))
     return distinct.join(kept, ROW_KEY, "left_semi").select("row.*")
 
 
@@ -173,21 +173,25 @@ def _mark(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFram
         .agg(first)
         .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
     )
-    candidates = _with_leaders(_rarest_values(nodes, similarity)).join(nodes, "node")
-    links = _links(_with_texts(candidates, texts), similarity, block_nodes)
+    listed = _rarest_values(nodes, similarity)
+    candidates = _with_texts(_with_leaders(listed).join(nodes, "node"), texts)
+    links = _links(candidates, similarity, block_nodes)
 
     members = store(connected_components(links).join(nodes.drop("sketch"), "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("reached"))
     reached = lookup(members, smallest, ["component"], "inner").select("digest", "reached")
     own = nodes.selectExpr("digest", "doc_id AS reached")
     labels = stack(own, reached).groupBy("digest").agg(F.min("reached").alias("reached"))
-    return lookup(sets, labels, ["digest"]).selectExpr(
+    marks = lookup(sets, labels, ["digest"]).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(reached, doc_id) AS component_id",
         "doc_id <=> coalesce(reached, doc_id) AS kept",
         *ROW_KEY,
     )
+    marks = store(marks)
+    release(sets, nodes, listed, candidates, members)
+    return marks
 
 
 def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,17 +230,17 @@ def _with_leaders(listed: DataFrame) -> DataFrame:
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     weight = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES_PER_NODE, F.lit(1))
-    joined = lookup(texts.drop("doc_id"), candidates, ROW_KEY, "inner")
+    joined = once_per_key(texts.drop("doc_id")).join(candidates, ROW_KEY)
     columns = ["node", "leader", "values", F.ceil(weight).alias("weight"), "sketch", "text"]
-    return store(joined.select(*columns).dropDuplicates(["node"]))
+    return store(joined.select(*columns))
 
 
 def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Verified links ``src``, ``dst`` that connect exactly what all links would."""
     followers = candidates.where("node != leader").selectExpr("node", "weight", "leader AS group")
     blocks = _in_blocks(followers, block_nodes).withColumn("tile", F.xxhash64("group", "block"))
-    seats = blocks.selectExpr("tile", "stack(2, group, 1, node, 2) AS (node, side)").distinct()
-    led = store(_compare(seats, candidates, similarity))
+    seats = blocks.selectExpr("tile", "stack(2, group, true, node, false) AS (node, hosts)")
+    led = store(_compare(seats.distinct(), candidates, similarity))
 
     confirmed = led.selectExpr("src AS leader", "dst AS node", "true AS confirmed")
     grouped = candidates.join(confirmed, ["leader", "node"], "left").selectExpr(
@@ -245,54 +249,59 @@ def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> D
         "values",
         "struct(leader, node = leader OR confirmed IS NOT NULL AS connected) AS group",
     )
-    members = store(_in_blocks(grouped, block_nodes))
-    return stack(led, _compare(_seats_across_groups(members), candidates, similarity))
+    seats = _seats_across_groups(store(_in_blocks(grouped, block_nodes)), block_nodes)
+    return stack(led, _compare(seats, candidates, similarity))
 
 
 def _in_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Deal each ``group`` into ``blocks`` of about equal ``weight``, and add each node's ``block``."""
-    counts = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_nodes).alias("blocks"))
-    dealt = lookup(members, counts, ["group"], "inner")
-    return dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-
-
-def _seats_across_groups(members: DataFrame) -> DataFrame:
-    """Seat each block opposite every block of each group with which its own group shares a list."""
-    lists = members.selectExpr("explode(values) AS value", "group", "blocks").distinct()
-    others = lists.toDF("value", "other", "other_blocks")
-    meetings = (
-        lookup(lists, others, ["value"], "inner")
-        .where("group != other OR NOT group.connected")
-        .select("group", "other", "other_blocks")
-        .distinct()
-    )
-    facing = lookup(members, meetings, ["group"], "inner").selectExpr(
-        "node",
-        "struct(group, block) AS own",
-        "explode(transform(sequence(0, other_blocks - 1), block -> struct(other AS group, block)))"
-        " AS opposite",
+    """Deal each ``group`` into ``blocks`` of about equal ``weight``; add each node's ``block``."""
+    totals = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
+    return (
+        lookup(members, totals, ["group"], "inner")
+        .withColumn("blocks", F.ceil(F.col("group_weight") / block_nodes))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     )
-    return facing.selectExpr(
-        "xxhash64(least(own, opposite), greatest(own, opposite)) AS tile",
-        "node",
-        "CASE WHEN own < opposite THEN 1 WHEN own > opposite THEN 2 ELSE 3 END AS side",
+
+
+def _seats_across_groups(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Seat each block of a group opposite each block of its visitors.
+
+    The nodes of a group that isn't known to be connected also visit their own.
+    """
+    entries = members.withColumn("value", F.explode("values"))
+    hosts = entries.selectExpr("value", "struct(group_weight, group, blocks) AS host").distinct()
+    visitors = store(
+        lookup(entries, hosts, ["value"], "inner")
+        .where("host >= struct(group_weight, group, blocks)")
+        .where("host.group != group OR NOT group.connected")
+        .selectExpr("node", "weight", "host.group", "host.blocks AS host_blocks")
+        .distinct()
     )
+    dealt = _in_blocks(visitors, block_nodes)
+    every_row = "explode(sequence(0, host_blocks - 1)) AS row"
+    every_column = "explode(sequence(0, visitor_blocks - 1)) AS column"
+    visited = dealt.selectExpr("group", "blocks AS visitor_blocks").distinct()
+    hosting = lookup(members, visited, ["group"], "inner")
+    return stack(
+        hosting.selectExpr("group", "block AS row", every_column, "node", "true AS hosts"),
+        dealt.selectExpr("group", every_row, "block AS column", "node", "false AS hosts"),
+    ).selectExpr("xxhash64(group, row, column) AS tile", "node", "hosts")
 
 
 def _compare(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the two sides of each ``tile``; a ``node`` sits on ``side`` 1, 2, or 3 for both.
+    """In each ``tile``, compare every ``node`` that ``hosts`` with every one that doesn't.
 
     Sketches go first, and only the nodes that have a plausible partner send their texts.
     """
 
     def estimate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sketches = batch["sketch"].to_numpy(zero_copy_only=False)
-        wanted = np.zeros(len(batch), bool)
+        nodes, wanted = batch["node"].to_numpy(), np.zeros(len(batch), bool)
         for tile, left, right in _tiles(batch):
             passed = similarity.estimates(sketches[tile], left, right) >= least_estimate
-            passed &= left[:, None] != right
+            passed &= nodes[tile][left, None] != nodes[tile][right]
             wanted[tile][np.append(left[passed.any(axis=1)], right[passed.any(axis=0)])] = True
-        yield batch.select(["tile", "node", "side"]).filter(wanted)
+        yield batch.select(["tile", "node", "hosts"]).filter(wanted)
 
     def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         nodes, found = batch["node"].to_numpy(), [np.empty((2, 0), np.int64)]
@@ -303,16 +312,16 @@ def _compare(seats: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     least_estimate = similarity.least_estimate
     sketches = lookup(seats, candidates.select("node", "sketch"), ["node"], "inner")
-    plausible = map_groups(sketches, "tile", estimate, "tile long, node long, side int")
+    plausible = map_groups(sketches, "tile", estimate, "tile long, node long, hosts boolean")
     texts = lookup(plausible, candidates.select("node", "text"), ["node"], "inner")
-    return map_groups(texts, "tile", verify, "src long, dst long")
+    return map_groups(texts, "tile", verify, "src long, dst long").where("src != dst")
 
 
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The rows of each tile that has two sides, and the places of either side within it."""
-    sides = batch["side"].to_numpy()
+    hosts = batch["hosts"].to_numpy(zero_copy_only=False)
     for tile in group_slices(batch["tile"].to_numpy()):
-        left, right = np.flatnonzero(sides[tile] & 1), np.flatnonzero(sides[tile] & 2)
+        left, right = np.flatnonzero(hosts[tile]), np.flatnonzero(~hosts[tile])
         if len(left) and len(right):
             yield tile, left, right
 
