@@ -1,6 +1,7 @@
 """The backfill: every update that the metrics went through, rebuilt from the archive."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from seektrail.operators import markers, studies, totals, waits
 from seektrail.operators.combine import stack
 from seektrail.operators.quirks import Quirks
+from seektrail.session import concurrently
 from seektrail.sources import archive, metric_messages
 from seektrail.sources.files import replace_table
 from seektrail.sources.log import POSITION, metric_log
@@ -62,11 +64,14 @@ def all_metrics(
     output_dir = output_dir or scratch_dir(spark, "history")
     records = archive.read_records(spark, data_dir)
     unusable = records.where(f"NOT ({archive.USABLE})").drop("at_ms", "origin")
-    replace_table(unusable, f"{output_dir}/rejects", "source")
-    history = labelled_updates(records.where(archive.USABLE), quirks).selectExpr(
-        *METRIC_COLUMNS, "at_ms AS ts_ms", *archive.provenance()
-    )
-    return replace_table(history, f"{output_dir}/history", "metric_type")
+
+    def write_history() -> DataFrame:
+        updates = labelled_updates(records.where(archive.USABLE), quirks)
+        history = updates.selectExpr(*METRIC_COLUMNS, "at_ms AS ts_ms", *archive.provenance())
+        return replace_table(history, f"{output_dir}/history", "metric_type")
+
+    write_rejects = partial(replace_table, unusable, f"{output_dir}/rejects", "source")
+    return concurrently(spark, [write_history, write_rejects])[0]
 
 
 def write_metrics(

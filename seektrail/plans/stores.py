@@ -196,7 +196,7 @@ def metric_lookup(spark: SparkSession, data_dir: str, snapshot_dir: str | None =
     if snapshot_dir:
         return answer_lookups(requests, _read_snapshot(spark, snapshot_dir))
     activity = read_activity(spark, data_dir)
-    asked = requests.select(F.xxhash64("lookup_key").alias("asked")).distinct()
+    asked = materialize(requests.select(F.xxhash64("lookup_key").alias("asked")).distinct())
     if asked.count() <= _MAX_FILTERED_USERS:
         activity = activity.join(F.broadcast(asked), F.expr("xxhash64(user_id) = asked"), "semi")
     return answer_lookups(requests, store_entries(activity))

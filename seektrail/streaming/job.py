@@ -2,6 +2,7 @@
 
 import time
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from typing import Self
@@ -15,7 +16,7 @@ from seektrail.sources import activity_messages, files, log
 from seektrail.streaming import backlog, state
 from seektrail.streaming.progress import FINAL_BATCH_ID
 from seektrail.streaming.state import MicroBatch
-from seektrail.workspace import cached, scratch_dir
+from seektrail.workspace import scratch_dir
 
 _DELIVERED_SCHEMA = "topic string, msg_partition int, msg_offset bigint, arrival_ms bigint"
 
@@ -45,6 +46,9 @@ class StreamJob(ABC):
         self._quarantine_dir = f"{self.output_dir}/quarantine"
         self._finished_marker = f"{self.state_dir}/finished"
         self._staging_dir = scratch_dir(self.spark, "staging")
+        self._finishing = False
+        # Spark's own figure counts a row once for each pass over its batch.
+        self._batch_rows: deque[tuple[int, int]] = deque(maxlen=100)
         self._unread = backlog.UnreadFiles()
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
@@ -74,7 +78,11 @@ class StreamJob(ABC):
         """
         if files.exists(self.spark, self._finished_marker):
             return self.catch_up()
-        self._drain()
+        self._finishing = True
+        try:
+            self._drain()
+        finally:
+            self._finishing = False
         files.touch(self.spark, self._finished_marker)
         return self
 
@@ -88,16 +96,14 @@ class StreamJob(ABC):
 
     def throughput(self) -> list[dict]:
         """The input rows, duration and processing rate of this run's recent micro-batches."""
-        return [
-            {
-                "batch_id": progress.batchId,
-                "rows": progress.numInputRows,
-                "seconds": progress.durationMs["triggerExecution"] / 1000,
-                "rows_per_second": progress.processedRowsPerSecond,
-            }
-            for progress in (self.query.recentProgress if self.query else ())
-            if progress.numInputRows
-        ]
+        counted, batches = dict(self._batch_rows), []
+        for progress in self.query.recentProgress if self.query else ():
+            if progress.numInputRows:
+                rows = counted.get(progress.batchId, progress.numInputRows)
+                seconds = max(progress.durationMs["triggerExecution"], 1) / 1000
+                figures = {"rows": rows, "seconds": seconds, "rows_per_second": rows / seconds}
+                batches.append({"batch_id": progress.batchId, **figures})
+        return batches
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -137,18 +143,18 @@ class LogJob(StreamJob):
         """Apply one micro-batch of raw messages. Repeating the last one changes nothing."""
         batch = self._open_batch(messages.sparkSession, batch_id)
         delivered = batch.timed_table("delivered", _DELIVERED_SCHEMA, "arrival_ms")
-        with cached(messages):
-            feeds = backlog.feeds(messages)
-            arrived = [feed for feed in feeds if feed.feed is not None]
-            newest_ms = max((feed.newest_ms for feed in feeds), default=None)
-            batch.advance(newest_ms, self._backlog_ms(batch, arrived))
-
-            # A copy has its original's arrival time, so only that stretch needs to be checked.
-            oldest_ms = min((feed.oldest_ms for feed in arrived), default=END_MS)
-            known = delivered.read(oldest_ms, range(batch_id))
-            known = known.where(F.col("arrival_ms") <= newest_ms)
-            decoded = batch.stage("messages", self._decode_new(messages, known))
+        feeds = backlog.feeds(messages)
+        arrived = [feed for feed in feeds if feed.feed is not None]
+        self._batch_rows.append((batch_id, sum(feed.rows for feed in arrived)))
+        if arrived and batch.since_ms == END_MS:
+            raise RuntimeError(f"new input for {self.state_dir}, which was declared complete")
+        newest_ms = max((feed.newest_ms for feed in feeds), default=None)
+        self._advance(batch, arrived, newest_ms)
 
+        # A copy has its original's arrival time, so only that stretch needs to be checked.
+        oldest_ms = min((feed.oldest_ms for feed in arrived), default=END_MS)
+        known = delivered.read(oldest_ms, range(batch_id)).where(F.col("arrival_ms") <= newest_ms)
+        decoded = batch.stage("messages", self._decode_new(messages, known))
         if self.strict:
             log.require_valid(decoded).count()
         positions = decoded.selectExpr(*log.POSITION, "unix_millis(msg_ts) AS arrival_ms")
@@ -179,11 +185,14 @@ class LogJob(StreamJob):
         """The log as a stream. A row without a ``feed`` is no message and only moves the clock."""
         return log.stream_log(self.spark, self.source, self._topics(), self.batch_size)
 
-    def _backlog_ms(self, batch: MicroBatch, arrived: Sequence[Row]) -> int | None:
+    def _advance(self, batch: MicroBatch, arrived: Sequence[Row], newest_ms: int | None) -> None:
         if log.is_kafka(self.source):
-            return backlog.slowest_partition_ms(arrived, self.batch_size)
+            batch.advance(newest_ms, backlog.slowest_partition_ms(arrived, self.batch_size))
+            return
         table = files.with_feed(log.read_log(batch.spark, self.source, self._topics()))
-        return self._unread.oldest_ms(batch, arrived, [table])
+        backlog_ms = self._unread.oldest_ms(batch, arrived, [table])
+        # The last files of a complete input take the clock to the end, which saves a batch.
+        batch.advance(END_MS if self._finishing and backlog_ms is None else newest_ms, backlog_ms)
 
     def _decode_new(self, messages: DataFrame, known: DataFrame) -> DataFrame:
         """Decode what wasn't delivered before. Only invalid messages keep their bytes."""
@@ -200,7 +209,8 @@ class LogJob(StreamJob):
     def _drain(self) -> None:
         self.catch_up()
         batch = self._open_batch(self.spark, FINAL_BATCH_ID)
-        if self._waits_for_the_clock() or batch.earlier.caught_up_id != batch.earlier.batch_id:
+        held_back = batch.earlier.caught_up_id != batch.earlier.batch_id
+        if batch.since_ms < END_MS and (held_back or self._waits_for_the_clock()):
             batch.advance(END_MS)
             nothing = self._decode(files.no_rows(self.spark, log.LOG_SCHEMA))
             self._release(batch, files.no_rows(self.spark, nothing.schema))

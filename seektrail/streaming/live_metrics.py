@@ -16,7 +16,6 @@ from seektrail.plans import stores
 from seektrail.sources import files, log, metric_messages
 from seektrail.sources.archive import read_requests
 from seektrail.streaming.job import ActivityJob
-from seektrail.streaming.progress import FINAL_BATCH_ID
 from seektrail.streaming.state import MicroBatch, Store, read_state
 from seektrail.streaming.trackers import CURRENT_VALUES, LAST_STAYS, LAST_TYPING, STUDIES, Trackers
 from seektrail.vocabulary import (
@@ -101,7 +100,7 @@ class MetricsJob(ActivityJob):
         return stack(messages, pulse.select(F.current_timestamp().alias("msg_ts")))
 
     def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        if self.expiry and batch.id != FINAL_BATCH_ID:
+        if self.expiry:
             batch.purge = self.expiry.sweeps_between(batch.since_ms, batch.until_ms) > 0
         if batch.purge or not activity.isEmpty():
             trackers = Trackers(batch, self.quirks.on_activity(activity), self.expiry, self.quirks)
