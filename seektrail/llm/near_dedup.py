@@ -10,19 +10,21 @@ Only connectivity is wanted, so the pairs of a list are never written out:
 - A node is listed only under its rarest values: enough of them that two sketches which could pass
   the estimate share one. Values that are common to a whole language are thereby never used.
 - Each node is first compared with one *leader*, the most typical node in its lists. Those linked to
-  it form a *group* that needs no further comparison within. The others form a second group.
+  it form a *group* that needs no further comparison within. The others are grouped by how many
+  of their shingles no other candidate has, which rules out pairs that only share a template.
 - A node then visits each larger group with which it shares a list. Groups meet their visitors in
   *tiles* of bounded size, each of which gives back no more than a spanning forest.
 """
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
@@ -159,13 +161,17 @@ def drop_near_copies(
     return distinct.join(kept, ROW_KEY, "left_semi").select("row.*")
 
 
-def _mark(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _sketch(similarity: Similarity) -> Column:
     @F.arrow_udf("n_shingles long, digest binary, sketch array<long>")
     def sketch(column: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(similarity.sketch, Texts.of(column).portions())))
 
+    return sketch("text").alias("set")
+
+
+def _mark(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     texts = docs.select(doc_id(), *row_key(), text_bytes().alias("text"))
-    sets = store(texts.withColumn("set", sketch("text")).select("doc_id", *ROW_KEY, "set.*"))
+    sets = store(texts.select("*", _sketch(similarity)).select("doc_id", *ROW_KEY, "set.*"))
     first = F.min(F.struct(*ROW_KEY, "doc_id", "n_shingles", "sketch")).alias("first")
     nodes = store(
         sets.where("n_shingles > 0")
@@ -242,17 +248,42 @@ def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> D
     seats = blocks.selectExpr("tile", "stack(2, group, true, node, false) AS (node, hosts)")
     led = store(_compare(seats.distinct(), candidates, similarity))
 
-    confirmed = led.selectExpr("src AS leader", "dst AS node", "true AS confirmed")
-    grouped = candidates.join(confirmed, ["leader", "node"], "left").selectExpr(
-        "node",
-        "weight",
-        "values",
-        "struct(leader, node = leader OR confirmed IS NOT NULL AS connected) AS group",
+    confirmed = led.selectExpr("dst AS node", "true AS confirmed")
+    connected = "(node = leader OR confirmed IS NOT NULL)"
+    kind = f"{connected} AS connected, NOT {connected} AND loose IS TRUE AS loose"
+    grouped = (
+        candidates.join(confirmed, "node", "left")
+        .join(_private_shingles(candidates, similarity), "node", "left")
+        .where("unlinkable IS NOT TRUE")
+        .selectExpr("node", "weight", "values", f"struct(leader, {kind}) AS group")
     )
     seats = _seats_across_groups(store(_in_blocks(grouped, block_nodes)), block_nodes)
     return stack(led, _compare(seats, candidates, similarity))
 
 
+def _private_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """What follows for a ``node`` from the shingles that no other candidate has.
+
+    With enough of them it is ``unlinkable``. With about half as many it is ``loose``: it can only
+    be linked to a smaller set, so no two loose nodes are linked.
+    """
+    full_sets = candidates.select("node", _sketch(replace(similarity, sketch_size=sys.maxsize)))
+    postings = full_sets.selectExpr("node", "set.n_shingles", "explode(set.sketch) AS value")
+    percent, slack = similarity.percent, f"n_shingles * {100 - similarity.percent}"
+    return (
+        postings.groupBy("value")
+        .agg(F.count("*").alias("owners"), *(F.min(n).alias(n) for n in ("node", "n_shingles")))
+        .where("owners = 1")
+        .groupBy("node", "n_shingles")
+        .count()
+        .selectExpr(
+            "node",
+            f"count * 100 > {slack} AS unlinkable",
+            f"count * {100 + percent} > {slack} AS loose",
+        )
+    )
+
+
 def _in_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     """Deal each ``group`` into ``blocks`` of about equal ``weight``; add each node's ``block``."""
     totals = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
@@ -274,6 +305,7 @@ def _seats_across_groups(members: DataFrame, block_nodes: int) -> DataFrame:
         lookup(entries, hosts, ["value"], "inner")
         .where("host >= struct(group_weight, group, blocks)")
         .where("host.group != group OR NOT group.connected")
+        .where("NOT (host.group.loose AND group.loose)")
         .selectExpr("node", "weight", "host.group", "host.blocks AS host_blocks")
         .distinct()
     )

@@ -63,14 +63,28 @@ def test_components_equal_brute_force(spark, width, percent, block_nodes):
     assert_same_rows(marked, brute_force(rows, width, percent))
 
 
-def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
-    seated, compare = [], near_dedup._compare
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """The number of rows that each round of comparisons sends to its tiles."""
+    counts, compare = [], near_dedup._compare
 
     def counting_compare(seats, *arguments):
-        seated.append(seats.count())
+        counts.append(seats.count())
         return compare(seats, *arguments)
 
     monkeypatch.setattr(near_dedup, "_compare", counting_compare)
+    return counts
+
+
+def test_documents_that_only_share_a_template_are_not_compared_in_pairs(spark, seated):
+    template = " ".join(f"t{at}" for at in range(200))
+    rows = [(n, template + "".join(f" {n}-{at}" for at in range(20 + n % 40))) for n in range(3000)]
+    marked = mark_near_copies(documents(spark, rows), Similarity(3, 85), block_nodes=64)
+    assert marked.where("kept").count() == len(rows)
+    assert sum(seated) < 2 * len(rows)
+
+
+def test_a_large_group_costs_one_comparison_per_member(spark, seated):
     rng = random.Random(3)
     template = words(rng, 300)
     group = [(number, " ".join(edited(rng, template, 1))) for number in range(3000)]
