@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from seektrail.llm.tokens import tokenizer_file
 from seektrail.llm.training import labelled_sample
 from tests.compare import assert_same_rows, tuples
 from tests.llm import test_exact_dedup, test_near_dedup
-from tests.llm.corpora import documents, labels
+from tests.llm.corpora import ODD_ROWS, documents, labels
 
 COLUMNS = {
     jobs.archived_pages: "page_id payload_bytes payload_digest record_type refers_to",
@@ -80,6 +81,34 @@ def test_a_running_total_crosses_ranges(spark):
     assert_same_rows(totals, [(number, number * (number - 1) // 2) for number in range(1000)])
 
 
+def test_the_token_stream_describes_each_document(spark, small_dir):
+    tokenizer, expected, start = Tokenizer.from_file(tokenizer_file()), [], 0
+    for row in jobs.read(spark, small_dir, "documents").orderBy("doc_id").collect():
+        ids = np.array([*tokenizer.encode(row.text).ids, 0], "<u4")
+        expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_same_rows(jobs.token_stream(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "missing"),
+    [
+        ("quality", [9001, 9002, 9003]),
+        ("exact_dedup", [9001, 9005]),
+        ("near_dedup", [9005]),
+        ("mixing", [9001, 9002, 9003]),
+        ("packing", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name, missing):
+    rows = [*ODD_ROWS, (9006, "A very long text. " * 100_000)]
+    docs = documents(spark, rows)
+    result = store(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir))
+    assert name == "packing" or result.dtypes == docs.dtypes
+    kept = Counter(doc_id for (doc_id,) in tuples(result.select("doc_id")))
+    assert Counter(doc_id for doc_id, _ in rows) - kept == Counter(missing)
+
+
 def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir):
     docs = jobs.read(spark, small_dir, "documents")
     columns, texts = docs.dtypes, {"input": tuples(docs.select("doc_id", "text"))}
