@@ -7,15 +7,17 @@ unique and passes straight through. A false alarm costs a shuffled row and chang
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import doc_id, store, text_bytes, whole_row
-from seektrail.llm.texts import chain
+from seektrail.llm.texts import Texts, chain
 from seektrail.operators.combine import lookup
 from seektrail.workspace import scratch_dir
 
@@ -38,60 +40,87 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     A filter takes two bytes per row. If that exceeds `max_filter_bytes`, the rows are divided by
     hash into slices, each with a filter of its own, so no broadcast exceeds that size.
     """
-    hashes = store(docs.select(doc_id(), _text_sha256()))
-    marked = _mark(hashes, hashes, max_filter_bytes)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    hashes = store(docs.select(doc_id(), _text_digests().all().alias("sha256")))
+    stored = _Digests(F.col("sha256"), lambda digests: digests)
+    return _mark(hashes, stored, hashes, max_filter_bytes).selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256"
+    )
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that `mark_exact_copies` keeps, with all their columns."""
-    rows = docs.select(whole_row(), doc_id(), _text_sha256())
-    hashes = store(rows.select("text_sha256"))
-    return _mark(rows, hashes, max_filter_bytes).where("kept").select("row.*")
+    hashes = store(docs.select(_text_digests().all().alias("sha256")))
+    rows = docs.select(whole_row(), doc_id())
+    marked = _mark(rows, _text_digests("row.text"), hashes, max_filter_bytes)
+    return marked.where("kept").select("row.*")
+
+
+class _Digests(NamedTuple):
+    """How to get each row's SHA-256: a function of batches of one column."""
+
+    column: Column
+    compute: Callable[[pa.Array], pa.Array]
+
+    def all(self) -> Column:
+        return self.where(lambda digests: np.ones(len(digests), bool))
 
+    def where(self, test: Callable[[pa.Array], np.ndarray]) -> Column:
+        """The digests that pass `test`, or null. One call does both, so a task needs one worker."""
+        compute = self.compute
 
-def _text_sha256() -> Column:
-    @F.arrow_udf("string")
+        @F.arrow_udf("binary")
+        def tested(values: pa.Array) -> pa.Array:
+            digests = compute(values)
+            return pc.if_else(test(digests), digests, None)
+
+        # Spark would otherwise repeat the call for a filter on its result.
+        return tested.asNondeterministic()(self.column)
+
+
+def _text_digests(name: str = "text") -> _Digests:
     def folded_sha256(texts: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(text.as_py().lower()).hexdigest() for text in texts]
-        return pa.array(digests, pa.string())
+        digests = [hashlib.sha256(text.as_py().lower()).digest() for text in texts]
+        return pa.array(digests, pa.binary())
 
-    return folded_sha256(text_bytes()).alias("text_sha256")
+    return _Digests(text_bytes(name), folded_sha256)
 
 
-def _mark(rows: DataFrame, hashes: DataFrame, max_filter_bytes: int) -> DataFrame:
+def _mark(rows: DataFrame, digests: _Digests, hashes: DataFrame, max_bytes: int) -> DataFrame:
+    """Judge `rows`, for which the first pass has stored the `hashes`."""
     size = _BYTES_PER_ROW * max(hashes.count(), 1)
-    slices = math.ceil(size / max_filter_bytes)
+    slices = math.ceil(size / max_bytes)
     if slices == 1:
-        return _mark_slice(rows, _repeated_bits(hashes, size))
+        return _mark_slice(rows, digests, _repeated_bits(hashes, size))
+
+    def in_slices(table: DataFrame, digest: Column, name: str) -> list[DataFrame]:
+        numbered = table.withColumn("slice", F.pmod(F.hash(digest), slices))
+        stored = store(numbered, f"{folder}/{name}", "slice")
+        return [stored.where(F.col("slice") == number).drop("slice") for number in range(slices)]
 
-    spark = rows.sparkSession
-    folder = scratch_dir(spark, "copies")
-    numbered = rows.withColumn("slice", F.pmod(F.hash("text_sha256"), slices))
-    sliced = store(numbered, f"{folder}/sliced", "slice")
-    for number in range(slices):
-        own = sliced.where(F.col("slice") == number).drop("slice")
-        store(_mark_slice(own, _repeated_bits(own, size // slices)), f"{folder}/marked/{number}")
-    return spark.read.parquet(f"{folder}/marked/*")
+    folder = scratch_dir(rows.sparkSession, "copies")
+    sliced_hashes = in_slices(hashes, F.col("sha256"), "hashes")
+    for number, own in enumerate(in_slices(rows, digests.all(), "rows")):
+        repeated_bits = _repeated_bits(sliced_hashes[number], size // slices)
+        store(_mark_slice(own, digests, repeated_bits), f"{folder}/marked/{number}")
+    return rows.sparkSession.read.parquet(f"{folder}/marked/*")
 
 
-def _mark_slice(rows: DataFrame, repeated_bits: np.ndarray) -> DataFrame:
+def _mark_slice(rows: DataFrame, digests: _Digests, repeated_bits: np.ndarray) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(repeated_bits)
 
-    @F.arrow_udf("boolean")
-    def may_repeat(keys: pa.Array) -> pa.Array:
-        return pa.array(_are_set(shared.value, _probes(keys, len(shared.value))).all(axis=1))
+    def may_repeat(hashes: pa.Array) -> np.ndarray:
+        return _are_set(shared.value, _probes(hashes, len(shared.value))).all(axis=1)
 
-    suspect = may_repeat(F.xxhash64("text_sha256"))
-    unique = rows.where(~suspect).selectExpr(
-        "*", "doc_id AS keep_id", "1L AS group_size", "true AS kept"
+    probed = rows.withColumn("suspect", digests.where(may_repeat))
+    unique = probed.where("suspect IS NULL").selectExpr(
+        *rows.columns, "doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
     rank = F.struct("doc_id", F.monotonically_increasing_id().alias("tie"))
-    suspects = store(rows.where(suspect).withColumn("rank", rank))
-    groups = suspects.groupBy("text_sha256").agg(
+    suspects = store(probed.where("suspect IS NOT NULL").withColumn("rank", rank))
+    groups = suspects.groupBy("suspect").agg(
         F.max("rank").alias("best"), F.count("*").alias("group_size")
     )
-    judged = lookup(suspects, groups, ["text_sha256"], "inner").selectExpr(
+    judged = lookup(suspects, groups, ["suspect"], "inner").selectExpr(
         *rows.columns, "best.doc_id AS keep_id", "group_size", "rank.tie = best.tie AS kept"
     )
     return unique.unionByName(judged)
@@ -103,7 +132,7 @@ def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, size), np.uint8)
         for batch in batches:
-            bits, hits = np.unique(_probes(batch["key"], size), return_counts=True)
+            bits, hits = np.unique(_probes(batch["sha256"], size), return_counts=True)
             _set(twice, bits[(hits > 1) | _are_set(once, bits)])
             _set(once, bits)
         for at in range(0, size, _STRIPE_BYTES):
@@ -118,7 +147,7 @@ def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
             once = once | seen
         return pa.table({"at": stripes["at"][:1], "twice": [twice.tobytes()]})
 
-    keys = hashes.select(F.xxhash64("text_sha256").alias("key")).coalesce(_BUILDERS)
+    keys = hashes.select("sha256").coalesce(_BUILDERS)
     stripes = keys.mapInArrow(build, "at long, once binary, twice binary")
     repeated = np.zeros(size, np.uint8)
     for at, twice in stripes.groupBy("at").applyInArrow(merge, "at long, twice binary").collect():
@@ -126,8 +155,9 @@ def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
     return repeated
 
 
-def _probes(keys: pa.Array, size: int) -> np.ndarray:
-    hashes = chain(keys.to_numpy().view(np.uint64)[:, None], np.arange(_PROBES, dtype=np.uint64))
+def _probes(digests: pa.Array, size: int) -> np.ndarray:
+    leading = Texts.of(digests).data.view("<u8")[::4]
+    hashes = chain(leading[:, None], np.arange(_PROBES, dtype=np.uint64))
     return (hashes % np.uint64(8 * size)).astype(np.int64)
 
 

@@ -22,6 +22,7 @@ ROW_KEY = ["id", "variant"]
 _BATCH_BYTES = 2 << 20
 _WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "parquet.block.size": str(32 << 20),
     # Nothing reads the shuffle files behind a table once the table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
