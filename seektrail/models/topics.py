@@ -18,7 +18,8 @@ from seektrail.workspace import materialize, scratch_dir
 _SCHEMA = "seq bigint, user_id string, topic int, weight double, topic_terms string"
 _SITTING_MS = 10 * MINUTE_MS
 # With weaker priors, a few topics take most of the queries early and never let go.
-_PRIOR = 0.2
+_DOCUMENT_PRIOR = 0.35
+_TOPIC_PRIOR = 0.2
 _TERMS_PER_LABEL = 5
 
 
@@ -28,7 +29,7 @@ def query_topics(
     output_dir: str | None = None,
     topics: int = 20,
     width: int = 2**14,
-    iterations: int = 50,
+    iterations: int = 30,
 ) -> DataFrame:
     """Give each query its strongest topic, that topic's weight in it and its leading terms.
 
@@ -80,8 +81,8 @@ def _fit(
         k=topics,
         maxIter=iterations,
         seed=1,
-        docConcentration=[_PRIOR],
-        topicConcentration=_PRIOR,
+        docConcentration=[_DOCUMENT_PRIOR],
+        topicConcentration=_TOPIC_PRIOR,
         optimizeDocConcentration=False,
         subsamplingRate=0.2,
         learningOffset=1.0,
