@@ -30,7 +30,7 @@ COLUMNS = {
     jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
     jobs.nearest_vectors: "query_id rank vec_id score",
     jobs.near_copies: "doc_id n_shingles component_id kept",
-    corpus_pipeline.run: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
+    corpus_pipeline.run: "doc_id start length ids_crc32 doc_tokens ids sequence_id offset",
 }
 
 
