@@ -65,7 +65,7 @@ def test_components_equal_brute_force(spark, width, percent, block_nodes):
 
 @pytest.fixture
 def seated(monkeypatch) -> list[int]:
-    """The number of rows that each round of comparisons sends to its tiles."""
+    """The number of rows that each set of comparisons sends to its tiles."""
     counts, compare = [], near_dedup._compare
 
     def counting_compare(seats, *arguments):
