@@ -22,22 +22,37 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from seektrail.llm.frames import ROW_KEY, doc_id, map_groups, row_key, store, text_bytes
+from pyspark.sql.types import StructType
+
+from seektrail.llm.frames import (
+    ROW_KEY,
+    doc_id,
+    map_groups,
+    map_to_rows,
+    once_per_key,
+    row_key,
+    store,
+    text_bytes,
+)
 from seektrail.llm.suffix_order import longest_previous_factors, suffix_arrays
 from seektrail.llm.texts import Texts, eight_bytes
 from seektrail.operators.combine import lookup, stack
+from seektrail.workspace import release
 
 _ANCHOR_BYTES = 64
 _PLACE_BITS = 16
 _BLOCK_WINDOWS = 1 << 15
 
 _SEGMENT = "anchor long, digest binary, column int, windows int, id long, variant long, start int"
+_BUCKETED = (
+    "start int, windows int, column int, anchor long, id long, variant long, copies long,"
+    " bucket_size long"
+)
 _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, bucket_rows: int = 4096
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, bucket_rows: int = 512
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` which also starts somewhere earlier.
 
@@ -70,7 +85,7 @@ def remove_repeats(
         .groupBy(*ROW_KEY)
         .agg(F.array_sort(F.collect_list(F.struct("start", "windows"))).alias("new"))
     )
-    return lookup(texts, runs, ROW_KEY).mapInArrow(partial(_cut, min_bytes=min_bytes), _CLEANED)
+    return map_to_rows(lookup(texts, runs, ROW_KEY), partial(_cut, min_bytes=min_bytes), _CLEANED)
 
 
 def _find_segments(
@@ -144,15 +159,32 @@ def _with_bucket_size(segments: DataFrame) -> DataFrame:
     segments = store(segments)
     sizes = segments.groupBy("anchor").agg(F.count("*").alias("bucket_size"))
     sized = lookup(segments, sizes.where("bucket_size > 1"), ["anchor"])
-    return store(sized.fillna(1, "bucket_size"))
+    sized = store(sized.fillna(1, "bucket_size"))
+    release(segments)
+    return sized
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Add each segment's ``bytes``: all that its windows cover."""
-    content = F.expr(f"substring(text, start + 1, windows + {min_bytes - 1})")
-    sliced = lookup(texts, segments, ROW_KEY, "inner").withColumn("bytes", content)
-    # Identical rows all answer for the same position.
-    return store(sliced.select(*segments.columns, "bytes").distinct())
+
+    def slice_out(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for text, own in zip(batch["text"], _tuple_lists(batch["segments"])):
+                content = text.as_py()
+                for start, windows, *rest in own:
+                    yield start, windows, *rest, content[start : start + windows + min_bytes - 1]
+
+    fields = F.struct(*StructType.fromDDL(_BUCKETED).names)
+    wanted = segments.groupBy(*ROW_KEY).agg(F.collect_list(fields).alias("segments"))
+    asked = once_per_key(texts).join(wanted, ROW_KEY).select("text", "segments")
+    return store(map_to_rows(asked, slice_out, f"{_BUCKETED}, bytes binary"))
+
+
+def _tuple_lists(column: pa.Array) -> Iterator[list[tuple]]:
+    """Each list of integer structs as a list of tuples; null is empty."""
+    tuples = zip(*(field.to_numpy().tolist() for field in column.flatten().flatten()))
+    counts = column.value_lengths().fill_null(0).to_pylist()
+    return (list(islice(tuples, count)) for count in counts)
 
 
 def _split_crowded(
@@ -224,27 +256,19 @@ def _new_windows(
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[tuple]:
     """Remove from each text what its windows cover, except for the ``new`` ones."""
-    span = pa.struct({"start": pa.int32(), "stop": pa.int32()})
-    for whole in batches:
-        for at in range(0, len(whole), 500):
-            batch = whole.slice(at, 500)
-            runs = zip(*(field.to_numpy().tolist() for field in batch["new"].flatten().flatten()))
-            counts = batch["new"].value_lengths().fill_null(0).to_pylist()
-            sizes, removed, kept = [], [], []
-            for text, count in zip(batch["text"].to_pylist(), counts):
-                spans = _removed_spans(islice(runs, count), len(text), min_bytes)
-                edges = [0, *(edge for span in spans for edge in span), len(text)]
-                sizes.append(len(text))
-                removed.append(spans)
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            fields = [sizes, pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())]
-            yield pa.record_batch([batch["doc_id"], *fields], ["doc_id", "n_bytes", "spans", "kept"])
+    for batch in batches:
+        numbers, texts = batch["doc_id"].to_pylist(), (text.as_py() for text in batch["text"])
+        for number, text, new in zip(numbers, texts, _tuple_lists(batch["new"])):
+            spans = _removed_spans(new, len(text), min_bytes)
+            edges = [0, *(edge for span in spans for edge in span), len(text)]
+            kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+            yield number, len(text), spans, kept
 
 
 def _removed_spans(
-    new_runs: Iterator[tuple[int, int]], size: int, min_bytes: int
+    new_runs: list[tuple[int, int]], size: int, min_bytes: int
 ) -> list[tuple[int, int]]:
     spans, window = [], 0
     for start, windows in (*new_runs, (size - min_bytes + 1, 0)):
