@@ -29,6 +29,7 @@ from seektrail.llm.frames import (
     whole_row,
 )
 from seektrail.llm.texts import chain, owners, places
+from seektrail.operators.combine import lookup
 
 Weigh = Callable[[list[str | None]], Sequence[float]]
 
@@ -138,7 +139,7 @@ class Mixture:
         Sizes are in words, and ``taken`` counts those of all its copies in the shards.
         """
         taken = self._copies().groupBy("before", "size").agg(F.sum("size").alias("taken"))
-        return self._lined_up.join(taken, ["before", "size"], "left").selectExpr(
+        return lookup(self._lined_up, taken, ["before", "size"]).selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
@@ -191,4 +192,5 @@ def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
                 yield pa.record_batch(columns, ["shard", "number", "block"])
 
     numbers = spark.range(shards, numPartitions=min(shards, shuffle_partitions(spark)))
-    return numbers.mapInArrow(deal, "shard long, number long, block long")
+    # Unless it is stored, Spark takes this table to be as small as `numbers` and broadcasts it.
+    return store(numbers.mapInArrow(deal, "shard long, number long, block long"))
