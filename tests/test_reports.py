@@ -154,6 +154,33 @@ def test_a_removed_bookmark_stays_in_the_pool_and_a_null_study_is_skipped(spark,
     )
 
 
+def test_equal_precision_is_ranked_by_bookmarks_and_then_by_name(spark, tmp_path):
+    pages = {"b": [A], "a": [A], "Z": [A], "most": [A, B]}
+    records = [
+        action(user, 0, url, study_id="s")
+        for user, urls in pages.items()
+        for url in urls
+        for action in (enter, mark)
+    ]
+    board = studies.study_leaderboard(spark, write_archive(tmp_path, records))
+    assert_same_rows(board.select("place", "user_id"), enumerate(["most", "Z", "a", "b"], 1))
+
+
+def test_a_page_can_be_kept_without_a_visitor_and_an_even_median_is_a_mean(spark, tmp_path):
+    records = [enter("u", 0, A), leave("u", 1000, A), enter("v", 0, A), leave("v", 4000, A)]
+    records += [enter("w", 0, A), leave("w", 0, A), mark("u", 0, B)]
+    engagement = navigation.page_engagement(spark, write_archive(tmp_path, records))
+    assert_same_rows(engagement, [(A, 3, 0, 2, 5.0, 2.5), (B, 0, 1, 0, 0.0, None)])
+
+
+def test_a_snapshot_answers_lookups_without_the_archive(spark, tmp_path):
+    snapshot_dir = str(tmp_path / "snapshot")
+    stores.metric_snapshot(spark, write_archive(tmp_path / "old", [enter("u", 0, A)]), snapshot_dir)
+    write_requests(tmp_path, [{"store_name": "totalcover_store", "lookup_key": k} for k in "uv"])
+    answers = stores.metric_lookup(spark, str(tmp_path), snapshot_dir)
+    assert_same_rows(answers.select("status", "number_value"), [("found", 1.0), ("missing", None)])
+
+
 def test_bookkeeping_holds_open_waits_and_everything_that_a_sweep_ages(spark, tmp_path):
     records = [
         *(enter("u", 1, A), leave("u", 2, A), mark("u", 3, A), mark("u", 4, B)),

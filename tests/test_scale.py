@@ -15,7 +15,7 @@ from seektrail.operators.medians import exact_medians
 from seektrail.operators.ordered import Fold
 from seektrail.plans import metrics, stores
 from seektrail.session import session_settings
-from seektrail.sources import activity_messages, log
+from seektrail.sources import activity_messages, files, log
 from seektrail.sources.archive import read_activity
 from tests.compare import assert_same_rows, tuples
 
@@ -145,6 +145,16 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, small_dir, c
     assert parses[0] == parses[1] > 0
 
 
+def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path):
+    table = workspace.materialize(spark.range(3))
+    written = table.inputFiles()[0]
+    workspace.release(table)
+    assert not files.exists(spark, written)
+
+    files.discard(spark, files.claim(spark, str(tmp_path)))
+    assert tmp_path.exists()
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
