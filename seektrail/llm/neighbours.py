@@ -5,8 +5,9 @@ their Hilbert keys. A query looks at a window of rows around its own place on ea
 of all windows are merged by their exact distances.
 
 How wide a window must be depends on the data: narrow if the vectors lie near a surface of few
-dimensions, and a large part of the curve if they fill their space evenly. `CurveIndex.window_for`
-therefore measures it, against brute force on a sample of the queries.
+dimensions, and a large part of the curve if they fill their space evenly. So does the gain from a
+further curve, which takes another copy of all vectors. `CurveIndex.windows_for` therefore measures
+both, against brute force on a sample of the queries.
 
 Vectors are frames of ``vec_id`` and ``embedding``. Those that are null, zero or hold a null or
 non-finite component take no part, nor do rows without an id. A short vector ends in zeros.
@@ -26,6 +27,10 @@ from seektrail.llm.training import sigmoid
 from seektrail.operators.combine import lookup, stack
 
 _AXES, _BITS = 9, 7
+_BLOCK_ROWS = 1024
+_QUERIES_AT_ONCE = 128
+# Shuffling a vector to a task takes about as long as comparing it with this many queries there.
+_COMPARISONS_PER_COPY = 300
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -100,17 +105,28 @@ def _nearest(
     """Each query's `k` nearest other ids. A matrix product preselects; exact distances decide."""
     norms, found = (rows**2).sum(axis=1), []
     enough = min(k + len(row_ids) - len(np.unique(row_ids)), len(row_ids) - 1)
-    for at in range(0, len(queries), 128):
-        part = slice(at, at + 128)
-        for query, query_id, rough in zip(queries[part], query_ids[part], queries[part] @ rows.T):
-            rough = norms - 2 * rough
-            limit = np.partition(rough, enough)[enough] + 1e-9 * (norms.max() + query @ query)
-            close = np.flatnonzero(~(rough > limit) & (row_ids != query_id))
-            scores = np.sqrt(np.cumsum((rows[close] - query) ** 2, axis=1)[:, -1])
-            order = np.lexsort((row_ids[close], scores))
-            best = order[np.sort(np.unique(row_ids[close][order], return_index=True)[1])[:k]]
-            found.append((np.full(len(best), query_id), row_ids[close][best], scores[best]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    for at in range(0, len(queries), _QUERIES_AT_ONCE):
+        points, ids = queries[at : at + _QUERIES_AT_ONCE], query_ids[at : at + _QUERIES_AT_ONCE]
+        rough = norms - 2 * points @ rows.T
+        rounding = 1e-9 * (norms.max() + (points**2).sum(axis=1))
+        limits = np.partition(rough, enough)[:, enough] + rounding
+        query, row = np.nonzero(~(rough > limits[:, None]) & (ids[:, None] != row_ids))
+        squares = sum((own[query] - other[row]) ** 2 for own, other in zip(points.T, rows.T))
+        close = {"query_id": ids[query], "vec_id": row_ids[row], "score": np.sqrt(squares)}
+        found.append(_best([pa.record_batch(close)], k))
+    return pa.concat_batches(found)
+
+
+def _best(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """What `_ranked` could keep of the pairs that one task has `found`."""
+    pairs = pa.concat_batches(found)
+    query_ids, vec_ids, scores = (column.to_numpy() for column in pairs.columns)
+    order = np.lexsort((scores, vec_ids, query_ids))
+    repeats = (np.diff(query_ids[order]) == 0) & (np.diff(vec_ids[order]) == 0)
+    order = np.delete(order, np.flatnonzero(repeats) + 1)
+    order = order[np.lexsort((scores[order], query_ids[order]))]
+    rank = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return pairs.take(order[rank < k])
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -161,6 +177,7 @@ class CurveIndex:
         drawn = _draw(self._points.where("indexed = 1"), fit_rows)["embedding"].combine_chunks()
         sample = _matrix(drawn, _AXES) if len(drawn) else np.zeros((1, _AXES))
         fitted = Curves.fit(sample, curves, seed)
+        self._curves = curves
 
         @F.arrow_udf("array<long>")
         def keys(column: pa.Array) -> pa.Array:
@@ -173,34 +190,58 @@ class CurveIndex:
         # A query stands before the rows with its key, next to the small ids that win its ties.
         self._places = running_total(keyed, ["curve", "key", "indexed", "vec_id"], "indexed")
 
-    def window_for(self, k: int, recall: float = 0.96, trial_queries: int = 256) -> int:
-        """The narrowest window that reaches `recall` on a sample of at most `trial_queries`."""
+    def windows_for(self, k: int, recall: float = 0.96, trial_queries: int = 256) -> dict[int, int]:
+        """For each number of curves, the narrowest window with which they reach `recall`.
+
+        It is measured on a sample of at most `trial_queries`.
+        """
         trial = _draw(self._points.where("indexed = 0"), trial_queries)
         truth = exact_neighbours(self._points.where("indexed = 1"), trial, k)
         rows = self._places.where("indexed = 1").select("vec_id", "curve", "before")
         queries = self._places.where("indexed = 0").selectExpr(
             "vec_id AS query_id", "curve", "before AS place"
         )
+        counts, gap = range(1, self._curves + 1), F.abs(F.col("before") - F.col("place"))
         gaps = (
             rows.join(F.broadcast(truth), "vec_id")
             .join(queries, ["query_id", "curve"])
             .groupBy("query_id", "vec_id")
-            .agg(F.min(F.abs(F.col("before") - F.col("place"))).alias("gap"))
+            .agg(F.array(*(F.min(F.when(F.col("curve") < n, gap)) for n in counts)).alias("gaps"))
+            .collect()
         )
-        needed = sorted(row.gap for row in gaps.collect())
-        return needed[math.ceil(recall * len(needed)) - 1] if needed else 0
-
-    def search(self, k: int, window: int, block_rows: int = 1024) -> DataFrame:
+        if not gaps:
+            return dict.fromkeys(counts, 0)
+        needed = np.sort([row.gaps for row in gaps], axis=0)
+        return dict(zip(counts, needed[math.ceil(recall * len(needed)) - 1].tolist()))
+
+    def cheapest(self, windows: dict[int, int], min_curves: int = 3) -> int:
+        """The number of curves that takes the least copying and comparing with its `windows`."""
+        counts = dict(self._points.groupBy("indexed").count().collect())
+        rows, queries = counts.get(1, 1), counts.get(0, 0)
+
+        def work(curves: int) -> float:
+            # Windows near either end of a curve are cut short.
+            within = windows[curves] * (2 - windows[curves] / rows)
+            comparisons = queries * min(within + _BLOCK_ROWS, rows)
+            return curves * (rows * _COMPARISONS_PER_COPY + comparisons)
+
+        return min(range(min(min_curves, self._curves), self._curves + 1), key=work)
+
+    def search(
+        self, k: int, window: int, curves: int | None = None, block_rows: int = _BLOCK_ROWS
+    ) -> DataFrame:
         """Each query's `k` nearest rows among the `window` before and after it on any curve.
 
-        Windows are widened to whole blocks of `block_rows`. A task compares one block with about as
-        many queries, so a block that many queries visit is copied.
+        `curves` limits the search to that many. Windows are widened to whole blocks of
+        `block_rows`. A task compares one block with about as many queries, so a block that many
+        queries visit is copied.
         """
-        rows = self._places.where("indexed = 1").selectExpr(
+        places = self._places.where(F.col("curve") < (curves or self._curves))
+        rows = places.where("indexed = 1").selectExpr(
             "point", "curve", f"before DIV {block_rows} AS block"
         )
         first, last = f"greatest(before - {window}, 0)", f"(before + {window})"
-        visits = self._places.where("indexed = 0").selectExpr(
+        visits = places.where("indexed = 0").selectExpr(
             "point",
             "curve",
             f"explode(sequence({first} DIV {block_rows}, {last} DIV {block_rows})) AS block",
@@ -215,11 +256,14 @@ class CurveIndex:
         ).select("point", F.xxhash64(*on, "part").alias("tile"))
 
         def rerank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            found = []
             for tile in group_slices(batch["tile"].to_numpy()):
                 points, ids = _matrix(batch["embedding"][tile]), batch["vec_id"][tile].to_numpy()
                 row = batch["indexed"][tile].to_numpy() == 1
                 if row.any() and not row.all():
-                    yield _nearest(points[~row], ids[~row], points[row], ids[row], k)
+                    found.append(_nearest(points[~row], ids[~row], points[row], ids[row], k))
+            if found:
+                yield _best(found, k)
 
         return _ranked(map_groups(seats.join(self._points, "point"), "tile", rerank, _FOUND), k)
 
@@ -232,4 +276,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     counts once, by its nearest. Other columns are ignored, and no rows give no rows.
     """
     index = CurveIndex(vectors, queries)
-    return index.search(k, max(index.window_for(k), k + 1))
+    windows = index.windows_for(k)
+    curves = index.cheapest(windows)
+    return index.search(k, max(windows[curves], k + 1), curves)

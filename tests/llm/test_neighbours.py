@@ -42,9 +42,19 @@ def test_a_window_measured_on_some_queries_serves_the_others(spark, dimensions,
     matrix = (rng.normal(size=(8000, dimensions)) @ rng.normal(size=(dimensions, 64))).astype("f4")
     rows = vectors(spark, enumerate(matrix))
     index = CurveIndex(rows, rows.where("vec_id % 20 = 0"), fit_rows=500)
-    window = index.window_for(10, trial_queries=50)
-    assert window < largest_share * len(matrix)
-    assert recall(index.search(10, window, block_rows=128), matrix, range(0, 8000, 20)) >= 0.9
+    windows = index.windows_for(10, trial_queries=50)
+    assert windows[8] < largest_share * len(matrix)
+    for curves in {8, index.cheapest(windows)}:
+        found = index.search(10, windows[curves], curves, block_rows=128)
+        assert recall(found, matrix, range(0, 8000, 20)) >= 0.9
+
+
+def test_a_further_curve_is_used_only_if_it_saves_more_than_its_copy_costs(spark):
+    rows = vectors(spark, ((number, [number + 1.0]) for number in range(20_000)))
+    small_gain, large_gain = {3: 5000, 4: 4500, 5: 4000}, {3: 5000, 4: 1000, 5: 900}
+    many_queries = CurveIndex(rows, rows, curves=5)
+    assert (many_queries.cheapest(small_gain), many_queries.cheapest(large_gain)) == (3, 4)
+    assert CurveIndex(rows, rows.where("vec_id = 0"), curves=5).cheapest(large_gain) == 3
 
 
 def test_a_very_common_vector_is_answered_with_its_smallest_ids(spark):
