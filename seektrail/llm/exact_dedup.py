@@ -16,16 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.llm.frames import doc_id, store, text_bytes, whole_row
+from seektrail.llm.frames import doc_id, shuffle_partitions, store, text_bytes, whole_row
 from seektrail.llm.texts import Texts, chain
 from seektrail.operators.combine import lookup
-from seektrail.workspace import scratch_dir
 
 MAX_FILTER_BYTES = 1 << 26
 
 # A filter of this size suspects one unique row in 1,700.
 _BYTES_PER_ROW = 2
 _PROBES = 8
+_KEY_BYTES = 8
 _BUILDERS = 16
 _STRIPE_BYTES = 1 << 20
 
@@ -37,8 +37,9 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     texts the row with the largest ``doc_id`` is kept. A null id is the smallest, and of rows that
     tie exactly one is kept. Other columns are ignored, and no rows give no rows.
 
-    A filter takes two bytes per row. If that exceeds `max_filter_bytes`, the rows are divided by
-    hash into slices, each with a filter of its own, so no broadcast exceeds that size.
+    The filter takes two bytes per row, and no more than `max_filter_bytes` are broadcast. A larger
+    one is partitioned over tasks, and only the hashes that it suspects enter the broadcast filter.
+    Should those alone overfill it, more unique rows are shuffled; the result is always the same.
     """
     hashes = store(docs.select(doc_id(), _text_digests().all().alias("sha256")))
     stored = _Digests(F.col("sha256"), lambda digests: digests)
@@ -88,25 +89,9 @@ def _text_digests(name: str = "text") -> _Digests:
 def _mark(rows: DataFrame, digests: _Digests, hashes: DataFrame, max_bytes: int) -> DataFrame:
     """Judge `rows`, for which the first pass has stored the `hashes`."""
     size = _BYTES_PER_ROW * max(hashes.count(), 1)
-    slices = math.ceil(size / max_bytes)
-    if slices == 1:
-        return _mark_slice(rows, digests, _repeated_bits(hashes, size))
-
-    def in_slices(table: DataFrame, digest: Column, name: str) -> list[DataFrame]:
-        numbered = table.withColumn("slice", F.pmod(F.hash(digest), slices))
-        stored = store(numbered, f"{folder}/{name}", "slice")
-        return [stored.where(F.col("slice") == number).drop("slice") for number in range(slices)]
-
-    folder = scratch_dir(rows.sparkSession, "copies")
-    sliced_hashes = in_slices(hashes, F.col("sha256"), "hashes")
-    for number, own in enumerate(in_slices(rows, digests.all(), "rows")):
-        repeated_bits = _repeated_bits(sliced_hashes[number], size // slices)
-        store(_mark_slice(own, digests, repeated_bits), f"{folder}/marked/{number}")
-    return rows.sparkSession.read.parquet(f"{folder}/marked/*")
-
-
-def _mark_slice(rows: DataFrame, digests: _Digests, repeated_bits: np.ndarray) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(repeated_bits)
+    if size > max_bytes:
+        hashes, size = _suspected_hashes(hashes, size, max_bytes), max_bytes
+    shared = rows.sparkSession.sparkContext.broadcast(_repeated_bits(hashes, size))
 
     def may_repeat(hashes: pa.Array) -> np.ndarray:
         return _are_set(shared.value, _probes(hashes, len(shared.value))).all(axis=1)
@@ -126,6 +111,33 @@ def _mark_slice(rows: DataFrame, digests: _Digests, repeated_bits: np.ndarray) -
     return unique.unionByName(judged)
 
 
+def _suspected_hashes(hashes: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    """Two copies of each hash that a partitioned filter of `size` bytes has seen before.
+
+    Only the leading bytes of a hash travel to its part, at most twice from a batch.
+    """
+    parts = max(math.ceil(size / max_bytes), shuffle_partitions(hashes.sparkSession))
+    part_size = math.ceil(size / parts)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, repeated = _first_places(batch["sha256"])
+            yield batch.take(np.append(firsts, firsts[repeated]))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(part_size, np.uint8)
+        for batch in batches:
+            firsts, repeated = _first_places(batch["sha256"])
+            bits = _probes(batch["sha256"].take(firsts), part_size)
+            repeated |= _are_set(seen, bits).all(axis=1)
+            _set(seen, bits)
+            yield batch.take(np.repeat(firsts[repeated], 2))
+
+    keys = hashes.select(F.substring("sha256", 1, _KEY_BYTES).alias("sha256"))
+    dealt = keys.mapInArrow(thin, keys.schema).repartition(parts, "sha256")
+    return store(dealt.mapInArrow(sift, keys.schema))
+
+
 def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
     """The bits of a filter of `size` bytes that the hashes set more than once."""
 
@@ -155,9 +167,18 @@ def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
     return repeated
 
 
+def _keys(digests: pa.Array) -> np.ndarray:
+    return Texts.of(pc.binary_slice(digests, 0, _KEY_BYTES)).data.view("<u8")
+
+
+def _first_places(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, and whether it occurs again."""
+    _, firsts, counts = np.unique(_keys(digests), return_index=True, return_counts=True)
+    return firsts, counts > 1
+
+
 def _probes(digests: pa.Array, size: int) -> np.ndarray:
-    leading = Texts.of(digests).data.view("<u8")[::4]
-    hashes = chain(leading[:, None], np.arange(_PROBES, dtype=np.uint64))
+    hashes = chain(_keys(digests)[:, None], np.arange(_PROBES, dtype=np.uint64))
     return (hashes % np.uint64(8 * size)).astype(np.int64)
 
 

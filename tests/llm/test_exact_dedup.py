@@ -34,21 +34,23 @@ def brute_force(rows):
             yield doc_id, ids[0], len(ids), place == 0, digest
 
 
-@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 400])
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 400, 40])
 def test_marks_equal_brute_force_with_one_filter_or_several(spark, max_filter_bytes):
     marked = mark_exact_copies(documents(spark, ROWS), max_filter_bytes)
     assert_same_rows(marked, brute_force(ROWS))
 
 
-def test_dropping_keeps_one_row_of_each_text_with_all_its_columns(spark):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 400])
+def test_dropping_keeps_one_row_of_each_text_with_all_its_columns(spark, max_filter_bytes):
     docs = documents(spark, ROWS)
-    kept = drop_exact_copies(docs)
+    kept = drop_exact_copies(docs, max_filter_bytes)
     assert kept.dtypes == docs.dtypes
     expected = [(row[0], "extra") for row in brute_force(ROWS) if row[3]]
     assert_same_rows(kept.select("doc_id", "kept"), expected)
 
 
-def test_unique_rows_are_not_shuffled(spark, monkeypatch):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 4000])
+def test_unique_rows_are_not_shuffled(spark, monkeypatch, max_filter_bytes):
     shuffled, lookup = [], exact_dedup.lookup
 
     def counting_lookup(rows, *arguments):
@@ -56,7 +58,8 @@ def test_unique_rows_are_not_shuffled(spark, monkeypatch):
         return lookup(rows, *arguments)
 
     monkeypatch.setattr(exact_dedup, "lookup", counting_lookup)
-    mark_exact_copies(documents(spark, [(n, f"text {n % 19_990}") for n in range(20_000)]))
+    docs = documents(spark, [(n, f"text {n % 19_990}") for n in range(20_000)])
+    mark_exact_copies(docs, max_filter_bytes)
     assert 20 <= shuffled[0] <= 40
 
 
