@@ -6,9 +6,9 @@ and exchange at most two rows per slice between them. A task therefore sees one
 that key's slice summaries, whose number depends on the time covered and not on the traffic.
 The results equal those of the plain window.
 
-A stuck clock or a storm of resent records can crowd even one slice. Setting
-``spark.seektrail.sliceRows`` cuts such slices into parts of about that many rows, at the price of
-one more pass over the input.
+A stuck clock or a storm of resent records can crowd even one slice. Such slices are cut into parts
+of about ``spark.seektrail.sliceRows`` rows, at the price of one more pass over the keys. By default
+that pass is made whenever the input is more than one task should sort; 0 switches it off.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from seektrail.functions.clock import MINUTE_MS
 from seektrail.operators.combine import stack
+from seektrail.sources.files import input_bytes
 
 SLICE_SETTING = "spark.seektrail.sliceMs"
 SLICE_ROWS_SETTING = "spark.seektrail.sliceRows"
@@ -27,6 +28,8 @@ SLICE = "_slice"
 
 # Bounds what is broadcast. Fewer cuts give larger slices, but never another result.
 _MAX_CUTS = 2**15 - 1
+_DEFAULT_SLICE_ROWS = 5_000_000
+_ONE_TASK_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,15 @@ def in_slices(
 ) -> DataFrame:
     """Add the column `SLICE`, whose values cut each key's rows into stretches of the `order`."""
     sliced = rows.withColumn(SLICE, time_slice(rows) if slices is None else slices)
-    target = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-    return _cut_crowded(sliced, keys, order, int(target)) if target else sliced
+    target = _slice_rows(rows)
+    return _cut_crowded(sliced, keys, order, target) if target else sliced
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    """The size to which crowded slices are cut, or 0 if they are left whole."""
+    if setting := rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None):
+        return int(setting)
+    return _DEFAULT_SLICE_ROWS if input_bytes(rows) > _ONE_TASK_BYTES else 0
 
 
 def _cut_crowded(

@@ -78,6 +78,14 @@ def with_feed(table: DataFrame) -> DataFrame:
     return table.withColumn("feed", F.col("_metadata.file_path"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind `rows`, as far as Spark knows it without running a job."""
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(at).computeStats().sizeInBytes() for at in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

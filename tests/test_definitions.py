@@ -7,8 +7,9 @@ import pytest
 
 from seektrail.analysis import challenges, data_quality, navigation, searches, studies, users
 from seektrail.definitions import definition
+from seektrail.operators.ordered import SLICE_ROWS_SETTING, SLICE_SETTING
 from seektrail.plans import cleanup, evidence, history, ingestion, metrics, stores
-from seektrail.session import concurrently
+from seektrail.session import concurrently, session_settings
 from tests.compare import assert_matches_sql
 
 JOBS = [
@@ -90,3 +91,23 @@ def test_job_matches_its_definition(spark, small_dir, messy_dir, capsys, job):
 
     concurrently(spark, [partial(check, small_dir), partial(check, messy_dir)])
     assert not re.search("Python|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_cutting_crowded_slices_changes_no_result(spark, messy_dir):
+    def check(job) -> None:
+        assert_matches_sql(job(spark, messy_dir), messy_dir, definition(job.__name__))
+
+    ordered_jobs = [
+        challenges.challenge_metrics,
+        cleanup.expiring_dedup,
+        data_quality.arrival_delay_report,
+        history.all_metrics,
+        metrics.writing_time,
+        searches.query_outcomes,
+        stores.metric_lookup_asof,
+        users.active_reading_time,
+        users.bookmark_context,
+        users.typing_bursts,
+    ]
+    with session_settings(spark, {SLICE_SETTING: str(2**62), SLICE_ROWS_SETTING: "3"}):
+        concurrently(spark, [partial(check, job) for job in ordered_jobs])

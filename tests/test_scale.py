@@ -84,6 +84,27 @@ def test_a_hot_user_is_spread_over_the_tasks_even_with_a_stuck_clock(spark, skew
     assert share_by_rows < 0.3 < share_by_time
 
 
+def test_crowded_slices_of_a_large_table_are_cut_by_default(spark, skewed, monkeypatch):
+    stuck = workspace.materialize(skewed.withColumn("at_ms", F.col("at_ms") * 0))
+
+    def largest_slice() -> int:
+        sizes = ordered.in_slices(stuck, ["user_id"]).groupBy("user_id", ordered.SLICE).count()
+        return sizes.agg(F.max("count")).first()[0]
+
+    monkeypatch.setattr(ordered, "_DEFAULT_SLICE_ROWS", 200)
+    assert largest_slice() == 18_000
+    monkeypatch.setattr(ordered, "_ONE_TASK_BYTES", 10_000)
+    assert largest_slice() < 2000
+    with session_settings(spark, {ordered.SLICE_ROWS_SETTING: "0"}):
+        assert largest_slice() == 18_000
+
+
+def test_the_input_size_adds_up_tables_and_skips_those_of_unknown_size(spark, skewed):
+    table = workspace.materialize(skewed)
+    joined = table.join(table.union(files.no_rows(spark, table.schema)), "user_id")
+    assert files.input_bytes(joined) == 2 * files.input_bytes(table) > 0
+
+
 def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, skewed, capsys):
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
