@@ -14,9 +14,11 @@ from tests.builders import (
     event,
     leave,
     mark,
+    message,
     press,
     query,
     write_archive,
+    write_log,
     write_requests,
 )
 from tests.compare import assert_same_rows, tuples
@@ -173,6 +175,43 @@ def test_a_page_can_be_kept_without_a_visitor_and_an_even_median_is_a_mean(spark
     assert_same_rows(engagement, [(A, 3, 0, 2, 5.0, 2.5), (B, 0, 1, 0, 0.0, None)])
 
 
+def test_a_user_without_a_study_counts_only_in_the_overall_summary(spark, tmp_path):
+    visited = {("u", "s"): [A], ("v", "s"): [A, B, C], ("w", "t"): [A, B], ("x", None): [A, B, C]}
+    records = [
+        enter(user, 0, url, study_id=study)
+        for (user, study), urls in visited.items()
+        for url in urls
+    ]
+    records.append(event("no value", 0, study_id="s"))
+    assert_same_rows(
+        studies.study_metric_summary(spark, write_archive(tmp_path, records)),
+        [
+            ("study", "s", "totalcover", 2, 2.0, 2**0.5, 1.0, 2.0, 3.0),
+            ("study", "t", "totalcover", 1, 2.0, None, 2.0, 2.0, 2.0),
+            ("all", "", "totalcover", 4, 2.25, (11 / 12) ** 0.5, 1.0, 2.5, 3.0),
+        ],
+    )
+
+
+def test_the_audit_ignores_copies_rejects_and_the_partitions_of_unkeyed_messages(spark, tmp_path):
+    def sent(offset: int, key: str | None, user: str, study: str | None = "s", partition: int = 0):
+        visit = {"url": A, "state": "PageEnter", "localTimeStamp": T0}
+        payload = {"userId": user, "studyId": study, **visit}
+        return message("visits", offset, {"payload": payload}, key, msg_partition=partition)
+
+    messages = [
+        *(sent(1, "sound", "sound"), sent(2, None, "sound", None, partition=1)),
+        message("visits", 3, "not JSON", "sound", msg_partition=2),
+        *(sent(4, "renamed", "other"), sent(4, "renamed", "other"), sent(5, "renamed", "Renamed")),
+        *(sent(6, "moved", "moved"), sent(6, "moved", "moved", partition=1)),
+        *(sent(7, "twice", "twice"), sent(8, None, "twice", "t")),
+    ]
+    assert_same_rows(
+        data_quality.identity_audit(spark, write_log(tmp_path, messages)),
+        [("renamed", 2, 2, 1, 1), ("moved", 2, 0, 2, 1), ("twice", 2, 0, 1, 2)],
+    )
+
+
 def test_a_snapshot_answers_lookups_without_the_archive(spark, tmp_path):
     snapshot_dir = str(tmp_path / "snapshot")
     stores.metric_snapshot(spark, write_archive(tmp_path / "old", [enter("u", 0, A)]), snapshot_dir)
