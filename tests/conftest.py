@@ -16,7 +16,8 @@ def spark():
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
