@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow.fs import FileSystem
@@ -32,6 +32,11 @@ def create_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     file_system, folder = _locate(folder_uri)
     file_system.create_dir(folder)
     attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as sink:
-        yield sink
+    try:
+        with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as sink:
+            yield sink
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(attempt)
+        raise
     file_system.move(attempt, f"{folder}/{name}")
