@@ -37,6 +37,11 @@ def whole_ms_between(start: str, end: str) -> Column:
     return F.expr(f"IF({start} IS NULL OR {end} IS NULL, NULL, coalesce({exact}, {limit}))")
 
 
+def saturated(whole: Column) -> Column:
+    """A whole number of any size as a long that stops at its limits."""
+    return F.greatest(F.least(whole, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("bigint")
+
+
 def utc_date(instant_ms: Column) -> Column:
     """The UTC calendar date of the instant."""
     return F.date_from_unix_date(F.floor(instant_ms / DAY_MS).cast("int"))

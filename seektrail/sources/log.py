@@ -106,6 +106,17 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("status != 'ok'").selectExpr(*RAW_COLUMNS, "status")
 
 
+def without_valid_bytes(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in which only the invalid ones keep their ``msg_value``."""
+    return decoded.withColumn("msg_value", F.expr("IF(status = 'ok', NULL, msg_value)"))
+
+
+def in_arrival_order(decoded: DataFrame) -> DataFrame:
+    """Add the ``at_ms`` and ``origin`` by which messages take effect as they arrived."""
+    origin = F.struct("msg_ts", *POSITION)
+    return decoded.withColumns({"at_ms": F.unix_millis("msg_ts"), "origin": origin})
+
+
 def require_valid(decoded: DataFrame) -> DataFrame:
     """Pass decoded messages through, failing the job with the position of an invalid one."""
     complaint = F.format_string(

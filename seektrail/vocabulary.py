@@ -36,6 +36,9 @@ TOTALS = (TOTAL_COVER, RELEVANT_BOOKMARKS, WRITING_TIME, TOTAL_PAGE_STAY)
 RUNNING_METRICS = (*TOTALS, PRECISION)
 METRICS = (*RUNNING_METRICS, PAGE_STAY, IF_QUOTES, FIRST_QUERY_TIME, CHALLENGE_STARTED)
 
+# Totals that never fall until they are forgotten.
+GROWING_TOTALS = (TOTAL_COVER, WRITING_TIME, TOTAL_PAGE_STAY)
+
 # Metrics that are kept in milliseconds and published in seconds.
 DURATIONS = (WRITING_TIME, PAGE_STAY, TOTAL_PAGE_STAY, FIRST_QUERY_TIME)
 
