@@ -1,8 +1,8 @@
 """Exact medians that never gather a group's values in one task, as ``median`` does."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seektrail.operators.combine import lookup
@@ -11,8 +11,14 @@ from seektrail.operators.combine import lookup
 _BUCKETS_PER_UNIT = 1024
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Per key, the median of a column without nulls: the mean of the middle two for even counts.
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    name: str,
+    middle: Callable[[str], Column] = F.avg,
+) -> DataFrame:
+    """Per key, the median of a column without nulls; `middle` combines the two of an even count.
 
     A histogram on a logarithmic scale finds the buckets that hold the middle, and only the
     distinct values in those are ranked.
@@ -36,5 +42,5 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, name: str)
         .withColumn("through", through)
         .where("high > through - count AND low <= through")
         .groupBy(*keys)
-        .agg(F.avg("value").alias(name))
+        .agg(middle("value").alias(name))
     )
