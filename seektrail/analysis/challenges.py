@@ -15,20 +15,21 @@ from seektrail.vocabulary import APP_EVENTS, KEYSTROKES, QUERIES
 from seektrail.workspace import materialize
 
 
-def by_attempt(activity: DataFrame) -> DataFrame:
+def by_attempt(activity: DataFrame, all_events: bool = False) -> DataFrame:
     """The starts and the records that attempts own, with the attempt in the place of the user.
 
     ``user_id`` becomes a struct of ``user_id`` and ``start_ms``, so every per-user operator
-    computes its metric per attempt.
+    computes its metric per attempt. No metric needs the application events that start nothing, so
+    they are left out unless `all_events` is set.
     """
-    starts = markers.challenge_starts(activity)
-    records = activity.where(F.col("source") != APP_EVENTS).union(starts)
+    is_start = markers.is_challenge_start()
+    records = activity if all_events else activity.where((F.col("source") != APP_EVENTS) | is_start)
     needed = ("source", "url", "ts_ms", "visit_state", "bookmark_action", "relevant", "user_made")
-    start = F.when(F.col("source") == APP_EVENTS, F.col("at_ms"))
+    start = F.when(is_start, F.col("at_ms"))
     owned = running(
         records.select("user_id", *ORDER, *needed, F.isnull(start).alias("follows")),
         ["user_id"],
-        {"start_ms": Fold(F.max, start)},
+        {"start_ms": Fold(F.max, F.expr("IF(follows, NULL, at_ms)"))},
         order=("at_ms", "follows", "origin"),
     ).where("start_ms IS NOT NULL")
     return materialize(owned.selectExpr("struct(user_id, start_ms) AS user_id", *ORDER, *needed))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.functions.text import has_quote
@@ -15,8 +15,13 @@ def quote_flags(activity: DataFrame) -> DataFrame:
     return queries.withColumn("quoted", has_quote(F.col("query_text")).cast("double"))
 
 
+def is_challenge_start(event_types: Sequence[str] = CHALLENGE_START_EVENTS) -> Column:
+    """Whether a record is an event that starts a challenge."""
+    return (F.col("source") == APP_EVENTS) & F.col("event_type").isin(*event_types)
+
+
 def challenge_starts(
     activity: DataFrame, event_types: Sequence[str] = CHALLENGE_START_EVENTS
 ) -> DataFrame:
     """Every event that starts a challenge, repeats included."""
-    return activity.where((F.col("source") == APP_EVENTS) & F.col("event_type").isin(*event_types))
+    return activity.where(is_challenge_start(event_types))
