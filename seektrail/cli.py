@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.catalog import jobs
-from seektrail.functions.clock import Expiry
+from seektrail.functions.clock import BEGINNING_MS, END_MS, Expiry
 from seektrail.operators.quirks import Quirks
 from seektrail.plans.incremental import apply_load
+from seektrail.plans.stores import user_windows
 from seektrail.session import build_session
 from seektrail.sources.activity_messages import DEFAULT_TOPICS
 from seektrail.streaming import active_users, event_time, landing, published, sessions, user_tables
@@ -86,7 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--store", choices=_STORES, help="show this store instead of the values")
     state.add_argument("--user", help="only this user's rows")
 
-    for with_result in (run, load, state):
+    windows = command("windows", _windows)
+    windows.add_argument("windows_dir", help="output folder of the job user_window_table")
+    windows.add_argument("user")
+    windows.add_argument("--from-ms", type=int, default=BEGINNING_MS, help="first start wanted")
+    windows.add_argument("--to-ms", type=int, default=END_MS, help="last start wanted")
+
+    for with_result in (run, load, state, windows):
         with_result.add_argument("--save", help="write the result to this new Parquet table")
         with_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
     return parser
@@ -210,6 +217,13 @@ def _state(options: argparse.Namespace) -> None:
     _deliver(rows, options)
 
 
+def _windows(options: argparse.Namespace) -> None:
+    """Read one user's new pages per minute from the stored window table."""
+    table = user_windows(build_session(options.master), options.windows_dir)
+    windows = table.between(options.user, options.from_ms, options.to_ms)
+    _deliver(windows.orderBy("window_start_ms"), options)
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)

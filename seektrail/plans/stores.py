@@ -11,6 +11,7 @@ from seektrail.operators.ranges import points_in_ranges
 from seektrail.plans.metrics import cover_per_minute
 from seektrail.sources.archive import read_activity, read_requests
 from seektrail.sources.files import write_table
+from seektrail.sources.window_table import WindowTable
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
@@ -221,14 +222,37 @@ def metric_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.as_metrics(answers).select(*_REQUEST, "metric_value", "updated_ms")
 
 
-def user_window_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for a user's per-minute page counts with the windows in its range."""
+def user_window_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the per-minute page counts in buckets by user, for requests about single users."""
+    table = user_windows(spark, output_dir or scratch_dir(spark, "windows"))
+    return table.write(cover_per_minute(spark, data_dir), buckets)
+
+
+def user_windows(spark: SparkSession, windows_dir: str) -> WindowTable:
+    """The table in the folder that `user_window_table` wrote to."""
+    return WindowTable(spark, f"{windows_dir}/user_windows")
+
+
+def user_window_range(
+    spark: SparkSession, data_dir: str, windows_dir: str | None = None
+) -> DataFrame:
+    """Answer each request for a user's per-minute page counts with the windows in its range.
+
+    Only the requested users' buckets are read from the folder that `user_window_table` wrote to.
+    Without such a folder, the table is stored first.
+    """
+    if not windows_dir:
+        windows_dir = scratch_dir(spark, "windows")
+        user_window_table(spark, data_dir, windows_dir)
     requests = (
         read_requests(spark, data_dir)
         .where(F.col("store_name") == WINDOW_STORE)
+        .where("lookup_key IS NOT NULL AND from_ms <= to_ms")
         .selectExpr("request_id", "lookup_key AS user_id", "from_ms", "to_ms")
     )
-    windows = cover_per_minute(spark, data_dir)
+    windows = user_windows(spark, windows_dir).of_users(requests)
     label = F.concat_ws("@", "user_id", "window_start_ms").alias("window_label")
     answers = points_in_ranges(requests, windows, ["user_id"], "window_start_ms")
     return answers.select("request_id", "window_start_ms", label, "new_pages")
