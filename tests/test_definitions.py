@@ -5,10 +5,27 @@ from functools import partial
 
 import pytest
 
-from seektrail.analysis import challenges, data_quality, navigation, searches, studies, users
+from seektrail.analysis import (
+    challenges,
+    data_quality,
+    navigation,
+    progress,
+    searches,
+    studies,
+    users,
+)
 from seektrail.definitions import definition
 from seektrail.operators.ordered import SLICE_ROWS_SETTING, SLICE_SETTING
-from seektrail.plans import cleanup, evidence, history, ingestion, metrics, stores
+from seektrail.plans import (
+    cleanup,
+    corrections,
+    evidence,
+    history,
+    ingestion,
+    metrics,
+    stores,
+    timeline,
+)
 from seektrail.session import concurrently, session_settings
 from tests.compare import assert_matches_sql
 
@@ -18,6 +35,9 @@ JOBS = [
     cleanup.expiring_dedup,
     cleanup.merged_metrics,
     cleanup.metric_last_update,
+    corrections.reconcile_live_metrics,
+    corrections.stitch_restarted_totals,
+    corrections.stitched_total_history,
     data_quality.arrival_delay_report,
     data_quality.identity_audit,
     evidence.active_bookmarks,
@@ -61,6 +81,8 @@ JOBS = [
     navigation.page_engagement,
     navigation.page_transitions,
     navigation.steps_to_relevant_page,
+    progress.challenge_progress_curves,
+    progress.frequent_action_sequences,
     searches.frequent_query_terms,
     searches.query_outcomes,
     searches.query_page_clusters,
@@ -71,10 +93,13 @@ JOBS = [
     stores.metric_lookup_asof,
     stores.metric_snapshot,
     stores.user_window_range,
+    stores.user_window_table,
     stores.window_range,
     studies.bookmark_recall,
     studies.study_leaderboard,
     studies.study_metric_summary,
+    timeline.aligned_activity_timeline,
+    timeline.client_clock_offsets,
     users.active_reading_time,
     users.bookmark_context,
     users.typing_bursts,
@@ -103,6 +128,7 @@ def test_cutting_crowded_slices_changes_no_result(spark, messy_dir):
         data_quality.arrival_delay_report,
         history.all_metrics,
         metrics.writing_time,
+        progress.frequent_action_sequences,
         searches.query_outcomes,
         stores.metric_lookup_asof,
         users.active_reading_time,
