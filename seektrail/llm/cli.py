@@ -13,14 +13,17 @@ _JOBS = {
     for job in (
         jobs.archived_pages,
         jobs.exact_copies,
+        jobs.filter_orders,
         jobs.near_copies,
         jobs.nearest_vectors,
         jobs.packed_pieces,
         jobs.quality_scores,
         jobs.repeated_passages,
+        jobs.shuffled_shards,
         jobs.source_mix,
         jobs.token_stream,
         jobs.toxicity_scores,
+        jobs.vector_clusters,
     )
 }
 

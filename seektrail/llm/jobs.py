@@ -7,12 +7,16 @@ digests in place of bulky outputs such as texts and token ids; call the operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seektrail.llm.clustering import cluster_vectors
 from seektrail.llm.exact_dedup import mark_exact_copies
+from seektrail.llm.filter_audit import audit_filters, basic_filters
+from seektrail.llm.frames import text_bytes
 from seektrail.llm.mixing import Mixture, cycling_weights
 from seektrail.llm.near_dedup import Similarity, mark_near_copies
 from seektrail.llm.neighbours import nearest_neighbours
 from seektrail.llm.packing import encode_pieces, pack_pieces
 from seektrail.llm.quality import KEEP_THRESHOLD, fit_quality, score_quality
+from seektrail.llm.sharding import read_shards, write_shards
 from seektrail.llm.substring_dedup import remove_repeats
 from seektrail.llm.token_files import read_token_files, write_token_files
 from seektrail.llm.tokens import TOKEN, tokenizer_file
@@ -124,3 +128,35 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, directly or in a chain."""
     return mark_near_copies(read(spark, data_dir, "documents"), Similarity(3, 85))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what five filters remove from each source, in each of their 120 orders."""
+    labels = read(spark, data_dir, "labels")
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(read(spark, data_dir, "documents"), basic_filters(), "E", marks)
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 16 shards of equally many rows, and describe each as read back."""
+    path = scratch_dir(spark, "shards")
+    write_shards(read(spark, data_dir, "documents"), path, shards=16)
+    text = text_bytes("document.text")
+    return read_shards(spark, path).select(
+        "document.doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of 64 dimensions around eight centroids, and place each vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    clustering = cluster_vectors(vectors, clusters=8, dimensions=64, iterations=10, seed=3)
+    return clustering.assignments.join(clustering.clusters(), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row id variant size label weight score kept keep_id rank slice text_sha256 before range draw "
-    "start length ids offset shard target taken node digest sketch set address header a.b"
+    "start length ids offset shard target taken node digest sketch set address header a.b "
+    "part mask first labels input place base slot row_number document point lot cluster distance"
 ).split()
 
 ODD_ROWS = [

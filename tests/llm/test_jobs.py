@@ -30,6 +30,12 @@ COLUMNS = {
     jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
     jobs.nearest_vectors: "query_id rank vec_id score",
     jobs.near_copies: "doc_id n_shingles component_id kept",
+    jobs.filter_orders: (
+        "part filter_order step kept removed redundant unique_fails good_lost toxic_lost shapley"
+        " filter"
+    ),
+    jobs.shuffled_shards: "doc_id size text_crc32 law shard slot grown_shard",
+    jobs.vector_clusters: "vec_id cluster distance cluster_inertia inertia centroid_sha256",
     corpus_pipeline.run: "doc_id start length ids_crc32 doc_tokens ids sequence_id offset",
 }
 

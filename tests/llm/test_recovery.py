@@ -21,6 +21,8 @@ from tests.compare import assert_same_rows, tuples
         jobs.repeated_passages,
         jobs.nearest_vectors,
         jobs.near_copies,
+        jobs.filter_orders,
+        jobs.vector_clusters,
     ],
 )
 def test_a_job_survives_losing_each_first_attempt(spark, small_dir, tmp_path, monkeypatch, job):
