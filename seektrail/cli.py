@@ -8,7 +8,6 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seektrail.catalog import jobs
 from seektrail.functions.clock import BEGINNING_MS, END_MS, Expiry
@@ -17,11 +16,18 @@ from seektrail.plans.incremental import apply_load
 from seektrail.plans.stores import user_windows
 from seektrail.session import build_session
 from seektrail.sources.activity_messages import DEFAULT_TOPICS
-from seektrail.streaming import active_users, event_time, landing, published, sessions, user_tables
-from seektrail.streaming.job import StreamJob
-from seektrail.streaming.live_metrics import MetricsJob, current_values
-from seektrail.streaming.state import read_state
-from seektrail.streaming.trackers import STORES
+from seektrail.streaming import (
+    active_users,
+    alerts,
+    event_time,
+    landing,
+    published,
+    sessions,
+    user_tables,
+)
+from seektrail.streaming.job import LogJob, StreamJob
+from seektrail.streaming.live_metrics import MetricsJob
+from seektrail.streaming.live_state import STORE_NAMES, LiveState
 from seektrail.vocabulary import METRICS, SOURCES
 
 _logger = logging.getLogger(__name__)
@@ -36,8 +42,8 @@ _STREAMS = {
     "metric-expiry": published.MetricExpiryJob,
     "metric-table": published.MetricTableJob,
     "sessions": sessions.SessionsJob,
+    "stalled-challenges": alerts.StalledChallengesJob,
 }
-_STORES = {store.name: store for store in STORES}
 _QUIRKS = {
     "first_gap_in_ms": "count a total's first typing gap in milliseconds",
     "user_id_as_study": "use the user id as the study unless a visit or event comes first",
@@ -84,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     state = command("state", _state)
     state.add_argument("state_dir")
-    state.add_argument("--store", choices=_STORES, help="show this store instead of the values")
+    state.add_argument("--store", choices=STORE_NAMES, help="show this store instead of the values")
     state.add_argument("--user", help="only this user's rows")
 
     windows = command("windows", _windows)
@@ -104,6 +110,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("output_dir")
     parser.add_argument("--state-dir", help="by default 'state' in the output folder")
     parser.add_argument("--batch-size", type=int, help="most files or offsets per micro-batch")
+    parser.add_argument("--wall-clock", action="store_true", help="run timers when nothing arrives")
     how_long = parser.add_mutually_exclusive_group()
     how_long.add_argument("--interval", default="10 seconds", help="time between micro-batches")
     how_long.add_argument("--once", action="store_true", help="stop when the input is caught up")
@@ -118,7 +125,6 @@ def _add_metric_options(parser: argparse.ArgumentParser) -> None:
         )
     parser.add_argument("--brokers", help="also publish to kafka://host:port")
     parser.add_argument("--strict", action="store_true", help="fail on an invalid message")
-    parser.add_argument("--wall-clock", action="store_true", help="tick even when nothing arrives")
     parser.add_argument("--expire", action="store_true", help="forget idle totals and old keys")
     parser.add_argument("--max-age-ms", type=int, default=Expiry.max_age_ms)
     parser.add_argument("--sweep-period-ms", type=int, default=Expiry.period_ms)
@@ -180,8 +186,12 @@ def _live(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run one of the other streaming jobs, until interrupted."""
     locations = (options.source, options.output_dir, options.state_dir)
-    spark = build_session(options.master)
-    _keep_running(_STREAMS[options.job](spark, *locations, batch_size=options.batch_size), options)
+    job_type, settings = _STREAMS[options.job], {"batch_size": options.batch_size}
+    if issubclass(job_type, LogJob):
+        settings["wall_clock"] = options.wall_clock
+    elif options.wall_clock:
+        raise SystemExit(f"{options.job} has no timers that could follow the server's clock")
+    _keep_running(job_type(build_session(options.master), *locations, **settings), options)
 
 
 def _keep_running(job: StreamJob, options: argparse.Namespace) -> None:
@@ -207,14 +217,11 @@ def _follow(job: StreamJob, interval: str) -> None:
 
 def _state(options: argparse.Namespace) -> None:
     """Read current values, or another store, from the live job's state."""
-    spark = build_session(options.master)
+    state = LiveState(build_session(options.master), options.state_dir)
     if options.store:
-        rows = read_state(spark, options.state_dir, _STORES[options.store])
+        _deliver(state.store(options.store, options.user), options)
     else:
-        rows = current_values(spark, options.state_dir)
-    if options.user is not None:
-        rows = rows.where(F.col("user_id") == options.user)
-    _deliver(rows, options)
+        _deliver(state.current_values(options.user), options)
 
 
 def _windows(options: argparse.Namespace) -> None:

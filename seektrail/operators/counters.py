@@ -35,7 +35,7 @@ def overall_totals(marked: DataFrame) -> DataFrame:
 
 
 def continued(marked: DataFrame) -> DataFrame:
-    """Add to each update in `with_restarts` its ``life``, from 1, and the ``overall_value`` then."""
+    """Add to each update in `with_restarts` its ``life``, from 1, and its ``overall_value``."""
     folds = {
         "life": Fold(F.sum, F.col("begins").cast("bigint")),
         "lost": Fold(F.sum, F.col("lost")),

@@ -195,6 +195,15 @@ def spans(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
     structs ``opened`` and ``closed``, each with ``at_ms``, ``origin`` and ``ts_ms``. ``closed``
     is null for a span that is still open.
     """
+    return span_pieces(rows, keys, opens).where("opened IS NOT NULL").drop("settled")
+
+
+def span_pieces(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
+    """Like `spans`, with a row that has no ``opened`` for each closing of nothing.
+
+    A piece is ``settled`` if it follows a closing and is closed itself, so that it would be the
+    same whatever came before `rows` or comes after them. A key has at most two other pieces.
+    """
     earlier = (
         Window.partitionBy(SLICE, *keys)
         .orderBy(F.coalesce("closed", "opened"))
@@ -215,4 +224,5 @@ def spans(rows: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
     # cut, so they move to the key's null slice and are joined there.
     final_slice = F.expr(f"CASE WHEN _closings > 0 AND closed IS NOT NULL THEN {SLICE} END")
     joined = join_pieces(join_pieces(pieces).withColumn(SLICE, final_slice))
-    return joined.where("opened IS NOT NULL").drop(SLICE, "_closings")
+    settled = F.isnotnull(SLICE) | F.expr("_closings > 0 AND closed IS NOT NULL")
+    return joined.withColumn("settled", settled).drop(SLICE, "_closings")

@@ -1,9 +1,11 @@
 """The wait from opening the search page until results appear."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seektrail.functions.clock import BEGINNING_MS, END_MS, MINUTE_MS, SECOND_MS, ceil_to
+from seektrail.functions.clock import BEGINNING_MS, END_MS, MINUTE_MS, SECOND_MS, ceil_to, floor_to
 from seektrail.operators.combine import spread
 from seektrail.operators.ordered import ORDER, with_next
 from seektrail.vocabulary import PAGE_ENTER, RESULTS_MARKER, SEARCH_PAGE, VISITS
@@ -29,27 +31,39 @@ def clocks(moves: DataFrame) -> DataFrame:
     return with_next(moves, ["user_id"], "at_ms", "is_start").where("is_start")
 
 
+def tick_range(tick_ms: int = TICK_MS, max_wait_ms: int = MAX_WAIT_MS) -> tuple[Column, Column]:
+    """The first and the last tick of each of the `clocks`. It has none unless first <= last."""
+    end = F.least(F.try_add("ts_ms", F.lit(max_wait_ms)), F.least("next.at_ms", F.lit(END_MS)) - 1)
+    start = F.greatest("at_ms", "ts_ms", F.lit(BEGINNING_MS))
+    return ceil_to(start, tick_ms), floor_to(end, tick_ms)
+
+
 def ticks(
     started: DataFrame,
-    since_ms: int = BEGINNING_MS,
-    until_ms: int = END_MS,
     tick_ms: int = TICK_MS,
     max_wait_ms: int = MAX_WAIT_MS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per tick of the `clocks` from `since_ms` to just before `until_ms`.
+    """One row per tick of the `clocks`, with their columns `keep`.
 
     Ticks fall on multiples of `tick_ms`. ``at_ms`` is the tick, ``origin`` is the start's, and
     ``waited_ms`` runs from 0 to `max_wait_ms`. Stopping a clock gives no final value.
     """
-    first = ceil_to(F.greatest("at_ms", "ts_ms", F.lit(since_ms)), tick_ms)
-    last = F.least(
-        F.try_add("ts_ms", F.lit(max_wait_ms)), F.least("next.at_ms", F.lit(until_ms)) - 1
-    )
+    first, last = tick_range(tick_ms, max_wait_ms)
     ticking = spread(started.where(first <= last), "origin")
-    instants = F.explode(F.sequence(first, last, F.lit(tick_ms)))
-    return ticking.select("user_id", instants.alias("at_ms"), "origin", "ts_ms").selectExpr(
-        "user_id", *ORDER, "at_ms - ts_ms AS waited_ms"
-    )
+    return ticks_in_place(ticking, tick_ms, max_wait_ms, keep)
+
+
+def ticks_in_place(
+    ticking: DataFrame,
+    tick_ms: int = TICK_MS,
+    max_wait_ms: int = MAX_WAIT_MS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Like `ticks` without a shuffle, for clocks that are evenly spread and all have a tick."""
+    instants = F.explode(F.sequence(*tick_range(tick_ms, max_wait_ms), F.lit(tick_ms)))
+    expanded = ticking.select("user_id", instants.alias("at_ms"), "origin", "ts_ms", *keep)
+    return expanded.selectExpr("user_id", *ORDER, "at_ms - ts_ms AS waited_ms", *keep)
 
 
 def search_waits(activity: DataFrame, max_wait_ms: int = MAX_WAIT_MS) -> DataFrame:

@@ -39,6 +39,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished folder its final name, so that readers see all of its files or none."""
+    file_system, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """If `path` doesn't exist yet, note that this run creates it and may `discard` it."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -57,9 +65,16 @@ def discard(spark: SparkSession, path: str, child: str | None = None) -> None:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    whole: bool = False,
 ) -> DataFrame:
-    """Stream the files of a Parquet table, oldest first. ``feed`` names each row's file."""
+    """Stream the files of a Parquet table, oldest first. ``feed`` names each row's file.
+
+    If `whole`, each batch takes all the files that are there.
+    """
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.isFile(hadoop_path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
@@ -68,7 +83,7 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif not whole:
         reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     return with_feed(reader.parquet(path))
 
@@ -119,6 +134,15 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _as_stored(rows, path)
 
 
+def stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Replace a scratch table by `rows`, and return them as stored, in the session `spark`.
+
+    That frees a micro-batch from its query's own session, in which plans may not be adaptive.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def extend_table(rows: DataFrame, path: str) -> DataFrame:
     """Add `rows` to a table, which need not exist yet, and return all of its rows."""
     rows.write.mode("append").parquet(path)

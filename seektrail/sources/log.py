@@ -6,7 +6,7 @@ A location is either a path or ``kafka://host:port[,host:port...]``. Kafka needs
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seektrail.sources.archive import table_path
@@ -19,6 +19,7 @@ LOG_SCHEMA = (
 REJECT_SCHEMA = f"{LOG_SCHEMA}, status string"
 POSITION = ("topic", "msg_partition", "msg_offset")
 RAW_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
+ORIGIN_TYPE = "struct<arrival_us: bigint, topic: string, msg_partition: int, msg_offset: bigint>"
 
 _KAFKA_PREFIX = "kafka://"
 
@@ -72,11 +73,16 @@ def read_log(spark: SparkSession, location: str, topics: Collection[str] = ()) -
 
 
 def stream_log(
-    spark: SparkSession, location: str, topics: Collection[str] = (), batch_size: int | None = None
+    spark: SparkSession,
+    location: str,
+    topics: Collection[str] = (),
+    batch_size: int | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Like `read_log`, as a stream of at most `batch_size` files or Kafka offsets per batch.
 
-    ``feed`` names the file or the Kafka partition that each message came from.
+    If `whole`, each batch reads to the end of the log instead. ``feed`` names the file or the Kafka
+    partition that each message came from.
     """
     if is_kafka(location):
         options = kafka_options(location, topics)
@@ -84,7 +90,7 @@ def stream_log(
             options["maxOffsetsPerTrigger"] = str(batch_size)
         messages = from_kafka(spark.readStream.load(format="kafka", **options))
         return messages.withColumn("feed", F.concat_ws("/", "topic", "msg_partition"))
-    return _subscribed(stream_parquet(spark, location, LOG_SCHEMA, batch_size), topics)
+    return _subscribed(stream_parquet(spark, location, LOG_SCHEMA, batch_size, whole), topics)
 
 
 def _subscribed(log: DataFrame, topics: Collection[str]) -> DataFrame:
@@ -113,10 +119,21 @@ def without_valid_bytes(decoded: DataFrame) -> DataFrame:
 
 def in_arrival_order(decoded: DataFrame) -> DataFrame:
     """Add the ``at_ms`` and ``origin`` by which messages take effect as they arrived."""
-    origin = F.struct("msg_ts", *POSITION)
+    origin = F.struct(F.unix_micros("msg_ts").alias("arrival_us"), *POSITION)
     return decoded.withColumns({"at_ms": F.unix_millis("msg_ts"), "origin": origin})
 
 
+def arrival_ms() -> Column:
+    """When the message in ``origin`` arrived."""
+    return F.unix_millis(F.timestamp_micros("origin.arrival_us"))
+
+
+def with_record_origin(records: DataFrame) -> DataFrame:
+    """Give archived records a message's ``origin``: their table as topic, ``seq`` as offset."""
+    fields = "0L AS arrival_us, source AS topic, 0 AS msg_partition, seq AS msg_offset"
+    return records.withColumn("origin", F.expr(f"struct({fields})"))
+
+
 def require_valid(decoded: DataFrame) -> DataFrame:
     """Pass decoded messages through, failing the job with the position of an invalid one."""
     complaint = F.format_string(

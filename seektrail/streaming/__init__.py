@@ -1 +1,14 @@
-"""Restartable Structured Streaming jobs."""
+"""Structured Streaming jobs over the message log and the archive.
+
+A job that depends on order runs as two kinds of query. Its *intake* (`job`) takes all the input
+that is there, so nothing older is ever left unread, and cuts it into *steps* of time. Its *stages*
+(`stage`) take the steps in order, reduced to one row per key, and keep in Spark's state store what
+one step hands on to the next.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry their code with them, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

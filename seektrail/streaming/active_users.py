@@ -10,7 +10,7 @@ from seektrail.operators.combine import stack
 from seektrail.sources import log
 from seektrail.sources.keyed_table import KeyedTable
 from seektrail.streaming.job import ActivityJob
-from seektrail.streaming.state import MicroBatch
+from seektrail.streaming.stage import Stage, Step, TableStage
 from seektrail.vocabulary import QUERIES
 
 _WINDOW = ["window_start_ms", "study_id"]
@@ -29,39 +29,45 @@ class ActiveUsersJob(ActivityJob):
     slides: int = 5
 
     def result(self) -> DataFrame:
-        return self._table(self.spark).read()
+        return self._table().read()
 
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
+    def _rules(self) -> dict:
+        return {"windows": (self.slide_ms, self.slides)}
+
+    def _stages(self) -> list[Stage]:
+        folder = f"{self.state_dir}/windows"
+        return [_ActiveUsers(self.spark, folder, self._table(), self.slide_ms, self.slides)]
+
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/windows", _WINDOW, _SCHEMA)
+
+
+@dataclass
+class _ActiveUsers(TableStage):
+    COLUMNS = (
+        "window_start_ms bigint, study_id string, user_id string, messages bigint, queries bigint"
+    )
+
+    slide_ms: int
+    slides: int
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
         slot = floor_to(F.col("arrival_ms"), self.slide_ms).alias("slot_ms")
-        per_slot = activity.where("study_id IS NOT NULL").groupBy("study_id", "user_id", slot)
         queries = F.count_if(F.col("source") == QUERIES).alias("queries")
-        present = batch.stage("present", per_slot.agg(F.count("*").alias("messages"), queries))
-        first_ms = present.agg(F.min("slot_ms")).first()[0]
-        if first_ms is None:
-            return
-
-        sightings = present.select("study_id", "user_id", "slot_ms")
-        seen = batch.timed_table("sightings", sightings.schema, "slot_ms")
-        batch.on_commit(seen.append, sightings, batch.id)
         reach_ms = (self.slides - 1) * self.slide_ms
-        earlier = seen.read(first_ms - reach_ms, range(batch.id))
         start = F.expr(f"explode(sequence(slot_ms - {reach_ms}, slot_ms, {self.slide_ms}))")
-        sums = [F.sum(name).alias(name) for name in ("messages", "queries")]
-        is_new = (F.count("messages") == F.count("*")).cast("bigint").alias("users")
-        added = (
-            stack(present, earlier)
+        return (
+            activity.where("study_id IS NOT NULL")
+            .groupBy("study_id", "user_id", slot)
+            .agg(F.count("*").alias("messages"), queries)
             .withColumn("window_start_ms", start)
-            .groupBy(*_WINDOW, "user_id")
-            .agg(is_new, *sums)
-            .where("messages > 0")
         )
-        table = self._table(batch.spark)
-        touched = present.select(start.alias("window_start_ms"), "study_id")
-        windows = stack(added, table.read(batch.id, touched)).groupBy(*_WINDOW)
-        batch.on_commit(table.upsert, windows.agg(F.sum("users").alias("users"), *sums), batch.id)
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{self.output_dir}/windows", _WINDOW, _SCHEMA)
+    def _update(self, stream: DataFrame) -> DataFrame:
+        present = stream.where("user_id IS NOT NULL")
+        newcomers = present.select(*_WINDOW, "user_id").dropDuplicates()
+        sums = (F.sum(name).alias(name) for name in ("users", "messages", "queries"))
+        return stack(present, newcomers.withColumn("users", F.lit(1))).groupBy(*_WINDOW).agg(*sums)
 
 
 def active_users_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

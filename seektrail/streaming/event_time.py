@@ -1,24 +1,23 @@
 """The nine metrics in the order things happened, whatever the order in which they arrived."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from seektrail.functions.clock import END_MS, MINUTE_MS
-from seektrail.sources import archive, files
+from seektrail.functions.clock import BEGINNING_MS, MINUTE_MS
+from seektrail.session import concurrently
+from seektrail.sources import archive, files, log
+from seektrail.sources.keyed_table import KeyedTable
 from seektrail.sources.metric_messages import METRIC_COLUMNS
-from seektrail.streaming import backlog
-from seektrail.streaming.job import StreamJob
-from seektrail.streaming.progress import FINAL_BATCH_ID
-from seektrail.streaming.state import MicroBatch, Store
-from seektrail.streaming.trackers import Trackers
+from seektrail.sources.timed_table import TimedTable
+from seektrail.streaming.job import StagedJob
+from seektrail.streaming.live_metrics import metric_stages
+from seektrail.streaming.stage import FINAL_BATCH_ID, Stage
 from seektrail.vocabulary import SOURCES
 
-_TABLE_PROGRESS = Store("table_progress", ("source",))
 _HISTORY_SCHEMA = (
     "user_id string, metric_type string, metric_value double, study_id string, ts_ms bigint,"
     " source_table string, seq bigint"
@@ -26,7 +25,7 @@ _HISTORY_SCHEMA = (
 
 
 @dataclass(kw_only=True)
-class EventTimeJob(StreamJob):
+class EventTimeJob(StagedJob):
     """Follow the five archive tables in `source` and append to a history equal to the backfill's.
 
     A record waits until no earlier one can still arrive in time, so no published row is revised.
@@ -44,36 +43,48 @@ class EventTimeJob(StreamJob):
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of records. Repeating the last one changes nothing."""
-        batch = self._open_batch(records.sparkSession, batch_id)
-        records = batch.stage("arrived", records)
-        arrived = backlog.feeds(records, "source")
-        complete_ms = self._complete_until(batch, arrived)
-        batch.advance(None if complete_ms is None else complete_ms - self.max_delay_ms)
-
+        records = files.stage(self.spark, records, f"{self._staging_dir}/arrived")
+        size, feeds = records.agg(F.count("*"), F.count_distinct("feed")).first()
+        if not size:
+            return
+        self._refuse_if_complete(batch_id)
         records, arrival = records.drop("feed"), F.unix_millis("msg_ts")
-        late = F.col("ts_ms") < F.greatest(arrival - self.max_delay_ms, F.lit(batch.since_ms))
-        set_aside = records.where(late).drop("at_ms")
-        batch.on_commit(files.append_batch, set_aside, f"{self.output_dir}/late", batch_id)
-        self._release(batch, records.where(~late))
-
-    def _complete_until(self, batch: MicroBatch, arrived: Sequence[Row]) -> int | None:
-        """The arrival time that all five tables have reached, with nothing older left unread."""
-        schema = StructType.fromDDL("source string, newest_ms bigint")
-        reached = dict(batch.recall(_TABLE_PROGRESS, schema).collect())
-        for feed in arrived:
-            reached[feed.source] = max(feed.newest_ms, reached.get(feed.source, feed.newest_ms))
-        if arrived:
-            batch.remember(_TABLE_PROGRESS, batch.spark.createDataFrame(reached.items(), schema))
-
-        def table(source: str) -> DataFrame:
-            reader = batch.spark.read.schema(archive.table_schema(source))
-            rows = reader.parquet(archive.table_path(self.source, source))
-            return files.with_feed(rows).where(archive.USABLE)
-
-        unread_ms = self._unread.oldest_ms(batch, arrived, map(table, SOURCES))
-        if len(reached) < len(SOURCES):
-            return None
-        return min(*reached.values(), END_MS if unread_ms is None else unread_ms)
+        times = records.select("source", arrival.alias("newest_ms"))
+        reached = times.union(self._reached().read(batch_id)).groupBy("source")
+        self._reached().upsert(reached.agg(F.max("newest_ms").alias("newest_ms")), batch_id)
+        since_ms, until_ms = self._settled_before(batch_id), self._settled_before(batch_id + 1)
+
+        late = F.col("ts_ms") < F.greatest(arrival - self.max_delay_ms, F.lit(since_ms))
+        set_aside, in_time = records.where(late).drop("at_ms"), records.where(~late)
+        due, waiting = F.col("at_ms") < until_ms, self._waiting()
+        writes = [
+            partial(files.append_batch, set_aside, f"{self.output_dir}/late", batch_id),
+            partial(waiting.append, in_time.where(~due), batch_id),
+            partial(waiting.discard_before, since_ms),
+        ]
+        concurrently(self.spark, writes)
+        pending = log.with_record_origin(in_time.union(waiting.read(since_ms, range(batch_id))))
+        self._pass_on(batch_id, pending.where(due), until_ms, self._step_count(size, feeds))
+
+    def _rules(self) -> dict:
+        return {"delay": self.max_delay_ms}
+
+    def _stages(self) -> list[Stage]:
+        return metric_stages(self.spark, self.state_dir, self._append)
+
+    def _reached(self) -> KeyedTable:
+        """The newest arrival of each of the five tables."""
+        schema = "source string, newest_ms bigint"
+        return KeyedTable(self.spark, f"{self.state_dir}/reached", ["source"], schema)
+
+    def _settled_before(self, batch_id: int) -> int:
+        """The client time before which no record can be in time, given the earlier batches."""
+        reached = [row.newest_ms for row in self._reached().read(batch_id).collect()]
+        return min(reached) - self.max_delay_ms if len(reached) == len(SOURCES) else BEGINNING_MS
+
+    def _waiting(self) -> TimedTable:
+        schema = self._records().drop("feed").schema
+        return TimedTable(self.spark, f"{self.state_dir}/waiting", schema, "at_ms")
 
     def _writer(self) -> DataStreamWriter:
         return self._records().writeStream.foreachBatch(self.process_batch)
@@ -84,28 +95,20 @@ class EventTimeJob(StreamJob):
                 self.spark,
                 archive.table_path(self.source, source),
                 archive.table_schema(source),
-                self.batch_size,
+                whole=True,
             )
             for source in SOURCES
         }
         return archive.as_records(streams, "feed").where(archive.USABLE).drop("origin")
 
-    def _drain(self) -> None:
-        self.catch_up()
-        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
-        batch.advance(END_MS)
-        self._release(batch, files.no_rows(self.spark, self._records().drop("feed").schema))
-
-    def _release(self, batch: MicroBatch, records: DataFrame) -> None:
-        origin = batch.origin(F.col("source").alias("source_table"), "seq")
-        activity = batch.hold_back("waiting_records", records).withColumn("origin", origin)
-        updates = Trackers(batch, activity).updates()
-        history = updates.selectExpr(
-            *METRIC_COLUMNS, "at_ms AS ts_ms", "origin.source_table", "origin.seq"
-        )
-        folder = f"{self.output_dir}/history"
-        batch.on_commit(files.append_batch, history, folder, batch.id, "metric_type")
-        batch.commit()
+    def _last_rows(self) -> DataFrame:
+        since_ms = self._settled_before(FINAL_BATCH_ID)
+        return log.with_record_origin(self._waiting().read(since_ms, range(FINAL_BATCH_ID)))
+
+    def _append(self, updates: DataFrame, batch_id: int) -> None:
+        cause = "origin.topic AS source_table", "origin.msg_offset AS seq"
+        history = updates.selectExpr(*METRIC_COLUMNS, "at_ms AS ts_ms", *cause)
+        files.append_batch(history, f"{self.output_dir}/history", batch_id, "metric_type")
 
 
 def all_metrics_event_time_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

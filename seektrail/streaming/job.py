@@ -1,23 +1,33 @@
 """The life cycle that all streaming jobs share."""
 
+import math
 import time
+import zlib
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import KW_ONLY, dataclass, field
+from functools import partial
+from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seektrail.functions.clock import END_MS
+from seektrail.functions.clock import BEGINNING_MS, END_MS
+from seektrail.operators.combine import stack
+from seektrail.session import concurrently
 from seektrail.sources import activity_messages, files, log
-from seektrail.streaming import backlog, state
-from seektrail.streaming.progress import FINAL_BATCH_ID
-from seektrail.streaming.state import MicroBatch
+from seektrail.sources.timed_table import TimedTable
+from seektrail.streaming.stage import FINAL_BATCH_ID, Stage, Step
 from seektrail.workspace import scratch_dir
 
+# Without a batch size, a long backlog is still cut into steps, so that progress is saved.
+_STEP_ROWS = 1_000_000_000
+# Steps begin at the edges of this many equal stretches of a batch's time.
+_STRETCHES = 1 << 14
 _DELIVERED_SCHEMA = "topic string, msg_partition int, msg_offset bigint, arrival_ms bigint"
 
 
@@ -45,11 +55,9 @@ class StreamJob(ABC):
         self.state_dir = self.state_dir or f"{self.output_dir}/state"
         self._quarantine_dir = f"{self.output_dir}/quarantine"
         self._finished_marker = f"{self.state_dir}/finished"
-        self._staging_dir = scratch_dir(self.spark, "staging")
         self._finishing = False
         # Spark's own figure counts a row once for each pass over its batch.
         self._batch_rows: deque[tuple[int, int]] = deque(maxlen=100)
-        self._unread = backlog.UnreadFiles()
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Follow the input in the background until `stop` is called."""
@@ -68,7 +76,6 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Process the input that is there now, then stop."""
         self._start(availableNow=True).awaitTermination()
-        state.discard_superseded(self.spark, self.state_dir)
         return self
 
     def finish(self) -> Self:
@@ -114,53 +121,169 @@ class StreamJob(ABC):
         self.catch_up()
 
     def _start(self, **trigger) -> StreamingQuery:
-        self._unread = backlog.UnreadFiles()
         writer = self._writer().option("checkpointLocation", f"{self.state_dir}/checkpoint")
         self.query = writer.trigger(**trigger).start()
         return self.query
 
-    def _open_batch(self, spark: SparkSession, batch_id: int) -> MicroBatch:
-        if files.exists(spark, self._finished_marker):
+
+@dataclass
+class StagedJob(StreamJob):
+    """A job whose own query is only the intake: it passes its input on to `stages`, in order.
+
+    The intake takes all the input that is there, so files and partitions may come in any order. A
+    `batch_size` then says into how many steps of time that is cut: as many as batches of that size
+    would have been. `state_dir` must be on a file system that renames a folder atomically.
+    """
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._staging_dir = scratch_dir(self.spark, "staging")
+        self._ran_out = False
+        self.stages = self._stages()
+
+    def stop(self) -> None:
+        super().stop()
+        self._stop_stages()
+
+    def catch_up(self) -> Self:
+        try:
+            super().catch_up()
+        finally:
+            self._stop_stages()
+        for stage in self.stages:
+            stage.tidy()
+        return self
+
+    @abstractmethod
+    def _stages(self) -> list[Stage]:
+        """The stages that take the steps."""
+
+    def _rules(self) -> dict:
+        """The named settings that the state depends on."""
+        return {}
+
+    def _last_rows(self) -> DataFrame | None:
+        """What the intake still holds back when the input is complete."""
+        return None
+
+    def _prepare(self) -> None:
+        """Refuse state of other rules, which would give wrong figures without any sign of it."""
+        rules = self._rules()
+        marker = f"{self.state_dir}/rules-{zlib.crc32(repr(rules).encode()):08x}"
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, f"{self.state_dir}/{{checkpoint,rules-*}}"):
+                settings = " or ".join(", ".join(rules).rsplit(", ", 1)) or "rules"
+                raise ValueError(f"{self.state_dir} was built with other {settings}")
+            files.touch(self.spark, marker)
+
+    def _start(self, **trigger) -> StreamingQuery:
+        self._prepare()
+        return super()._start(**trigger)
+
+    def _refuse_if_complete(self, batch_id: int) -> None:
+        last = max(stage.last_step() for stage in self.stages)
+        if last.until_ms == END_MS and last.batch_id != batch_id:
             raise RuntimeError(f"new input for {self.state_dir}, which was declared complete")
-        return MicroBatch(spark, self.state_dir, self._staging_dir, batch_id)
+
+    def _step_count(self, rows: int, feeds: int) -> int:
+        if not self.batch_size:
+            return math.ceil(rows / _STEP_ROWS)
+        return math.ceil((rows if log.is_kafka(self.source) else feeds) / self.batch_size)
+
+    def _pass_on(self, batch_id: int, rows: DataFrame | None, until_ms: int, steps: int) -> None:
+        """Feed a batch's `rows`, if it has any, and move the clock to `until_ms`.
+
+        A replayed batch is cut alike, so each stage can skip the steps that it has had.
+        """
+        cuts = _even_cuts(rows, steps) if steps > 1 else []
+        if cuts:
+            part = F.size(F.filter(F.lit(cuts), lambda cut: cut <= F.col("at_ms")))
+            folder = f"{self._staging_dir}/steps"
+            rows = files.replace_table(rows.withColumn("_part", part), folder, "_part")
+        since_ms = min(stage.last_step() for stage in self.stages).until_ms
+        for part, end_ms in enumerate([*cuts, until_ms]):
+            step = Step(batch_id, part, since_ms, max(since_ms, end_ms), idle=rows is None)
+            self._feed(step, rows.where(F.col("_part") == part) if cuts else rows)
+            since_ms = step.until_ms
+
+    def _feed(self, step: Step, rows: DataFrame | None) -> None:
+        """Feed all stages side by side. A row from behind the clock takes effect at once."""
+        if rows is not None:
+            rows = rows.withColumn("at_ms", F.greatest("at_ms", F.lit(step.since_ms)))
+        feeds = [partial(stage.feed, step, rows) for stage in self.stages]
+        try:
+            self._ran_out = all(concurrently(self.spark, feeds)) and step.until_ms == END_MS
+        except BaseException:
+            self._stop_stages()
+            raise
+
+    def _drain(self) -> None:
+        self._ran_out = False
+        self.catch_up()
+        if not self._ran_out:
+            # The step is new even if an earlier run got this far, since timers may still be due.
+            last = min(stage.last_step() for stage in self.stages)
+            part = last.part + 1 if last.batch_id == FINAL_BATCH_ID else 0
+            while not self._ran_out:
+                rows = None if part else self._last_rows()
+                self._feed(Step(FINAL_BATCH_ID, part, last.until_ms, END_MS, rows is None), rows)
+                part += 1
+            self._stop_stages()
+
+    def _stop_stages(self) -> None:
+        for stage in self.stages:
+            stage.stop()
+
+
+def _even_cuts(rows: DataFrame, parts: int) -> list[int]:
+    """The values of ``at_ms`` at which `rows` fall into at most `parts` of about equal size."""
+    oldest_ms, newest_ms = rows.agg(F.min("at_ms"), F.max("at_ms")).first()
+    if oldest_ms == newest_ms:
+        return []
+    stretch = F.expr(f"at_ms div {(newest_ms - oldest_ms) // _STRETCHES + 1}")
+    counted = rows.groupBy(stretch).agg(F.min("at_ms"), F.count("*")).collect()
+    _, starts, sizes = zip(*sorted(counted))
+    *before, total = accumulate(sizes, initial=0)
+    places = {bisect_left(before, total * part / parts) for part in range(1, parts)}
+    return sorted({starts[min(place, len(starts) - 1)] for place in places})
 
 
 @dataclass(kw_only=True)
-class LogJob(StreamJob):
+class LogJob(StagedJob):
     """A job that applies a log's valid messages in arrival order, each one once.
 
-    How the log is cut into files and batches doesn't matter: a message waits until nothing older is
-    left unread, and a copy is recognised however much later it comes. Nothing is dropped as late.
-    A message that is added to the log when newer ones have already been applied is applied next.
+    How the log is cut into files doesn't matter, and a copy is recognised however much later it
+    comes. Nothing is dropped as late: a message that is added to the log when newer ones have
+    already been applied is applied next.
 
     Attributes:
         strict: Fail on an invalid message instead of quarantining it.
+        wall_clock: Let timers follow the server's clock once the log is caught up. Otherwise time
+            is that of the newest message, which makes a replay reproducible.
     """
 
     strict: bool = False
+    wall_clock: bool = False
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw messages. Repeating the last one changes nothing."""
-        batch = self._open_batch(messages.sparkSession, batch_id)
-        delivered = batch.timed_table("delivered", _DELIVERED_SCHEMA, "arrival_ms")
-        feeds = backlog.feeds(messages)
-        arrived = [feed for feed in feeds if feed.feed is not None]
-        self._batch_rows.append((batch_id, sum(feed.rows for feed in arrived)))
-        if arrived and batch.since_ms == END_MS:
-            raise RuntimeError(f"new input for {self.state_dir}, which was declared complete")
-        newest_ms = max((feed.newest_ms for feed in feeds), default=None)
-        self._advance(batch, arrived, newest_ms)
-
-        # A copy has its original's arrival time, so only that stretch needs to be checked.
-        oldest_ms = min((feed.oldest_ms for feed in arrived), default=END_MS)
-        known = delivered.read(oldest_ms, range(batch_id)).where(F.col("arrival_ms") <= newest_ms)
-        decoded = batch.stage("messages", self._decode_new(messages, known))
-        if self.strict:
-            log.require_valid(decoded).count()
-        positions = decoded.selectExpr(*log.POSITION, "unix_millis(msg_ts) AS arrival_ms")
-        batch.on_commit(delivered.append, positions, batch_id)
-        batch.on_commit(files.append_batch, log.rejected(decoded), self._quarantine_dir, batch_id)
-        self._release(batch, log.accepted(decoded))
+        """Take in one micro-batch of raw messages. Repeating the last one changes nothing."""
+        arrival = F.unix_millis("msg_ts")
+        size, feeds, oldest_ms, newest_ms = messages.agg(
+            F.count("feed"),
+            F.count_distinct("feed") if self.batch_size else F.lit(1),
+            F.min(F.when(F.isnotnull("feed"), arrival)),
+            F.coalesce(F.max(arrival), F.lit(BEGINNING_MS)),
+        ).first()
+        self._batch_rows.append((batch_id, size))
+        accepted = None
+        if size:
+            self._refuse_if_complete(batch_id)
+            logged = messages.where("feed IS NOT NULL").drop("feed")
+            accepted = self._accept(logged, batch_id, oldest_ms, newest_ms)
+        # The last batch of a complete input takes the clock to the end, which saves a step.
+        is_last = self._finishing and not self._may_be_replayed(batch_id)
+        until_ms = END_MS if is_last else newest_ms
+        self._pass_on(batch_id, accepted, until_ms, self._step_count(size, feeds))
 
     @abstractmethod
     def _topics(self) -> Collection[str]:
@@ -170,50 +293,44 @@ class LogJob(StreamJob):
     def _decode(self, messages: DataFrame) -> DataFrame:
         """Add the typed fields and a ``status`` to raw messages."""
 
-    @abstractmethod
-    def _apply(self, batch: MicroBatch, messages: DataFrame) -> None:
-        """Derive a batch's output and state from its valid messages, and register their writes."""
+    def _start(self, **trigger) -> StreamingQuery:
+        for stage in self.stages:
+            stage.prompt_timers = not (self.wall_clock and "processingTime" in trigger)
+        planned = files.glob(self.spark, f"{self.state_dir}/checkpoint/offsets/[0-9]*")
+        self._planned = {int(path.rpartition("/")[2]) for path in planned}
+        return super()._start(**trigger)
 
-    def _waits_for_the_clock(self) -> bool:
-        """Whether some output is due only to the passing of time."""
-        return False
+    def _may_be_replayed(self, batch_id: int) -> bool:
+        """Whether an earlier run chose this batch's input, so that more may have come since."""
+        return batch_id in self._planned
 
     def _writer(self) -> DataStreamWriter:
-        return self._messages().writeStream.foreachBatch(self.process_batch)
-
-    def _messages(self) -> DataFrame:
-        """The log as a stream. A row without a ``feed`` is no message and only moves the clock."""
-        return log.stream_log(self.spark, self.source, self._topics(), self.batch_size)
-
-    def _advance(self, batch: MicroBatch, arrived: Sequence[Row], newest_ms: int | None) -> None:
-        if log.is_kafka(self.source):
-            batch.advance(newest_ms, backlog.slowest_partition_ms(arrived, self.batch_size))
-            return
-        table = files.with_feed(log.read_log(batch.spark, self.source, self._topics()))
-        backlog_ms = self._unread.oldest_ms(batch, arrived, [table])
-        # The last files of a complete input take the clock to the end, which saves a batch.
-        batch.advance(END_MS if self._finishing and backlog_ms is None else newest_ms, backlog_ms)
-
-    def _decode_new(self, messages: DataFrame, known: DataFrame) -> DataFrame:
-        """Decode what wasn't delivered before. Only invalid messages keep their bytes."""
-        distinct = log.distinct_messages(messages.where("feed IS NOT NULL").drop("feed"))
-        decoded = self._decode(distinct.join(known, list(log.POSITION), "left_anti"))
-        return decoded.withColumn("msg_value", F.expr("IF(status = 'ok', NULL, msg_value)"))
-
-    def _release(self, batch: MicroBatch, accepted: DataFrame) -> None:
-        timed = in_arrival_order(batch, accepted).drop("origin")
-        due = batch.hold_back("waiting_messages", timed, only_for_backlog=True)
-        self._apply(batch, in_arrival_order(batch, due))
-        batch.commit()
-
-    def _drain(self) -> None:
-        self.catch_up()
-        batch = self._open_batch(self.spark, FINAL_BATCH_ID)
-        held_back = batch.earlier.caught_up_id != batch.earlier.batch_id
-        if batch.since_ms < END_MS and (held_back or self._waits_for_the_clock()):
-            batch.advance(END_MS)
-            nothing = self._decode(files.no_rows(self.spark, log.LOG_SCHEMA))
-            self._release(batch, files.no_rows(self.spark, nothing.schema))
+        messages = log.stream_log(self.spark, self.source, self._topics(), whole=True)
+        if self.wall_clock:
+            # A row without a ``feed`` is no message and only moves the clock.
+            pulse = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+            now = pulse.option("numPartitions", 1).load().selectExpr("now() AS msg_ts")
+            messages = stack(messages, now)
+        return messages.writeStream.foreachBatch(self.process_batch)
+
+    def _accept(
+        self, messages: DataFrame, batch_id: int, oldest_ms: int, newest_ms: int
+    ) -> DataFrame:
+        """Decode what wasn't delivered before, set the invalid aside and return the rest."""
+        folder = f"{self.state_dir}/delivered"
+        delivered = TimedTable(self.spark, folder, _DELIVERED_SCHEMA, "arrival_ms")
+        # A copy has its original's arrival time, so only that stretch needs to be checked.
+        known = delivered.read(oldest_ms, range(batch_id)).where(F.col("arrival_ms") <= newest_ms)
+        new = log.distinct_messages(messages).join(known, list(log.POSITION), "left_anti")
+        decoded = log.without_valid_bytes(self._decode(new))
+        decoded = files.stage(self.spark, decoded, f"{self._staging_dir}/messages")
+        if self.strict:
+            log.require_valid(decoded).count()
+        positions = decoded.selectExpr(*log.POSITION, "unix_millis(msg_ts) AS arrival_ms")
+        rejected = log.rejected(decoded)
+        set_aside = partial(files.append_batch, rejected, self._quarantine_dir, batch_id)
+        concurrently(self.spark, [partial(delivered.append, positions, batch_id), set_aside])
+        return log.in_arrival_order(log.accepted(decoded))
 
 
 @dataclass(kw_only=True)
@@ -231,13 +348,3 @@ class ActivityJob(LogJob):
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         return activity_messages.decode(messages, self.topics)
-
-
-def in_arrival_order(batch: MicroBatch, decoded: DataFrame) -> DataFrame:
-    """Add the ``at_ms`` and ``origin`` by which messages take effect, after all earlier batches."""
-    return decoded.withColumns(
-        {
-            "at_ms": F.greatest(F.unix_millis("msg_ts"), F.lit(batch.since_ms)),
-            "origin": batch.origin("msg_ts", *log.POSITION),
-        }
-    )

@@ -1,23 +1,20 @@
 """The live application: from the five raw activity topics to the nine metric topics."""
 
-import zlib
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from seektrail.functions.clock import Expiry
-from seektrail.operators.combine import stack
 from seektrail.operators.quirks import ALL_QUIRKS, Quirks
-from seektrail.operators.totals import as_metrics
-from seektrail.plans import stores
 from seektrail.sources import files, log, metric_messages
 from seektrail.sources.archive import read_requests
+from seektrail.streaming.clocks import ClockStage
 from seektrail.streaming.job import ActivityJob
-from seektrail.streaming.state import MicroBatch, Store, read_state
-from seektrail.streaming.trackers import CURRENT_VALUES, LAST_STAYS, LAST_TYPING, STUDIES, Trackers
+from seektrail.streaming.live_state import CLOCKS_FOLDER, TOTALS_FOLDER, LiveState
+from seektrail.streaming.stage import Stage
+from seektrail.streaming.user_totals import TotalsStage
 from seektrail.vocabulary import (
     CHALLENGE_STARTED,
     FIRST_QUERY_TIME,
@@ -46,8 +43,6 @@ class MetricsJob(ActivityJob):
         metric_topics: Other topic names for metric types.
         brokers: A ``kafka://`` location to publish to, at least once, besides the folders.
         expiry: The sweeps that forget idle totals and old keys; by default there are none.
-        wall_clock: Let ticks and sweeps follow the server's clock once there is no backlog.
-            Otherwise time is that of the newest message, which makes a replay reproducible.
         quirks: The departures from the definitions that older consumers need; none by default.
     """
 
@@ -55,14 +50,19 @@ class MetricsJob(ActivityJob):
     metric_topics: Mapping[str, str] = field(default_factory=dict)
     brokers: str | None = None
     expiry: Expiry | None = None
-    wall_clock: bool = False
     quirks: Quirks = Quirks()
 
     def __post_init__(self) -> None:
         if not self.metrics or not set(self.metrics) <= set(METRICS):
             raise ValueError(f"metrics must be some of {', '.join(METRICS)}")
+        if len({self.metric_topics.get(name, name) for name in METRICS}) < len(METRICS):
+            raise ValueError("each metric needs a topic of its own")
         super().__post_init__()
 
+    def state(self) -> LiveState:
+        """A snapshot of the job's stores."""
+        return LiveState(self.spark, self.state_dir)
+
     def published(self) -> DataFrame:
         """The published messages, each with its time and the position of its cause."""
         return files.read_table(self.spark, f"{self.output_dir}/topics", _PUBLISHED_SCHEMA)
@@ -82,85 +82,51 @@ class MetricsJob(ActivityJob):
             )
         )
 
-    def _writer(self) -> DataStreamWriter:
-        # State that was built under other rules would give wrong figures without any sign of it.
-        rules = repr((sorted(self.metrics), self.expiry, self.quirks))
-        marker = f"{self.state_dir}/rules-{zlib.crc32(rules.encode()):08x}"
-        if not files.exists(self.spark, marker):
-            if files.exists(self.spark, f"{self.state_dir}/rules-*"):
-                raise ValueError(f"{self.state_dir} was built with other metrics, expiry or quirks")
-            files.touch(self.spark, marker)
-        return super()._writer()
-
-    def _messages(self) -> DataFrame:
-        messages = super()._messages()
-        if not self.wall_clock:
-            return messages
-        pulse = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return stack(messages, pulse.select(F.current_timestamp().alias("msg_ts")))
-
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        if self.expiry:
-            batch.purge = self.expiry.sweeps_between(batch.since_ms, batch.until_ms) > 0
-        if batch.purge or not activity.isEmpty():
-            trackers = Trackers(batch, self.quirks.on_activity(activity), self.expiry, self.quirks)
-            self._publish(batch, trackers.updates(self.metrics))
-        elif FIRST_QUERY_TIME in self.metrics:
-            self._apply_ticks(batch, activity)
-
-    def _waits_for_the_clock(self) -> bool:
-        return FIRST_QUERY_TIME in self.metrics
-
-    def _apply_ticks(self, batch: MicroBatch, activity: DataFrame) -> None:
-        """The short way for a batch in which nothing but the ticking clocks can change."""
-        trackers = Trackers(batch, activity)
-        if not trackers.running_clocks().isEmpty():
-            self._publish(batch, trackers.updates([FIRST_QUERY_TIME]))
-
-    def _publish(self, batch: MicroBatch, updates: DataFrame) -> None:
+    def _rules(self) -> dict:
+        return {"metrics": sorted(self.metrics), "expiry": self.expiry, "quirks": self.quirks}
+
+    def _stages(self) -> list[Stage]:
+        rules = self.metrics, self.expiry, self.quirks
+        return metric_stages(self.spark, self.state_dir, self._publish, *rules)
+
+    def _publish(self, updates: DataFrame, batch_id: int) -> None:
         named = self.quirks.on_metrics(updates)
-        emitted = f"IF(metric_type = '{FIRST_QUERY_TIME}', at_ms, unix_millis(origin.msg_ts))"
-        timed = named.withColumns({"emit_ms": F.expr(emitted), "cause": F.col("origin")})
+        is_tick = F.col("metric_type") == FIRST_QUERY_TIME
+        emitted = F.when(is_tick, F.col("at_ms")).otherwise(log.arrival_ms())
+        timed = named.withColumns({"emit_ms": emitted, "cause": F.col("origin")})
         messages = metric_messages.encode(timed, self.metric_topics, "emit_ms", "cause", "at_ms")
-        folder = f"{self.output_dir}/topics"
-        batch.on_commit(files.append_batch, messages.drop("at_ms"), folder, batch.id, "topic")
+        files.append_batch(messages.drop("at_ms"), f"{self.output_dir}/topics", batch_id, "topic")
         if self.brokers:
-            batch.on_commit(log.send_to_kafka, messages, self.brokers, ("at_ms", "cause"))
+            log.send_to_kafka(messages, self.brokers, ("at_ms", "cause"))
+
+
+def metric_stages(
+    spark: SparkSession,
+    state_dir: str,
+    publish: Callable[[DataFrame, int], None],
+    metrics: Collection[str] = METRICS,
+    expiry: Expiry | None = None,
+    quirks: Quirks = Quirks(),
+) -> list[Stage]:
+    """The stages that `metrics` need. Each numbers its own batches, and has its own metrics."""
+    stages = []
+    if set(metrics) - {FIRST_QUERY_TIME}:
+        folder = f"{state_dir}/{TOTALS_FOLDER}"
+        stages.append(TotalsStage(spark, folder, publish, metrics, expiry, quirks))
+    if FIRST_QUERY_TIME in metrics:
+        stages.append(ClockStage(spark, f"{state_dir}/{CLOCKS_FOLDER}", publish, quirks))
+    return stages
 
 
 def current_values(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each user's latest unexpired value of each metric, from a running or stopped job's state."""
-    schema = "user_id string, metric_type string, amount double, study_id string, at_ms bigint"
-    current = as_metrics(read_state(spark, state_dir, CURRENT_VALUES, schema))
-    return current.selectExpr(*metric_messages.METRIC_COLUMNS, "at_ms AS updated_ms")
-
-
-def live_entries(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The eight named stores of a running or stopped job, as `stores.answer_lookups` takes them."""
-
-    def entries(store: Store, schema: str, name: str, value: str) -> DataFrame:
-        rows = read_state(spark, state_dir, store, f"user_id string, {schema}")
-        return rows.selectExpr("*", f"'{name}' AS store_name", value)
-
-    names = {metric: name for name, metric in stores.METRIC_STORES.items()}
-    running = current_values(spark, state_dir).where(F.col("metric_type").isin(*names))
-    typed = "is_boundary boolean, ts_ms bigint"
-    return stack(
-        running.replace(names, subset="metric_type").selectExpr(
-            "metric_type AS store_name", "user_id", "metric_value AS number_value"
-        ),
-        entries(LAST_TYPING, typed, stores.KEYSTROKE_STORE, "double(ts_ms) AS number_value").where(
-            "NOT is_boundary"
-        ),
-        entries(LAST_STAYS, "stay_ms double", stores.STAY_STORE, "stay_ms AS number_value"),
-        entries(STUDIES, "study_id string", stores.STUDY_STORE, "study_id AS text_value"),
-    ).select("store_name", "user_id", "number_value", "text_value")
-
-
-def live_metric_lookup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return LiveState(spark, state_dir).current_values()
+
+
+def live_state_lookup_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Catch up with the raw log, and answer each request for a value from the job's state."""
     job = MetricsJob(spark, log.activity_log(data_dir), **options).catch_up()
-    return stores.answer_lookups(read_requests(spark, data_dir), live_entries(spark, job.state_dir))
+    return job.state().answer(read_requests(spark, data_dir))
 
 
 def _replay(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,13 +13,14 @@ from seektrail.operators.ordered import last_per_key
 from seektrail.sources import files, log, metric_messages
 from seektrail.sources.keyed_table import KeyedTable
 from seektrail.sources.metric_messages import METRIC_COLUMNS
+from seektrail.streaming import keyed_state
 from seektrail.streaming.job import LogJob, StreamJob
-from seektrail.streaming.state import MicroBatch, Store
+from seektrail.streaming.keyed_state import Outcome
+from seektrail.streaming.stage import Stage, Step
 from seektrail.vocabulary import METRICS, WATCHED_TOPICS
 from seektrail.workspace import cached
 
 _METRIC = ["user_id", "metric_type"]
-_LAST_UPDATES = Store("last_updates", ("user_id", "metric_type"))
 _REMOVAL_SCHEMA = "user_id string, metric_type string, expired_ms bigint, last_update_ms bigint"
 _TABLE_SCHEMA = (
     "user_id string, metric_type string, metric_value double, study_id string, at_ms bigint,"
@@ -69,7 +70,7 @@ class MetricTableJob(StreamJob):
 class MetricExpiryJob(LogJob):
     """Tell which user's metric is forgotten at which sweep.
 
-    Between sweeps a batch only notes the last updates. The stored entries are read at a sweep.
+    Spark holds each metric's last update, and a timer deletes it at its sweep.
     """
 
     topics: Collection[str] = WATCHED_TOPICS
@@ -84,28 +85,51 @@ class MetricExpiryJob(LogJob):
     def _decode(self, messages: DataFrame) -> DataFrame:
         return metric_messages.decode(messages)
 
-    def _waits_for_the_clock(self) -> bool:
-        return True
+    def _rules(self) -> dict:
+        return {"expiry": self.expiry}
+
+    def _stages(self) -> list[Stage]:
+        folders = f"{self.state_dir}/last_updates", f"{self.output_dir}/removals"
+        return [_LastUpdates(self.spark, *folders, self.expiry)]
+
 
-    def _apply(self, batch: MicroBatch, updates: DataFrame) -> None:
-        due = self.expiry.deadline(F.col("at_ms")).alias("due_ms")
+@dataclass
+class _LastUpdates(Stage):
+    COLUMNS = _REMOVAL_SCHEMA
+
+    removals_dir: str
+    expiry: Expiry
+
+    def _summarise(self, step: Step, updates: DataFrame) -> DataFrame:
+        """A metric has at most one spell of updates per sweep, however many messages it gets."""
+        due = self.expiry.deadline(F.col("at_ms")).alias("expired_ms")
         spells = updates.groupBy(*_METRIC, due).agg(
             F.min("at_ms").alias("first_ms"), F.max(F.unix_millis("msg_ts")).alias("last_update_ms")
         )
-        batch.purge = self.expiry.sweeps_between(batch.since_ms, batch.until_ms) > 0
-        if batch.purge:
-            stored = batch.recall(_LAST_UPDATES, spells.schema)
-            spells = spells.union(stored.where(F.col("due_ms") <= batch.until_ms))
-
-        # A metric has at most one spell per sweep, however many messages it gets.
-        in_order = Window.partitionBy(*_METRIC).orderBy("due_ms", "last_update_ms")
-        following = F.lead("first_ms").over(in_order)
-        spells = batch.stage("spells", spells.withColumn("next_ms", following))
-        removals = spells.where(F.col("due_ms") <= F.least("next_ms", F.lit(batch.until_ms)))
-        removed = removals.selectExpr(*_METRIC, "due_ms AS expired_ms", "last_update_ms")
-        batch.on_commit(files.append_batch, removed, f"{self.output_dir}/removals", batch.id)
-        last = spells.where("next_ms IS NULL").drop("next_ms")
-        batch.remember(_LAST_UPDATES, last.withColumn("expires_ms", F.col("due_ms")))
+        listed = F.collect_list(F.struct("expired_ms", "first_ms", "last_update_ms"))
+        per_metric = spells.groupBy(*_METRIC).agg(F.sort_array(listed).alias("spells"))
+        return keyed_state.summaries(per_metric, _METRIC)
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        return keyed_state.with_state(stream, _expire, self.COLUMNS)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        files.append_batch(rows.where("user_id IS NOT NULL"), self.removals_dir, batch_id)
+
+    def _needs_clock(self, step: Step) -> bool:
+        return True
+
+
+def _expire(summary: dict, last: dict, now_ms: int) -> Outcome:
+    """Remove each spell whose sweep comes before the next update, or has come by `now_ms`."""
+    removed = []
+    for spell in summary.get("spells", ()):
+        if last and last["expired_ms"] <= spell["first_ms"]:
+            removed.append(last)
+        last = spell
+    if last["expired_ms"] <= now_ms:
+        return Outcome([*removed, last], {})
+    return Outcome(removed, last, last["expired_ms"])
 
 
 def metric_table_upsert_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -2,25 +2,22 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from seektrail.functions.clock import BEGINNING_MS, HOUR_MS, floor_to
+from seektrail.functions.clock import HOUR_MS, floor_to
 from seektrail.operators import pages
-from seektrail.operators.combine import lookup, stack
-from seektrail.operators.ordered import ORDER, as_of, last_per_key
+from seektrail.operators.combine import stack
+from seektrail.operators.ordered import ORDER, as_of
 from seektrail.sources import files, log
+from seektrail.streaming import keyed_state
 from seektrail.streaming.job import ActivityJob
-from seektrail.streaming.state import MicroBatch, Store
+from seektrail.streaming.keyed_state import Outcome
+from seektrail.streaming.stage import Stage, Step
 from seektrail.vocabulary import QUERIES, VISITS
 
-_OPEN_SESSIONS = Store("open_sessions", ("user_id",))
-_SESSION_PAGES = Store("session_pages", ("user_id", "start_ms", "url"))
-_LAST_QUERIES = Store("last_queries", ("user_id",))
-
-_SESSION = ["user_id", "start_ms"]
 _SESSION_SCHEMA = (
     "user_id string, start_ms bigint, end_ms bigint, messages bigint, queries bigint, pages bigint"
 )
@@ -28,74 +25,84 @@ _ATTRIBUTION_SCHEMA = (
     "msg_partition int, msg_offset bigint, user_id string, url string, arrival_ms bigint,"
     " query_text string, since_query_ms bigint"
 )
+# Nearly the last instant that a Spark timestamp can hold.
+_LAST_TIMESTAMP_MS = 9 * 10**15
 
 
 @dataclass(kw_only=True)
 class SessionsJob(ActivityJob):
     """Cut each user's messages into sessions, and write each session once it has ended.
 
-    A shared login's session may never end, so its distinct pages are kept as separate keys and
-    not as a set inside a session window.
-
     Attributes:
         idle_ms: The longest silence that continues a session.
+        page_buckets: A shared login's session may never end, so each session's distinct pages are
+            split over this many session windows. All of them open and close together.
     """
 
     idle_ms: int = HOUR_MS
+    page_buckets: int = 16
 
     def result(self) -> DataFrame:
         return files.read_table(self.spark, f"{self.output_dir}/sessions", _SESSION_SCHEMA)
 
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
+    def _rules(self) -> dict:
+        return {"idle time": self.idle_ms, "page buckets": self.page_buckets}
+
+    def _stages(self) -> list[Stage]:
+        folders = f"{self.state_dir}/sessions", f"{self.output_dir}/sessions"
+        return [_Sessions(self.spark, *folders, self.idle_ms, self.page_buckets)]
+
+
+@dataclass
+class _Sessions(Stage):
+    COLUMNS = (
+        "user_id string, bucket bigint, at_ms bigint, messages bigint, queries bigint, url string"
+    )
+
+    sessions_dir: str
+    idle_ms: int
+    buckets: int
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
+        """A slot is too short for a silence that ends a session, so its two ends stand for it."""
         slotted = activity.withColumn("slot", floor_to(F.col("at_ms"), self.idle_ms))
-        pieces = batch.stage("pieces", self._pieces(batch, slotted))
-        visited = lookup(
-            pages.page_visits(slotted).select("user_id", "slot", "url").distinct(),
-            pieces.select("user_id", "slot", "start_ms"),
-            ["user_id", "slot"],
-        ).select(*_SESSION_PAGES.keys)
-        counted = batch.recall(_SESSION_PAGES, visited.schema, visited)
-        new_pages = batch.stage("new_pages", visited.subtract(counted))
-
-        sums = (F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("messages", "queries", "pages"))
-        sessions = (
-            stack(pieces, new_pages.withColumn("pages", F.lit(1)))
-            .groupBy(*_SESSION)
-            .agg(F.max("end_ms").alias("end_ms"), *sums)
-        )
-        timeout = F.col("end_ms") + self.idle_ms + 1
-        ended = sessions.where(timeout <= batch.until_ms)
-        going_on = sessions.where(timeout > batch.until_ms)
-
-        kept = lookup(new_pages, going_on.select(*_SESSION), _SESSION, "left_semi")
-        released = batch.recall(_SESSION_PAGES, visited.schema, ended.select(*_SESSION))
-        released = released.withColumn("expires_ms", F.lit(BEGINNING_MS))
-        batch.remember(_SESSION_PAGES, stack(kept, released))
-        batch.remember(_OPEN_SESSIONS, going_on.withColumn("expires_ms", timeout))
-        batch.on_commit(files.append_batch, ended, f"{self.output_dir}/sessions", batch.id)
-
-    def _pieces(self, batch: MicroBatch, slotted: DataFrame) -> DataFrame:
-        """The open sessions and a summary per user and slot, each with its session's start.
-
-        A slot is too short to hold a silence that ends a session, so it lies in exactly one.
-        """
-        summaries = slotted.groupBy("user_id", "slot").agg(
-            F.min("at_ms").alias("start_ms"),
-            F.max("at_ms").alias("end_ms"),
+        slots = slotted.groupBy("user_id", "slot").agg(
+            F.array_distinct(F.array(F.min("at_ms"), F.max("at_ms"))).alias("ends"),
             F.count("*").alias("messages"),
             F.count_if(F.col("source") == QUERIES).alias("queries"),
         )
-        still_open = batch.recall(_OPEN_SESSIONS, StructType.fromDDL(_SESSION_SCHEMA))
-        in_order = Window.partitionBy("user_id").orderBy("end_ms", "start_ms")
-        continues = F.col("start_ms") - F.lag("end_ms").over(in_order) <= self.idle_ms
+        once = {n: F.expr(f"IF(end + bucket = 0, {n}, 0)") for n in ("messages", "queries")}
+        ends = slots.selectExpr(
+            "*",
+            "posexplode(ends) AS (end, at_ms)",
+            f"explode(sequence(0L, {self.buckets - 1})) AS bucket",
+        ).withColumns(once)
+        visits = pages.page_visits(slotted).groupBy("user_id", "slot", "url")
+        bucket = F.pmod(F.xxhash64("url"), self.buckets).alias("bucket")
+        return stack(ends, visits.agg(F.min("at_ms").alias("at_ms"), bucket))
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        at = F.timestamp_millis(F.coalesce("at_ms", F.least("until_ms", F.lit(_LAST_TIMESTAMP_MS))))
+        session = F.session_window("at", f"{self.idle_ms} milliseconds")
         return (
-            stack(summaries, still_open)
-            .withColumn("begins_ms", F.when(continues, None).otherwise(F.col("start_ms")))
-            .withColumn("start_ms", F.max("begins_ms").over(in_order))
-            .drop("begins_ms")
+            stream.withColumn("at", at)
+            .withWatermark("at", "1 millisecond")
+            .groupBy("user_id", "bucket", session)
+            .agg(
+                F.min("at_ms").alias("start_ms"),
+                F.max("at_ms").alias("end_ms"),
+                F.sum("messages").alias("messages"),
+                F.sum("queries").alias("queries"),
+                F.size(F.collect_set("url")).alias("pages"),
+            )
         )
 
-    def _waits_for_the_clock(self) -> bool:
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        sums = (F.sum(name).alias(name) for name in ("messages", "queries", "pages"))
+        ended = rows.where("user_id IS NOT NULL").groupBy("user_id", "start_ms", "end_ms")
+        files.append_batch(ended.agg(*sums), self.sessions_dir, batch_id)
+
+    def _needs_clock(self, step: Step) -> bool:
         return True
 
 
@@ -116,29 +123,72 @@ class AttributionJob(ActivityJob):
     def result(self) -> DataFrame:
         return files.read_table(self.spark, f"{self.output_dir}/opens", _ATTRIBUTION_SCHEMA)
 
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        queries = activity.where(F.col("source") == QUERIES).select("user_id", *ORDER, "query_text")
-        last = last_per_key(queries, _LAST_QUERIES.keys)
-        batch.remember(_LAST_QUERIES, last.withColumn("expires_ms", F.col("at_ms") + self.reach_ms))
+    def _stages(self) -> list[Stage]:
+        folders = f"{self.state_dir}/queries", f"{self.output_dir}/opens"
+        return [_Attribution(self.spark, *folders, self.reach_ms)]
 
-        # A query of the same millisecond still counts, and it may come in the next batch.
-        opened = ("msg_partition", "msg_offset", "user_id", "url", "arrival_ms")
-        opens = pages.page_enters(activity).select(*opened, "at_ms")
-        opens = batch.hold_back("waiting_opens", opens)
-        earlier = batch.recall(_LAST_QUERIES, queries.schema, opens.select("user_id"))
 
-        age = F.col("at_ms") - F.col("query.at_ms")
-        credited = as_of(opens, queries.union(earlier), ["user_id"], "query").select(
-            *opened,
-            F.when(age < self.reach_ms, F.col("query.query_text")).alias("query_text"),
-            F.when(age < self.reach_ms, age).alias("since_query_ms"),
+@dataclass
+class _Attribution(Stage):
+    """Its rows are opened pages, which have a ``url``, and queries."""
+
+    COLUMNS = (
+        f"user_id string, at_ms bigint, origin {log.ORIGIN_TYPE}, query_text string, url string,"
+        " arrival_ms bigint"
+    )
+
+    opens_dir: str
+    reach_ms: int
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
+        query, opened = (*ORDER, "query_text"), (*ORDER, "url", "arrival_ms")
+        queries = activity.where(F.col("source") == QUERIES).select("user_id", *query)
+        rows = stack(queries, pages.page_enters(activity).select("user_id", *opened))
+        # A query of the same millisecond still counts, and it may come with the next step.
+        waits = F.coalesce(F.col("arrival_ms") >= step.until_ms, F.lit(False))
+        per_user = rows.groupBy("user_id").agg(
+            F.max(F.when(F.isnull("url"), F.struct(*query))).alias("query"),
+            F.collect_list(F.when(waits, F.struct(*opened))).alias("waiting"),
         )
-        batch.on_commit(files.append_batch, credited, f"{self.output_dir}/opens", batch.id)
+        return stack(rows.where(~waits), keyed_state.summaries(per_user, ["user_id"]))
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        recall = partial(_recall_query, reach_ms=self.reach_ms)
+        return keyed_state.with_state(stream, recall, self.COLUMNS)
 
-    def _waits_for_the_clock(self) -> bool:
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows = self._stage("rows", rows.where("user_id IS NOT NULL"))
+        opens = rows.where("url IS NOT NULL").select(
+            "origin.msg_partition", "origin.msg_offset", "user_id", "url", "arrival_ms", "at_ms"
+        )
+        if opens.isEmpty():
+            return
+        queries = rows.where("url IS NULL").select("user_id", *ORDER, "query_text")
+        age = F.col("at_ms") - F.col("query.at_ms")
+        credit = {
+            "query_text": F.when(age < self.reach_ms, F.col("query.query_text")),
+            "since_query_ms": F.when(age < self.reach_ms, age),
+        }
+        credited = as_of(opens, queries, ["user_id"], "query").withColumns(credit)
+        files.append_batch(credited.drop("at_ms", "query"), self.opens_dir, batch_id)
+
+    def _needs_clock(self, step: Step) -> bool:
         return True
 
 
+def _recall_query(summary: dict, state: dict, now_ms: int, reach_ms: int) -> Outcome:
+    """Emit a user's last query of earlier steps, and the pages that need wait no longer."""
+    opens = [*state.get("waiting", ()), *summary.get("waiting", ())]
+    rows = [opened for opened in opens if opened["at_ms"] < now_ms]
+    rows += [state["query"]] if state.get("query") else []
+    query = summary.get("query") or state.get("query")
+    if waiting := [opened for opened in opens if opened["at_ms"] >= now_ms]:
+        return Outcome(rows, {"query": query, "waiting": waiting}, now_ms + 1)
+    if query and query["at_ms"] + reach_ms > now_ms:
+        return Outcome(rows, {"query": query}, query["at_ms"] + reach_ms)
+    return Outcome(rows, {})
+
+
 def search_sessions_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sum up the raw log by sessions that end after an idle hour."""
     return SessionsJob(spark, log.activity_log(data_dir), **options).finish().result()

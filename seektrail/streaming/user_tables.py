@@ -5,21 +5,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from seektrail.functions.clock import MINUTE_MS
-from seektrail.operators import bookmarks, pages, studies
+from seektrail.functions.clock import MINUTE_MS, floor_to
+from seektrail.operators import pages, studies, totals
 from seektrail.operators.combine import stack
-from seektrail.operators.ordered import ORDER
 from seektrail.operators.pages import USER_PAGE
 from seektrail.sources import files, log
 from seektrail.sources.archive import read_activity
 from seektrail.sources.keyed_table import KeyedTable
-from seektrail.streaming.job import ActivityJob, in_arrival_order
-from seektrail.streaming.progress import SEED_BATCH_ID
-from seektrail.streaming.state import MicroBatch
-from seektrail.streaming.trackers import SEEN_PAGES, SET_BOOKMARKS, Trackers
-from seektrail.vocabulary import BOOKMARKS, VISITS
+from seektrail.streaming.job import ActivityJob
+from seektrail.streaming.page_state import CHANGE_COLUMNS, PageState
+from seektrail.streaming.stage import SEED_BATCH_ID, Stage, Step, TableStage
+from seektrail.vocabulary import BOOKMARKS, RELEVANT_BOOKMARKS, TOTAL_COVER, VISITS
+
+_COUNTS = PageState((TOTAL_COVER, RELEVANT_BOOKMARKS))
 
 
 @dataclass(kw_only=True)
@@ -27,19 +26,24 @@ class FirstSeenStudyJob(ActivityJob):
     """Keep the table that gives each user, for good, the study named in their first message."""
 
     def result(self) -> DataFrame:
-        return self._table(self.spark).read()
+        return self._table().read()
+
+    def _stages(self) -> list[Stage]:
+        return [_Newcomers(self.spark, f"{self.state_dir}/users", self._table())]
+
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/studies", ["user_id"], _Newcomers.COLUMNS)
 
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        table = self._table(batch.spark)
-        first = studies.first_studies(activity).selectExpr(
-            "user_id", "study_id", "unix_millis(origin.msg_ts) AS arrival_ms", "origin.topic"
-        )
-        known = table.read(before=batch.id, matching=activity.select("user_id"))
-        batch.on_commit(table.upsert, first.join(known, "user_id", "left_anti"), batch.id)
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        schema = "user_id string, study_id string, arrival_ms bigint, topic string"
-        return KeyedTable(spark, f"{self.output_dir}/studies", ["user_id"], schema)
+class _Newcomers(TableStage):
+    COLUMNS = "user_id string, study_id string, arrival_ms bigint, topic string"
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
+        arrival = log.arrival_ms().alias("arrival_ms")
+        return studies.first_studies(activity).select("*", arrival, "origin.topic")
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        return stream.where("user_id IS NOT NULL").dropDuplicates(["user_id"])
 
 
 @dataclass(kw_only=True)
@@ -50,21 +54,38 @@ class CoverWindowsJob(ActivityJob):
     window_ms: int = MINUTE_MS
 
     def result(self) -> DataFrame:
-        return self._table(self.spark).read()
-
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        table = self._table(batch.spark)
-        new_pages = Trackers(batch, activity).new_pages()
-        arrived = new_pages.withColumn("at_ms", F.unix_millis("origin.msg_ts"))
-        added = pages.new_pages_per_window(arrived, self.window_ms)
-        stored = table.read(before=batch.id, matching=added.select("user_id", "window_start_ms"))
-        windows = stack(added, stored).groupBy("user_id", "window_start_ms", "window_end_ms")
-        batch.on_commit(table.upsert, windows.agg(F.sum("new_pages").alias("new_pages")), batch.id)
-
-    def _table(self, spark: SparkSession) -> KeyedTable:
+        return self._table().read()
+
+    def _rules(self) -> dict:
+        return {"windows": self.window_ms}
+
+    def _stages(self) -> list[Stage]:
+        return [_NewPages(self.spark, f"{self.state_dir}/pages", self._table(), self.window_ms)]
+
+    def _table(self) -> KeyedTable:
         schema = "user_id string, window_start_ms bigint, window_end_ms bigint, new_pages bigint"
         keys = ["window_start_ms", "user_id"]
-        return KeyedTable(spark, f"{self.output_dir}/windows", keys, schema)
+        return KeyedTable(self.spark, f"{self.output_dir}/windows", keys, schema)
+
+
+@dataclass
+class _NewPages(TableStage):
+    COLUMNS = "user_id string, url string, window_start_ms bigint"
+
+    window_ms: int
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
+        start = floor_to(F.min("arrival_ms"), self.window_ms).alias("window_start_ms")
+        return pages.page_visits(activity).groupBy(*USER_PAGE).agg(start)
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.where("user_id IS NOT NULL")
+            .dropDuplicates(list(USER_PAGE))
+            .groupBy("user_id", "window_start_ms")
+            .agg(F.count("*").alias("new_pages"))
+            .withColumn("window_end_ms", F.col("window_start_ms") + self.window_ms)
+        )
 
 
 @dataclass(kw_only=True)
@@ -82,60 +103,47 @@ class WarmStartJob(ActivityJob):
     )
 
     def result(self) -> DataFrame:
-        return self._table(self.spark).read()
+        return self._table().read()
+
+    def _stages(self) -> list[Stage]:
+        return [_Counts(self.spark, f"{self.state_dir}/pages", self._table())]
 
-    def _writer(self) -> DataStreamWriter:
+    def _prepare(self) -> None:
+        super()._prepare()
         marker = f"{self.state_dir}/seeded"
         if not files.exists(self.spark, marker):
-            self._seed()
+            archived = read_activity(self.spark, self.archive_dir, VISITS, BOOKMARKS)
+            self._feed(Step(SEED_BATCH_ID), log.with_record_origin(archived))
             files.touch(self.spark, marker)
-        return super()._writer()
-
-    def _seed(self) -> None:
-        batch = self._open_batch(self.spark, SEED_BATCH_ID)
-        archived = read_activity(self.spark, self.archive_dir, VISITS, BOOKMARKS)
-        seen = pages.page_visits(archived).select(*USER_PAGE).distinct()
-        toggles = bookmarks.toggles(archived)
-
-        def before_the_log(keys: DataFrame) -> DataFrame:
-            without_position = stack(keys, files.no_rows(self.spark, log.LOG_SCHEMA))
-            return in_arrival_order(batch, without_position).select(*USER_PAGE, *ORDER)
-
-        still_set = before_the_log(bookmarks.ever_bookmarked(toggles).where("kept"))
-        batch.remember(SEEN_PAGES, before_the_log(seen))
-        batch.remember(SET_BOOKMARKS, still_set.selectExpr("*", "at_ms AS ts_ms", "true AS opens"))
-        self._add(batch, pages.total_cover(seen), bookmarks.relevant_bookmarks(toggles))
-        batch.commit()
-
-    def _apply(self, batch: MicroBatch, activity: DataFrame) -> None:
-        trackers = Trackers(batch, activity)
-        self._add(
-            batch,
-            trackers.new_pages().selectExpr("user_id", "1 AS total_cover"),
-            trackers.bookmark_changes().selectExpr("user_id", "delta AS relevant_bookmarks"),
-        )
-
-    def _add(self, batch: MicroBatch, cover: DataFrame, marks: DataFrame) -> None:
-        table = self._table(batch.spark)
-        added = stack(cover, marks)
-        stored = table.read(before=batch.id, matching=added.select("user_id"))
-        cover_sum, marks_sum = F.sum("total_cover"), F.sum("relevant_bookmarks")
-        values = (
-            stack(added, stored)
-            .groupBy("user_id")
-            .agg(
-                cover_sum.alias("total_cover"),
-                marks_sum.alias("relevant_bookmarks"),
-                (marks_sum / cover_sum).alias("search_precision"),
-            )
-        )
-        batch.on_commit(table.upsert, values, batch.id)
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
+    def _table(self) -> KeyedTable:
         schema = (
             "user_id string, total_cover bigint, relevant_bookmarks bigint, search_precision double"
         )
-        return KeyedTable(spark, f"{self.output_dir}/values", ["user_id"], schema)
+        return KeyedTable(self.spark, f"{self.output_dir}/values", ["user_id"], schema)
+
+
+@dataclass
+class _Counts(Stage):
+    COLUMNS = CHANGE_COLUMNS
+
+    table: KeyedTable
+
+    def _summarise(self, step: Step, activity: DataFrame) -> DataFrame:
+        return _COUNTS.summarise(activity)
+
+    def _update(self, stream: DataFrame) -> DataFrame:
+        return _COUNTS.changes(stream)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        names = {metric: totals.VALUE_COLUMNS[metric] for metric in _COUNTS.switches}
+        amounts = {n: F.expr(f"IF(metric_type = '{m}', amount, NULL)") for m, n in names.items()}
+        changes = rows.where("user_id IS NOT NULL").withColumn("amount", F.expr("bigint(amount)"))
+        added = self._stage("rows", changes.withColumns(amounts).select("user_id", *amounts))
+        stored = self.table.read(before=batch_id, matching=added.select("user_id"))
+        sums = (F.sum(name).alias(name) for name in names.values())
+        counts = stack(added, stored).groupBy("user_id").agg(*sums)
+        self.table.upsert(totals.with_precision(counts), batch_id)
 
 
 def first_seen_study_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

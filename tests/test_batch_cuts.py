@@ -6,27 +6,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import Row
+from pyspark.sql.streaming import DataStreamReader
 
 from seektrail.definitions import definition
 from seektrail.functions.clock import DAY_MS, HOUR_MS, Expiry
 from seektrail.sources import log
 from seektrail.streaming import (
     active_users,
+    alerts,
     landing,
     live_metrics,
     published,
     sessions,
     user_tables,
 )
-from seektrail.streaming.backlog import slowest_partition_ms
 from seektrail.streaming.event_time import EventTimeJob
 from seektrail.streaming.live_metrics import MetricsJob
-from seektrail.streaming.state import MicroBatch
 from tests import builders
 from tests.builders import T0, as_messages, cut, enter, event, mark, press, query, write_log
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.failures import crash_before_commit
 from tests.row_by_row import live_updates
 
 
@@ -52,25 +51,16 @@ def shuffled(messages: list[dict]) -> list[list[dict]]:
         (sessions.search_sessions_stream, shuffled),
         (sessions.query_attribution_stream, by_partition),
         (published.metric_expiry_stream, shuffled),
+        (alerts.stalled_challenge_alerts_stream, shuffled),
     ],
 )
-def test_unordered_files_and_a_crash_change_nothing(
-    spark, small_dir, tmp_path, monkeypatch, job, split
-):
+def test_unordered_files_and_a_crash_change_nothing(spark, small_dir, tmp_path, job, split):
     table = "metric_messages" if job is published.metric_expiry_stream else "activity_messages"
     folder = tmp_path / "study 1"
     for part in split(sample_log(f"{small_dir}/{table}.parquet")):
         write_log(folder, part, table)
     options = {"output_dir": str(tmp_path / "out"), "batch_size": 1}
-    commit = MicroBatch.commit
-
-    def crash_after_the_second(batch: MicroBatch) -> None:
-        commit(batch)
-        if batch.id == 1:
-            raise OSError("the machine went away")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(MicroBatch, "commit", crash_after_the_second)
+    with crash_before_commit(lambda stage, _: stage.last_step().part == 1):
         job(spark, str(folder), **options)
     assert_matches_sql(job(spark, str(folder), **options), small_dir, definition(job.__name__))
 
@@ -120,8 +110,20 @@ def test_event_time_waits_for_a_table_that_is_one_trigger_late(spark, tmp_path):
     assert tuples(history.select("metric_type", "ts_ms")) == [("totalcover", T0)]
 
 
-def test_the_slowest_kafka_partition_sets_the_pace_only_in_a_full_batch():
-    arrived = [Row(rows=60, newest_ms=900), Row(rows=39, newest_ms=400)]
-    assert slowest_partition_ms(arrived, batch_size=100) == 400
-    assert slowest_partition_ms(arrived, batch_size=1000) is None
-    assert slowest_partition_ms(arrived, batch_size=None) is None
+def test_the_clock_never_passes_a_kafka_partition_with_sparse_offsets(spark, tmp_path, monkeypatch):
+    early, late, latest = as_messages([enter("u", ms, f"/page/{ms}") for ms in (0, 1000, 2000)])
+    write_log(tmp_path, [late, latest])
+    write_log(tmp_path, [early | {"msg_partition": 1, "msg_offset": 10**9}])
+    requested = {}
+
+    def files_for_brokers(reader: DataStreamReader, **options):
+        requested.update(options)
+        messages = reader.schema(log.LOG_SCHEMA).parquet(log.activity_log(str(tmp_path)))
+        return messages.toDF("topic", "partition", "offset", "timestamp", "key", "value")
+
+    monkeypatch.setattr(DataStreamReader, "load", files_for_brokers)
+    job = MetricsJob(spark, "kafka://made-up:9092", metrics=["totalcover"], batch_size=2).catch_up()
+    assert requested["format"] == "kafka" and "maxOffsetsPerTrigger" not in requested
+    assert job.stages[0].last_step()[:4] == (0, 1, T0 + 2000, T0 + 2000)
+    published = job.result().select("emit_ms", "metric_value")
+    assert_same_rows(published, [(T0, 1.0), (T0 + 1000, 2.0), (T0 + 2000, 3.0)])

@@ -183,7 +183,7 @@ def test_requests_are_answered_from_the_live_state(spark, tmp_path):
         ("cover", "u", "unknown_store", None, None),
     ]
     write_requests(tmp_path, [{"store_name": row[0], "lookup_key": row[1]} for row in expected])
-    answers = live_metrics.live_metric_lookup(spark, str(tmp_path))
+    answers = live_metrics.live_state_lookup_stream(spark, str(tmp_path))
     assert_same_rows(answers.drop("request_id"), expected)
 
 

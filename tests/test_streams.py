@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from seektrail.definitions import definition
 from seektrail.sources import log
-from seektrail.sources.keyed_table import stored_schema
-from seektrail.streaming import active_users, landing, published, sessions, user_tables
+from seektrail.streaming import active_users, alerts, landing, published, sessions, user_tables
 from seektrail.streaming.event_time import EventTimeJob
+from seektrail.streaming.keyed_state import read_state
 from tests import builders
 from tests.builders import as_messages, cut, write_archive, write_log
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
@@ -53,6 +53,7 @@ def test_stream_matches_its_definition_on_the_sample_log(spark, small_dir, job):
     ("job_type", "name"),
     [
         (active_users.ActiveUsersJob, "active_users_stream"),
+        (alerts.StalledChallengesJob, "stalled_challenge_alerts_stream"),
         (sessions.AttributionJob, "query_attribution_stream"),
         (sessions.SessionsJob, "search_sessions_stream"),
         (user_tables.CoverWindowsJob, "cover_per_minute_stream"),
@@ -71,16 +72,16 @@ def test_restarts_change_nothing(spark, tmp_path, job_type, name):
 def test_a_query_of_the_same_millisecond_counts_from_the_next_batch(spark, tmp_path):
     opened = builders.enter("u", 0, "/page/a")
     asked = builders.query("u", 0, "tide", msg_ts=opened["msg_ts"] + 400)
-    for sent in as_messages([opened, asked]):
-        write_log(tmp_path, [sent])
-    credited = sessions.query_attribution_stream(spark, str(tmp_path), batch_size=1)
+    job = sessions.AttributionJob(spark, log.activity_log(str(tmp_path)))
+    parts = cut(as_messages([opened, asked]), 2)
+    credited = run_with_restarts(lambda: job, tmp_path, parts).result()
     assert tuples(credited.select("query_text", "since_query_ms")) == [("tide", 0)]
 
 
 def test_a_window_adds_up_the_new_pages_of_two_batches(spark, tmp_path):
-    for sent in as_messages([builders.enter("u", 0, "/page/a"), builders.enter("u", 9, "/page/b")]):
-        write_log(tmp_path, [sent])
-    windows = user_tables.cover_per_minute_stream(spark, str(tmp_path), batch_size=1)
+    messages = as_messages([builders.enter("u", 0, "/page/a"), builders.enter("u", 9, "/page/b")])
+    job = user_tables.CoverWindowsJob(spark, log.activity_log(str(tmp_path)))
+    windows = run_with_restarts(lambda: job, tmp_path, cut(messages, 2)).result()
     assert tuples(windows) == [("u", builders.T0, builders.T0 + 60_000, 2)]
 
 
@@ -132,7 +133,7 @@ def test_metrics_expire_across_restarts_and_leave_no_state(spark, tmp_path):
     parts = overlapping_parts(builders.messy_metric_messages(seed=12))
     job = run_with_restarts(new_job, tmp_path, parts, "metric_messages")
     assert_matches_sql(job.result(), str(tmp_path), definition("metric_expiry_stream"))
-    assert stored_schema(spark, f"{job.state_dir}/stores/last_updates") is None
+    assert read_state(spark, job.stages[0].folder, "user_id string", "expired_ms long").isEmpty()
 
     write_log(tmp_path, parts[-1], "metric_messages")
     with pytest.raises(StreamingQueryException, match="declared complete"):
