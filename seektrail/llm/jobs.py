@@ -79,7 +79,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources with the weights 1, 2, 3 in turn, and count the words taken per document."""
-    return Mixture(read(spark, data_dir, "documents"), cycling_weights).usage()
+    return Mixture(read(spark, data_dir, "documents"), cycling_weights, min_shards=16).usage()
 
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:

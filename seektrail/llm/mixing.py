@@ -1,19 +1,20 @@
 """Mixing sources to target weights, and dealing the mix into shuffled shards.
 
-Each source's documents are lined up in a pseudo-random order, again and again until its target is
-reached, and this line is divided into blocks of equally many words. A binary tree splits the exact
-block quotas among the shards, with one multivariate hypergeometric draw per node. So shards are as
-if cut from one uniform shuffle of all blocks, yet each finds its own blocks by walking down the
-tree alone. It draws them from a permutation of each source's blocks and shuffles its documents.
+Each source's documents are lined up and divided into blocks of equally many words on average. A
+source's *draws* run through a new permutation of all its blocks in each epoch, and its quota is the
+number of draws that reaches its target. A binary tree splits the exact quotas among the shards,
+with one multivariate hypergeometric draw per node. So shards are as if cut from one uniform shuffle
+of all draws, yet each finds its own by walking down the tree alone, and shuffles its documents.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
@@ -30,13 +31,16 @@ from seektrail.llm.frames import (
 )
 from seektrail.llm.texts import chain, owners, places
 from seektrail.operators.combine import lookup
+from seektrail.workspace import release
 
 Weigh = Callable[[list[str | None]], Sequence[float]]
 
 MAX_SOURCES = 100_000
+# NumPy's hypergeometric draws take fewer than a billion items.
+MAX_BLOCKS = 999_999_999
 
-# NumPy draws from fewer than a billion items, so a larger mix gets larger blocks.
-_MAX_BLOCKS = 500_000_000
+_SPACE = r"\x20\x09-\x0D"
+_UNCUT = np.iinfo(np.int64).max
 
 
 def cycling_weights(sources: list[str | None]) -> list[int]:
@@ -92,14 +96,24 @@ def permute(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarr
     return values.astype(np.int64)
 
 
+def drawn_blocks(
+    sources: np.ndarray, draws: np.ndarray, blocks: np.ndarray, seed: int
+) -> np.ndarray:
+    """The block that each draw of a source takes, given every source's number of `blocks`."""
+    epochs, turns = np.divmod(draws, blocks[sources])
+    keys = chain(chain(sources.astype(np.uint64), np.uint64(seed)), epochs.astype(np.uint64))
+    return permute(turns, blocks[sources], keys)
+
+
 class Mixture:
-    """A mix of `docs` by their ``source``, with about as many words as the corpus has.
+    """A mix of `docs` by their ``source``, with as many words as the corpus has.
 
     `weigh` gets the sources in code point order, with null last as a source of its own, and gives
-    their weights. There may be `MAX_SOURCES`. Documents stay whole and occur at most `max_epochs`
-    times; a source misses its target by at most half a document. A null or blank text has no words
-    and is not in the mix. Repeated rows are separate documents, and no rows give an empty mix. The
-    same rows and `seed` give the same mix, however they are partitioned.
+    their weights. There may be `MAX_SOURCES`, and `MAX_BLOCKS` draws. Each source meets its target
+    to the word: its last draw ends there, which may cut one document short. No document occurs more
+    than `max_epochs` times. A null or blank text has no words and is not in the mix. Repeated rows
+    are separate documents, and no rows give an empty mix. The same rows and `seed` give the same
+    mix, however they are partitioned.
     """
 
     def __init__(
@@ -109,20 +123,17 @@ class Mixture:
         max_epochs: int = 3,
         shard_words: int = 1 << 21,
         block_words: int = 1 << 12,
+        min_shards: int = 1,
         seed: int = 0,
     ):
         self._docs, self._seed = docs, seed
         source = F.col("source").cast("string")
-        size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+        size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SPACE}]+")), F.lit(0))
         sized = store(
             docs.select(doc_id(), *_document_key(docs), source, size.cast("long").alias("size"))
         )
         names, sizes = _source_sizes(sized)
         targets = capped_targets(sizes, weigh(names), max_epochs)
-        self._block_words = max(block_words, math.ceil(sum(sizes) / _MAX_BLOCKS))
-        self._quotas = np.ceil(np.array(targets) / self._block_words).astype(np.int64)
-        self._shards = max(math.ceil(sum(targets) / shard_words), 1)
-
         starts = (np.cumsum(sizes) - sizes).tolist()
         plan = small_table(
             docs.sparkSession,
@@ -130,39 +141,118 @@ class Mixture:
             "name string, number long, source_size long, target double, source_start long",
         )
         planned = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        shuffled = planned.withColumn("draw", F.xxhash64(F.lit(seed), *ROW_KEY))
-        self._lined_up = running_total(shuffled, ["number", "draw", *ROW_KEY], "size")
+        shuffled = planned.withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
+        lined_up = running_total(shuffled, ["number", "lot", *ROW_KEY], "size")
+        release(sized)
+        block = F.expr(f"(before - source_start) DIV {block_words}")
+        self._lined_up = lined_up.withColumn("block", block)
+
+        self._blocks = -(-np.array(sizes, np.int64) // block_words)
+        goals = np.array([round(target) for target in targets], np.int64)
+        quotas, ends = self._quotas(*np.divmod(goals, np.maximum(sizes, 1).astype(np.int64)))
+        if quotas.sum() > MAX_BLOCKS:
+            raise ValueError(f"a mix can draw {MAX_BLOCKS} blocks; raise block_words")
+        shards = max(math.ceil(sum(targets) / shard_words), min_shards)
+        self._dealt = self._deal(quotas, ends, shards)
 
     def usage(self) -> DataFrame:
         """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``.
 
-        Sizes are in words, and ``taken`` counts those of all its copies in the shards.
+        Sizes are in words. ``taken`` counts those of all its copies, which lie in its ``shards``.
         """
-        taken = self._copies().groupBy("before", "size").agg(F.sum("size").alias("taken"))
+        shards = F.sort_array(F.collect_list("shard")).alias("shards")
+        taken = self._copies().groupBy("before", "size").agg(F.sum("words").alias("taken"), shards)
         return lookup(self._lined_up, taken, ["before", "size"]).selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+            *("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"),
+            "coalesce(shards, array()) AS shards",
         )
 
-    def shards(self) -> DataFrame:
-        """The mix in its shuffled order: each copy's ``shard`` and the whole ``document``."""
+    def shards(self, whole_documents: bool = False) -> DataFrame:
+        """The mix in its shuffled order: each copy's ``shard`` and its ``document``.
+
+        With `whole_documents`, a copy that the target would cut short stays whole if more than half
+        of it is taken, and goes otherwise.
+        """
         distinct = once_per_key(self._docs.select(whole_row(), *_document_key(self._docs)))
-        place = F.xxhash64(F.lit(self._seed), "before", "epoch").alias("place")
-        mixed = self._copies().select(*ROW_KEY, "shard", place).join(distinct, ROW_KEY)
+        copies = self._copies().where("2 * words > size" if whole_documents else "true")
+        place = F.xxhash64(F.lit(self._seed), "before", "draw").alias("place")
+        mixed = copies.select(*ROW_KEY, "shard", "words", "size", place).join(distinct, ROW_KEY)
+        if not whole_documents:
+            words = F.regexp_extract_all("row.text", F.lit(rf"\G[{_SPACE}]*+[^{_SPACE}]+"), 0)
+            start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
+            text = F.when(F.expr("words < size"), start).otherwise(F.col("row.text"))
+            mixed = mixed.withColumn("row", F.col("row").withField("text", text))
         shuffled = mixed.repartition("shard").sortWithinPartitions("shard", "place")
         return shuffled.selectExpr("shard", "row AS document")
 
-    def _copies(self) -> DataFrame:
-        """Each copy's ``epoch`` and ``shard``: that of the block which holds its middle word."""
-        middle = F.expr("before - source_start + size / 2")
-        last_epoch = F.ceil((F.col("target") - middle) / F.col("source_size")) - 1
-        block = F.floor((middle + F.expr("epoch * source_size")) / self._block_words)
-        copies = (
-            self._lined_up.where((F.col("size") > 0) & (middle < F.col("target")))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-            .withColumn("block", block)
+    def _quotas(self, epochs: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each source's draws for whole `epochs` and `rests` words, and where the last one ends."""
+        quotas, ends = epochs * self._blocks, np.full(len(epochs), _UNCUT)
+        numbers = partial(_last_epoch, blocks=self._blocks, before=quotas.copy(), seed=self._seed)
+        schema = "number long, draw long, block long"
+        turns = self._generate(int(self._blocks.sum()), numbers, schema)
+        blocks = self._lined_up.where("size > 0").groupBy("number", "block", "source_start")
+        extents = blocks.agg(F.min("before").alias("first"), F.sum("size").alias("words"))
+        drawn = store(extents.join(turns, ["number", "block"]))
+        rest = small_table(turns.sparkSession, enumerate(rests.tolist()), "number long, rest long")
+        last_draws = (
+            running_total(drawn, ["number", "draw"], "words")
+            .join(rest, "number")
+            .withColumn("lacking", F.expr("source_start + rest - before"))
+            .where("lacking BETWEEN 1 AND words")
+            .selectExpr("number", "draw", "first + lacking")
         )
-        blocks = _dealt_blocks(copies.sparkSession, self._quotas, self._shards, self._seed)
-        return copies.join(blocks, ["number", "block"])
+        for number, draw, end in last_draws.collect():
+            quotas[number], ends[number] = draw + 1, end
+        release(turns, drawn)
+        return quotas, ends
+
+    def _deal(self, quotas: np.ndarray, ends: np.ndarray, shards: int) -> DataFrame:
+        """Each ``shard``'s draws, with the ``block`` that they take and its ``end`` in the line."""
+        blocks, seed = self._blocks, self._seed
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch["id"].to_pylist():
+                    first, counts = shard_draws(quotas, shards, shard, seed)
+                    source = owners(counts)
+                    draw = first[source] + places(counts)
+                    yield pa.record_batch(
+                        {
+                            "shard": np.full(len(source), shard),
+                            "number": source,
+                            "draw": draw,
+                            "block": drawn_blocks(source, draw, blocks, seed),
+                            "end": np.where(draw == quotas[source] - 1, ends[source], _UNCUT),
+                        }
+                    )
+
+        schema = "shard long, number long, draw long, block long, end long"
+        return self._generate(shards if quotas.any() else 0, deal, schema)
+
+    def _generate(self, count: int, function: Callable, schema: str) -> DataFrame:
+        """Map the first `count` ids. Unless stored, Spark takes the result to be just as small."""
+        spark = self._docs.sparkSession
+        numbers = spark.range(count, numPartitions=max(min(count, shuffle_partitions(spark)), 1))
+        return store(numbers.mapInArrow(function, schema))
+
+    def _copies(self) -> DataFrame:
+        """Each document of each drawn block, with the number of its ``words`` that are taken."""
+        copies = self._lined_up.where("size > 0").join(self._dealt, ["number", "block"])
+        return copies.withColumn("words", F.expr("least(size, end - before)")).where("words > 0")
+
+
+def _last_epoch(
+    batches: Iterator[pa.RecordBatch], blocks: np.ndarray, before: np.ndarray, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """For ids that count all sources' blocks, the draws that follow those `before` them."""
+    starts = np.cumsum(blocks) - blocks
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        source = np.searchsorted(starts, ids, "right") - 1
+        draw = before[source] + ids - starts[source]
+        block = drawn_blocks(source, draw, blocks, seed)
+        yield pa.record_batch({"number": source, "draw": draw, "block": block})
 
 
 def _document_key(docs: DataFrame) -> list[Column]:
@@ -176,21 +266,3 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
         raise ValueError(f"a mixture can weigh {MAX_SOURCES} sources; group them first")
     names = sorted(totals, key=lambda name: (name is None, name))
     return names, [totals[name] for name in names]
-
-
-def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of each ``block`` of each source ``number``."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch["id"].to_pylist():
-                first, counts = shard_draws(quotas, shards, shard, seed)
-                source = owners(counts)
-                keys = chain(source.astype(np.uint64), np.uint64(seed))
-                blocks = permute(first[source] + places(counts), quotas[source], keys)
-                columns = [np.full(len(source), shard), source, blocks]
-                yield pa.record_batch(columns, ["shard", "number", "block"])
-
-    numbers = spark.range(shards, numPartitions=min(shards, shuffle_partitions(spark)))
-    # Unless it is stored, Spark takes this table to be as small as `numbers` and broadcasts it.
-    return store(numbers.mapInArrow(deal, "shard long, number long, block long"))

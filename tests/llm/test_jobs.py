@@ -24,7 +24,7 @@ COLUMNS = {
     jobs.toxicity_scores: "doc_id held_out score predicted log_ratio",
     jobs.quality_scores: "doc_id held_out score predicted good_share",
     jobs.exact_copies: "doc_id keep_id group_size kept text_sha256",
-    jobs.source_mix: "doc_id size source_size target taken source",
+    jobs.source_mix: "doc_id size source_size target taken source shards",
     jobs.token_stream: "doc_id start n_tokens ids_crc32",
     jobs.packed_pieces: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
     jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",

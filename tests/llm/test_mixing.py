@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from seektrail.llm import jobs, mixing
+from seektrail.llm.frames import other_columns, row_key
 from seektrail.llm.mixing import Mixture, capped_targets, cycling_weights, permute, shard_draws
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose, utf8
@@ -66,30 +69,101 @@ def test_blocks_are_permuted(size):
     assert (moved == np.arange(size)).sum() <= 5
 
 
-def test_the_mix_reaches_its_targets_with_whole_documents(spark):
+def replay(lines: list[list[int]], goals: list[int], block_words: int, shards: int) -> list[list]:
+    """For each source's line of document sizes, each document's copies as (shard, words)."""
+    counts = np.array([-(-sum(line) // block_words) for line in lines])
+    draws = [[] for _ in lines]
+    for source, (line, lacking) in enumerate(zip(lines, goals)):
+        while lacking:
+            turn = np.array([source]), np.array([len(draws[source])])
+            (block,), taken = mixing.drawn_blocks(*turn, counts, seed=0), []
+            for place, size in enumerate(line):
+                if sum(line[:place]) // block_words == block and min(size, lacking):
+                    taken.append((place, min(size, lacking)))
+                    lacking -= min(size, lacking)
+            draws[source].append(taken)
+
+    copies = [[[] for _ in line] for line in lines]
+    total = sum(map(len, draws))
+
+    def split(own: list[list], low: int, high: int) -> None:
+        if high - low == 1:
+            for source, blocks in enumerate(own):
+                for place, words in (copy for block in blocks for copy in block):
+                    copies[source][place].append((low, words))
+            return
+        middle, rng = (low + high) // 2, np.random.default_rng([0, low, high])
+        wanted = total * middle // shards - total * low // shards
+        left = rng.multivariate_hypergeometric(list(map(len, own)), wanted)
+        split([blocks[:count] for blocks, count in zip(own, left)], low, middle)
+        split([blocks[count:] for blocks, count in zip(own, left)], middle, high)
+
+    split(draws, 0, shards)
+    return copies
+
+
+def test_every_epoch_draws_all_blocks_in_an_order_of_its_own():
+    drawn = mixing.drawn_blocks(np.ones(150, int), np.arange(150), np.array([7, 50]), seed=0)
+    epochs = drawn.reshape(3, 50).tolist()
+    assert all(sorted(epoch) == list(range(50)) != epoch for epoch in epochs)
+    assert epochs[0] != epochs[1] != epochs[2]
+
+
+def test_usage_equals_a_replay_of_the_draws_and_the_tree(spark):
     docs = documents(spark, ROWS)
-    mixture = Mixture(docs, cycling_weights, shard_words=9000, block_words=100)
-    usage = mixture.usage().collect()
-    assert_same_rows([row[:2] for row in usage], [(n, len(utf8(t).split())) for n, t, _ in ROWS])
-
+    lot = F.xxhash64(F.lit(0), *row_key(F.to_json(F.struct(*other_columns(docs, "text")))))
     by_source = defaultdict(list)
-    for row in usage:
-        by_source[row.source].append(row)
+    for doc_id, text, source in tuples(docs.orderBy(lot).select("doc_id", "text", "source")):
+        by_source[source].append((doc_id, len(utf8(text).split())))
     names = sorted(by_source, key=lambda name: (name is None, name))
-    sizes = [sum(row.size for row in by_source[name]) for name in names]
-    for name, size, target in zip(names, sizes, reshared(sizes, cycling_weights(names))):
-        rows = by_source[name]
-        assert all((row.source_size, row.target) == pytest.approx((size, target)) for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
-        epochs = {row.taken / row.size for row in rows if row.size}
-        assert epochs <= {0, 1} or epochs <= {1, 2} or epochs <= {2, 3}
-
-    shards = mixture.shards()
+    lines = [[size for _, size in by_source[name]] for name in names]
+    targets = reshared(list(map(sum, lines)), cycling_weights(names))
+
+    expected = []
+    replayed = replay(lines, list(map(round, targets)), block_words=100, shards=7)
+    for name, line, target, copies in zip(names, lines, targets, replayed):
+        assert sum(words for own in copies for _, words in own) == round(target)
+        for (doc_id, size), own in zip(by_source[name], copies):
+            taken, shards = sum(words for _, words in own), [shard for shard, _ in own]
+            assert len(own) <= 3 and (not size or abs(len(own) - target / sum(line)) < 1)
+            expected.append((doc_id, size, sum(line), float(target), taken, name, shards))
+    mixture = Mixture(docs, cycling_weights, block_words=100, min_shards=7)
+    assert_same_rows(mixture.usage(), expected)
+
+
+def test_the_shards_hold_the_words_that_usage_counts(spark):
+    docs = documents(spark, ROWS)
+    mixture = Mixture(docs, cycling_weights, shard_words=9000, block_words=100)
+    usage, shards = mixture.usage().collect(), mixture.shards()
     assert shards.select("document.*").dtypes == docs.dtypes
     copies = tuples(shards.select("shard", "document.doc_id", "document.text"))
-    taken = [row[:2] for row in usage if row.size for _ in range(row.taken // row.size)]
-    assert Counter((n, len(utf8(text).split())) for _, n, text in copies) == Counter(taken)
-    assert {shard for shard, *_ in copies} == set(range(-(-sum(sizes) // 9000)))
+    assert Counter(copy[:2] for copy in copies) == Counter(
+        (shard, row.doc_id) for row in usage for shard in row.shards
+    )
+    words = Counter(doc_id for _, doc_id, text in copies for _ in utf8(text).split())
+    assert words == Counter(row.doc_id for row in usage for _ in range(row.taken))
+    assert {shard for shard, *_ in copies} == set(range(-(-sum(words.values()) // 9000)))
+    originals = {row[:2] for row in ROWS}
+    cut = [copy[1:] for copy in copies if copy[1:] not in originals]
+    assert 0 < len(cut) <= len({row.source for row in usage})
+    assert all(any(n == m and t.startswith(text) for m, t in originals) for n, text in cut)
+
+    whole = mixture.shards(whole_documents=True).select("document.*").collect()
+    assert {row[:2] for row in whole} <= originals
+    for source, target in {(row.source, row.target) for row in usage}:
+        taken = sum(len(utf8(row.text).split()) for row in whole if row.source == source)
+        assert abs(taken - round(target)) <= max(r.size for r in usage if r.source == source) / 2
 
     again = Mixture(docs.repartition(7), cycling_weights, shard_words=9000, block_words=100)
     assert tuples(again.shards().select("shard", "document.doc_id", "document.text")) == copies
+
+
+def test_even_the_smallest_sources_meet_their_targets(spark, small_dir):
+    taken = tuples(jobs.source_mix(spark, small_dir).groupBy("source", "target").sum("taken"))
+    assert len(taken) > 10 and all(abs(words - target) <= 0.5 for _, target, words in taken)
+
+
+def test_too_many_blocks_are_refused_and_not_enlarged(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 5)
+    with pytest.raises(ValueError, match="raise block_words"):
+        Mixture(documents(spark, ODD_ROWS), cycling_weights, block_words=1)
