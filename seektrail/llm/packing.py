@@ -6,12 +6,13 @@ pieces find their places by their rank among the pieces of their length.
 """
 
 import heapq
+import re
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
@@ -23,6 +24,7 @@ from seektrail.llm.frames import (
     valid_text,
     whole_row,
 )
+from seektrail.llm.sharding import ShardPlan
 from seektrail.llm.tokens import TOKEN, shared_encoder
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -86,15 +88,20 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     return map_to_rows(docs.select(doc_id(), valid_text()), cut, _PIECE)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, seed: int | None = None) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, replacing columns of these names.
 
     Every ``length`` must lie between 1 and `capacity`. Sequences are numbered from 0 and filled
     from offset 0 without gaps. Each of several equal rows gets a place of its own, and equal
     lengths are ranked by a hash of the row, so reruns agree. No rows give no sequences.
+
+    Sequences of one pattern get consecutive numbers. With a `seed` the numbers are shuffled, so
+    that they can serve as the order of training.
     """
     rows = pieces.drop("sequence_id", "offset").select(whole_row(), F.col("length").cast("long"))
-    labels = {"draw": F.xxhash64("row"), "piece": F.monotonically_increasing_id()}
+    hashable = not re.search("map<|variant", rows.schema.simpleString())
+    content = F.col("row") if hashable else F.to_json("row")
+    labels = {"draw": F.xxhash64(content), "piece": F.monotonically_increasing_id()}
     rows = store(rows.withColumns(labels))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid).count().collect())
@@ -102,7 +109,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
 
     # At most 2 * capacity patterns, each with fewer than sqrt(2 * capacity) different lengths.
-    plan = _slots(plan_patterns(histogram, capacity), histogram)
+    patterns = plan_patterns(histogram, capacity)
+    plan = _slots(patterns, histogram)
     places = (
         running_total(rows.drop("row"), ["length", "draw", "piece"])
         .join(small_table(pieces.sparkSession, plan, _SLOT), "length")
@@ -113,9 +121,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "first_offset + (before - first) % repeats * length AS offset",
         )
     )
+    if seed is not None:
+        order = ShardPlan(sum(pattern.packs for pattern in patterns), shards=1, seed=seed)
+        places = places.withColumn("sequence_id", _slot_in(order, "sequence_id"))
     return rows.join(places, "piece").select("row.*", "sequence_id", "offset")
 
 
+def _slot_in(order: ShardPlan, number: str) -> Column:
+    @F.arrow_udf("long")
+    def slot(numbers: pa.Array) -> pa.Array:
+        return pa.array(order.locate(numbers.to_numpy())[1])
+
+    return slot(number)
+
+
 def _slots(patterns: list[Pattern], histogram: Mapping[int, int]) -> Iterator[tuple]:
     """For each length of each pattern, the ranks that fill it, counted from the shortest piece."""
     next_rank, shorter = {}, 0
@@ -136,7 +155,9 @@ def _slots(patterns: list[Pattern], histogram: Mapping[int, int]) -> Iterator[tu
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and its pieces' ``lengths`` for the attention mask.
 
-    Sequences are padded to `capacity`, unless their length is already a power of two.
+    Sequences are padded to `capacity`, unless their length is already a power of two. `packed` is
+    a result of `pack_pieces`, which has no nulls in the columns read here. Its other columns are
+    ignored, and no rows give no sequences.
     """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(

@@ -148,6 +148,21 @@ def test_pieces_of_one_length_share_sequences_and_keep_their_columns(spark):
     assert_same_rows(packed.select("before", "sequence_id", "offset"), expected)
 
 
+def test_a_seed_shuffles_whole_sequences_and_a_map_column_survives(spark):
+    rows = [(number % 9 + 1, [("number", number)]) for number in range(300)]
+    pieces = frame(spark, rows, length=pa.int32(), tags=pa.map_(pa.string(), pa.int32()))
+
+    def sequences(seed: int | None) -> list[list]:
+        found = defaultdict(list)
+        for row in pack_pieces(pieces, 10, seed).collect():
+            found[row.sequence_id].append((row.offset, row.tags["number"]))
+        return [sorted(found[number]) for number in range(len(found))]
+
+    plain, shuffled = sequences(None), sequences(1)
+    assert plain != shuffled and sorted(plain) == sorted(shuffled)
+    assert sorted(number for own in shuffled for _, number in own) == list(range(300))
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 10"):
         pack_pieces(frame(spark, [(3,), (11,), (None,)], length=pa.int64()), 10)
