@@ -12,7 +12,7 @@ from seektrail.llm.frames import store
 from seektrail.llm.jobs import SEQUENCE_TOKENS, read, sequence_pieces, training_labels
 from seektrail.llm.mixing import Mixture, cycling_weights
 from seektrail.llm.near_dedup import Similarity, drop_near_copies
-from seektrail.llm.packing import pack_pieces
+from seektrail.llm.packing import assemble_sequences, pack_pieces
 from seektrail.llm.quality import drop_low_quality, fit_quality
 from seektrail.workspace import release
 
@@ -46,15 +46,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, repeated rows count separately, and blank texts go.
     """
-    return Mixture(docs, cycling_weights).shards().select("document.*")
+    return Mixture(docs, cycling_weights).shards(whole_documents=True).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row of the mix and place its pieces in sequences of 2,048 tokens.
 
     Each piece has its token ``ids``. Repeated rows are all packed; a null text is the end id alone.
+    Packing sorts by length, so the sequences are shuffled: any run of them is a sample of the mix.
     """
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS, seed=0)
 
 
 STAGES = [
@@ -74,3 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, pad_id: int = 1) -> DataFrame:
+    """Run the pipeline, and give one padded row per sequence, in the order of training."""
+    return assemble_sequences(run(spark, sf_dir), SEQUENCE_TOKENS, pad_id).orderBy("sequence_id")
