@@ -96,6 +96,15 @@ def test_the_token_stream_describes_each_document(spark, small_dir):
     assert_same_rows(jobs.token_stream(spark, small_dir), expected)
 
 
+def test_the_packed_pieces_describe_each_document(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
+    for row in jobs.read(spark, small_dir, "documents").collect():
+        ids = np.array([*tokenizer.encode(row.text).ids, 1], "<u4")
+        pieces = ((at, ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+        expected += [(row.doc_id, at, len(own), zlib.crc32(own), len(ids)) for at, own in pieces]
+    assert_same_rows(jobs.packed_pieces(spark, small_dir).drop("sequence_id", "offset"), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "missing"),
     [
@@ -115,7 +124,7 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name,
     assert Counter(doc_id for doc_id, _ in rows) - kept == Counter(missing)
 
 
-def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir):
+def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir, monkeypatch):
     docs = jobs.read(spark, small_dir, "documents")
     columns, texts = docs.dtypes, {"input": tuples(docs.select("doc_id", "text"))}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -136,5 +145,11 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, small_dir):
     tokenizer, tokens = Tokenizer.from_file(tokenizer_file()), Counter()
     for doc_id, text in texts["mixing"]:
         tokens[doc_id] += len(tokenizer.encode(text).ids) + 1
-    packed = corpus_pipeline.run(spark, small_dir).groupBy("doc_id").sum("length")
-    assert_same_rows(packed, tokens.items())
+    packed = corpus_pipeline.run(spark, small_dir)
+    assert_same_rows(packed.groupBy("doc_id").sum("length"), tokens.items())
+
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *_: packed)
+    numbers, _, lengths = zip(*tuples(corpus_pipeline.training_sequences(spark, small_dir)))
+    used = list(map(sum, lengths))
+    assert list(numbers) == list(range(len(numbers))) and sum(used) == tokens.total()
+    assert used != sorted(used, reverse=True)

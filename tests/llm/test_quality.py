@@ -1,7 +1,9 @@
 """The conditional random field and the quality classifier built on it."""
 
+import math
 import random
-from itertools import product
+import re
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -66,6 +68,47 @@ def test_lines_are_labelled_and_weighted_by_length(spark, model):
     assert row.good_share == pytest.approx(1 - bad_share, abs=0.03)
 
 
+def plain_features(line: bytes, previous: bytes) -> list[float]:
+    """The features of one line without white space at its ends."""
+    own = line.split()
+    symbol = rb"[^a-zA-Z0-9\s.!?,;:'\"()\-\x80-\xff]"
+    kinds = (rb"[A-Z]", rb"[0-9]", rb"[.!?]", rb"[,;:'\"()-]", rb"[\x80-\xff]", symbol)
+    return [
+        math.log(min(len(line), 1000)) / 4,
+        1 / len(own),
+        math.log(min(len(line) / len(own), 100)) / 2,
+        *(math.sqrt(len(re.findall(kind, line)) / len(line)) for kind in kinds),
+        sum(bool(re.match(symbol, word[-1:])) for word in own) / len(own),
+        sum(len(word) <= 3 for word in own) / len(own),
+        sum(left == right for left, right in pairwise(own)) / len(own),
+        1 - len(set(own)) / len(own),
+        line[:1].isupper(),
+        line[-1] in b".!?",
+        sorted(own) == sorted(previous.split()),
+    ]
+
+
+def test_a_score_equals_working_line_by_line_over_all_labellings(spark, model):
+    rng, texts, expected = random.Random(11), [], []
+    for count in (1, 2, 5, 9):
+        choices = [junk(rng), *good_lines(rng, 2), " Übung 42 (a-b) $\t", "ok", "x" * 1200]
+        texts.append("\n \n".join(rng.choices(choices, k=count)))
+        lines = [line.strip() for line in texts[-1].encode().split(b"\n") if line.strip()]
+        own = [plain_features(line, previous) for previous, line in pairwise([b"", *lines])]
+        scaled = [np.zeros(16), *((own - model.centre) / model.scale), np.zeros(16)]
+        inputs = [
+            [*scaled[at + 1], *scaled[at] / 4, *scaled[at + 2] / 4, at == 0, at == count - 1, 1]
+            for at in range(count)
+        ]
+        paths = np.array(list(product((0, 1), repeat=count)))
+        steps = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        mass = np.exp(paths @ (inputs @ model.weights) + steps)
+        share = np.average(mass @ paths / mass.sum(), weights=list(map(len, lines)))
+        expected += [1 / (1 + math.exp(-model.slope * share - model.intercept)), share]
+    scored = score_quality(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [value for row in scored for value in row[1:3]] == pytest.approx(expected, abs=1e-9)
+
+
 def test_the_whole_text_counts_and_odd_rows_get_a_score(spark, model):
     rng = random.Random(6)
     clean = "\n".join(good_lines(rng, 300))
