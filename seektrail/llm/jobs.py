@@ -1,7 +1,7 @@
 """Each corpus operator as a job over a folder of tables, with a compact report as its result.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Reports carry
-digests in place of bulky outputs such as texts and token ids; call the operators to get those.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Most reports
+carry digests in place of bulky outputs such as token ids; call the operators to get those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +108,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every copy of each repeated string of 400 bytes, and say what each document lost."""
+    """Remove every copy of each repeated string of 400 bytes, and give what each document keeps."""
     cleaned = remove_repeats(read(spark, data_dir, "documents"), min_bytes=400, keep_first=False)
     return cleaned.selectExpr(
         "doc_id",
@@ -116,6 +116,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "bigint(octet_length(kept)) AS n_kept",
+        "size(spans) > 0 AS has_repeats",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 

@@ -90,6 +90,7 @@ def test_the_job_equals_brute_force_on_the_sample(spark, small_dir):
     rows = tuples(jobs.read(spark, small_dir, "documents").select("doc_id", "text"))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (len(kept), bool(spans), kept.decode(errors="replace"))
         for doc_id, size, spans, kept in brute_force(rows, 400, keep_first=False)
     ]
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
