@@ -100,13 +100,6 @@ class KeyedTable:
         return versions.groupBy(*keys).agg(newest).selectExpr(*keys, "_row.*")
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The columns that a keyed table was written with, unless it is empty."""
-    layout = _Layout(spark, path, before=None)
-    folders = layout.folders(layout.batches)
-    return spark.read.parquet(folders[0]).schema if folders else None
-
-
 def discard_superseded(spark: SparkSession, path: str, before: int) -> None:
     """Free what this run wrote to a keyed table and no batch from `before` on can need."""
     _Layout(spark, path, before).discard_superseded()

@@ -264,6 +264,7 @@ class LogJob(StagedJob):
 
     strict: bool = False
     wall_clock: bool = False
+    _planned_earlier: set[int] = field(default_factory=set, init=False, repr=False)
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of raw messages. Repeating the last one changes nothing."""
@@ -280,8 +281,9 @@ class LogJob(StagedJob):
             self._refuse_if_complete(batch_id)
             logged = messages.where("feed IS NOT NULL").drop("feed")
             accepted = self._accept(logged, batch_id, oldest_ms, newest_ms)
-        # The last batch of a complete input takes the clock to the end, which saves a step.
-        is_last = self._finishing and not self._may_be_replayed(batch_id)
+        # The last batch of a complete input takes the clock to the end, which saves a step. If an
+        # earlier run chose this batch's input, more may have come since.
+        is_last = self._finishing and batch_id not in self._planned_earlier
         until_ms = END_MS if is_last else newest_ms
         self._pass_on(batch_id, accepted, until_ms, self._step_count(size, feeds))
 
@@ -297,13 +299,9 @@ class LogJob(StagedJob):
         for stage in self.stages:
             stage.prompt_timers = not (self.wall_clock and "processingTime" in trigger)
         planned = files.glob(self.spark, f"{self.state_dir}/checkpoint/offsets/[0-9]*")
-        self._planned = {int(path.rpartition("/")[2]) for path in planned}
+        self._planned_earlier = {int(path.rpartition("/")[2]) for path in planned}
         return super()._start(**trigger)
 
-    def _may_be_replayed(self, batch_id: int) -> bool:
-        """Whether an earlier run chose this batch's input, so that more may have come since."""
-        return batch_id in self._planned
-
     def _writer(self) -> DataStreamWriter:
         messages = log.stream_log(self.spark, self.source, self._topics(), whole=True)
         if self.wall_clock:

@@ -6,6 +6,7 @@ jobs. Only a summary per key reaches the stateful operator.
 """
 
 import threading
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple
@@ -86,8 +87,9 @@ class Stage(ABC):
         if step.idle and not self._needs_clock(step):
             files.touch(self.spark, f"{folder}/_idle")
         else:
-            self._input(step, rows).write.mode("overwrite").parquet(f"{self.folder}/next")
-            files.rename(self.spark, f"{self.folder}/next", folder)
+            unfinished = f"{self.folder}/unfinished/{uuid.uuid4().hex}"
+            self._input(step, rows).write.parquet(unfinished)
+            files.rename(self.spark, unfinished, folder)
             self.query.processAllAvailable()
         files.discard(self.spark, self._step_folder(last))
         return True
