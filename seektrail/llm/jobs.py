@@ -1,7 +1,7 @@
 """Each corpus operator as a job over a folder of tables, with a compact report as its result.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Most reports
-carry digests in place of bulky outputs such as token ids; call the operators to get those.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Reports carry
+digests in place of bulky outputs such as texts and token ids; call the operators to get those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,14 @@ from seektrail.llm.neighbours import nearest_neighbours
 from seektrail.llm.packing import encode_pieces, pack_pieces
 from seektrail.llm.quality import KEEP_THRESHOLD, fit_quality, score_quality
 from seektrail.llm.sharding import read_shards, write_shards
-from seektrail.llm.substring_dedup import remove_repeats
+from seektrail.llm.substring_dedup import remove_repeats, repeated_words
 from seektrail.llm.token_files import read_token_files, write_token_files
 from seektrail.llm.tokens import TOKEN, tokenizer_file
 from seektrail.llm.toxicity import fit_toxicity, score_toxicity
 from seektrail.llm.training import held_out
 from seektrail.llm.warc import header_field
 from seektrail.llm.web_archive import PAGE_ID, REFERS_TO_PAGE_ID, archive_pages, read_archive
+from seektrail.operators.combine import lookup
 from seektrail.workspace import scratch_dir
 
 SEQUENCE_TOKENS = 2048
@@ -108,18 +109,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every copy of each repeated string of 400 bytes, and give what each document keeps."""
-    cleaned = remove_repeats(read(spark, data_dir, "documents"), min_bytes=400, keep_first=False)
-    return cleaned.selectExpr(
+    """Remove each repeated string of 400 bytes, and also flag repeats of over 50 words."""
+    docs = read(spark, data_dir, "documents")
+    counted = F.max("n_repeated_words").alias("n_repeated_words")
+    passages = repeated_words(docs, min_words=51).groupBy("doc_id").agg(counted)
+    removals = remove_repeats(docs, min_bytes=400, keep_first=False).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "bigint(octet_length(kept)) AS n_kept",
-        "size(spans) > 0 AS has_repeats",
-        "make_valid_utf8(string(kept)) AS text",
     )
+    report = lookup(removals, passages, ["doc_id"]).fillna(0, "n_repeated_words")
+    return report.withColumn("has_repeats", F.expr("n_removed > 0 OR n_repeated_words > 0"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,14 @@ from seektrail.llm.frames import (
     text_bytes,
 )
 from seektrail.llm.suffix_order import longest_previous_factors, suffix_arrays
-from seektrail.llm.texts import Texts, eight_bytes
+from seektrail.llm.texts import Texts, eight_bytes, is_space, span_hashes
 from seektrail.operators.combine import lookup, stack
 from seektrail.workspace import release
 
 _ANCHOR_BYTES = 64
 _PLACE_BITS = 16
 _BLOCK_WINDOWS = 1 << 15
+_WORD_CODE = np.dtype("<u4")
 
 _SEGMENT = "anchor long, digest binary, column int, windows int, id long, variant long, start int"
 _BUCKETED = (
@@ -88,6 +89,36 @@ def remove_repeats(
     return map_to_rows(lookup(texts, runs, ROW_KEY), partial(_cut, min_bytes=min_bytes), _CLEANED)
 
 
+def repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """Count the words that lie in a passage of `min_words` which also starts somewhere else.
+
+    The search of `remove_repeats` runs on a 32-bit hash per word, so it finds passages of short
+    words too, however they are spaced. Two different words pass for equal once in four billion.
+    Each row with such a passage gives ``doc_id`` and ``n_repeated_words``. A null or blank text has
+    none, identical rows repeat each other, other columns are ignored, and no rows give no rows.
+    """
+
+    @F.arrow_udf("binary")
+    def word_codes(column: pa.Array) -> pa.Array:
+        coded = []
+        for texts in Texts.of(column).portions():
+            starts, ends = texts.runs(~is_space(texts.data))
+            codes = span_hashes(texts.data, starts, ends).astype(_WORD_CODE)
+            edges = np.cumsum(texts.per_text(starts))[:-1]
+            coded += [own.tobytes() for own in np.split(codes, edges)]
+        return pa.array(coded, pa.binary())
+
+    width = _WORD_CODE.itemsize
+    encoded = store(docs.select(doc_id(), word_codes(text_bytes()).alias("text")))
+    cleaned = remove_repeats(encoded, min_words * width, keep_first=False)
+    # A span may reach into a neighbouring code by chance, so only whole codes count.
+    whole = f"span.stop DIV {width} - (span.start + {width - 1}) DIV {width}"
+    count = f"aggregate(spans, 0L, (words, span) -> words + {whole}) AS n_repeated_words"
+    found = store(cleaned.where("size(spans) > 0").selectExpr("doc_id", count))
+    release(encoded)
+    return found
+
+
 def _find_segments(
     batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:

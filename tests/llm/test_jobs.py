@@ -27,7 +27,9 @@ COLUMNS = {
     jobs.source_mix: "doc_id size source_size target taken source shards",
     jobs.token_stream: "doc_id start n_tokens ids_crc32",
     jobs.packed_pieces: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
-    jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256 n_kept has_repeats text",
+    jobs.repeated_passages: (
+        "doc_id n_bytes n_removed n_spans kept_sha256 n_repeated_words has_repeats"
+    ),
     jobs.nearest_vectors: "query_id rank vec_id score",
     jobs.near_copies: "doc_id n_shingles component_id kept",
     jobs.filter_orders: (

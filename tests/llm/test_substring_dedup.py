@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from seektrail.llm import jobs
-from seektrail.llm.substring_dedup import remove_repeats
+from seektrail.llm.substring_dedup import remove_repeats, repeated_words
 from seektrail.llm.suffix_order import longest_previous_factors, suffix_arrays
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose, utf8
@@ -86,11 +86,36 @@ def test_induced_suffix_arrays_are_sorted_and_know_their_common_prefixes(seed, c
         assert lcp.tolist() == [0, *map(shared, suffixes, suffixes[1:])]
 
 
+def plain_repeated_words(rows, length):
+    texts, starts = [utf8(text).split() for _, text in rows], {}
+    for row, own in enumerate(texts):
+        for at in range(len(own) - length + 1):
+            starts.setdefault(b" ".join(own[at : at + length]), []).append((row, at))
+    covered = [set() for _ in rows]
+    for row, at in (start for found in starts.values() if len(found) > 1 for start in found):
+        covered[row].update(range(at, at + length))
+    return [(doc_id, len(own)) for (doc_id, _), own in zip(rows, covered) if own]
+
+
+def test_passages_of_short_words_are_found_however_they_are_spaced(spark):
+    passage = [str(number) for number in range(51)]
+    rows = [
+        *corpus(400),
+        (7001, "before " + " ".join(passage)),
+        (7002, "\n\t".join(passage) + " after"),
+        (7003, " ".join(passage[:50]) + " another"),
+    ]
+    expected = plain_repeated_words(rows, 51)
+    assert expected[-2:] == [(7001, 51), (7002, 51)]
+    assert_same_rows(repeated_words(documents(spark, rows), 51), expected)
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, small_dir):
     rows = tuples(jobs.read(spark, small_dir, "documents").select("doc_id", "text"))
+    words = dict(plain_repeated_words(rows, 51))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        + (len(kept), bool(spans), kept.decode(errors="replace"))
+        + (words.get(doc_id, 0), bool(spans) or doc_id in words)
         for doc_id, size, spans, kept in brute_force(rows, 400, keep_first=False)
     ]
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
