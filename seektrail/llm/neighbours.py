@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by Euclidean distance, along shifted Hilbert curves.
 
 Each curve projects the vectors to a few random dimensions, shifts them at random and orders them by
-their Hilbert keys. A query looks at a window of rows around its own place on each curve; the best
-of all windows are merged by their exact distances.
+their Hilbert keys. A query looks at a window of rows around its own place on each curve. The
+windows are merged, and each row in them is reranked once by its exact distance.
+
+Only places are kept per curve. The vectors themselves lie once, in *blocks* along the first curve,
+and a query visits the blocks that hold a row of its windows. So pairs are never shuffled.
 
 How wide a window must be depends on the data: narrow if the vectors lie near a surface of few
-dimensions, and a large part of the curve if they fill their space evenly. So does the gain from a
-further curve, which takes another copy of all vectors. `CurveIndex.windows_for` therefore measures
-both, against brute force on a sample of the queries.
+dimensions, and a large part of the curve if they fill their space evenly. `CurveIndex.window_for`
+therefore measures it, against brute force on a sample of the queries.
 
 Vectors are frames of ``vec_id`` and ``embedding``. Those that are null, zero or hold a null or
 non-finite component take no part, nor do rows without an id. A short vector ends in zeros.
@@ -25,12 +27,13 @@ from pyspark.sql import functions as F
 from seektrail.llm.frames import group_slices, map_groups, running_total, store
 from seektrail.llm.training import sigmoid
 from seektrail.operators.combine import lookup, stack
+from seektrail.workspace import release
+
+CURVES = 16
 
 _AXES, _BITS = 9, 7
 _BLOCK_ROWS = 1024
 _QUERIES_AT_ONCE = 128
-# Shuffling a vector to a task takes about as long as comparing it with this many queries there.
-_COMPARISONS_PER_COPY = 300
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -99,18 +102,50 @@ class Curves:
         return np.column_stack(keys)
 
 
+def merged_windows(query_places: np.ndarray, row_places: np.ndarray, window: int) -> np.ndarray:
+    """For each query and row, whether their places are at most `window` apart on some curve."""
+    merged = np.zeros((len(query_places), len(row_places)), bool)
+    small = np.min_scalar_type(len(row_places))
+    for queries, rows in zip(query_places.T, row_places.T):
+        ordered = np.sort(rows)
+        bounds = rows, queries - window, queries + window + 1
+        rank, first, stop = (ordered.searchsorted(bound).astype(small) for bound in bounds)
+        merged |= (first[:, None] <= rank) & (rank < stop[:, None])
+    return merged
+
+
+def _products(points: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The dot product of each `wanted` pair, and minus infinity for the others."""
+    if wanted.all():
+        return points @ rows.T
+    products = np.full(wanted.shape, -np.inf)
+    for point, own, chosen in zip(points, products, map(np.flatnonzero, wanted)):
+        own[chosen] = rows.take(chosen, axis=0) @ point
+    return products
+
+
 def _nearest(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    rows: np.ndarray,
+    row_ids: np.ndarray,
+    k: int,
+    candidates: np.ndarray | bool = True,
 ) -> pa.RecordBatch:
-    """Each query's `k` nearest other ids. A matrix product preselects; exact distances decide."""
+    """Each query's `k` nearest other ids among its `candidates`.
+
+    Dot products preselect; exact distances decide.
+    """
     norms, found = (rows**2).sum(axis=1), []
+    candidates = np.broadcast_to(candidates, (len(queries), len(rows)))
     enough = min(k + len(row_ids) - len(np.unique(row_ids)), len(row_ids) - 1)
     for at in range(0, len(queries), _QUERIES_AT_ONCE):
-        points, ids = queries[at : at + _QUERIES_AT_ONCE], query_ids[at : at + _QUERIES_AT_ONCE]
-        rough = norms - 2 * points @ rows.T
+        some = slice(at, at + _QUERIES_AT_ONCE)
+        points, ids, wanted = queries[some], query_ids[some], candidates[some]
+        rough = norms - 2 * _products(points, rows, wanted)
         rounding = 1e-9 * (norms.max() + (points**2).sum(axis=1))
         limits = np.partition(rough, enough)[:, enough] + rounding
-        query, row = np.nonzero(~(rough > limits[:, None]) & (ids[:, None] != row_ids))
+        query, row = np.nonzero(wanted & ~(rough > limits[:, None]) & (ids[:, None] != row_ids))
         squares = sum((own[query] - other[row]) ** 2 for own, other in zip(points.T, rows.T))
         close = {"query_id": ids[query], "vec_id": row_ids[row], "score": np.sqrt(squares)}
         found.append(_best([pa.record_batch(close)], k))
@@ -158,14 +193,18 @@ class CurveIndex:
     """All `vectors`, and the `queries` between them, in the order of each of several curves.
 
     The curves are scaled on a sample of at most `fit_rows` vectors. They are range-partitioned by
-    key and id, so a vector that fills a third of the rows is split like any other.
+    key and id, so a vector that fills a third of the rows is split like any other. More `curves`
+    need narrower windows and fewer distances; each adds one key per vector to sort.
+
+    Attributes:
+        points: A stored row per vector and query, with its ``places`` on the curves.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
         queries: DataFrame,
-        curves: int = 8,
+        curves: int = CURVES,
         fit_rows: int = 4096,
         seed: int = 0,
     ):
@@ -173,109 +212,99 @@ class CurveIndex:
             usable_vectors(vectors).withColumn("indexed", F.lit(1)),
             usable_vectors(queries).withColumn("indexed", F.lit(0)),
         )
-        self._points = store(both.withColumn("point", F.monotonically_increasing_id()))
-        drawn = _draw(self._points.where("indexed = 1"), fit_rows)["embedding"].combine_chunks()
+        points = store(both.withColumn("point", F.monotonically_increasing_id()))
+        drawn = _draw(points.where("indexed = 1"), fit_rows)["embedding"].combine_chunks()
         sample = _matrix(drawn, _AXES) if len(drawn) else np.zeros((1, _AXES))
         fitted = Curves.fit(sample, curves, seed)
-        self._curves = curves
 
         @F.arrow_udf("array<long>")
         def keys(column: pa.Array) -> pa.Array:
             offsets = np.arange(len(column) + 1, dtype=np.int32) * curves
             return pa.ListArray.from_arrays(offsets, fitted.keys(column).ravel())
 
-        keyed = self._points.select(
-            "point", "vec_id", "indexed", F.posexplode(keys("embedding")).alias("curve", "key")
-        )
+        keyed = store(points.select("point", "vec_id", "indexed", keys("embedding").alias("keys")))
+        entries = keyed.selectExpr("point", "vec_id", "indexed", "posexplode(keys) AS (curve, key)")
         # A query stands before the rows with its key, next to the small ids that win its ties.
-        self._places = running_total(keyed, ["curve", "key", "indexed", "vec_id"], "indexed")
+        placed = running_total(entries, ["curve", "key", "indexed", "vec_id"], "indexed")
+        # Places go on counting from one curve to the next, so they sort in the order of the curves.
+        places = placed.groupBy("point").agg(F.sort_array(F.collect_list("before")).alias("places"))
+        self.points = store(points.join(places, "point"))
+        release(points, keyed)
 
-    def windows_for(self, k: int, recall: float = 0.96, trial_queries: int = 256) -> dict[int, int]:
-        """For each number of curves, the narrowest window with which they reach `recall`.
+    def window_for(self, k: int, recall: float = 0.96, trial_queries: int = 256) -> int:
+        """The narrowest window that reaches `recall` on a sample of at most `trial_queries`.
 
-        It is measured on a sample of at most `trial_queries`.
+        It is never too narrow to hold `k` other rows.
         """
-        trial = _draw(self._points.where("indexed = 0"), trial_queries)
-        truth = exact_neighbours(self._points.where("indexed = 1"), trial, k)
-        rows = self._places.where("indexed = 1").select("vec_id", "curve", "before")
-        queries = self._places.where("indexed = 0").selectExpr(
-            "vec_id AS query_id", "curve", "before AS place"
-        )
-        counts, gap = range(1, self._curves + 1), F.abs(F.col("before") - F.col("place"))
+        rows, queries = self.points.where("indexed = 1"), self.points.where("indexed = 0")
+        truth = exact_neighbours(rows, _draw(queries, trial_queries), k)
+        gap = F.array_min(F.zip_with("places", "own", lambda place, own: F.abs(place - own)))
         gaps = (
             rows.join(F.broadcast(truth), "vec_id")
-            .join(queries, ["query_id", "curve"])
+            .join(queries.selectExpr("vec_id AS query_id", "places AS own"), "query_id")
             .groupBy("query_id", "vec_id")
-            .agg(F.array(*(F.min(F.when(F.col("curve") < n, gap)) for n in counts)).alias("gaps"))
-            .collect()
+            .agg(F.min(gap).alias("gap"))
         )
-        if not gaps:
-            return dict.fromkeys(counts, 0)
-        needed = np.sort([row.gaps for row in gaps], axis=0)
-        return dict(zip(counts, needed[math.ceil(recall * len(needed)) - 1].tolist()))
-
-    def cheapest(self, windows: dict[int, int], min_curves: int = 3) -> int:
-        """The number of curves that takes the least copying and comparing with its `windows`."""
-        counts = dict(self._points.groupBy("indexed").count().collect())
-        rows, queries = counts.get(1, 1), counts.get(0, 0)
-
-        def work(curves: int) -> float:
-            # Windows near either end of a curve are cut short.
-            within = windows[curves] * (2 - windows[curves] / rows)
-            comparisons = queries * min(within + _BLOCK_ROWS, rows)
-            return curves * (rows * _COMPARISONS_PER_COPY + comparisons)
-
-        return min(range(min(min_curves, self._curves), self._curves + 1), key=work)
-
-    def search(
-        self, k: int, window: int, curves: int | None = None, block_rows: int = _BLOCK_ROWS
-    ) -> DataFrame:
+        needed = sorted(row.gap for row in gaps.collect()) or [0]
+        return max(needed[math.ceil(recall * len(needed)) - 1], k + 1)
+
+    def search(self, k: int, window: int, block_rows: int = _BLOCK_ROWS) -> DataFrame:
         """Each query's `k` nearest rows among the `window` before and after it on any curve.
 
-        `curves` limits the search to that many. Windows are widened to whole blocks of
-        `block_rows`. A task compares one block with about as many queries, so a block that many
-        queries visit is copied.
+        A task meets a block of `block_rows` with about as many queries, so a block that many
+        queries visit is copied. `block_rows` changes no result.
         """
-        places = self._places.where(F.col("curve") < (curves or self._curves))
-        rows = places.where("indexed = 1").selectExpr(
-            "point", "curve", f"before DIV {block_rows} AS block"
-        )
-        first, last = f"greatest(before - {window}, 0)", f"(before + {window})"
-        visits = places.where("indexed = 0").selectExpr(
-            "point",
-            "curve",
-            f"explode(sequence({first} DIV {block_rows}, {last} DIV {block_rows})) AS block",
-        )
-        on = ["curve", "block"]
-        crowds = visits.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("parts"))
+        block = F.expr(f"places[0] DIV {block_rows}")
+        rows = self.points.where("indexed = 1").withColumn("block", block)
+        queries = self.points.where("indexed = 0")
+        visits = _visits(queries, rows, window)
+        crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
+        visitors = lookup(visits, queries, ["point"], "inner")
         one_part = F.pmod(F.xxhash64("point"), "parts")
         every_part = F.expr("explode(sequence(0, parts - 1))")
         seats = stack(
-            lookup(visits, crowds, on, "inner").withColumn("part", one_part),
-            lookup(rows, crowds, on, "inner").withColumn("part", every_part),
-        ).select("point", F.xxhash64(*on, "part").alias("tile"))
+            lookup(visitors, crowds, ["block"], "inner").withColumn("part", one_part),
+            lookup(rows, crowds, ["block"], "inner").withColumn("part", every_part),
+        ).selectExpr("xxhash64(block, part) AS tile", "vec_id", "indexed", "embedding", "places")
 
         def rerank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             found = []
             for tile in group_slices(batch["tile"].to_numpy()):
                 points, ids = _matrix(batch["embedding"][tile]), batch["vec_id"][tile].to_numpy()
+                places = batch["places"][tile].flatten().to_numpy().reshape(len(ids), -1)
                 row = batch["indexed"][tile].to_numpy() == 1
                 if row.any() and not row.all():
-                    found.append(_nearest(points[~row], ids[~row], points[row], ids[row], k))
+                    near = merged_windows(places[~row], places[row], window)
+                    found.append(_nearest(points[~row], ids[~row], points[row], ids[row], k, near))
             if found:
                 yield _best(found, k)
 
-        return _ranked(map_groups(seats.join(self._points, "point"), "tile", rerank, _FOUND), k)
+        return _ranked(map_groups(seats, "tile", rerank, _FOUND), k)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def _visits(queries: DataFrame, rows: DataFrame, window: int) -> DataFrame:
+    """Each query's ``point``, once with each ``block`` that may hold a row of its windows.
+
+    They meet in stretches of the curves, as long as a whole window, which so lies in two at most.
+    """
+    length, each_curve = 2 * window + 1, "posexplode(places) AS (curve, place)"
+    held = rows.selectExpr("block", each_curve)
+    held = held.selectExpr("block", "curve", f"place DIV {length} AS stretch").distinct()
+    ends = f"greatest(place - {window}, 0) DIV {length}, (place + {window}) DIV {length}"
+    seen = queries.selectExpr("point", each_curve)
+    seen = seen.selectExpr("point", "curve", f"explode(sequence({ends})) AS stretch")
+    return lookup(seen, held, ["curve", "stretch"], "inner").select("point", "block").distinct()
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, curves: int = CURVES
+) -> DataFrame:
     """Each query's `k` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
+    All `curves` are searched, whatever the size of the input; only the window is measured.
     ``score`` is the exact distance in double precision, and ties go to the smaller id. A query does
     not find its own id, and gets fewer rows if there are fewer others. An id with several rows
     counts once, by its nearest. Other columns are ignored, and no rows give no rows.
     """
-    index = CurveIndex(vectors, queries)
-    windows = index.windows_for(k)
-    curves = index.cheapest(windows)
-    return index.search(k, max(windows[curves], k + 1), curves)
+    index = CurveIndex(vectors, queries, curves)
+    return index.search(k, index.window_for(k))

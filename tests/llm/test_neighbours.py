@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from seektrail.llm import jobs
-from seektrail.llm.neighbours import CurveIndex, hilbert_keys, nearest_neighbours
+from seektrail.llm.frames import store
+from seektrail.llm.neighbours import CURVES, CurveIndex, hilbert_keys, nearest_neighbours
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import frame
 
@@ -42,19 +43,41 @@ def test_a_window_measured_on_some_queries_serves_the_others(spark, dimensions,
     matrix = (rng.normal(size=(8000, dimensions)) @ rng.normal(size=(dimensions, 64))).astype("f4")
     rows = vectors(spark, enumerate(matrix))
     index = CurveIndex(rows, rows.where("vec_id % 20 = 0"), fit_rows=500)
-    windows = index.windows_for(10, trial_queries=50)
-    assert windows[8] < largest_share * len(matrix)
-    for curves in {8, index.cheapest(windows)}:
-        found = index.search(10, windows[curves], curves, block_rows=128)
-        assert recall(found, matrix, range(0, 8000, 20)) >= 0.9
-
-
-def test_a_further_curve_is_used_only_if_it_saves_more_than_its_copy_costs(spark):
-    rows = vectors(spark, ((number, [number + 1.0]) for number in range(20_000)))
-    small_gain, large_gain = {3: 5000, 4: 4500, 5: 4000}, {3: 5000, 4: 1000, 5: 900}
-    many_queries = CurveIndex(rows, rows, curves=5)
-    assert (many_queries.cheapest(small_gain), many_queries.cheapest(large_gain)) == (3, 4)
-    assert CurveIndex(rows, rows.where("vec_id = 0"), curves=5).cheapest(large_gain) == 3
+    window = index.window_for(10, trial_queries=50)
+    assert window < largest_share * len(matrix)
+    assert recall(index.search(10, window, block_rows=128), matrix, range(0, 8000, 20)) >= 0.9
+
+
+@pytest.mark.parametrize(("dimensions", "largest_share"), [(4, 0.02), (64, 0.9)])
+def test_the_job_reranks_its_merged_windows_and_nothing_else(
+    spark, tmp_path, monkeypatch, dimensions, largest_share
+):
+    rng = np.random.default_rng(2)
+    axes = np.linalg.qr(rng.normal(size=(64, dimensions))).Q
+    matrix = (rng.normal(size=(20_000, dimensions)) @ axes.T).astype("f4")
+    vectors(spark, enumerate(matrix)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    searches, search = [], CurveIndex.search
+
+    def noted_search(index, k, window):
+        searches.append((index, window))
+        return search(index, k, window)
+
+    monkeypatch.setattr(CurveIndex, "search", noted_search)
+    found = store(jobs.nearest_vectors(spark, str(tmp_path)))
+    queries, ((index, window),) = range(0, len(matrix), 100), searches
+    assert recall(found, matrix, queries) >= 0.9
+
+    stored = index.points.orderBy("indexed", "vec_id").select("places").collect()
+    own_places, places = np.split(np.array([row.places for row in stored]), [len(queries)])
+    matrix, expected, distances = matrix.astype(np.float64), [], 0
+    for query, own in zip(queries, own_places):
+        rows = np.flatnonzero((np.abs(places - own) <= window).any(axis=1))
+        rows = rows[rows != query]
+        nearest = rows[np.argsort(np.linalg.norm(matrix[rows] - matrix[query], axis=1))]
+        expected += [(query, rank, int(row)) for rank, row in enumerate(nearest[:10], 1)]
+        distances += len(rows)
+    assert_same_rows(found.drop("score"), expected)
+    assert places.shape[1] == CURVES and distances < largest_share * len(queries) * len(matrix)
 
 
 def test_a_very_common_vector_is_answered_with_its_smallest_ids(spark):
