@@ -1,24 +1,32 @@
 """Exact deduplication that shuffles only the rows which may have a copy.
 
-The first pass hashes every text into a Bloom filter that also notes which bits were set twice. A
-repeated hash has all of its bits set twice, so in the second pass every other row is known to be
-unique and passes straight through. A false alarm costs a shuffled row and changes no result.
+The hashes of all texts are stored in *slices*, each with a Bloom filter and a task of its own. The
+first pass over a slice sets the bits of its hashes, and notes which were set twice. A repeated hash
+has all of its bits set twice, so in the second pass every other row is known to be unique and
+passes straight through. A false alarm costs a shuffled row and changes no result.
+
+More rows make more slices. No filter is merged, broadcast or overfilled.
 """
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seektrail.llm.frames import doc_id, shuffle_partitions, store, text_bytes, whole_row
+from seektrail.llm.frames import doc_id, group_slices, map_groups, store, text_bytes, whole_row
+from seektrail.llm.storage import create_file, open_file, qualified, read_batches
 from seektrail.llm.texts import Texts, chain
-from seektrail.operators.combine import lookup
+from seektrail.operators.combine import lookup, stack
+from seektrail.sources.files import claim, discard, glob
+from seektrail.workspace import release, scratch_dir
 
 MAX_FILTER_BYTES = 1 << 26
 
@@ -26,8 +34,10 @@ MAX_FILTER_BYTES = 1 << 26
 _BYTES_PER_ROW = 2
 _PROBES = 8
 _KEY_BYTES = 8
-_BUILDERS = 16
-_STRIPE_BYTES = 1 << 20
+_MIN_SLICES = 8
+# The slice of the rows that are known to repeat, and so need no filter.
+_NO_SLICE = -1
+_ORIGIN_ROWS = 1 << 20
 
 
 def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -37,71 +47,90 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     texts the row with the largest ``doc_id`` is kept. A null id is the smallest, and of rows that
     tie exactly one is kept. Other columns are ignored, and no rows give no rows.
 
-    The filter takes two bytes per row, and no more than `max_filter_bytes` are broadcast. A larger
-    one is partitioned over tasks, and only the hashes that it suspects enter the broadcast filter.
-    Should those alone overfill it, more unique rows are shuffled; the result is always the same.
+    The filters take two bytes per row, and that of one slice at most `max_filter_bytes`.
     """
-    hashes = store(docs.select(doc_id(), _text_digests().all().alias("sha256")))
-    stored = _Digests(F.col("sha256"), lambda digests: digests)
-    return _mark(hashes, stored, hashes, max_filter_bytes).selectExpr(
+    probed = _probe(docs, doc_id(), max_filter_bytes)
+    rows = probed.selectExpr("doc_id", "sha256", "IF(may_repeat, sha256, NULL) AS suspect")
+    return _judge(rows).selectExpr(
         "doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256"
     )
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The rows that `mark_exact_copies` keeps, with all their columns."""
-    hashes = store(docs.select(_text_digests().all().alias("sha256")))
-    rows = docs.select(whole_row(), doc_id())
-    marked = _mark(rows, _text_digests("row.text"), hashes, max_filter_bytes)
-    return marked.where("kept").select("row.*")
-
-
-class _Digests(NamedTuple):
-    """How to get each row's SHA-256: a function of batches of one column."""
-
-    column: Column
-    compute: Callable[[pa.Array], pa.Array]
-
-    def all(self) -> Column:
-        return self.where(lambda digests: np.ones(len(digests), bool))
-
-    def where(self, test: Callable[[pa.Array], np.ndarray]) -> Column:
-        """The digests that pass `test`, or null. One call does both, so a task needs one worker."""
-        compute = self.compute
-
-        @F.arrow_udf("binary")
-        def tested(values: pa.Array) -> pa.Array:
-            digests = compute(values)
-            return pc.if_else(test(digests), digests, None)
-
-        # Spark would otherwise repeat the call for a filter on its result.
-        return tested.asNondeterministic()(self.column)
+    """The rows that `mark_exact_copies` keeps, with all their columns.
 
+    Unique texts stay where they are: each stretch of an input file gets a list of its suspects, and
+    is then read again. Rows that don't come straight from Parquet files are stored first.
+    """
+    docs, origin = _with_origin(docs)
+    probed = _probe(docs, origin, max_filter_bytes)
+    lists = _list_suspects(probed)
+    release(probed)
+    rows = docs.select(whole_row(), doc_id(), _listed_digest(lists, origin).alias("suspect"))
+    return _judge(rows).where("kept").select("row.*")
+
+
+def _probe(docs: DataFrame, label: Column, max_bytes: int) -> DataFrame:
+    """A stored table of each row's `label`, its ``sha256``, and whether that ``may_repeat``."""
+    spark, sha256 = docs.sparkSession, F.arrow_udf(_folded_sha256, "binary")
+    hashes = store(docs.select(label, sha256(text_bytes()).alias("sha256")))
+    total_bytes = _BYTES_PER_ROW * max(hashes.count(), 1)
+    slices = max(math.ceil(total_bytes / max_bytes), _MIN_SLICES)
+    folder = claim(spark, scratch_dir(spark, "hash-slices"))
+    sliced = store(_in_slices(hashes.coalesce(slices), slices), folder, "slice")
+    release(hashes)
+    uris = [qualified(spark, path) for path in glob(spark, f"{folder}/slice=[0-9]*")]
 
-def _text_digests(name: str = "text") -> _Digests:
-    def folded_sha256(texts: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(text.as_py().lower()).digest() for text in texts]
-        return pa.array(digests, pa.binary())
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from _sift(uris[number], math.ceil(total_bytes / slices))
 
-    return _Digests(text_bytes(name), folded_sha256)
+    known = sliced.where(F.col("slice") == _NO_SLICE).drop("slice")
+    tasks = spark.range(len(uris), numPartitions=max(len(uris), 1))
+    probed = store(stack(tasks.mapInArrow(sift, known.schema), known))
+    discard(spark, folder)
+    return probed
 
 
-def _mark(rows: DataFrame, digests: _Digests, hashes: DataFrame, max_bytes: int) -> DataFrame:
-    """Judge `rows`, for which the first pass has stored the `hashes`."""
-    size = _BYTES_PER_ROW * max(hashes.count(), 1)
-    if size > max_bytes:
-        hashes, size = _suspected_hashes(hashes, size, max_bytes), max_bytes
-    shared = rows.sparkSession.sparkContext.broadcast(_repeated_bits(hashes, size))
+def _in_slices(hashes: DataFrame, slices: int) -> DataFrame:
+    """Add each row's ``slice``, and ``may_repeat`` if its own batch already holds its hash twice.
 
-    def may_repeat(hashes: pa.Array) -> np.ndarray:
-        return _are_set(shared.value, _probes(hashes, len(shared.value))).all(axis=1)
+    A batch gives a slice only one row per hash, so a very common text crowds none.
+    """
 
-    probed = rows.withColumn("suspect", digests.where(may_repeat))
-    unique = probed.where("suspect IS NULL").selectExpr(
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _keys(batch["sha256"])
+            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            repeats, numbers = np.ones(len(keys), bool), np.full(len(keys), _NO_SLICE, np.int32)
+            repeats[firsts], numbers[firsts] = counts > 1, keys[firsts] % np.uint64(slices)
+            yield pa.record_batch([*batch.columns, repeats, numbers], schema.names)
+
+    schema = StructType(list(hashes.schema)).add("may_repeat", "boolean").add("slice", "integer")
+    return hashes.mapInArrow(deal, schema)
+
+
+def _sift(uri: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Both passes over the slice at `uri`, with a filter of `size` bytes."""
+    once, twice = np.zeros((2, size), np.uint8)
+    for batch in read_batches(uri):
+        bits, hits = np.unique(_probes(batch["sha256"], size), return_counts=True)
+        _set(twice, bits[(hits > 1) | _are_set(once, bits)])
+        _set(once, bits)
+    for batch in read_batches(uri):
+        *columns, known = batch.columns
+        suspected = pa.array(_are_set(twice, _probes(batch["sha256"], size)).all(axis=1))
+        yield pa.record_batch([*columns, pc.or_(known, suspected)], batch.schema.names)
+
+
+def _judge(rows: DataFrame) -> DataFrame:
+    """Decide on `rows`, of which those that may have a copy bear their hash as ``suspect``."""
+    unique = rows.where("suspect IS NULL").selectExpr(
         *rows.columns, "doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
     rank = F.struct("doc_id", F.monotonically_increasing_id().alias("tie"))
-    suspects = store(probed.where("suspect IS NOT NULL").withColumn("rank", rank))
+    suspects = store(rows.where("suspect IS NOT NULL").withColumn("rank", rank))
     groups = suspects.groupBy("suspect").agg(
         F.max("rank").alias("best"), F.count("*").alias("group_size")
     )
@@ -111,70 +140,68 @@ def _mark(rows: DataFrame, digests: _Digests, hashes: DataFrame, max_bytes: int)
     return unique.unionByName(judged)
 
 
-def _suspected_hashes(hashes: DataFrame, size: int, max_bytes: int) -> DataFrame:
-    """Two copies of each hash that a partitioned filter of `size` bytes has seen before.
+def _with_origin(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows as read from Parquet, and a number for the stretch of a file that each lies in."""
 
-    Only the leading bytes of a hash travel to its part, at most twice from a batch.
-    """
-    parts = max(math.ceil(size / max_bytes), shuffle_partitions(hashes.sparkSession))
-    part_size = math.ceil(size / parts)
+    def located(table: DataFrame) -> tuple[DataFrame, Column]:
+        file = table.metadataColumn("_metadata")
+        stretch = F.floor(file["row_index"] / _ORIGIN_ROWS)
+        origin = F.xxhash64(file["file_path"], stretch).alias("origin")
+        # Other file formats have no row index, which only shows once the column is selected.
+        table.select(origin)
+        return table, origin
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts, repeated = _first_places(batch["sha256"])
-            yield batch.take(np.append(firsts, firsts[repeated]))
+    try:
+        return located(docs)
+    except AnalysisException:
+        return located(store(docs))
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(part_size, np.uint8)
-        for batch in batches:
-            firsts, repeated = _first_places(batch["sha256"])
-            bits = _probes(batch["sha256"].take(firsts), part_size)
-            repeated |= _are_set(seen, bits).all(axis=1)
-            _set(seen, bits)
-            yield batch.take(np.repeat(firsts[repeated], 2))
 
-    keys = hashes.select(F.substring("sha256", 1, _KEY_BYTES).alias("sha256"))
-    dealt = keys.mapInArrow(thin, keys.schema).repartition(parts, "sha256")
-    return store(dealt.mapInArrow(sift, keys.schema))
+def _list_suspects(probed: DataFrame) -> str:
+    """Write a file with the suspected keys of each ``origin``, even if none; return the folder."""
+    folder = qualified(probed.sparkSession, scratch_dir(probed.sparkSession, "suspects"))
 
+    def write(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        origins = batch["origin"].to_numpy()
+        for own in group_slices(origins):
+            with create_file(folder, str(origins[own.start])) as sink:
+                sink.write(_keys(batch["key"][own]).tobytes())
+            yield batch.select(["origin"]).slice(own.start, 1)
 
-def _repeated_bits(hashes: DataFrame, size: int) -> np.ndarray:
-    """The bits of a filter of `size` bytes that the hashes set more than once."""
+    key = F.when(F.col("may_repeat"), F.substring("sha256", 1, _KEY_BYTES)).alias("key")
+    map_groups(probed.select("origin", key).distinct(), "origin", write, "origin long").count()
+    return folder
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, size), np.uint8)
-        for batch in batches:
-            bits, hits = np.unique(_probes(batch["sha256"], size), return_counts=True)
-            _set(twice, bits[(hits > 1) | _are_set(once, bits)])
-            _set(once, bits)
-        for at in range(0, size, _STRIPE_BYTES):
-            stripes = [[bitmap[at : at + _STRIPE_BYTES].tobytes()] for bitmap in (once, twice)]
-            yield pa.record_batch([[at], *stripes], ["at", "once", "twice"])
-
-    def merge(stripes: pa.Table) -> pa.Table:
-        once = twice = np.uint8(0)
-        for stripe in stripes.to_pylist():
-            seen = np.frombuffer(stripe["once"], np.uint8)
-            twice = twice | np.frombuffer(stripe["twice"], np.uint8) | (once & seen)
-            once = once | seen
-        return pa.table({"at": stripes["at"][:1], "twice": [twice.tobytes()]})
-
-    keys = hashes.select("sha256").coalesce(_BUILDERS)
-    stripes = keys.mapInArrow(build, "at long, once binary, twice binary")
-    repeated = np.zeros(size, np.uint8)
-    for at, twice in stripes.groupBy("at").applyInArrow(merge, "at long, twice binary").collect():
-        repeated[at : at + len(twice)] = np.frombuffer(twice, np.uint8)
-    return repeated
 
+def _listed_digest(folder: str, origin: Column) -> Column:
+    """A text's SHA-256 if the list of its `origin` holds its key, or else null."""
 
-def _keys(digests: pa.Array) -> np.ndarray:
-    return Texts.of(pc.binary_slice(digests, 0, _KEY_BYTES)).data.view("<u8")
+    @F.arrow_udf("binary")
+    def listed_digest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=2)
+        def suspects(number: int) -> np.ndarray:
+            with open_file(f"{folder}/{number}") as source:
+                return np.frombuffer(source.read(), "<u8")
 
+        for texts, column in batches:
+            digests, origins = _folded_sha256(texts), column.to_numpy()
+            keys, listed = _keys(digests), np.zeros(len(digests), bool)
+            for number in np.unique(origins).tolist():
+                own = origins == number
+                listed[own] = np.isin(keys[own], suspects(number))
+            yield pc.if_else(listed, digests, None)
 
-def _first_places(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct key first occurs, and whether it occurs again."""
-    _, firsts, counts = np.unique(_keys(digests), return_index=True, return_counts=True)
-    return firsts, counts > 1
+    # Spark would otherwise repeat the call for a filter on its result.
+    return listed_digest.asNondeterministic()(text_bytes(), origin)
+
+
+def _folded_sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_py().lower()).digest() for text in texts], pa.binary())
+
+
+def _keys(digests: pa.Array) -> np.ndarray:
+    """The leading bytes of each digest that isn't null, as an integer."""
+    return Texts.of(pc.binary_slice(digests, 0, _KEY_BYTES)).data.view("<u8")
 
 
 def _probes(digests: pa.Array, size: int) -> np.ndarray:

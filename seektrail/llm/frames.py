@@ -144,10 +144,12 @@ def map_groups(
     key: str,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
     schema: str,
+    in_turn: bool = False,
 ) -> DataFrame:
     """Apply `function` to batches of whole groups, which saves a call for each small group.
 
-    `key` is an integer column without nulls. The caller bounds the size of a group.
+    `key` is an integer column without nulls. The caller bounds the size of a group. Groups go to
+    tasks by a hash of their key, or `in_turn`, so that consecutive keys are spread evenly.
     """
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,10 @@ def map_groups(
         for batch in unfinished:
             yield from function(batch)
 
-    return spread(rows, key).sortWithinPartitions(key).mapInArrow(regroup, schema)
+    tasks = shuffle_partitions(rows.sparkSession)
+    turn = F.pmod(key, F.lit(tasks)).cast("int")
+    dealt = rows.repartitionById(tasks, turn) if in_turn else spread(rows, key)
+    return dealt.sortWithinPartitions(key).mapInArrow(regroup, schema)
 
 
 def group_slices(keys: np.ndarray) -> Iterator[slice]:

@@ -14,6 +14,8 @@ Only connectivity is wanted, so the pairs of a list are never written out:
   of their shingles no other candidate has, which rules out pairs that only share a template.
 - A node then visits each larger group with which it shares a list. Groups meet their visitors in
   *tiles* of bounded size, each of which gives back no more than a spanning forest.
+- Pages that are put together from stock passages fill long lists without being linked. Such a
+  *crowd* is split again, by its members' rarest shingles and with size and position filters.
 """
 
 import math
@@ -24,7 +26,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seektrail.llm.frames import (
@@ -44,6 +46,8 @@ from seektrail.operators.graph import connected_components
 from seektrail.workspace import release
 
 _BLOCK_SHINGLES_PER_NODE = 500
+# Sending a node to one more list is counted as this many comparisons.
+_SEAT_COST = 8
 
 
 @dataclass(frozen=True)
@@ -182,6 +186,7 @@ def _mark(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFram
     listed = _rarest_values(nodes, similarity)
     candidates = _with_texts(_with_leaders(listed).join(nodes, "node"), texts)
     links = _links(candidates, similarity, block_nodes)
+    release(listed, candidates)
 
     members = store(connected_components(links).join(nodes.drop("sketch"), "node"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("reached"))
@@ -196,7 +201,7 @@ def _mark(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFram
         *ROW_KEY,
     )
     marks = store(marks)
-    release(sets, nodes, listed, candidates, members)
+    release(sets, nodes, links, members)
     return marks
 
 
@@ -242,23 +247,43 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Verified links ``src``, ``dst`` that connect exactly what all links would."""
+    """A stored table of verified links ``src``, ``dst`` that connect what all links would."""
     followers = candidates.where("node != leader").selectExpr("node", "weight", "leader AS group")
-    blocks = _in_blocks(followers, block_nodes).withColumn("tile", F.xxhash64("group", "block"))
+    blocks = _in_blocks(followers, block_nodes).withColumn("tile", _tile("block"))
     seats = blocks.selectExpr("tile", "stack(2, group, true, node, false) AS (node, hosts)")
     led = store(_compare(seats.distinct(), candidates, similarity))
 
     confirmed = led.selectExpr("dst AS node", "true AS confirmed")
     connected = "(node = leader OR confirmed IS NOT NULL)"
-    kind = f"{connected} AS connected, NOT {connected} AND loose IS TRUE AS loose"
-    grouped = (
+    kind = f"{connected} AS connected", f"NOT {connected} AND loose IS TRUE AS loose"
+    nodes = store(
         candidates.join(confirmed, "node", "left")
         .join(_private_shingles(candidates, similarity), "node", "left")
         .where("unlinkable IS NOT TRUE")
-        .selectExpr("node", "weight", "values", f"struct(leader, {kind}) AS group")
+        .selectExpr("node", "weight", "values", "leader", *kind)
+    )
+    split = _split_crowds(nodes, candidates, similarity, block_nodes)
+    group = "struct(leader, connected, loose, entries IS NOT NULL AS split) AS group"
+    grouped = nodes.join(split.drop("weight"), "node", "left")
+    members = store(_in_blocks(grouped.selectExpr("node", "weight", "values", group), block_nodes))
+    visitors = store(_visitors(members))
+    entries = split.selectExpr("node", "weight", "inline(entries)")
+    fronts = store(_in_blocks(entries.where("front"), block_nodes))
+    seats = stack(
+        _seats_within(members.where("NOT (group.connected OR group.loose OR group.split)")),
+        _seats_opposite(members, visitors, block_nodes),
+        _seats_within(fronts),
+        _seats_opposite(fronts, entries.where("NOT front"), block_nodes),
     )
-    seats = _seats_across_groups(store(_in_blocks(grouped, block_nodes)), block_nodes)
-    return stack(led, _compare(seats, candidates, similarity))
+    links = store(stack(led, _compare(seats, candidates, similarity)))
+    release(led, nodes, split, members, visitors, fronts)
+    return links
+
+
+def _all_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row of ``node``, ``n_shingles`` and ``value`` for each shingle of the full sets."""
+    full_sets = candidates.select("node", _sketch(replace(similarity, sketch_size=sys.maxsize)))
+    return full_sets.selectExpr("node", "set.n_shingles", "explode(set.sketch) AS value")
 
 
 def _private_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -267,11 +292,10 @@ def _private_shingles(candidates: DataFrame, similarity: Similarity) -> DataFram
     With enough of them it is ``unlinkable``. With about half as many it is ``loose``: it can only
     be linked to a smaller set, so no two loose nodes are linked.
     """
-    full_sets = candidates.select("node", _sketch(replace(similarity, sketch_size=sys.maxsize)))
-    postings = full_sets.selectExpr("node", "set.n_shingles", "explode(set.sketch) AS value")
     percent, slack = similarity.percent, f"n_shingles * {100 - similarity.percent}"
     return (
-        postings.groupBy("value")
+        _all_shingles(candidates, similarity)
+        .groupBy("value")
         .agg(F.count("*").alias("owners"), *(F.min(n).alias(n) for n in ("node", "n_shingles")))
         .where("owners = 1")
         .groupBy("node", "n_shingles")
@@ -284,6 +308,72 @@ def _private_shingles(candidates: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
+def _split_crowds(
+    nodes: DataFrame, candidates: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """A stored table of the nodes that meet each other only through their ``entries``.
+
+    A node's ``crowd`` is the largest unconnected group in any of its lists. If that exceeds a
+    block, the node is listed anew, unless it would then have even more partners. Either way finds
+    every link.
+    """
+    strays = nodes.where("NOT connected")
+    sizes = strays.groupBy("leader").agg(F.count("*").alias("crowd"))
+    large = lookup(strays, sizes.where(F.col("crowd") > block_nodes), ["leader"], "inner")
+    largest, value = F.max("crowd").alias("crowd"), F.explode("values").alias("value")
+    crowds = large.select("crowd", value).groupBy("value").agg(largest)
+    exposed = lookup(strays.select("node", "weight", value), crowds, ["value"], "inner")
+    crowded = store(exposed.groupBy("node", "weight").agg(largest))
+
+    entries = _rarest_shingles(candidates.join(crowded, "node", "left_semi"), similarity)
+    lengths = entries.groupBy("group").agg(
+        F.count("*").alias("length"), F.count_if("front").alias("fronts")
+    )
+    per_node = (
+        lookup(entries, lengths.where("length > 1"), ["group"], "inner")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("group", "front")).alias("entries"),
+            F.sum(F.expr("IF(front, length, fronts)") + _SEAT_COST).alias("cost"),
+        )
+    )
+    split = store(
+        crowded.join(per_node, "node", "left")
+        .where("coalesce(cost, 0) < crowd")
+        .selectExpr("node", "weight", "coalesce(entries, array()) AS entries")
+    )
+    release(crowded, entries)
+    return split
+
+
+def _rarest_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stored entries of a ``node`` in a list ``group``. Linked nodes share one, one at its front.
+
+    Shingles that the same nodes have make one list, and lists are ordered by their length. A pair
+    can share no more than what either node has ``left`` from their first common list on, which
+    gives the ``largest`` partner that an entry allows. The entry is at the ``front`` if its node
+    can be the smaller of the two.
+    """
+    percent, postings = similarity.percent, _all_shingles(candidates, similarity)
+    holders = F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("group")
+    lists = postings.groupBy("value").agg(*holders).where("length > 1")
+    commoner = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("group"))
+    rarest = store(
+        lookup(postings, lists, ["value"], "inner")
+        .groupBy("node", "n_shingles", "length", "group")
+        .count()
+        .withColumn("left", F.sum("count").over(commoner))
+        .where(f"100 * left >= {percent} * n_shingles")
+        .withColumn("largest", F.expr(f"{100 + percent} * left DIV {percent} - n_shingles"))
+        .selectExpr("group", "node", "n_shingles", "largest", "largest >= n_shingles AS front")
+    )
+    smallest = rarest.where("front").groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    fitting = lookup(rarest, smallest, ["group"], "inner").where("largest >= smallest")
+    entries = store(fitting.select("group", "node", "front"))
+    release(rarest)
+    return entries
+
+
 def _in_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     """Deal each ``group`` into ``blocks`` of about equal ``weight``; add each node's ``block``."""
     totals = members.groupBy("group").agg(F.sum("weight").alias("group_weight"))
@@ -294,36 +384,56 @@ def _in_blocks(members: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _seats_across_groups(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Seat each block of a group opposite each block of its visitors.
-
-    The nodes of a group that isn't known to be connected also visit their own.
-    """
+def _visitors(members: DataFrame) -> DataFrame:
+    """Each ``node`` with each larger ``group`` that shares a list with it and may hold a link."""
     entries = members.withColumn("value", F.explode("values"))
-    hosts = entries.selectExpr("value", "struct(group_weight, group, blocks) AS host").distinct()
-    visitors = store(
+    hosts = entries.selectExpr("value", "struct(group_weight, group) AS host").distinct()
+    return (
         lookup(entries, hosts, ["value"], "inner")
-        .where("host >= struct(group_weight, group, blocks)")
-        .where("host.group != group OR NOT group.connected")
-        .where("NOT (host.group.loose AND group.loose)")
-        .selectExpr("node", "weight", "host.group", "host.blocks AS host_blocks")
+        .where("host > struct(group_weight, group)")
+        .where("NOT (host.group.loose AND group.loose OR host.group.split AND group.split)")
+        .select("node", "weight", "host.group")
         .distinct()
     )
+
+
+def _tile(number: str) -> Column:
+    """The tiles of a ``group`` are numbered in a row, so that they are dealt to tasks evenly."""
+    return F.expr(f"shiftright(xxhash64(group), 1) + {number}").alias("tile")
+
+
+def _seats_within(members: DataFrame) -> DataFrame:
+    """Seat the blocks of a group opposite each other: one triangle of tiles, with its diagonal."""
+    low, high = "least(block, other)", "greatest(block, other)"
+    hosts = F.expr("IF(block = other, NULL, block < other)").alias("hosts")
+    return (
+        members.where("group_weight > weight")
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .select(_tile(f"{high} * ({high} + 1) DIV 2 + {low}"), "node", hosts)
+    )
+
+
+def _seats_opposite(members: DataFrame, visitors: DataFrame, block_nodes: int) -> DataFrame:
+    """Seat each block of a group opposite each block of its visitors."""
     dealt = _in_blocks(visitors, block_nodes)
-    every_row = "explode(sequence(0, host_blocks - 1)) AS row"
-    every_column = "explode(sequence(0, visitor_blocks - 1)) AS column"
-    visited = dealt.selectExpr("group", "blocks AS visitor_blocks").distinct()
-    hosting = lookup(members, visited, ["group"], "inner")
-    return stack(
-        hosting.selectExpr("group", "block AS row", every_column, "node", "true AS hosts"),
-        dealt.selectExpr("group", every_row, "block AS column", "node", "false AS hosts"),
-    ).selectExpr("xxhash64(group, row, column) AS tile", "node", "hosts")
+    columns = dealt.selectExpr("group", "blocks AS columns").distinct()
+    rows = members.selectExpr("group", "blocks AS rows").distinct()
+    hosting = lookup(members, columns, ["group"], "inner").selectExpr(
+        "*", "block AS row", "explode(sequence(0, columns - 1)) AS column", "true AS hosts"
+    )
+    visiting = lookup(dealt.withColumnRenamed("blocks", "columns"), rows, ["group"], "inner")
+    visiting = visiting.selectExpr(
+        "*", "explode(sequence(0, rows - 1)) AS row", "block AS column", "false AS hosts"
+    )
+    seat = _tile("-1 - row * columns - column"), "node", "hosts"
+    return stack(hosting.select(*seat), visiting.select(*seat))
 
 
 def _compare(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """In each ``tile``, compare every ``node`` that ``hosts`` with every one that doesn't.
 
-    Sketches go first, and only the nodes that have a plausible partner send their texts.
+    A node for which that is null sits on both sides. Sketches go first, and only the nodes that
+    have a plausible partner send their texts.
     """
 
     def estimate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -344,16 +454,18 @@ def _compare(seats: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     least_estimate = similarity.least_estimate
     sketches = lookup(seats, candidates.select("node", "sketch"), ["node"], "inner")
-    plausible = map_groups(sketches, "tile", estimate, "tile long, node long, hosts boolean")
+    seat = "tile long, node long, hosts boolean"
+    plausible = map_groups(sketches, "tile", estimate, seat, in_turn=True)
     texts = lookup(plausible, candidates.select("node", "text"), ["node"], "inner")
-    return map_groups(texts, "tile", verify, "src long, dst long").where("src != dst")
+    return map_groups(texts, "tile", verify, "src long, dst long", in_turn=True).where("src != dst")
 
 
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The rows of each tile that has two sides, and the places of either side within it."""
-    hosts = batch["hosts"].to_numpy(zero_copy_only=False)
+    hosts = batch["hosts"].fill_null(True).to_numpy(zero_copy_only=False)
+    visits = ~batch["hosts"].fill_null(False).to_numpy(zero_copy_only=False)
     for tile in group_slices(batch["tile"].to_numpy()):
-        left, right = np.flatnonzero(hosts[tile]), np.flatnonzero(~hosts[tile])
+        left, right = np.flatnonzero(hosts[tile]), np.flatnonzero(visits[tile])
         if len(left) and len(right):
             yield tile, left, right
 

@@ -1,11 +1,13 @@
-"""Files in formats that Spark has no writer for, opened by tasks on the shared storage."""
+"""Files that tasks open themselves on the shared storage, such as those Spark can't write."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,15 @@ def open_file(uri: str) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
+def read_batches(folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a folder's Parquet files, for a task that must pass over them more than once."""
+    file_system, folder = _locate(folder_uri)
+    for path in sorted(file.path for file in file_system.get_file_info(FileSelector(folder))):
+        if path.endswith(".parquet"):
+            with file_system.open_input_file(path) as source:
+                yield from ParquetFile(source).iter_batches(use_threads=False)
+
+
 @contextmanager
 def create_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     """Write a file that gets its name only when it is complete, so a task can be run again."""

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import KW_ONLY, dataclass, field
 from functools import partial
 from itertools import accumulate
@@ -231,8 +232,10 @@ class StagedJob(StreamJob):
             self._stop_stages()
 
     def _stop_stages(self) -> None:
-        for stage in self.stages:
-            stage.stop()
+        """Stop every stage, also if one of them reports a failed step."""
+        with ExitStack() as stops:
+            for stage in self.stages:
+                stops.callback(stage.stop)
 
 
 def _even_cuts(rows: DataFrame, parts: int) -> list[int]:

@@ -62,7 +62,8 @@ class Stage(ABC):
 
     Attributes:
         prompt_timers: Follow each step by a batch for the timers that it made due. Otherwise they
-            fire with the next step, which halves the work if steps never pause.
+            fire with the next step, which halves the work if steps never pause. An idle step then
+            also runs while the intake prepares the next one.
     """
 
     COLUMNS: ClassVar[str]
@@ -75,22 +76,28 @@ class Stage(ABC):
 
     def __post_init__(self) -> None:
         self._staging_dir = scratch_dir(self.spark, "staging")
+        self._step_running = False
 
     def feed(self, step: Step, rows: DataFrame | None) -> bool:
-        """Hand over a step and wait until it is committed. Return whether it was a new one."""
+        """Hand over a step and wait until it is committed. Return whether it was a new one.
+
+        Without `prompt_timers`, the wait for an idle step is left to the next call. The step is
+        stored by then, so a restart completes it.
+        """
         if not (self.query and self.query.isActive):
+            self._await_step()
             self._start()
         last = self.last_step()
         if (step.batch_id, step.part) <= (last.batch_id, last.part):
             return False
         folder = files.claim(self.spark, self._step_folder(step))
         if step.idle and not self._needs_clock(step):
+            self._await_step()
             files.touch(self.spark, f"{folder}/_idle")
         else:
-            unfinished = f"{self.folder}/unfinished/{uuid.uuid4().hex}"
-            self._input(step, rows).write.parquet(unfinished)
-            files.rename(self.spark, unfinished, folder)
-            self.query.processAllAvailable()
+            self._submit(step, rows, folder)
+        if self.prompt_timers or not step.idle:
+            self._await_step()
         files.discard(self.spark, self._step_folder(last))
         return True
 
@@ -100,9 +107,12 @@ class Stage(ABC):
         return max((Step(*map(int, name.split("_"))) for name in names), default=Step())
 
     def stop(self) -> None:
-        """Stop the query. The next step starts it again."""
+        """Let a running step complete, then stop the query. The next step starts it again."""
         if self.query:
-            self.query.stop()
+            try:
+                self._await_step()
+            finally:
+                self.query.stop()
 
     def tidy(self) -> None:
         """Free what was kept only in case the last micro-batch had to be replayed."""
@@ -123,6 +133,23 @@ class Stage(ABC):
         """Whether something may be due in an idle step."""
         return False
 
+    def _submit(self, step: Step, rows: DataFrame | None, folder: str) -> None:
+        """Store a step's input, and show it to the query once the step before is committed."""
+        if not step.idle:
+            # A summary may read the tables that the step before is writing.
+            self._await_step()
+        unfinished = f"{self.folder}/unfinished/{uuid.uuid4().hex}"
+        self._input(step, rows).write.parquet(unfinished)
+        self._await_step()
+        files.rename(self.spark, unfinished, folder)
+        self._step_running = True
+
+    def _await_step(self) -> None:
+        """Wait for the commit of a step that is running, and raise its error if it has failed."""
+        if self._step_running:
+            self._step_running = False
+            self.query.processAllAvailable()
+
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute rows that are read several times. The next batch reuses the folder."""
         return files.stage(self.spark, rows, f"{self._staging_dir}/{name}")

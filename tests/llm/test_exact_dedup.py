@@ -4,10 +4,12 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from seektrail.definitions import definition
 from seektrail.llm import exact_dedup, jobs
 from seektrail.llm.exact_dedup import drop_exact_copies, mark_exact_copies
+from seektrail.llm.frames import store
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, utf8
 
@@ -35,32 +37,58 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1 << 20, 400, 40])
-def test_marks_equal_brute_force_with_one_filter_or_several(spark, max_filter_bytes):
+def test_marks_equal_brute_force_with_few_slices_or_many(spark, max_filter_bytes):
     marked = mark_exact_copies(documents(spark, ROWS), max_filter_bytes)
     assert_same_rows(marked, brute_force(ROWS))
 
 
-@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 400])
-def test_dropping_keeps_one_row_of_each_text_with_all_its_columns(spark, max_filter_bytes):
-    docs = documents(spark, ROWS)
+@pytest.mark.parametrize(
+    ("max_filter_bytes", "file_format"), [(1 << 20, None), (400, "parquet"), (100, "orc")]
+)
+def test_dropping_keeps_one_row_of_each_text_with_all_its_columns(
+    spark, tmp_path, max_filter_bytes, file_format
+):
+    docs = documents(spark, ROWS).withColumns({"origin": F.lit(1), "_metadata": F.lit(2)})
+    if file_format:
+        docs.write.save(f"{tmp_path}/docs", file_format)
+        docs = spark.read.load(f"{tmp_path}/docs", file_format)
     kept = drop_exact_copies(docs, max_filter_bytes)
     assert kept.dtypes == docs.dtypes
     expected = [(row[0], "extra") for row in brute_force(ROWS) if row[3]]
     assert_same_rows(kept.select("doc_id", "kept"), expected)
 
 
-@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 4000])
-def test_unique_rows_are_not_shuffled(spark, monkeypatch, max_filter_bytes):
-    shuffled, lookup = [], exact_dedup.lookup
+@pytest.mark.parametrize(
+    ("operator", "max_filter_bytes"),
+    [(mark_exact_copies, 1 << 20), (mark_exact_copies, 2000), (drop_exact_copies, 4000)],
+)
+def test_unique_rows_are_not_shuffled(spark, tmp_path, monkeypatch, operator, max_filter_bytes):
+    inputs = defaultdict(list)
 
-    def counting_lookup(rows, *arguments):
-        shuffled.append(rows.count())
-        return lookup(rows, *arguments)
+    def watch(name, note):
+        step = getattr(exact_dedup, name)
 
-    monkeypatch.setattr(exact_dedup, "lookup", counting_lookup)
+        def watched(rows, *arguments):
+            inputs[name].append(note(rows))
+            return step(rows, *arguments)
+
+        monkeypatch.setattr(exact_dedup, name, watched)
+
+    watch("lookup", lambda rows: rows.count())
+    watch("map_groups", lambda rows: rows.where("key IS NOT NULL").count())
+    watch("store", lambda rows: rows._jdf.queryExecution().executedPlan().toString())
     docs = documents(spark, [(n, f"text {n % 19_990}") for n in range(20_000)])
-    mark_exact_copies(docs, max_filter_bytes)
-    assert 20 <= shuffled[0] <= 40
+    result = operator(store(docs, f"{tmp_path}/docs"), max_filter_bytes)
+    assert result.count() == (20_000 if operator is mark_exact_copies else 19_990)
+    assert 20 <= inputs["lookup"][0] <= 40 and sum(inputs["map_groups"]) <= 40
+    assert not any("Exchange" in plan for plan in inputs["store"])
+
+
+def test_a_very_common_text_crowds_no_slice(spark):
+    digest = "unhex(sha2(string(IF(id % 3 = 0, 0, id)), 256)) AS sha256"
+    sliced = exact_dedup._in_slices(spark.range(24_000).selectExpr(digest), 8)
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    assert max(sizes[number] for number in range(8)) < 2200
 
 
 def test_the_job_matches_its_definition(spark, small_dir):

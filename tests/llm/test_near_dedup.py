@@ -1,13 +1,16 @@
 """Near-duplicate detection against a comparison of all pairs."""
 
+import math
 import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seektrail.llm import jobs, near_dedup
+from seektrail.llm.frames import store
 from seektrail.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from seektrail.llm.texts import Texts
 from tests.compare import assert_same_rows, tuples
@@ -95,6 +98,53 @@ def test_a_large_group_costs_one_comparison_per_member(spark, seated):
     assert sum(seated) < 1.2 * len(group)
 
 
+def generated_pages(count, fewest, most):
+    """A template, followed by some of forty stock sentences. Every tenth page varies another."""
+    rng = random.Random(4)
+    template, stock, pages = words(rng, 150), [words(rng, 15) for _ in range(40)], []
+    for number in range(count):
+        page = template + sum(rng.sample(stock, rng.randint(fewest, most)), [])
+        if number % 10 == 9:
+            page = edited(rng, rng.choice(pages), rng.randint(0, 7))
+            page = page[: len(page) - rng.randint(0, 10 * (most - fewest))]
+        pages.append(page)
+    return list(enumerate(map(" ".join, pages)))
+
+
+@pytest.mark.parametrize(("fewest", "most", "largest_share"), [(8, 8, 0.35), (6, 10, 0.6)])
+def test_pages_of_stock_sentences_take_far_fewer_than_all_pairs(
+    spark, monkeypatch, fewest, most, largest_share
+):
+    compared, compare = [], near_dedup._compare
+
+    def counting_compare(seats, *arguments):
+        seats = store(seats)
+        pairs = F.expr("count_if(hosts IS NOT FALSE) * count_if(hosts IS NOT TRUE)")
+        compared.extend(count for _, count in seats.groupBy("tile").agg(pairs).collect())
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_compare", counting_compare)
+    rows = generated_pages(1000, fewest, most)
+    marked = mark_near_copies(documents(spark, rows), Similarity(3, 85), block_nodes=64)
+    assert_same_rows(marked, brute_force(rows, 3, 85))
+    assert marked.where("NOT kept").count() > 20
+    print("SHARE", sum(compared) / math.comb(len(rows), 2))
+    assert sum(compared) < largest_share * math.comb(len(rows), 2)
+
+
+def test_each_pair_of_a_group_meets_in_one_tile_and_the_tiles_in_turn(spark):
+    nodes = spark.range(60).selectExpr("id AS node", "1 AS weight", "7 AS group")
+    seats = tuples(near_dedup._seats_within(near_dedup._in_blocks(nodes, 15)))
+    tiles = sorted({tile for tile, _, _ in seats})
+    assert tiles == list(range(tiles[0], tiles[0] + 10))
+    met = [
+        (node, other)
+        for (tile, node, hosts), (other_tile, other, other_hosts) in combinations(sorted(seats), 2)
+        if tile == other_tile and (hosts is None or hosts != other_hosts)
+    ]
+    assert sorted(met) == list(combinations(range(60), 2))
+
+
 def test_the_union_sketch_estimates_similarity():
     texts = [" ".join(map(str, range(start, start + 3000))) for start in (0, 0, 1000, 5000)]
     similarity = Similarity(shingle_words=1)
