@@ -48,6 +48,8 @@ from seektrail.workspace import release
 _BLOCK_SHINGLES_PER_NODE = 500
 # Sending a node to one more list is counted as this many comparisons.
 _SEAT_COST = 8
+# A list is credited with at most a sentence's shingles, so that a long template still comes last.
+_MAX_CREDIT = 16
 
 
 @dataclass(frozen=True)
@@ -313,17 +315,20 @@ def _split_crowds(
 ) -> DataFrame:
     """A stored table of the nodes that meet each other only through their ``entries``.
 
-    A node's ``crowd`` is the largest unconnected group in any of its lists. If that exceeds a
-    block, the node is listed anew, unless it would then have even more partners. Either way finds
-    every link.
+    The ``crowd`` of a list is all members of the unconnected groups in it, and a node's is that of
+    its most crowded list. If that exceeds a block, the node is listed anew, unless it would then
+    have even more partners. Either way finds every link.
     """
-    strays = nodes.where("NOT connected")
-    sizes = strays.groupBy("leader").agg(F.count("*").alias("crowd"))
-    large = lookup(strays, sizes.where(F.col("crowd") > block_nodes), ["leader"], "inner")
-    largest, value = F.max("crowd").alias("crowd"), F.explode("values").alias("value")
-    crowds = large.select("crowd", value).groupBy("value").agg(largest)
+    strays, value = nodes.where("NOT connected"), F.explode("values").alias("value")
+    sizes = strays.groupBy("leader").agg(F.count("*").alias("size"))
+    crowds = (
+        lookup(strays.select("leader", value).distinct(), sizes, ["leader"], "inner")
+        .groupBy("value")
+        .agg(F.sum("size").alias("crowd"))
+        .where(F.col("crowd") > block_nodes)
+    )
     exposed = lookup(strays.select("node", "weight", value), crowds, ["value"], "inner")
-    crowded = store(exposed.groupBy("node", "weight").agg(largest))
+    crowded = store(exposed.groupBy("node", "weight").agg(F.max("crowd").alias("crowd")))
 
     entries = _rarest_shingles(candidates.join(crowded, "node", "left_semi"), similarity)
     lengths = entries.groupBy("group").agg(
@@ -349,20 +354,21 @@ def _split_crowds(
 def _rarest_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Stored entries of a ``node`` in a list ``group``. Linked nodes share one, one at its front.
 
-    Shingles that the same nodes have make one list, and lists are ordered by their length. A pair
-    can share no more than what either node has ``left`` from their first common list on, which
-    gives the ``largest`` partner that an entry allows. The entry is at the ``front`` if its node
-    can be the smaller of the two.
+    Shingles that the same nodes have make one list, and lists are ordered by their cost per
+    shingle, which is the same for all their nodes. A pair can share no more than what either node
+    has ``left`` from their first common list on, which gives the ``largest`` partner that an entry
+    allows. The entry is at the ``front`` if its node can be the smaller of the two.
     """
     percent, postings = similarity.percent, _all_shingles(candidates, similarity)
     holders = F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("group")
     lists = postings.groupBy("value").agg(*holders).where("length > 1")
-    commoner = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("group"))
+    cost = (F.col("length") + _SEAT_COST) / F.least("count", F.lit(_MAX_CREDIT))
+    costlier = Window.partitionBy("node").orderBy(cost.desc(), F.desc("group"))
     rarest = store(
         lookup(postings, lists, ["value"], "inner")
         .groupBy("node", "n_shingles", "length", "group")
         .count()
-        .withColumn("left", F.sum("count").over(commoner))
+        .withColumn("left", F.sum("count").over(costlier))
         .where(f"100 * left >= {percent} * n_shingles")
         .withColumn("largest", F.expr(f"{100 + percent} * left DIV {percent} - n_shingles"))
         .selectExpr("group", "node", "n_shingles", "largest", "largest >= n_shingles AS front")

@@ -128,7 +128,6 @@ def test_pages_of_stock_sentences_take_far_fewer_than_all_pairs(
     marked = mark_near_copies(documents(spark, rows), Similarity(3, 85), block_nodes=64)
     assert_same_rows(marked, brute_force(rows, 3, 85))
     assert marked.where("NOT kept").count() > 20
-    print("SHARE", sum(compared) / math.comb(len(rows), 2))
     assert sum(compared) < largest_share * math.comb(len(rows), 2)
 
 
