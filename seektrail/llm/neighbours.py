@@ -4,8 +4,9 @@ Each curve projects the vectors to a few random dimensions, shifts them at rando
 their Hilbert keys. A query looks at a window of rows around its own place on each curve. The
 windows are merged, and each row in them is reranked once by its exact distance.
 
-Only places are kept per curve. The vectors themselves lie once, in *blocks* along the first curve,
-and a query visits the blocks that hold a row of its windows. So pairs are never shuffled.
+Only places are kept per curve. The vectors themselves lie in *blocks* along the first curve, and
+the queries in *parties* along it. A party visits the blocks that hold a row of its windows, so
+pairs are never shuffled.
 
 How wide a window must be depends on the data: narrow if the vectors lie near a surface of few
 dimensions, and a large part of the curve if they fill their space evenly. `CurveIndex.window_for`
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seektrail.llm.frames import group_slices, map_groups, running_total, store
 from seektrail.llm.training import sigmoid
-from seektrail.operators.combine import lookup, stack
+from seektrail.operators.combine import lookup, many_to_many, stack
 from seektrail.workspace import release
 
 CURVES = 16
@@ -251,21 +252,17 @@ class CurveIndex:
     def search(self, k: int, window: int, block_rows: int = _BLOCK_ROWS) -> DataFrame:
         """Each query's `k` nearest rows among the `window` before and after it on any curve.
 
-        A task meets a block of `block_rows` with about as many queries, so a block that many
-        queries visit is copied. `block_rows` changes no result.
+        A tile holds one block and one party, of at most `block_rows` each, however many vectors
+        are equal. `block_rows` changes no result.
         """
-        block = F.expr(f"places[0] DIV {block_rows}")
+        block, party = F.expr(f"places[0] DIV {block_rows}"), F.expr(f"before DIV {block_rows}")
         rows = self.points.where("indexed = 1").withColumn("block", block)
-        queries = self.points.where("indexed = 0")
-        visits = _visits(queries, rows, window)
-        crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-        visitors = lookup(visits, queries, ["point"], "inner")
-        one_part = F.pmod(F.xxhash64("point"), "parts")
-        every_part = F.expr("explode(sequence(0, parts - 1))")
+        numbered = running_total(self.points.where("indexed = 0"), ["places", "point"])
+        queries = numbered.withColumn("party", party)
+        visits = store(_visits(queries, rows, window))
         seats = stack(
-            lookup(visitors, crowds, ["block"], "inner").withColumn("part", one_part),
-            lookup(rows, crowds, ["block"], "inner").withColumn("part", every_part),
-        ).selectExpr("xxhash64(block, part) AS tile", "vec_id", "indexed", "embedding", "places")
+            many_to_many(visits, queries, ["party"]), lookup(rows, visits, ["block"], "inner")
+        ).selectExpr("xxhash64(party, block) AS tile", "vec_id", "indexed", "embedding", "places")
 
         def rerank(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             found = []
@@ -283,7 +280,7 @@ class CurveIndex:
 
 
 def _visits(queries: DataFrame, rows: DataFrame, window: int) -> DataFrame:
-    """Each query's ``point``, once with each ``block`` that may hold a row of its windows.
+    """Each ``party`` of queries, once with each ``block`` that may hold a row of its windows.
 
     They meet in stretches of the curves, as long as a whole window, which so lies in two at most.
     """
@@ -291,9 +288,9 @@ def _visits(queries: DataFrame, rows: DataFrame, window: int) -> DataFrame:
     held = rows.selectExpr("block", each_curve)
     held = held.selectExpr("block", "curve", f"place DIV {length} AS stretch").distinct()
     ends = f"greatest(place - {window}, 0) DIV {length}, (place + {window}) DIV {length}"
-    seen = queries.selectExpr("point", each_curve)
-    seen = seen.selectExpr("point", "curve", f"explode(sequence({ends})) AS stretch")
-    return lookup(seen, held, ["curve", "stretch"], "inner").select("point", "block").distinct()
+    seen = queries.selectExpr("party", each_curve)
+    seen = seen.selectExpr("party", "curve", f"explode(sequence({ends})) AS stretch").distinct()
+    return lookup(seen, held, ["curve", "stretch"], "inner").select("party", "block").distinct()
 
 
 def nearest_neighbours(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from seektrail.llm import jobs
-from seektrail.llm.frames import store
+from seektrail.llm.frames import map_groups, store
 from seektrail.llm.neighbours import CURVES, CurveIndex, hilbert_keys, nearest_neighbours
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import frame
@@ -102,3 +102,23 @@ def test_the_job_reaches_its_recall_on_the_sample(spark, small_dir):
     stored = jobs.read(spark, small_dir, "embeddings").orderBy("vec_id").collect()
     matrix = np.array([row.embedding for row in stored])
     assert recall(jobs.nearest_vectors(spark, small_dir), matrix, range(0, len(matrix), 100)) >= 0.9
+
+
+def test_tiles_are_bounded_and_their_size_changes_no_result(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(900, 4))
+    points[:300] = points[0]
+    vectors = spark.createDataFrame(
+        enumerate(points.tolist()), "vec_id long, embedding array<float>"
+    )
+    index = CurveIndex(vectors, vectors.where("vec_id % 3 = 0"), curves=4)
+    in_one_tile = sorted(index.search(5, window=12, block_rows=1000).collect())
+    sides = []
+
+    def measuring_map(seats, *arguments):
+        sides.extend(row["count"] for row in seats.groupBy("tile", "indexed").count().collect())
+        return map_groups(seats, *arguments)
+
+    monkeypatch.setattr("seektrail.llm.neighbours.map_groups", measuring_map)
+    assert sorted(index.search(5, window=12, block_rows=16).collect()) == in_one_tile
+    assert len(in_one_tile) == 300 * 5
+    assert max(sides) == 16
