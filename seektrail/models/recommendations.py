@@ -1,5 +1,7 @@
 """Page suggestions from the paths that other users took."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def page_recommendations(
     first = materialize(first)
     numbered = running(first, ["user_id"], {"step": Fold(F.sum, F.lit(1))})
     sizes = first.groupBy("user_id").agg(F.count("*").alias("pages"))
-    paths = materialize(lookup(numbered, sizes, ["user_id"]).select(*USER_PAGE, "step", "pages"))
+    paths = materialize(_join(numbered, sizes, ["user_id"]).select(*USER_PAGE, "step", "pages"))
 
     served = F.col("pages") >= _MIN_PAGES
     held_out = served & (F.col("step") == F.col("pages"))
@@ -48,31 +50,45 @@ def page_recommendations(
     suggestions = _suggest(training, training.where(served), rules, places)
     suggestions = write_table(suggestions, f"{output_dir}/suggestions")
 
-    outcomes = paths.where(held_out).join(suggestions, list(USER_PAGE), "left")
+    outcomes = paths.where(held_out).join(_shuffled(suggestions), list(USER_PAGE), "left")
     counts = outcomes.agg(F.count("*").alias("users"), F.count("place").alias("hits"))
     figures = counts.withColumn("hit_share", F.try_divide("hits", "users"))
     report("page_recommendations", figures, output_dir)
     return suggestions
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep both sides of a join with `table` off the driver.
+
+    Spark goes by a table's size on disk. Repeated urls compress so well that millions of rules
+    look small enough to broadcast.
+    """
+    return table.hint("merge")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    return lookup(rows, _shuffled(table), keys, how)
+
+
 def _suggest(training: DataFrame, seen: DataFrame, rules: DataFrame, places: int) -> DataFrame:
     """Rank unseen pages by the best rule that points to them, and all others by popularity."""
     # For a user who has seen n pages, no rule of a page can win after its n + places best.
-    offered = lookup(seen, rules.groupBy("url").count(), ["url"], "inner")
+    offered = _join(seen, rules.groupBy("url").count(), ["url"], "inner")
     useful = F.expr(f"explode(sequence(1, least(count, pages - 1 + {places})))")
     recency = F.pow(F.lit(_DECAY), F.col("pages") - 1 - F.col("step"))
     scored = materialize(
-        lookup(offered.withColumn("rank", useful), rules, ["url", "rank"], "inner")
+        _join(offered.withColumn("rank", useful), rules, ["url", "rank"], "inner")
         .groupBy("user_id", F.col("neighbour").alias("url"))
         .agg(F.max(recency * F.col("confidence")).alias("score"))
-        .join(seen, list(USER_PAGE), "left_anti")
+        .join(_shuffled(seen), list(USER_PAGE), "left_anti")
     )
     # Among the n + places most popular pages, a user who has seen n finds enough new ones.
     supplied = scored.groupBy("user_id").count().where(F.col("count") >= places)
     ranks = F.expr(f"explode(sequence(IF(step = 1, 1, step + {places}), step + {places}))")
-    wanted = lookup(seen, supplied, ["user_id"], "left_anti").select("user_id", ranks.alias("rank"))
-    popular = lookup(wanted, _popularity_ranks(training), ["rank"], "inner")
-    fillers = popular.join(stack(seen, scored).select(*USER_PAGE), list(USER_PAGE), "left_anti")
+    wanted = _join(seen, supplied, ["user_id"], "left_anti").select("user_id", ranks.alias("rank"))
+    popular = _join(wanted, _popularity_ranks(training), ["rank"], "inner")
+    taken = stack(seen, scored).select(*USER_PAGE)
+    fillers = popular.join(_shuffled(taken), list(USER_PAGE), "left_anti")
 
     order = F.desc("score"), "rank", F.xxhash64("url"), "url"
     best_first = Window.partitionBy("user_id").orderBy(*order)
@@ -89,12 +105,12 @@ def _rules(training: DataFrame, neighbourhood: int) -> DataFrame:
     shifted = training.withColumn("offset", F.explode(F.lit(offsets))).selectExpr(
         "user_id", "step + offset AS step", "url AS neighbour"
     )
-    together = training.join(shifted, ["user_id", "step"])
+    together = training.join(_shuffled(shifted), ["user_id", "step"])
     pairs = materialize(together.groupBy("url", "neighbour").count())
     sizes = pairs.groupBy("url").agg(F.sum("count").alias("neighbours"))
     in_order = ranked(pairs.withColumn("rarity", -F.col("count")), ["url"], "rarity", "neighbour")
     confidence = f"count / (neighbours + {_SHRINKAGE}) AS confidence"
-    rules = lookup(in_order, sizes, ["url"]).selectExpr("url", "rank", "neighbour", confidence)
+    rules = _join(in_order, sizes, ["url"]).selectExpr("url", "rank", "neighbour", confidence)
     return materialize(rules)
 
 

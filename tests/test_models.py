@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
 
-from seektrail.models import classifiers
+from seektrail.models import classifiers, recommendations
 from seektrail.models.recommendations import page_recommendations
 from seektrail.models.segments import searcher_segments
 from seektrail.models.topics import query_topics
@@ -184,6 +184,22 @@ def test_a_hub_with_many_equally_likely_neighbours_still_gives_rules(spark, tmp_
     assert tuples(suggestions.select("score")) == [(1 / 213,)] * 5
 
 
+def test_no_table_of_rules_or_pages_is_broadcast(spark, small_dir, monkeypatch, capsys):
+    def explaining(write):
+        def explained(rows, *arguments):
+            rows.collect()
+            rows.explain()
+            return write(rows, *arguments)
+
+        return explained
+
+    for name in ("materialize", "write_table"):
+        monkeypatch.setattr(recommendations, name, explaining(getattr(recommendations, name)))
+    page_recommendations(spark, small_dir)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_planted_subjects_come_out_as_topics(spark, tmp_path):
     rng = random.Random(0)
     subjects = [rng.randrange(3) for _ in range(300)]
