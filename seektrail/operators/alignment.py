@@ -5,12 +5,15 @@ run of one user's records without a long pause. The correction is the sitting's
 client time to arrival, which records that arrived late can't pull away.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import HOUR_MS, elapsed, saturated, whole_ms_between
-from seektrail.operators.combine import lookup
+from seektrail.operators.combine import lookup, stack
 from seektrail.operators.medians import exact_medians
+from seektrail.operators.ordered import ORDER, Fold, running
 from seektrail.vocabulary import BOOKMARKS
 
 MAX_PAUSE_MS = HOUR_MS
@@ -18,6 +21,9 @@ MAX_PAUSE_MS = HOUR_MS
 _DELIVERY = ("seq", "msg_ts", "origin")
 _SLOT = ["user_id", "slot"]
 _SITTING = ["user_id", "sitting"]
+_TASK_RECORDS = 200_000
+# A user who has more records is split over tasks, with the same result.
+_CROWDED_RECORDS = 200_000
 
 
 def without_resends(records: DataFrame) -> DataFrame:
@@ -61,11 +67,55 @@ def on_server_clock(records: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> Dat
     Bookmarks are timed by the server already and stay where they are.
     """
     offsets = slot_offsets(records, max_pause_ms).select(*_SLOT, "offset_ms")
+    return _moved(lookup(_in_slots(records, max_pause_ms), offsets, _SLOT)).drop("slot")
+
+
+def aligned(
+    activity: DataFrame, keep: Callable[[DataFrame], DataFrame], max_pause_ms: int = MAX_PAUSE_MS
+) -> DataFrame:
+    """The records `without_resends` and `on_server_clock`, with their ``place`` among their user's.
+
+    Users who fit in a task are shuffled once for all three steps. The few who don't are dealt out
+    anew for each step, and `keep` stores what is then read more than once.
+    """
+    sizes = keep(activity.groupBy("user_id").count())
+    crowded = F.broadcast(sizes.where(F.col("count") > _CROWDED_RECORDS).select("user_id"))
+    tasks = (sizes.agg(F.sum("count")).first()[0] or 0) // _TASK_RECORDS + 1
+    tasks = max(tasks, int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    needed = ("user_id", *ORDER, "source", "url", "ts_ms", "msg_ts")
+
+    split = keep(without_resends(activity.join(crowded, "user_id", "left_semi")).select(*needed))
+    split = keep(on_server_clock(split, max_pause_ms).drop("source", "msg_ts"))
+    split = running(split, ["user_id"], {"place": Fold(F.sum, F.lit(1))})
+
+    whole = activity.join(crowded, "user_id", "left_anti").repartition(tasks, "user_id")
+    whole = _moved(_with_offsets(without_resends(whole).select(*needed), max_pause_ms))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*ORDER))
+    return stack(split, whole.withColumn("place", place.cast("bigint")).select(*split.columns))
+
+
+def _with_offsets(records: DataFrame, max_pause_ms: int) -> DataFrame:
+    """Add the ``offset_ms`` of `slot_offsets` to records that are partitioned by user."""
+    in_order = Window.partitionBy("user_id", "timed").orderBy("ts_ms")
+    by_delay = Window.partitionBy("user_id", "timed", "sitting").orderBy("delay")
+    sitting = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_middle = 2 * F.row_number().over(by_delay) - F.count("*").over(sitting) - 1
+    return (
+        records.withColumn("timed", F.col("source") != BOOKMARKS)
+        .withColumn("delay", whole_ms_between("ts_ms", "unix_millis(msg_ts)"))
+        .withColumn("paused_ms", F.lag("ts_ms").over(in_order))
+        .withColumn("resumes", elapsed("paused_ms", "ts_ms") > max_pause_ms)
+        .withColumn("sitting", F.count_if("resumes").over(in_order))
+        .withColumn("middle", F.when(F.abs(off_middle) <= 1, F.col("delay")))
+        .withColumn("offset_ms", F.min("middle").over(sitting))
+    )
+
+
+def _moved(records: DataFrame) -> DataFrame:
     offset = F.when(F.col("source") == BOOKMARKS, 0).otherwise(F.col("offset_ms"))
     beyond_a_long = saturated(F.col("ts_ms").cast("decimal(20)") + offset)
     moved = F.coalesce(F.try_add("ts_ms", offset), beyond_a_long)
-    found = lookup(_in_slots(records, max_pause_ms), offsets, _SLOT)
-    return found.withColumns({"offset_ms": offset, "at_ms": moved}).drop("slot")
+    return records.withColumns({"offset_ms": offset, "at_ms": moved})
 
 
 def _in_slots(records: DataFrame, max_pause_ms: int) -> DataFrame:

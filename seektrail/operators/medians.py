@@ -23,7 +23,10 @@ def exact_medians(
     A histogram on a logarithmic scale finds the buckets that hold the middle, and only the
     distinct values in those are ranked.
     """
-    bucket = F.floor(F.asinh(column) * _BUCKETS_PER_UNIT).alias("bucket")
+    # The join would add a null check to one of the two uses of the counts, which could then no
+    # longer share their shuffle.
+    scaled = F.floor(F.asinh(column) * _BUCKETS_PER_UNIT)
+    bucket = F.coalesce(scaled, F.lit(-(2**63))).alias("bucket")
     counted = rows.groupBy(*keys, bucket, F.col(column).alias("value")).count()
 
     group = Window.partitionBy(*keys)
@@ -40,7 +43,7 @@ def exact_medians(
     return (
         lookup(counted, middle_buckets, [*keys, "bucket"], "inner")
         .withColumn("through", through)
-        .where("high > through - count AND low <= through")
+        .where("high > through - count AND low <= through AND value IS NOT NULL")
         .groupBy(*keys)
         .agg(middle("value").alias(name))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seektrail.operators import alignment
 from seektrail.operators.alignment import MAX_PAUSE_MS
-from seektrail.operators.ordered import ORDER, Fold, running
+from seektrail.operators.ordered import ORDER
 from seektrail.sources import archive
 from seektrail.sources.files import replace_table
 from seektrail.workspace import materialize, release, scratch_dir
@@ -24,13 +24,18 @@ def aligned_activity_timeline(
     ``place`` numbers each user's records in that order. A rerun replaces the table.
     """
     output_dir = output_dir or scratch_dir(spark, "timeline")
-    records = _distinct_records(spark, data_dir)
-    moved = materialize(alignment.on_server_clock(records, max_pause_ms).drop("source", "msg_ts"))
-    timeline = running(moved, ["user_id"], {"place": Fold(F.sum, F.lit(1))}).selectExpr(
+    steps = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        steps.append(materialize(rows))
+        return steps[-1]
+
+    activity = archive.read_activity(spark, data_dir)
+    timeline = alignment.aligned(activity, keep, max_pause_ms).selectExpr(
         *archive.provenance(), "user_id", "url", "ts_ms", "offset_ms", "at_ms aligned_ms", "place"
     )
     stored = replace_table(timeline, f"{output_dir}/timeline")
-    release(records, moved)
+    release(*steps)
     return stored
 
 

@@ -1,9 +1,15 @@
 """The aligned timeline, on cases that were worked out by hand."""
 
+import pytest
+
+from seektrail.definitions import definition
 from seektrail.functions.clock import DAY_MS, HOUR_MS
+from seektrail.operators import alignment
 from seektrail.plans import timeline
+from seektrail.sources.archive import read_activity
+from seektrail.workspace import materialize
 from tests.builders import T0, enter, event, mark, press, query, write_archive
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
 A = "/page/a"
 
@@ -60,3 +66,27 @@ def test_absurd_clocks_overflow_nothing(spark, tmp_path):
     records = [press("u", 0, ts_ms=-(2**63)), press("u", 1, ts_ms=2**63 - 1)]
     aligned = timeline.aligned_activity_timeline(spark, write_archive(tmp_path, records))
     assert_same_rows(aligned.select("seq", "aligned_ms", "place"), [(1, -1, 1), (2, T0 + 1, 2)])
+
+
+def test_only_the_records_of_crowded_users_are_stored_on_the_way(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(timeline, "materialize", counting)
+    data_dir = write_archive(tmp_path, [press(f"u{n % 3}", n) for n in range(300)])
+    assert timeline.aligned_activity_timeline(spark, data_dir).count() == 300
+    assert sum(sizes) == 3
+
+
+@pytest.mark.parametrize("crowded_share", [0.5, 1])
+def test_splitting_users_changes_no_row(spark, messy_dir, monkeypatch, crowded_share):
+    users = read_activity(spark, messy_dir).groupBy("user_id").count()
+    sizes = [0, *sorted(size for _, size in tuples(users))]
+    limit = sizes[int(len(sizes) * (1 - crowded_share))]
+    monkeypatch.setattr(alignment, "_CROWDED_RECORDS", limit)
+    aligned = timeline.aligned_activity_timeline(spark, messy_dir)
+    assert_matches_sql(aligned, messy_dir, definition("aligned_activity_timeline"))
