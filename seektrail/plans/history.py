@@ -11,7 +11,7 @@ from seektrail.operators.combine import stack
 from seektrail.operators.quirks import Quirks
 from seektrail.session import concurrently
 from seektrail.sources import archive, metric_messages
-from seektrail.sources.files import replace_table
+from seektrail.sources.files import few_folders, replace_table
 from seektrail.sources.log import POSITION, metric_log
 from seektrail.sources.metric_messages import METRIC_COLUMNS
 from seektrail.vocabulary import (
@@ -71,7 +71,8 @@ def all_metrics(
         return replace_table(history, f"{output_dir}/history", "metric_type")
 
     write_rejects = partial(replace_table, unusable, f"{output_dir}/rejects", "source")
-    return concurrently(spark, [write_history, write_rejects])[0]
+    with few_folders(spark):
+        return concurrently(spark, [write_history, write_rejects])[0]
 
 
 def write_metrics(
@@ -89,7 +90,8 @@ def write_metrics(
     updates = labelled_updates(archive.read_activity(spark, data_dir), quirks)
     cause = map(F.expr, ("at_ms AS ts_ms", *archive.provenance()))
     messages = metric_messages.encode(updates, topics or {}, *cause)
-    return replace_table(messages, f"{output_dir}/topics", "topic")
+    with few_folders(spark):
+        return replace_table(messages, f"{output_dir}/topics", "topic")
 
 
 def enrich_with_study(spark: SparkSession, data_dir: str) -> DataFrame:

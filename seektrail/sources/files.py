@@ -1,5 +1,10 @@
 """Parquet folders on any file system that Spark can reach."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +14,12 @@ _MAX_BATCH_BYTES = 64 << 30
 # Spark would skip a new file that is a week older than the newest one.
 _MAX_FILE_AGE = "1000000d"
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_FEW_FOLDERS = 16
+
 _claimed: set[str] = set()
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_lock = threading.Lock()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -121,6 +131,29 @@ def read_table(
     return table.selectExpr(*fields.names)
 
 
+@contextmanager
+def few_folders(spark: SparkSession) -> Iterator[None]:
+    """Let the partitioned writes inside a block keep a file open for each of their few folders.
+
+    Otherwise each task holds and sorts all of its output first. Blocks of several threads may
+    overlap. A session that has chosen its own number of open files keeps it.
+    """
+    with _unsorted_lock:
+        managed = _unsorted_writes[spark] > 0 or spark.conf.get(_OPEN_WRITERS, None) is None
+        if managed:
+            spark.conf.set(_OPEN_WRITERS, _FEW_FOLDERS)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if managed:
+            with _unsorted_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_WRITERS)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new table and return them as stored. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -108,7 +108,8 @@ class EventTimeJob(StagedJob):
     def _append(self, updates: DataFrame, batch_id: int) -> None:
         cause = "origin.topic AS source_table", "origin.msg_offset AS seq"
         history = updates.selectExpr(*METRIC_COLUMNS, "at_ms AS ts_ms", *cause)
-        files.append_batch(history, f"{self.output_dir}/history", batch_id, "metric_type")
+        with files.few_folders(history.sparkSession):
+            files.append_batch(history, f"{self.output_dir}/history", batch_id, "metric_type")
 
 
 def all_metrics_event_time_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:

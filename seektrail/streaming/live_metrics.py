@@ -95,7 +95,9 @@ class MetricsJob(ActivityJob):
         emitted = F.when(is_tick, F.col("at_ms")).otherwise(log.arrival_ms())
         timed = named.withColumns({"emit_ms": emitted, "cause": F.col("origin")})
         messages = metric_messages.encode(timed, self.metric_topics, "emit_ms", "cause", "at_ms")
-        files.append_batch(messages.drop("at_ms"), f"{self.output_dir}/topics", batch_id, "topic")
+        folder = f"{self.output_dir}/topics"
+        with files.few_folders(messages.sparkSession):
+            files.append_batch(messages.drop("at_ms"), folder, batch_id, "topic")
         if self.brokers:
             log.send_to_kafka(messages, self.brokers, ("at_ms", "cause"))
 
