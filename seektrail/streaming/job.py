@@ -22,7 +22,7 @@ from seektrail.operators.combine import stack
 from seektrail.session import concurrently
 from seektrail.sources import activity_messages, files, log
 from seektrail.sources.timed_table import TimedTable
-from seektrail.streaming.stage import FINAL_BATCH_ID, Stage, Step
+from seektrail.streaming.stage import FINAL_BATCH_ID, Stage, Step, state_buckets
 from seektrail.workspace import scratch_dir
 
 # Without a batch size, a long backlog is still cut into steps, so that progress is saved.
@@ -170,8 +170,11 @@ class StagedJob(StreamJob):
     def _prepare(self) -> None:
         """Refuse state of other rules, which would give wrong figures without any sign of it."""
         rules = self._rules()
-        marker = f"{self.state_dir}/rules-{zlib.crc32(repr(rules).encode()):08x}"
+        same_rules = f"{self.state_dir}/rules-{zlib.crc32(repr(rules).encode()):08x}"
+        marker = f"{same_rules}-{state_buckets(self.spark)}"
         if not files.exists(self.spark, marker):
+            if files.exists(self.spark, f"{same_rules}*"):
+                raise ValueError(f"{self.state_dir} was built with other state buckets")
             if files.exists(self.spark, f"{self.state_dir}/{{checkpoint,rules-*}}"):
                 settings = " or ".join(", ".join(rules).rsplit(", ", 1)) or "rules"
                 raise ValueError(f"{self.state_dir} was built with other {settings}")

@@ -2,6 +2,10 @@
 
 Summaries, state and output cross into Python as JSON. Converting each key's row to a pandas frame
 with a column per field would take several times longer than all the rest.
+
+Spark spends milliseconds on each group that it hands to Python, and an update takes microseconds.
+So keys share a fixed number of buckets, each with one state row and one timer, that of its earliest
+key. ``spark.seektrail.stateBuckets`` sets the number; allow one for every few thousand keys.
 """
 
 import json
@@ -16,10 +20,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from seektrail.functions.clock import END_MS
 from seektrail.operators.combine import stack
 from seektrail.sources import files
-from seektrail.streaming.stage import committed_state
+from seektrail.streaming.stage import committed_state, state_buckets
 
 # The watermark that stands for the end of time: the year 2255, as pandas knows nothing much later.
 _HORIZON_MS = 9_000_000_000_000
+# The state row of a bucket. A key's own state stays text until that key is called.
+_ENTRIES = "map<string, struct<state: string, timer_ms: bigint>>"
+
+_compact = json.JSONEncoder(separators=(",", ":")).encode
 
 
 class Outcome(NamedTuple):
@@ -48,41 +56,61 @@ def with_state(stream: DataFrame, update: Update, columns: str, timers: bool = T
     `columns`. All other input rows pass through.
     """
 
-    def apply(key: tuple, frames: Iterable[pd.DataFrame], group: GroupState) -> Iterator:
+    def apply(_: tuple, frames: Iterable[pd.DataFrame], group: GroupState) -> Iterator:
         watermark_ms = group.getCurrentWatermarkMs() if timers else 0
-        if group.hasTimedOut:
-            calls = [({}, END_MS if watermark_ms == _HORIZON_MS else watermark_ms)]
-        else:
-            calls = [json.loads(call) for frame in frames for call in frame["call"] if call]
-        for summary, now_ms in calls:
-            outcome = update(summary, json.loads(group.get[0]) if group.exists else {}, now_ms)
-            _keep(group, outcome, watermark_ms)
-            if outcome.rows:
-                fields = json.loads(key[0])
-                yield pd.DataFrame({"row": [json.dumps(row | fields) for row in outcome.rows]})
+        entries = json.loads(group.get[0]) if group.exists else {}
+
+        def run(calls: Iterable[tuple[str, dict, int]]) -> Iterator[pd.DataFrame]:
+            rows = []
+            for key, summary, now_ms in calls:
+                state = json.loads(entries.pop(key)["state"]) if key in entries else {}
+                outcome = update(summary, state, now_ms)
+                if outcome.state:
+                    entries[key] = _entry(outcome, watermark_ms)
+                if outcome.rows:
+                    fields = json.loads(key)
+                    rows += [json.dumps(row | fields) for row in outcome.rows]
+            if rows:
+                yield pd.DataFrame({"row": rows})
+
+        for frame in () if group.hasTimedOut else frames:
+            arrived = zip(frame["key"], frame["call"])
+            yield from run((key, *json.loads(call)) for key, call in arrived if key)
+        due = [key for key, held in entries.items() if held.get("timer_ms", END_MS) < watermark_ms]
+        clock_ms = END_MS if watermark_ms == _HORIZON_MS else watermark_ms
+        yield from run((key, {}, clock_ms) for key in due)
+        _keep(group, entries)
 
     call = F.concat(F.lit("["), "summary", F.lit(","), F.col("until_ms").cast("string"), F.lit("]"))
-    calls = stream.where("key IS NOT NULL").select("key", call.alias("call"), "until_ms")
+    bucket = F.pmod(F.xxhash64("key"), state_buckets(stream.sparkSession)).alias("bucket")
+    calls = stream.where("key IS NOT NULL").select(bucket, "key", call.alias("call"), "until_ms")
     if timers:
         # Every row bears the step's end and so is never late. The watermark then is that end.
         within = f"least(greatest(until_ms, 0), {_HORIZON_MS - 1})"
         clock = F.timestamp_millis(F.expr(f"IF(until_ms = {END_MS}, {_HORIZON_MS}, {within}) + 1"))
         calls = calls.withColumn("clock", clock).withWatermark("clock", "1 millisecond")
     timeout = GroupStateTimeout.EventTimeTimeout if timers else GroupStateTimeout.NoTimeout
-    by_key = calls.drop("until_ms").groupBy("key")
-    emitted = by_key.applyInPandasWithState(apply, "row string", "state string", "append", timeout)
+    buckets = calls.drop("until_ms").groupBy("bucket")
+    emitted = buckets.applyInPandasWithState(apply, "row string", "state string", "append", timeout)
     passed = stream.where("summary IS NULL").drop("key", "summary", "until_ms")
     return stack(passed, emitted.select(F.inline(F.array(F.from_json("row", columns)))))
 
 
-def _keep(group: GroupState, outcome: Outcome, watermark_ms: int) -> None:
-    if not outcome.state:
-        group.remove()
-        return
-    group.update((json.dumps(outcome.state, separators=(",", ":")),))
+def _entry(outcome: Outcome, watermark_ms: int) -> dict:
+    entry = {"state": _compact(outcome.state)}
     if outcome.wake_ms is not None:
         # A timer fires once the watermark has passed it, and can't be set behind the watermark.
-        group.setTimeoutTimestamp(max(min(outcome.wake_ms, _HORIZON_MS) - 1, watermark_ms, 1))
+        entry["timer_ms"] = max(min(outcome.wake_ms, _HORIZON_MS) - 1, watermark_ms, 1)
+    return entry
+
+
+def _keep(group: GroupState, entries: dict[str, dict]) -> None:
+    if not entries:
+        group.remove()
+        return
+    group.update((_compact(entries),))
+    if timers := [entry["timer_ms"] for entry in entries.values() if "timer_ms" in entry]:
+        group.setTimeoutTimestamp(min(timers))
 
 
 def read_state(spark: SparkSession, folder: str, keys: str, columns: str) -> DataFrame:
@@ -90,5 +118,6 @@ def read_state(spark: SparkSession, folder: str, keys: str, columns: str) -> Dat
     stored = committed_state(spark, folder, "applyInPandasWithState")
     if stored is None:
         return files.no_rows(spark, f"{keys}, {columns}")
-    key, state = F.from_json("key.key", keys), F.from_json("value.groupState.state", columns)
-    return stored.select(key.alias("key"), state.alias("state")).select("key.*", "state.*")
+    entries = stored.select(F.explode(F.from_json("value.groupState.state", _ENTRIES)))
+    key, state = F.from_json("key", keys), F.from_json("value.state", columns)
+    return entries.select(key.alias("key"), state.alias("state")).select("key.*", "state.*")

@@ -27,6 +27,9 @@ from seektrail.workspace import scratch_dir
 SEED_BATCH_ID = -1
 FINAL_BATCH_ID = 2**31 - 1
 
+BUCKETS_SETTING = "spark.seektrail.stateBuckets"
+_DEFAULT_BUCKETS = 4096
+
 # Unless the session says otherwise, state lies on disk and a batch saves only what it changed.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -194,6 +197,11 @@ class TableStage(Stage):
         self.table.upsert(self._stage("rows", rows), batch_id)
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """The number of state rows that the keys of `keyed_state` share."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+
+
 def last_committed(spark: SparkSession, folder: str) -> int:
     """The last micro-batch that Spark has committed for the stage in `folder`, or -1."""
     commits = files.glob(spark, f"{_checkpoint(folder)}/commits/[0-9]*")
