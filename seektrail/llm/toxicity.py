@@ -7,22 +7,31 @@ both. A class departs from these only as far as its own counts could not be chan
 else cancels out of the difference.
 
 A word counts once per distinct context, so a passage counts once however often it was copied.
+
+Every labelled document is counted, and the models are tables that grow with the corpus. Their log
+ratio is a sum of one weight per word and one per pair. The most used weights are broadcast, and all
+others are found by a join.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seektrail.llm import tallies
 from seektrail.llm.frames import doc_id, store, valid_text
 from seektrail.llm.texts import Texts, between, chain, owners, places, span_hashes
-from seektrail.llm.training import calibrate, labelled_sample, sigmoid
-from seektrail.operators.combine import spread, stack
+from seektrail.llm.training import agreed_labels, calibrate_rows
+from seektrail.operators.combine import lookup, stack
+from seektrail.sources.files import input_bytes
+from seektrail.workspace import release
 
 DISCOUNT = 0.75
 
@@ -37,6 +46,21 @@ _RATIO_UNIT = 0.01
 _CONTEXT_WORDS = 4
 _BOUNDARY = np.uint64(0)
 
+_CLASSES = (0, 1)
+# Prefixes of the counts over all documents, and over those that the calibration is not fitted on.
+_FOLDS = _ALL, _TRIAL = ("all_", "trial_")
+_PAIR = ("word", "previous")
+_USE = (*_PAIR, "context")
+# Shares of a context and weights are whole multiples of these, so sums are exact in any order.
+_SHARE_UNIT = 2**-10
+_WEIGHT_UNIT = 2**-26
+
+# These decide where and when work is done, and never change a result.
+_BROADCAST_ROWS = 1 << 20
+_PASS_BYTES = 96 << 20
+_MAX_PASSES = 4
+_BYTES_PER_TOKEN = 6
+
 
 def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Portions of hashed lower-case words, with a boundary after each text; and tokens per text."""
@@ -54,162 +78,341 @@ def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Tables with a column for ordinary and one for toxic text, and the calibration.
+    """The models of ordinary (``_0``) and toxic (``_1``) text, and the calibration.
+
+    ``P(word | previous) = pair_mass[pair] + backoff[previous] * word_mass[word]``.
 
-    ``P(word | previous) = pair_mass[pair] + backoff[previous] * word_mass[word]``. Rows follow the
-    hashes in ``words`` and ``pairs``, and a further last row stands for all that is unknown.
+    Attributes:
+        words: Each hashed ``word``, with its ``word_mass`` and ``backoff`` in both classes.
+        pairs: Each hashed ``pair`` with more than one use, and its ``pair_mass`` in both classes.
+        unknown_mass: The ``word_mass`` of any other word, whose ``backoff`` is 1.
+        weights: The ``weight`` that each word or pair, as ``feature``, adds to the log ratio,
+            beyond what an unknown one adds.
     """
 
-    tables: dict[str, np.ndarray]
+    words: DataFrame
+    pairs: DataFrame
+    unknown_mass: tuple[float, float]
+    weights: DataFrame
     slope: float = 1.0
     intercept: float = -1.0
 
+    @property
+    def tables(self) -> dict[str, np.ndarray]:
+        """A small model as local arrays, for inspection, with a column per class.
+
+        Rows follow the hashes in ``words`` and ``pairs``; a last one stands for unknown ones.
+        """
+        words, pairs = self.words.toArrow(), self.pairs.toArrow()
+
+        def by_class(table: pa.Table, name: str, unknown: tuple[float, float]) -> np.ndarray:
+            return np.vstack([np.column_stack([table[f"{name}_{c}"] for c in _CLASSES]), unknown])
+
+        return {
+            "words": words["word"].to_numpy().view(np.uint64),
+            "word_mass": by_class(words, "word_mass", self.unknown_mass),
+            "backoff": by_class(words, "backoff", (1, 1)),
+            "pairs": pairs["pair"].to_numpy().view(np.uint64),
+            "pair_mass": by_class(pairs, "pair_mass", (0, 0)),
+        }
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_bytes: int = 16 << 20, max_documents: int = 50_000
-) -> ToxicityModel:
-    """Fit on at most `max_bytes` of text, in `max_documents` whole documents, of each class.
 
-    That bound also bounds the model, which is broadcast. `labels` has ``doc_id`` and ``label``, 1
-    for toxic; null and conflicting labels are left out. The calibration is fitted on a quarter of
-    the sample, scored by models of the rest. Without both classes nothing is found toxic.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the whole text of every labelled document. A repeated row counts once.
+
+    `labels` has ``doc_id`` and ``label``, 1 for toxic; null and conflicting labels are left out,
+    and so are empty texts. The calibration needs texts that are new to the models, so it is fitted
+    on a quarter of the documents, scored by models of the rest. Without both classes nothing is
+    found toxic.
     """
-    sample = labelled_sample(docs, labels, F.octet_length("text"), max_bytes, max_documents)
-    unseen = F.pmod(F.xxhash64("id"), 4) == 0
-    evidence = _log_ratio(docs.sparkSession, _fit_tables(sample.where(~unseen))).alias("evidence")
-    trial = sorted(sample.where(unseen).select(evidence, "label", "weight").collect())
-    values, classes, weights = np.array(trial, float).reshape(-1, 3).T
-    model = ToxicityModel(_fit_tables(sample))
-    if len(np.unique(classes)) < 2:
+    labelled, size = _labelled(docs, labels)
+    words, pairs = _count(labelled, size)
+    unseen = labelled.where("unseen").select("doc_id", "label", "text")
+    trial = _log_ratios(unseen, _smooth(words, pairs, _TRIAL), _passes(size // 4))
+    trial = store(trial.select(_compressed_ratio().alias("value"), "label"))
+    model = _smooth(words, pairs, _ALL)
+    if trial.select("label").distinct().count() < 2:
         return model
-    slope, intercept = calibrate(np.arcsinh(values / _RATIO_UNIT), classes, weights)
+    slope, intercept = calibrate_rows(trial)
     return replace(model, slope=slope, intercept=intercept) if slope > 0 else model
 
 
-def _fit_tables(sample: DataFrame) -> dict[str, np.ndarray]:
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _for_join(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table if it has few rows, which its size on disk does not tell."""
+    return table.hint("broadcast" if table.count() <= _BROADCAST_ROWS // 4 else "merge")
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows to learn from, and about how many bytes of text they hold."""
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    copies = docs.groupBy(doc_id()).agg(F.count("*").alias("copies"), size)
+    known = store(agreed_labels(labels).join(copies.hint("merge"), "doc_id"))
+    texts = docs.where(F.octet_length("text") > 0).select(doc_id(), valid_text())
+    labelled = texts.join(_for_join(known), "doc_id")
+    if not known.where("copies > 1").isEmpty():
+        repeated = store(labelled.where("copies > 1").distinct())
+        labelled = stack(labelled.where("copies = 1"), repeated)
+    unseen = F.pmod(F.xxhash64("doc_id"), 4) == 0
+    return labelled.withColumn("unseen", unseen), known.agg(F.sum("size")).first()[0] or 1
+
+
+def _passes(size: int) -> int:
+    """Into how many shares the work on `size` bytes is cut, so that only one is on disk at once."""
+    return min(size // _PASS_BYTES + 1, _MAX_PASSES)
+
+
+def _count(labelled: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The counts, in both `_FOLDS`, of every word and of every pair with more than one use."""
+    passes = _passes(size)
+    buckets = math.ceil(size / _BYTES_PER_TOKEN / passes / tallies.BUCKET_ROWS)
+    counts = [fold + name for fold in _FOLDS for name in ("uses", "toxic")]
+    continued = [f"bigint({fold}uses > 0) AS {fold}continuations" for fold in _FOLDS]
+    singles = [f"bigint({fold}uses = 1) AS {fold}single_followers" for fold in _FOLDS]
+
+    def by_word(*parts: DataFrame) -> DataFrame:
+        rows = stack(*parts)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != "word")
+        return store(rows.groupBy("word").agg(*sums))
+
+    words, repeated = [], []
+    for share in range(passes):
+        pairs = store(_count_pairs(labelled, share, passes, buckets))
+        followed = pairs.selectExpr("previous AS word", *singles)
+        words.append(by_word(pairs.selectExpr("word", *counts, *continued), followed))
+        repeated.append(store(pairs.where("pair IS NOT NULL")))
+        release(pairs)
+    all_words = by_word(*words)
+    release(*words)
+    return all_words, stack(*repeated)
+
+
+def _count_pairs(labelled: DataFrame, share: int, shares: int, buckets: int) -> DataFrame:
+    """For one `share` of all pairs, their distinct contexts (``uses``) and the ``toxic`` part.
+
+    Uses are dealt out by their context, so a common pair is spread over all buckets.
+    """
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            labels = batch["label"].to_numpy()
+            labels, seen, done = batch["label"].to_numpy(), batch["seen"].to_numpy(), 0
             for word, counts in _tokens(batch["text"]):
-                own, labels = labels[: len(counts)], labels[len(counts) :]
-                place, context = places(counts), np.zeros_like(word)
+                previous = np.roll(word, 1)
+                at = np.flatnonzero((chain(previous, word) >> 32) % shares == share)
+                text, place = done + owners(counts)[at], places(counts)[at]
+                done, context = done + len(counts), np.zeros(len(at), np.uint64)
                 for back in range(2, _CONTEXT_WORDS + 1):
-                    context = chain(context, np.roll(word, back) * (place >= back))
-                columns = [hashes.view(np.int64) for hashes in (np.roll(word, 1), word)]
-                columns += [context.astype(np.int32), np.repeat(own, counts)]
-                yield pa.record_batch(columns, ["previous", "word", "context", "label"])
-
-    schema = "previous long, word long, context int, label int"
-    uses = spread(sample, "id").mapInArrow(contexts, schema)
-    # Classes share a context that both have. Sums of 1024ths are exact in any order.
-    toxic_share = (F.round(F.avg("label") * 1024) / 1024).alias("toxic")
-    pairs = store(
-        uses.groupBy("previous", "word", "context")
-        .agg(toxic_share)
-        .groupBy("previous", "word")
-        .agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
-    )
-    words = (
-        stack(pairs, pairs.where("uses = 1").selectExpr("previous AS word"))
-        .groupBy("word")
-        .agg(
-            F.sum("uses").alias("uses"),
-            F.sum("toxic").alias("toxic"),
-            F.count("uses").alias("continuations"),
-            F.count_if(F.isnull("uses")).alias("single_followers"),
-        )
+                    context = chain(context, word.take(at - back, mode="wrap") * (place >= back))
+                yield pa.table(
+                    {
+                        "word": word[at].view(np.int64),
+                        "previous": previous[at].view(np.int64),
+                        "context": context.astype(np.int32),
+                        f"{_ALL}texts": np.ones(len(at), np.int8),
+                        f"{_ALL}toxic": labels[text],
+                        f"{_TRIAL}texts": seen[text],
+                        f"{_TRIAL}toxic": labels[text] * seen[text],
+                    }
+                )
+
+    def once_each(contexts: pa.Table) -> pa.Table:
+        """Classes share a context that both have."""
+        columns = {name: contexts[name] for name in _PAIR}
+        for fold in _FOLDS:
+            texts, toxic = contexts[f"{fold}texts"].to_numpy(), contexts[f"{fold}toxic"].to_numpy()
+            toxic_share = toxic / np.maximum(texts, 1) / _SHARE_UNIT
+            columns[f"{fold}uses"] = (texts > 0).astype(np.int8)
+            columns[f"{fold}toxic"] = (toxic_share + 0.5).astype(np.int16)
+        return pa.table(columns)
+
+    def with_hashes(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for pairs in tables:
+            hashes = tallies.key_hashes(pairs, ("previous", "word")).view(np.int64)
+            repeated = pa.array(hashes, mask=pairs[f"{_ALL}uses"].to_numpy() == 1)
+            yield from pairs.append_column("pair", repeated).select(names).to_batches(1 << 15)
+
+    names = [*_PAIR, "pair", *(fold + name for fold in _FOLDS for name in ("uses", "toxic"))]
+    texts = labelled.selectExpr("text", "tinyint(label) AS label", "tinyint(NOT unseen) AS seen")
+    by_use = texts.mapInArrow(lambda rows: tallies.pack(uses(rows), _USE, buckets), tallies.PARCELS)
+    by_pair = tallies.map_sums(
+        by_use, _USE, lambda own: tallies.pack(map(once_each, own), _PAIR, buckets), tallies.PARCELS
     )
-    return _smooth(words.toArrow(), pairs.where("uses > 1").toArrow())
+    return tallies.map_sums(by_pair, _PAIR, with_hashes, ", ".join(f"{n} long" for n in names))
 
 
-def _smooth(words: pa.Table, pairs: pa.Table) -> dict[str, np.ndarray]:
-    """Both classes' probabilities. A pair that was seen once gives all its mass to the backoff."""
-    words = words.sort_by("word")
-    pairs = pairs.sort_by([("previous", "ascending"), ("word", "ascending")])
-    vocabulary = words["word"].to_numpy()
-    first, second = pairs["previous"].to_numpy(), pairs["word"].to_numpy()
-    history, predicted = np.searchsorted(vocabulary, first), np.searchsorted(vocabulary, second)
-
-    word_uses = _uses_by_class(words)
-    shares = (word_uses.sum(axis=0) + 1) / (word_uses.sum() + 2)
-    word_rates = _class_rates(word_uses, shares, np.ones(2))
-    word_counts = words["continuations"].to_numpy()[:, None] * word_rates
-    kept = word_counts - DISCOUNT * np.minimum(word_counts, 1)
-    total = word_counts.sum(axis=0) + 1
-    uniform = (1 - kept.sum(axis=0) / total) / (len(vocabulary) + 1)
-    word_mass = np.vstack([kept / total, [0, 0]]) + uniform
-
-    pair_rates = _class_rates(_uses_by_class(pairs), shares, word_rates[predicted])
-    pair_counts = pairs["uses"].to_numpy()[:, None] * pair_rates
-    kept = pair_counts - DISCOUNT * np.minimum(pair_counts, 1)
-    followers = np.zeros((len(vocabulary) + 1, 2)) + 1e-9
-    followers[:-1] += words["single_followers"].to_numpy()[:, None]
-    np.add.at(followers, history, pair_counts)
-    pair_mass = kept / followers[history]
-    backoff = np.ones_like(followers)
-    np.subtract.at(backoff, history, pair_mass)
+def _by_class(**templates: str) -> dict[str, Column]:
+    """Two columns for each SQL template, in which ``#`` stands for the class."""
     return {
-        "words": vocabulary.view(np.uint64),
-        "word_mass": word_mass.astype(np.float32),
-        "backoff": backoff.astype(np.float32),
-        "pairs": chain(first.view(np.uint64), second.view(np.uint64)),
-        "pair_mass": np.vstack([pair_mass, [0, 0]]).astype(np.float32),
+        f"{name}_{c}": F.expr(template.replace("#", str(c)))
+        for name, template in templates.items()
+        for c in _CLASSES
     }
 
 
-def _uses_by_class(table: pa.Table) -> np.ndarray:
-    toxic = table["toxic"].to_numpy()
-    return np.column_stack([table["uses"].to_numpy() - toxic, toxic])
+def _constants(name: str, values: list[float]) -> dict[str, Column]:
+    return {f"{name}_{c}": F.lit(values[c]) for c in _CLASSES}
 
 
-def _class_rates(uses: np.ndarray, shares: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """How often each class uses an expression, relative to both, drawn towards `expected`.
+def _discounted(count: str) -> str:
+    return f"{count} - {DISCOUNT}D * least({count}, 1)"
+
+
+def _fold(counts: DataFrame, fold: str) -> DataFrame:
+    """The counts of one fold under their plain names, and its uses by class."""
+    own = counts.withColumnsRenamed({name: name.removeprefix(fold) for name in counts.columns})
+    toxic = F.col("toxic") * _SHARE_UNIT
+    return own.withColumns({"uses_0": F.col("uses") - toxic, "uses_1": toxic})
+
+
+def _sums(*names: str) -> list[Column]:
+    """Both classes' sums of columns. Whole parts and fractions are integers, exact in any order."""
+    exact = "sum(floor({0})) + sum(bigint(({0} - floor({0})) * {1})) / {1}"
+    columns = [f"{name}_{c}" for name in names for c in _CLASSES]
+    return [F.zeroifnull(F.expr(exact.format(name, 2**30))).alias(name) for name in columns]
+
+
+def _smooth(words: DataFrame, pairs: DataFrame, fold: str) -> ToxicityModel:
+    """Both classes' probabilities. A pair that was seen once gives all its mass to the backoff."""
+    words, pairs = _fold(words, fold).where("uses > 0"), _fold(pairs, fold).where("uses > 1")
+    uses = words.agg(*_sums("uses")).first()
+    shares = [(uses[c] + 1) / (sum(uses) + 2) for c in _CLASSES]
+    rated = _with_rates(words.withColumns(_by_class(expected="1D")), shares)
+    count = "continuations * rate_#"
+    rated = rated.withColumns(_by_class(count=count, kept=_discounted(count)))
+    sums = rated.agg(*_sums("count", "kept"), F.count("*").alias("words")).first()
+    totals = [sums[f"count_{c}"] + 1 for c in _CLASSES]
+    unknown = [(1 - sums[f"kept_{c}"] / totals[c]) / (sums["words"] + 1) for c in _CLASSES]
+    rated = rated.withColumns(_constants("total", totals) | _constants("unknown", unknown))
+    lower = _by_class(expected="rate_#", word_mass="kept_# / total_# + unknown_#")
+    words = store(rated.withColumns(lower).select("word", "uses", "single_followers", *lower))
+
+    predicted = _for_join(words.select("word", *lower))
+    counted = _by_class(count="uses * rate_#", kept=_discounted("uses * rate_#"))
+    pairs = _with_rates(lookup(pairs, predicted, ["word"], "inner"), shares).withColumns(counted)
+    followed = pairs.groupBy(F.col("previous").alias("word")).agg(*_sums("count", "kept"))
+    followers = _by_class(followers="1e-9 + single_followers + zeroifnull(count_#)")
+    backoff = _by_class(backoff="1 - zeroifnull(kept_#) / followers_#")
+    words = words.join(followed.hint("merge"), "word", "left").withColumns(followers)
+    words = store(words.withColumns(backoff).drop(*counted))
+
+    histories = _for_join(words.selectExpr("word AS previous", *followers, *backoff))
+    masses = _by_class(pair_mass="kept_# / followers_#")
+    pairs = lookup(pairs, histories, ["previous"], "inner").withColumns(masses)
+
+    def weighed(rows: DataFrame, feature: str, factor: str) -> DataFrame:
+        ordinary, toxic = _by_class(factor=factor).values()
+        weight = F.rint(F.log(toxic / ordinary) / _WEIGHT_UNIT).cast("long")
+        return rows.select(F.col(feature).alias("feature"), "uses", weight.alias("weight"))
+
+    # Each token of a text is once predicted and once the history.
+    known = words.withColumns(_constants("unknown", unknown))
+    weights = stack(
+        weighed(known, "word", "word_mass_# * backoff_# / unknown_#"),
+        weighed(pairs, "pair", "1 + pair_mass_# / (backoff_# * word_mass_#)"),
+    )
+    return ToxicityModel(words, pairs.select("pair", *masses), tuple(unknown), store(weights))
+
+
+def _with_rates(rows: DataFrame, shares: list[float]) -> DataFrame:
+    """Add how often each class uses an expression, relative to both, drawn towards ``expected``.
 
     What was seen gets the posterior probability, by the Schwarz criterion, that it is not chance.
     """
-    total = uses.sum(axis=1, keepdims=True)
-    seen = (uses + _PSEUDO_USES * shares * expected) / (total + _PSEUDO_USES) / shares
-    gain = (uses * np.log(seen / expected)).sum(axis=1, keepdims=True)
-    worth = 1 / (1 + _BURSTINESS * (total - 1))
-    distinctive = sigmoid(worth * gain - np.log(worth * total) / 2 + np.log(_DISTINCTIVE_ODDS))
-    return expected + distinctive * (seen - expected)
-
-
-def _log_ratio(spark: SparkSession, tables: dict[str, np.ndarray]) -> Column:
-    """A text's toxic minus its ordinary log-likelihood, per token; 0 if it has no word."""
-    shared = spark.sparkContext.broadcast(tables)
-
-    @F.arrow_udf("double")
-    def log_ratio(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = shared.value
-        words, pairs = pd.Index(table["words"]), pd.Index(table["pairs"])
-        for column in columns:
-            ratios = []
-            for hashes, counts in _tokens(column):
-                word = words.get_indexer(hashes)
-                pair = pairs.get_indexer(chain(np.roll(hashes, 1), hashes))
-                chances = table["backoff"].take(np.roll(word, 1), axis=0)
-                chances *= table["word_mass"].take(word, axis=0)
-                chances += table["pair_mass"].take(pair, axis=0)
-                sums = np.bincount(owners(counts), np.log(chances[:, 1] / chances[:, 0]))
-                ratios.append(np.where(counts > 1, sums / counts, 0))
-            yield pa.array(np.concatenate(ratios))
-
-    return log_ratio(valid_text())
+    seen = f"(uses_# / share_# + {_PSEUDO_USES}D * expected_#) / (uses + {_PSEUDO_USES}D)"
+    gain = sum(_by_class(gain="uses_# * ln(seen_# / expected_#)").values())
+    worth = 1 / (1 + _BURSTINESS * (F.col("uses") - 1))
+    log_odds = worth * gain - F.log(worth * F.col("uses")) / 2 + math.log(_DISTINCTIVE_ODDS)
+    return (
+        rows.withColumns(_constants("share", shares))
+        .withColumns(_by_class(seen=seen))
+        .withColumn("distinctive", 1 / (1 + F.exp(-log_odds)))
+        .withColumns(_by_class(rate="expected_# + distinctive * (seen_# - expected_#)"))
+    )
+
+
+def _split_weights(weights: DataFrame) -> tuple[pa.Table, DataFrame | None]:
+    """The most used weights, of which there are few enough to broadcast, and the rest, if any."""
+    level = F.floor(F.log2("uses") * 8)
+    levels = sorted(weights.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    beyond = next((row[0] for row, total in zip(levels, totals) if total > _BROADCAST_ROWS), -1)
+    common, rare = (weights.where(own).drop("uses") for own in (level > beyond, level <= beyond))
+    return common.toArrow(), rare if beyond >= 0 else None
+
+
+def _log_ratios(rows: DataFrame, model: ToxicityModel, passes: int) -> DataFrame:
+    """Replace ``text`` by its toxic minus its ordinary log-likelihood per token, or else 0."""
+    ordinary, toxic = model.unknown_mass
+    unknown = round(math.log(toxic / ordinary) / _WEIGHT_UNIT)
+    common, rare = _split_weights(model.weights)
+    shared = rows.sparkSession.sparkContext.broadcast([c.to_numpy() for c in common.columns])
+    kept, complete = rows.drop("text").columns, rare is None
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, weights = pd.Index(shared.value[0]), np.append(shared.value[1], 0)
+        for batch in batches:
+            others = batch.drop_columns("text")
+            for words, counts in _tokens(batch["text"]):
+                own, others = others[: len(counts)], others[len(counts) :]
+                both = np.column_stack([words, chain(np.roll(words, 1), words)])
+                hashes, starts = both.ravel().view(np.int64), 2 * (np.cumsum(counts) - counts)
+                found = features.get_indexer(hashes)
+                missed = np.flatnonzero((found < 0) & (not complete))
+                offsets = np.append(np.searchsorted(missed, starts), len(missed)).astype(np.int32)
+                own = own.append_column("tokens", pa.array(counts))
+                own = own.append_column("sum", pa.array(np.add.reduceat(weights[found], starts)))
+                yield own.append_column("open", pa.ListArray.from_arrays(offsets, hashes[missed]))
+
+    def weighed(texts: DataFrame) -> DataFrame:
+        added = "tokens long, sum long, open array<long>"
+        return texts.mapInArrow(weigh, f"{texts.drop('text').schema.toDDL()}, {added}")
+
+    if complete:
+        summed = weighed(rows)
+    else:
+        keyed = rows.withColumn("variant", F.xxhash64(*rows.columns))
+        shares = (keyed.where(F.pmod("variant", passes) == share) for share in range(passes))
+        summed = stack(*(store(_add_rare(weighed(share), rare, kept)) for share in shares))
+    per_token = (F.col("sum") / F.col("tokens") + unknown) * _WEIGHT_UNIT
+    log_ratio = F.when(F.col("tokens") > 1, per_token).otherwise(0.0)
+    return summed.select(*kept, log_ratio.alias("log_ratio"))
+
+
+def _add_rare(weighed: DataFrame, rare: DataFrame, kept: list[str]) -> DataFrame:
+    """Add to each text's ``sum`` the weights of its ``open`` features. Equal rows all stay."""
+    features = weighed.selectExpr("*", "posexplode_outer(open) AS (place, feature)").selectExpr(
+        *kept,
+        "variant",
+        # A text without open features joins by its own hash, or all of them would meet in one task.
+        "coalesce(feature, variant) AS feature",
+        *(f"IF(place > 0, NULL, {name}) AS {name}" for name in ("tokens", "sum")),
+    )
+    return (
+        features.join(rare.hint("merge"), "feature", "left")
+        .where("tokens IS NOT NULL OR weight IS NOT NULL")
+        .groupBy(*kept, "variant")
+        .agg(
+            F.count("tokens").alias("copies"),
+            F.max("tokens").alias("tokens"),
+            F.expr("(sum(sum) + zeroifnull(sum(weight))) div count(tokens)").alias("sum"),
+        )
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .select(*kept, "tokens", "sum")
+    )
+
+
+def _compressed_ratio() -> Column:
+    return F.asinh(F.col("log_ratio") / _RATIO_UNIT)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id``, a ``score`` from 0 to 1 and its ``log_ratio``, without a shuffle.
+    """For each row: ``doc_id``, a ``score`` from 0 to 1 and its ``log_ratio``.
 
     A null text, or one without a letter or digit, scores 0. The result depends on the whole text
-    and nothing else, so equal texts score the same.
+    and nothing else, so equal texts score the same. A model that fits a broadcast needs no shuffle.
     """
-    rated = docs.select(
-        doc_id(),
-        _log_ratio(docs.sparkSession, model.tables).alias("log_ratio"),
-        F.col("text").rlike(r"[\p{L}\p{N}]").alias("has_words"),
-    )
-    log_odds = model.slope * F.asinh(F.col("log_ratio") / _RATIO_UNIT) + model.intercept
-    chance = 1 / (1 + F.exp(-log_odds))
+    has_words = F.col("text").rlike(r"[\p{L}\p{N}]").alias("has_words")
+    texts = docs.select(doc_id(), has_words, valid_text())
+    rated = _log_ratios(texts, model, _passes(input_bytes(docs)))
+    chance = 1 / (1 + F.exp(-(model.slope * _compressed_ratio() + model.intercept)))
     score = F.when(F.col("has_words"), chance).otherwise(0.0)
     return rated.select("doc_id", score.alias("score"), "log_ratio")

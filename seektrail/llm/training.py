@@ -19,6 +19,17 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(doc_id().cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of each document whose labels are all 0 or all 1."""
+    return (
+        labels.select(doc_id(), F.col("label").cast("int"))
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"), F.max("label").alias("other"))
+        .where("label = other AND label IN (0, 1)")
+        .drop("other")
+    )
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, size: Column, max_size: int, max_documents: int
 ) -> DataFrame:
@@ -29,12 +40,7 @@ def labelled_sample(
     `max_documents` documents, whose sizes add up to at most `max_size`. Weights restore the shares
     of the classes and have a mean of 1.
     """
-    agreed = (
-        labels.select(doc_id(), F.col("label").cast("int"))
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("other"))
-        .where("label = other AND label IN (0, 1)")
-    )
+    agreed = agreed_labels(labels)
     sized = docs.select(doc_id(), *row_key(), size.alias("size"))
     known = lookup(sized, agreed, ["doc_id"], "inner").select(*ROW_KEY, "label", "size")
     usable = store(known.distinct()).where(F.col("size").between(1, max_size))
@@ -82,6 +88,30 @@ def calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return float(slope / scale), float(intercept - slope * centre / scale)
 
 
+def calibrate_rows(rows: DataFrame) -> tuple[float, float]:
+    """Like `calibrate`, for any number of stored rows with a ``value`` and a ``label``."""
+
+    def sums(*terms: Column) -> np.ndarray:
+        # Decimals add up to the same in any order.
+        return np.array(rows.agg(*(F.sum(t.cast("decimal(28, 12)")) for t in terms)).first(), float)
+
+    value, label = F.col("value"), F.col("label")
+    count, total, squares = sums(F.lit(1), value, value * value)
+    centre = float(total / count)
+    scale = float(np.sqrt(max(squares / count - centre**2, 0))) or 1.0
+    feature = (value - centre) / scale
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        margin = feature * float(coefficients[0]) + float(coefficients[1])
+        softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+        error = F.exp(margin - softplus) - label
+        loss, *gradient = sums(softplus - label * margin, error * feature, error)
+        return loss + coefficients @ coefficients / 20, np.array(gradient) + coefficients / 10
+
+    slope, intercept = minimize(objective, np.zeros(2))
+    return float(slope / scale), float(intercept - slope * centre / scale)
+
+
 def minimize(objective: Objective, point: np.ndarray, max_steps: int = 150) -> np.ndarray:
     """Minimise a smooth convex function, given as its value and gradient, by L-BFGS."""
     value, gradient = objective(point)

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seektrail.llm import toxicity
+from seektrail.llm.frames import store
 from seektrail.llm.texts import chain
 from seektrail.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import tuples
@@ -130,3 +132,28 @@ def test_with_one_class_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS)
     model = fit_toxicity(docs, labels(spark, [(9004, 0), (9005, 0)]))
     assert score_toxicity(docs, model).where("score >= 0.5").isEmpty()
+
+
+def test_every_labelled_document_is_counted_however_many_there_are(spark):
+    numbers = spark.range(51_000, numPartitions=4)
+    docs = numbers.selectExpr("id AS doc_id", "'word' || id AS text")
+    fitted = fit_toxicity(docs, numbers.selectExpr("id AS doc_id", "0 AS label"))
+    assert len(fitted.tables["words"]) == 51_000 + 1
+
+
+def test_passes_and_joins_give_the_scores_of_a_broadcast_model(spark, monkeypatch):
+    rng = random.Random(11)
+    marks = [(number, int(number % 3 == 0)) for number in range(90)]
+    rows = [(number, text(rng, INSULTS if toxic else HARMLESS)) for number, toxic in marks]
+    docs = store(documents(spark, rows + rows[:3] + ODD_ROWS))
+
+    def scores() -> Counter:
+        return Counter(tuples(score_toxicity(docs, fit_toxicity(docs, labels(spark, marks)))))
+
+    expected = scores()
+    monkeypatch.setattr(toxicity, "_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(toxicity, "_PASS_BYTES", 1)
+    monkeypatch.setattr(toxicity, "_MAX_PASSES", 2)
+    monkeypatch.setattr(toxicity, "_BYTES_PER_TOKEN", 0.01)
+    assert scores() == expected
+    assert expected.total() == docs.count()
