@@ -28,6 +28,8 @@ SLICE = "_slice"
 
 # Bounds what is broadcast. Fewer cuts give larger slices, but never another result.
 _MAX_CUTS = 2**15 - 1
+# Leaves room in a long for the parts of a slice. Slices further out count as one.
+_MAX_SLICE = 2**63 // (_MAX_CUTS + 1) - 1
 _DEFAULT_SLICE_ROWS = 5_000_000
 _ONE_TASK_BYTES = 512 << 20
 
@@ -66,7 +68,15 @@ def _slice_rows(rows: DataFrame) -> int:
 def _cut_crowded(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], target: int
 ) -> DataFrame:
-    """Pick one in `target` rows by hash. In a slice with several of them, each begins a part."""
+    """Pick one in `target` rows by hash. In a slice with several of them, each begins a part.
+
+    Numbered slices stay numbers, which Spark sorts and groups much faster than structs.
+    """
+    with_part = F.struct(SLICE, "_part")
+    if dict(sliced.dtypes)[SLICE] == "bigint":
+        within = F.expr(f"least(greatest({SLICE}, {-_MAX_SLICE}), {_MAX_SLICE})")
+        sliced = sliced.withColumn(SLICE, within)
+        with_part = F.col(SLICE) * (_MAX_CUTS + 1) + F.col("_part")
     placed = sliced.withColumns({"_group": F.xxhash64(SLICE, *keys), "_place": F.struct(*order)})
     cuts = (
         placed.where(F.xxhash64("_place") % target == 0)
@@ -83,7 +93,7 @@ def _cut_crowded(
         further = f"_part + {2**bit}"
         step = f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _part)"
         parted = parted.withColumn("_part", F.expr(step))
-    return parted.withColumn(SLICE, F.struct(SLICE, "_part")).selectExpr(*sliced.columns)
+    return parted.withColumn(SLICE, with_part).selectExpr(*sliced.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -99,6 +99,16 @@ def test_crowded_slices_of_a_large_table_are_cut_by_default(spark, skewed, monke
         assert largest_slice() == 18_000
 
 
+def test_cut_slices_stay_numbers_in_the_order_of_time(spark, skewed):
+    clock = f"CASE ts_ms % 3 WHEN 0 THEN {2**63 - 1} - ts_ms WHEN 1 THEN ts_ms - {2**63 - 1} END"
+    absurd = skewed.where("user_id = 'shared'").withColumn("at_ms", F.zeroifnull(F.expr(clock)))
+    with session_settings(spark, {ordered.SLICE_SETTING: "1", ordered.SLICE_ROWS_SETTING: "200"}):
+        sliced = ordered.in_slices(absurd, ["user_id"])
+    assert dict(sliced.dtypes)[ordered.SLICE] == "bigint"
+    slices = tuples(sliced.orderBy(*ordered.ORDER).select(ordered.SLICE))
+    assert slices == sorted(slices) and max(Counter(slices).values()) < 2000
+
+
 def test_the_input_size_adds_up_tables_and_skips_those_of_unknown_size(spark, skewed):
     table = workspace.materialize(skewed)
     joined = table.join(table.union(files.no_rows(spark, table.schema)), "user_id")
