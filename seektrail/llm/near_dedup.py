@@ -285,7 +285,9 @@ def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> D
 def _all_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """A row of ``node``, ``n_shingles`` and ``value`` for each shingle of the full sets."""
     full_sets = candidates.select("node", _sketch(replace(similarity, sketch_size=sys.maxsize)))
-    return full_sets.selectExpr("node", "set.n_shingles", "explode(set.sketch) AS value")
+    # No candidate's set is empty. A plain explode would test for that with a second run of the
+    # function, in a second Python worker per task, which then keeps its memory for later jobs.
+    return full_sets.selectExpr("node", "set.n_shingles", "explode_outer(set.sketch) AS value")
 
 
 def _private_shingles(candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -157,3 +157,10 @@ def test_the_union_sketch_estimates_similarity():
 def test_the_job_equals_brute_force_on_the_sample(spark, small_dir):
     rows = tuples(jobs.read(spark, small_dir, "documents").select("doc_id", "text"))
     assert_same_rows(jobs.near_copies(spark, small_dir), brute_force(rows, 3, 85))
+
+
+def test_listing_all_shingles_takes_one_python_worker_per_task(spark):
+    texts = spark.createDataFrame([(1, b"a b c d"), (2, b"a")], "node long, text binary")
+    shingles = near_dedup._all_shingles(store(texts), Similarity(3, 85))
+    assert_same_rows(shingles.select("node", "n_shingles"), [(1, 2), (1, 2), (2, 1)])
+    assert shingles._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
