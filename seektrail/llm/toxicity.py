@@ -10,7 +10,8 @@ A word counts once per distinct context, so a passage counts once however often
 
 Every labelled document is counted, and the models are tables that grow with the corpus. Their log
 ratio is a sum of one weight per word and one per pair. The most used weights are broadcast, and all
-others are found by a join.
+others are found by a join. Most pairs of a text have no weight at all, and a Bloom filter keeps
+those out of the join.
 """
 
 import math
@@ -60,6 +61,10 @@ _BROADCAST_ROWS = 1 << 20
 _PASS_BYTES = 96 << 20
 _MAX_PASSES = 4
 _BYTES_PER_TOKEN = 6
+_FEATURES_PER_CELL = 4
+_MAX_FILTER_CELLS = 1 << 22
+# A feature's hash has the places of three bits in its cell of the filter, and then that cell.
+_BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -128,8 +133,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled, size = _labelled(docs, labels)
     words, pairs = _count(labelled, size)
     unseen = labelled.where("unseen").select("doc_id", "label", "text")
-    trial = _log_ratios(unseen, _smooth(words, pairs, _TRIAL), _passes(size // 4))
+    trial_model = _smooth(words, pairs, _TRIAL)
+    trial = _log_ratios(unseen, trial_model, _passes(size // 4))
     trial = store(trial.select(_compressed_ratio().alias("value"), "label"))
+    release(trial_model.words, trial_model.weights)
     model = _smooth(words, pairs, _ALL)
     if trial.select("label").distinct().count() < 2:
         return model
@@ -339,13 +346,33 @@ def _split_weights(weights: DataFrame) -> tuple[pa.Table, DataFrame | None]:
     return common.toArrow(), rare if beyond >= 0 else None
 
 
+def _bloom_filter(rare: DataFrame | None) -> np.ndarray:
+    """Cells of 64 bits that hold each ``feature``. Their number is bounded, so they can fill up."""
+    if rare is None:
+        return np.zeros(1, np.int64)
+    cells = np.zeros(min(rare.count() // _FEATURES_PER_CELL + 1, _MAX_FILTER_CELLS), np.int64)
+    cell = F.pmod(F.shiftright("feature", _CELL_SHIFT), len(cells)).cast("int").alias("cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(feature, {n}) & 63))" for n in _BIT_SHIFTS)
+    filled = store(rare.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")))
+    collected = filled.toArrow()
+    release(filled)
+    cells[collected["cell"].to_numpy()] = collected["bits"].to_numpy()
+    return cells
+
+
+def _may_hold(cells: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """True for all `features` of a `_bloom_filter`, and for few others unless it is full."""
+    bits = np.bitwise_or.reduce([1 << (features >> shift & 63) for shift in _BIT_SHIFTS])
+    return cells[(features >> _CELL_SHIFT) % len(cells)] & bits == bits
+
+
 def _log_ratios(rows: DataFrame, model: ToxicityModel, passes: int) -> DataFrame:
     """Replace ``text`` by its toxic minus its ordinary log-likelihood per token, or else 0."""
     ordinary, toxic = model.unknown_mass
     unknown = round(math.log(toxic / ordinary) / _WEIGHT_UNIT)
     common, rare = _split_weights(model.weights)
-    shared = rows.sparkSession.sparkContext.broadcast([c.to_numpy() for c in common.columns])
-    kept, complete = rows.drop("text").columns, rare is None
+    arrays = [*(column.to_numpy() for column in common.columns), _bloom_filter(rare)]
+    shared, kept = rows.sparkSession.sparkContext.broadcast(arrays), rows.drop("text").columns
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights = pd.Index(shared.value[0]), np.append(shared.value[1], 0)
@@ -356,7 +383,8 @@ def _log_ratios(rows: DataFrame, model: ToxicityModel, passes: int) -> DataFrame
                 both = np.column_stack([words, chain(np.roll(words, 1), words)])
                 hashes, starts = both.ravel().view(np.int64), 2 * (np.cumsum(counts) - counts)
                 found = features.get_indexer(hashes)
-                missed = np.flatnonzero((found < 0) & (not complete))
+                missed = np.flatnonzero(found < 0)
+                missed = missed[_may_hold(shared.value[2], hashes[missed])]
                 offsets = np.append(np.searchsorted(missed, starts), len(missed)).astype(np.int32)
                 own = own.append_column("tokens", pa.array(counts))
                 own = own.append_column("sum", pa.array(np.add.reduceat(weights[found], starts)))
@@ -366,38 +394,30 @@ def _log_ratios(rows: DataFrame, model: ToxicityModel, passes: int) -> DataFrame
         added = "tokens long, sum long, open array<long>"
         return texts.mapInArrow(weigh, f"{texts.drop('text').schema.toDDL()}, {added}")
 
-    if complete:
+    if rare is None:
         summed = weighed(rows)
     else:
-        keyed = rows.withColumn("variant", F.xxhash64(*rows.columns))
-        shares = (keyed.where(F.pmod("variant", passes) == share) for share in range(passes))
-        summed = stack(*(store(_add_rare(weighed(share), rare, kept)) for share in shares))
+        turn = F.pmod(F.xxhash64(*rows.columns), passes)
+        shares = (rows.where(turn == share) for share in range(passes))
+        summed = stack(*(_add_rare(weighed(share), rare) for share in shares))
     per_token = (F.col("sum") / F.col("tokens") + unknown) * _WEIGHT_UNIT
     log_ratio = F.when(F.col("tokens") > 1, per_token).otherwise(0.0)
     return summed.select(*kept, log_ratio.alias("log_ratio"))
 
 
-def _add_rare(weighed: DataFrame, rare: DataFrame, kept: list[str]) -> DataFrame:
-    """Add to each text's ``sum`` the weights of its ``open`` features. Equal rows all stay."""
-    features = weighed.selectExpr("*", "posexplode_outer(open) AS (place, feature)").selectExpr(
-        *kept,
-        "variant",
-        # A text without open features joins by its own hash, or all of them would meet in one task.
-        "coalesce(feature, variant) AS feature",
-        *(f"IF(place > 0, NULL, {name}) AS {name}" for name in ("tokens", "sum")),
-    )
-    return (
-        features.join(rare.hint("merge"), "feature", "left")
-        .where("tokens IS NOT NULL OR weight IS NOT NULL")
-        .groupBy(*kept, "variant")
-        .agg(
-            F.count("tokens").alias("copies"),
-            F.max("tokens").alias("tokens"),
-            F.expr("(sum(sum) + zeroifnull(sum(weight))) div count(tokens)").alias("sum"),
-        )
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .select(*kept, "tokens", "sum")
-    )
+def _add_rare(weighed: DataFrame, rare: DataFrame) -> DataFrame:
+    """A stored table in which each text's ``sum`` includes the weights of its ``open`` features.
+
+    A feature takes nothing through the join but the number of its row.
+    """
+    texts = store(weighed.withColumn("row", F.monotonically_increasing_id()))
+    features = texts.selectExpr("row", "explode(open) AS feature")
+    found = features.join(rare.hint("merge"), "feature")
+    added = found.groupBy("row").agg(F.sum("weight").alias("added"))
+    joined = texts.drop("open").join(added.hint("merge"), "row", "left")
+    summed = store(joined.withColumn("sum", F.expr("sum + zeroifnull(added)")).drop("row", "added"))
+    release(texts)
+    return summed
 
 
 def _compressed_ratio() -> Column:

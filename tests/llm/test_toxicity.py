@@ -157,3 +157,23 @@ def test_passes_and_joins_give_the_scores_of_a_broadcast_model(spark, monkeypatc
     monkeypatch.setattr(toxicity, "_BYTES_PER_TOKEN", 0.01)
     assert scores() == expected
     assert expected.total() == docs.count()
+
+
+def test_features_without_a_weight_stay_out_of_the_join(spark, model, monkeypatch):
+    rng = random.Random(12)
+    novel = " ".join(f"novelty{number}" for number in range(5000))
+    docs = documents(spark, [(1, f"{text(rng, INSULTS)} {novel}")])
+    expected, add_rare, joined = tuples(score_toxicity(docs, model)), toxicity._add_rare, []
+
+    def counting(weighed, *rest):
+        joined.append(weighed.selectExpr("sum(size(open))").first()[0])
+        return add_rare(weighed, *rest)
+
+    monkeypatch.setattr(toxicity, "_add_rare", counting)
+    monkeypatch.setattr(toxicity, "_BROADCAST_ROWS", 100)
+    assert tuples(score_toxicity(docs, model)) == expected
+    assert 0 < joined[0] < 500
+    # A full filter lets everything through and changes no score.
+    monkeypatch.setattr(toxicity, "_MAX_FILTER_CELLS", 1)
+    assert tuples(score_toxicity(docs, model)) == expected
+    assert joined[1] > 10_000
