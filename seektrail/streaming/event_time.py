@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from seektrail.functions.clock import BEGINNING_MS, MINUTE_MS
+from seektrail.functions.clock import BEGINNING_MS, END_MS, MINUTE_MS
 from seektrail.session import concurrently
 from seektrail.sources import archive, files, log
 from seektrail.sources.keyed_table import KeyedTable
@@ -57,6 +57,10 @@ class EventTimeJob(StagedJob):
         late = F.col("ts_ms") < F.greatest(arrival - self.max_delay_ms, F.lit(since_ms))
         set_aside, in_time = records.where(late).drop("at_ms"), records.where(~late)
         due, waiting = F.col("at_ms") < until_ms, self._waiting()
+        if self._is_last(batch_id):
+            files.touch(self.spark, self._last_marker(batch_id))
+        if files.exists(self.spark, self._last_marker(batch_id)):
+            due, until_ms = F.lit(True), END_MS
         writes = [
             partial(files.append_batch, set_aside, f"{self.output_dir}/late", batch_id),
             partial(waiting.append, in_time.where(~due), batch_id),
@@ -101,7 +105,13 @@ class EventTimeJob(StagedJob):
         }
         return archive.as_records(streams, "feed").where(archive.USABLE).drop("origin")
 
-    def _last_rows(self) -> DataFrame:
+    def _last_marker(self, batch_id: int | str) -> str:
+        """Marks the batch that held nothing back, so that its replay passes on the same rows."""
+        return f"{self.state_dir}/last-batch-{batch_id}"
+
+    def _last_rows(self) -> DataFrame | None:
+        if files.exists(self.spark, self._last_marker("*")):
+            return None
         since_ms = self._settled_before(FINAL_BATCH_ID)
         return log.with_record_origin(self._waiting().read(since_ms, range(FINAL_BATCH_ID)))
 

@@ -140,6 +140,7 @@ class StagedJob(StreamJob):
         super().__post_init__()
         self._staging_dir = scratch_dir(self.spark, "staging")
         self._ran_out = False
+        self._planned_earlier: set[int] = set()
         self.stages = self._stages()
 
     def stop(self) -> None:
@@ -182,8 +183,17 @@ class StagedJob(StreamJob):
 
     def _start(self, **trigger) -> StreamingQuery:
         self._prepare()
+        planned = files.glob(self.spark, f"{self.state_dir}/checkpoint/offsets/[0-9]*")
+        self._planned_earlier = {int(path.rpartition("/")[2]) for path in planned}
         return super()._start(**trigger)
 
+    def _is_last(self, batch_id: int) -> bool:
+        """Whether a batch ends a complete input. Taking the clock to the end then saves a step.
+
+        If an earlier run chose this batch's input, more may have come since.
+        """
+        return self._finishing and batch_id not in self._planned_earlier
+
     def _refuse_if_complete(self, batch_id: int) -> None:
         last = max(stage.last_step() for stage in self.stages)
         if last.until_ms == END_MS and last.batch_id != batch_id:
@@ -270,7 +280,6 @@ class LogJob(StagedJob):
 
     strict: bool = False
     wall_clock: bool = False
-    _planned_earlier: set[int] = field(default_factory=set, init=False, repr=False)
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of raw messages. Repeating the last one changes nothing."""
@@ -287,10 +296,7 @@ class LogJob(StagedJob):
             self._refuse_if_complete(batch_id)
             logged = messages.where("feed IS NOT NULL").drop("feed")
             accepted = self._accept(logged, batch_id, oldest_ms, newest_ms)
-        # The last batch of a complete input takes the clock to the end, which saves a step. If an
-        # earlier run chose this batch's input, more may have come since.
-        is_last = self._finishing and batch_id not in self._planned_earlier
-        until_ms = END_MS if is_last else newest_ms
+        until_ms = END_MS if self._is_last(batch_id) else newest_ms
         self._pass_on(batch_id, accepted, until_ms, self._step_count(size, feeds))
 
     @abstractmethod
@@ -304,8 +310,6 @@ class LogJob(StagedJob):
     def _start(self, **trigger) -> StreamingQuery:
         for stage in self.stages:
             stage.prompt_timers = not (self.wall_clock and "processingTime" in trigger)
-        planned = files.glob(self.spark, f"{self.state_dir}/checkpoint/offsets/[0-9]*")
-        self._planned_earlier = {int(path.rpartition("/")[2]) for path in planned}
         return super()._start(**trigger)
 
     def _writer(self) -> DataStreamWriter:

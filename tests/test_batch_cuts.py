@@ -22,6 +22,7 @@ from seektrail.streaming import (
 )
 from seektrail.streaming.event_time import EventTimeJob
 from seektrail.streaming.live_metrics import MetricsJob
+from seektrail.streaming.user_totals import TotalsStage
 from tests import builders
 from tests.builders import T0, as_messages, cut, enter, event, mark, press, query, write_log
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
@@ -110,6 +111,24 @@ def test_event_time_waits_for_a_table_that_is_one_trigger_late(spark, tmp_path):
     assert tuples(history.select("metric_type", "ts_ms")) == [("totalcover", T0)]
 
 
+@pytest.mark.parametrize("crash", [False, True])
+def test_event_time_applies_a_complete_input_in_one_step(spark, tmp_path, crash):
+    data_dir = str(tmp_path / "input")
+    others = [mark("u", 1, "/page/a"), press("u", 2), query("u", 3, "x"), event("u", 4)]
+    visits = [enter("u", 0, "/page/a"), enter("u", HOUR_MS, "/session/search")]
+    builders.write_archive(tmp_path / "input", [*visits, *others])
+
+    def job() -> EventTimeJob:
+        return EventTimeJob(spark, data_dir, str(tmp_path / "out"))
+
+    if crash:
+        with crash_before_commit(lambda stage, _: isinstance(stage, TotalsStage)):
+            job().finish()
+    done = job().finish()
+    assert_matches_sql(done.result(), data_dir, definition("all_metrics"))
+    assert all(stage.last_step().idle or stage.last_step().batch_id == 0 for stage in done.stages)
+
+
 def test_the_clock_never_passes_a_kafka_partition_with_sparse_offsets(spark, tmp_path, monkeypatch):
     early, late, latest = as_messages([enter("u", ms, f"/page/{ms}") for ms in (0, 1000, 2000)])
     write_log(tmp_path, [late, latest])
