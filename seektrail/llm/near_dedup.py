@@ -43,6 +43,7 @@ from seektrail.llm.frames import (
 from seektrail.llm.texts import Texts, ascii_lower, chain, is_space, owners, places, span_hashes
 from seektrail.operators.combine import lookup, stack
 from seektrail.operators.graph import connected_components
+from seektrail.session import session_settings
 from seektrail.workspace import release
 
 _BLOCK_SHINGLES_PER_NODE = 500
@@ -50,6 +51,9 @@ _BLOCK_SHINGLES_PER_NODE = 500
 _SEAT_COST = 8
 # A list is credited with at most a sentence's shingles, so that a long template still comes last.
 _MAX_CREDIT = 16
+# A late broadcast saves no shuffle, as both sides have had theirs. But each of the dozens of joins
+# here would run one more job, and leave a hash table in the memory of the session's own process.
+_JOIN_SETTINGS = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 @dataclass(frozen=True)
@@ -155,14 +159,16 @@ def mark_near_copies(
     identical results. Other columns are ignored, and no rows give no rows. `block_nodes` sizes the
     tiles and changes no result.
     """
-    return _mark(docs, similarity, block_nodes).drop(*ROW_KEY)
+    with session_settings(docs.sparkSession, _JOIN_SETTINGS):
+        return _mark(docs, similarity, block_nodes).drop(*ROW_KEY)
 
 
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 256
 ) -> DataFrame:
     """The rows that `mark_near_copies` keeps, with all their columns; a repeated row only once."""
-    kept = _mark(docs, similarity, block_nodes).where("kept")
+    with session_settings(docs.sparkSession, _JOIN_SETTINGS):
+        kept = _mark(docs, similarity, block_nodes).where("kept")
     distinct = once_per_key(docs.select(whole_row(), *row_key()))
     return distinct.join(kept, ROW_KEY, "left_semi").select("row.*")
 
@@ -271,14 +277,16 @@ def _links(candidates: DataFrame, similarity: Similarity, block_nodes: int) -> D
     visitors = store(_visitors(members))
     entries = split.selectExpr("node", "weight", "inline(entries)")
     fronts = store(_in_blocks(entries.where("front"), block_nodes))
-    seats = stack(
+    seatings = [
         _seats_within(members.where("NOT (group.connected OR group.loose OR group.split)")),
         _seats_opposite(members, visitors, block_nodes),
         _seats_within(fronts),
         _seats_opposite(fronts, entries.where("NOT front"), block_nodes),
-    )
-    links = store(stack(led, _compare(seats, candidates, similarity)))
-    release(led, nodes, split, members, visitors, fronts)
+    ]
+    # As one plan with the comparison, their stages would all start, and be held, at once.
+    seats = [store(seating) for seating in seatings]
+    links = store(stack(led, _compare(stack(*seats), candidates, similarity)))
+    release(led, nodes, split, members, visitors, fronts, *seats)
     return links
 
 

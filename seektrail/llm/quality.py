@@ -152,9 +152,14 @@ def fit_quality(
         .where(F.col("text").rlike(r"\S"))
         .withColumns({"tie": F.xxhash64("text"), "lines": describe("text")})
         .select("id", "tie", "label", "weight", "lines.*")
-        .toArrow()
-        .sort_by([("id", "ascending"), ("tie", "ascending")])
     )
+    model = _fit_sample(sample.toArrow().sort_by([("id", "ascending"), ("tie", "ascending")]))
+    # Arrow would keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit_sample(sample: pa.Table) -> QualityModel:
     classes, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     if len(np.unique(classes)) < 2:
         ones = np.ones(_FEATURES)

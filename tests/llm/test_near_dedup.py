@@ -13,6 +13,7 @@ from seektrail.llm import jobs, near_dedup
 from seektrail.llm.frames import store
 from seektrail.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from seektrail.llm.texts import Texts
+from seektrail.session import session_settings
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import ODD_ROWS, documents, utf8, words
 
@@ -164,3 +165,22 @@ def test_listing_all_shingles_takes_one_python_worker_per_task(spark):
     shingles = near_dedup._all_shingles(store(texts), Similarity(3, 85))
     assert_same_rows(shingles.select("node", "n_shingles"), [(1, 2), (1, 2), (2, 1)])
     assert shingles._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_steps_have_small_plans_and_broadcast_nothing_that_is_shuffled(spark, monkeypatch, capsys):
+    late_broadcasts, shuffles, limits = "spark.sql.adaptive.autoBroadcastJoinThreshold", [], set()
+
+    def watching_store(rows):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange "))
+        limits.add(spark.conf.get(late_broadcasts, None))
+        return store(rows)
+
+    monkeypatch.setattr(near_dedup, "store", watching_store)
+    rows = generated_pages(60, 6, 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = mark_near_copies(documents(spark, rows), Similarity(3, 85))
+    assert_same_rows(marked, brute_force(rows, 3, 85))
+    assert max(shuffles) <= 16
+    assert limits == {"-1"}
+    assert spark.conf.get(late_broadcasts, None) is None
