@@ -5,7 +5,7 @@ a step, whatever lies between two closings needs no state. So of a key's moves,
 the first and last few in each sweep period reach Spark's state store.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,8 +62,13 @@ class PageState:
     switches: Collection[str]
     expiry: Expiry | None = None
 
-    def summarise(self, activity: DataFrame) -> DataFrame:
-        """The changes that a step settles alone, and what the state must know of the rest."""
+    def summarise(
+        self, activity: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The changes that a step settles alone, and what the state must know of the rest.
+
+        Both come from the same paired moves, which `keep` can store so that they are paired once.
+        """
         visits, state = pages.page_visits(activity), F.col("visit_state")
         plain, toggles, undecided = [], [], []
         if TOTAL_COVER in self.switches:
@@ -76,7 +81,7 @@ class PageState:
             known = visits.where(state.isin(PAGE_ENTER, PAGE_EXIT))
             toggles.append(self._moves(VISIT, known, state == PAGE_ENTER))
         if toggles:
-            ends = _span_ends(stack(*toggles))
+            ends = keep(_span_ends(stack(*toggles)))
             plain.append(ends.where("settled AND amount IS NOT NULL").drop("url"))
             undecided.append(ends.where("NOT settled"))
         return stack(*plain, *([self._summaries(stack(*undecided))] if undecided else []))

@@ -100,7 +100,7 @@ class TotalsStage(Stage):
         first_records = studies.first_studies(self.quirks.on_activity(activity))
         parts = [first_records.withColumn("metric_type", F.lit(STUDY))]
         if self._pages.switches:
-            parts.append(self._pages.summarise(activity))
+            parts.append(self._pages.summarise(activity, partial(self._stage, "span_ends")))
         if WRITING_TIME in self.metrics:
             parts.append(_with_kind(writing.typing_trail(activity)))
         if IF_QUOTES in self.metrics:
@@ -145,10 +145,14 @@ class TotalsStage(Stage):
             _of(new, IF_QUOTES, CHALLENGE_STARTED).select(*_MEASUREMENT),
         )
         newcomers = _of(new, STUDY).join(_of(stored, STUDY), "user_id", "left_anti")
-        known = stack(newcomers, _of(stored, STUDY))
-        labelled = studies.with_study(self._stage("updates", measured), known)
-        updates = _of(labelled, *self.metrics).withColumn("origin", F.col("origin.cause"))
-        entries = stack(labelled, _of(new, VISIT), newcomers)
+        known = stack(newcomers, _of(stored, STUDY)).select("user_id", "study_id", "at_ms")
+        # Once Spark knows how small the studies are, it labels the updates without moving them.
+        tables = [partial(self._stage, "updates", measured), partial(self._stage, "studies", known)]
+        measured, known = concurrently(self.spark, tables)
+        labelled = studies.with_study(_of(measured, *self.metrics), known)
+        updates = labelled.withColumn("origin", F.col("origin.cause"))
+        current = studies.with_study(last_per_key(measured, self._values.keys), known)
+        entries = stack(current, _of(new, VISIT), newcomers)
 
         def upsert(table: KeyedTable, *parts: DataFrame) -> None:
             latest = last_per_key(stack(*parts).select(*table.schema.names), table.keys)
@@ -174,7 +178,9 @@ class TotalsStage(Stage):
     ) -> tuple[DataFrame, DataFrame]:
         """The gaps that count, and the keystrokes and boundaries to store or to let expire."""
         earlier = self._earlier_typing(trail, _trail(stored), batch_id)
-        scanned = self._stage("typing", writing.scan_arrivals(stack(trail, earlier)))
+        scan = partial(self._stage, "typing", writing.scan_arrivals(stack(trail, earlier)))
+        latest = last_per_key(trail, self._typing.keys).select(*_TRAIL)
+        scanned, trail = concurrently(self.spark, [scan, partial(self._stage, "trail", latest)])
         gaps = writing.arrival_gaps(scanned)
         if self.expiry:
             held = _of(stored, WRITING_TIME).selectExpr("user_id", *ORDER, "amount AS gap_ms")
