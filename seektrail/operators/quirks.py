@@ -1,13 +1,14 @@
 """Departures from the metrics' definitions that older consumers and past studies depend on."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seektrail.functions.clock import SECOND_MS, Expiry
-from seektrail.operators.combine import stack
-from seektrail.operators.ordered import with_previous
+from seektrail.operators.combine import lookup, stack
+from seektrail.operators.ordered import ORDER, with_previous
 from seektrail.vocabulary import (
     BOOKMARKS,
     KEYSTROKES,
@@ -42,18 +43,33 @@ class Quirks:
         return activity.withColumn("study_id", study)
 
     def on_increments(
-        self, added: DataFrame, expiry: Expiry | None = None, is_new: Column | bool = True
+        self,
+        added: DataFrame,
+        expiry: Expiry | None = None,
+        is_new: Column | bool = True,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Apply `first_gap_in_ms`. Rows that fail `is_new` are totals carried over, not gaps."""
+        """Apply `first_gap_in_ms`. Rows that fail `is_new` are totals carried over, not gaps.
+
+        If every gap has a user and an origin of its own, pass a function `keep` that stores a
+        frame. Without `expiry`, a table of each user's first gap then replaces a sort of all gaps.
+        """
         if not self.first_gap_in_ms:
             return added
         is_gap = F.col("metric_type") == WRITING_TIME
-        begins_total = F.isnull("previous") & is_new
+        gaps = added.where(is_gap)
+        if keep and not expiry:
+            place = F.struct(*ORDER)
+            firsts = keep(gaps.groupBy("user_id").agg(F.min(place).alias("first")))
+            gaps = lookup(gaps, firsts, ["user_id"])
+            begins_total = (place == F.col("first")) & is_new
+        else:
+            gaps = with_previous(gaps, ["user_id"], "at_ms")
+            begins_total = F.isnull("previous") & is_new
         if expiry:
             begins_total |= expiry.deadline(F.col("previous.at_ms")) <= F.col("at_ms")
         amount = F.col("amount") * F.when(begins_total, SECOND_MS).otherwise(1)
-        gaps = with_previous(added.where(is_gap), ["user_id"], "at_ms").withColumn("amount", amount)
-        return stack(added.where(~is_gap), gaps.drop("previous"))
+        return stack(added.where(~is_gap), gaps.withColumn("amount", amount).select(added.columns))
 
     def on_metrics(self, metrics: DataFrame) -> DataFrame:
         """Apply `swap_stay_names`."""

@@ -170,7 +170,8 @@ class TotalsStage(Stage):
     def _running_values(self, added: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
         """The totals and precision after each increment."""
         continued = added.unionByName(_of(stored, *TOTALS).select(*_MEASUREMENT))
-        continued = self.quirks.on_increments(continued, self.expiry, _is_from(batch_id))
+        keep = partial(self._stage, "first_gaps")
+        continued = self.quirks.on_increments(continued, self.expiry, _is_from(batch_id), keep)
         return totals.running_values(continued, self.expiry).where(_is_from(batch_id))
 
     def _typing_gaps(
