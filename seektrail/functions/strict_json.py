@@ -3,9 +3,12 @@
 Schemas declare two kinds of member. A ``string`` accepts any value: a JSON string is unescaped and
 anything else becomes its JSON text. A ``variant`` keeps the value's own type for the ``as_*``
 functions to check. So a mistyped field never makes a whole document unreadable.
+
+Variants are slow to build and to cast. `with_typed_object` does without them for the documents whose
+members all have the expected types.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +27,68 @@ def with_object(rows: DataFrame, name: str, raw: str, members: str) -> DataFrame
     is declared as a struct is an object, null or absent. Of repeated members the last counts;
     for variants Spark allows them only through a session setting, which is switched on here.
     """
+    _allow_repeats(rows)
+    return (
+        rows.withColumn(name, _parse(_sealed(raw), members))
+        .withColumn(name, _readable(F.col(name), raw, members))
+        .withColumn(name, _unsealed(F.col(name), raw))
+    )
+
+
+def with_typed_object(
+    rows: DataFrame,
+    name: str,
+    raw: str,
+    members: str,
+    typed_members: str,
+    convert: Callable[[Column], Column],
+) -> DataFrame:
+    """The struct that `convert` makes of the one of `with_object`. It has the `typed_members`.
+
+    Those may be ``boolean``, ``int`` or ``bigint`` where `convert` applies `as_boolean` or
+    `as_integer`. A document that fits them is read directly, and only the others through variants.
+    """
+    _allow_repeats(rows)
+    parsed = _let(_parse(_sealed(raw), members), lambda first: _readable(first, raw, members))
+    converted = _let(_let(parsed, lambda sealed: _unsealed(sealed, raw)), convert)
+    typed = rows.withColumn(name, _parse(_sealed(raw), typed_members))
+    return typed.withColumn(name, F.coalesce(_unsealed(F.col(name), raw), converted))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once however often `use` needs it, and only for rows that get this far."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _allow_repeats(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+
+def _checksum(raw: str) -> Column:
+    return F.xxhash64(raw).cast("string")
+
+
+def _sealed(raw: str) -> Column:
     # Spark ignores whatever follows the first value. Putting the text in a list and finding its
     # checksum in second place shows that nothing does.
-    checksum = F.xxhash64(raw).cast("string")
-    text = F.try_validate_utf8(F.col(raw).cast("string"))
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    text, checksum = F.try_validate_utf8(F.col(raw).cast("string")), _checksum(raw)
+    return F.concat(F.lit('{"list":['), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+
+
+def _parse(sealed: Column, members: str) -> Column:
     schema = f"list array<struct<{members}, checksum: string>>, corrupt string"
+    return F.from_json(sealed, schema, _OPTIONS)
 
+
+def _readable(parsed: Column, raw: str, members: str) -> Column:
     # A member of the wrong shape does no harm if a repeat replaces it. A variant drops it.
-    without_repeats = F.from_json(F.to_json(F.try_parse_json(sealed)), schema, _OPTIONS)
-    parsed = F.col(name)
-    readable = F.isnull(parsed["corrupt"])
-    intact = readable & (F.get(parsed["list"], 1)["checksum"] == checksum)
-    return (
-        rows.withColumn(name, F.from_json(sealed, schema, _OPTIONS))
-        .withColumn(name, F.when(readable, parsed).otherwise(without_repeats))
-        .withColumn(name, F.when(intact, F.get(parsed["list"], 0)))
-    )
+    without_repeats = _parse(F.to_json(F.try_parse_json(_sealed(raw))), members)
+    return F.when(F.isnull(parsed["corrupt"]), parsed).otherwise(without_repeats)
+
+
+def _unsealed(parsed: Column, raw: str) -> Column:
+    intact = F.isnull(parsed["corrupt"]) & (F.get(parsed["list"], 1)["checksum"] == _checksum(raw))
+    return F.when(intact, F.get(parsed["list"], 0))
 
 
 def has_member(raw: str, member: str) -> Column:

@@ -34,10 +34,12 @@ DEFAULT_TOPICS = MappingProxyType({source: source for source in SOURCES})
 # The fields of a message. Wrapped and flat messages spell the client's time differently.
 _FIELDS = (
     "userId: string, studyId: string, url: string, state: string, action: string, query: string,"
-    " type: string, source: string, relevant: variant, userMade: variant, keyCode: variant"
+    " type: string, source: string, relevant: {flag}, userMade: {flag}, keyCode: {code}"
 )
-_PAYLOAD = f"{_FIELDS}, localTimeStamp: variant"
+_PAYLOAD = f"{_FIELDS}, localTimeStamp: {{time}}"
 _MESSAGE = f"{_FIELDS}, localTimestamp: variant, payload: struct<{_PAYLOAD}>"
+_TYPED_MESSAGE = _MESSAGE.format(flag="boolean", code="int", time="bigint")
+_ANY_MESSAGE = _MESSAGE.format(flag="variant", code="variant", time="variant")
 _CHANGE_EVENT = (
     "operationType: string,"
     " fullDocument: struct<username: string, url: string, state: string, localTimestamp: variant>"
@@ -76,14 +78,14 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
     """
     sources = F.create_map(*(F.lit(x) for source, topic in topics.items() for x in (topic, source)))
     subscribed = log.where(F.col("topic").isin(*topics.values()))
-    parsed = strict_json.with_object(subscribed, "body", "msg_value", _MESSAGE).withColumns(
-        {"source": sources[F.col("topic")], "arrival_ms": F.unix_millis("msg_ts")}
-    )
+    parsed = strict_json.with_typed_object(
+        subscribed, "body", "msg_value", _ANY_MESSAGE, _TYPED_MESSAGE, _typed_message
+    ).withColumns({"source": sources[F.col("topic")], "arrival_ms": F.unix_millis("msg_ts")})
     wrapped = F.isnotnull("body.payload")
     flat = F.isnotnull("body") & ~strict_json.has_member("msg_value", "payload")
     client_time = (
         F.when(F.col("source") == BOOKMARKS, F.col("arrival_ms"))
-        .when(wrapped, strict_json.as_integer(F.col("body.payload.localTimeStamp"), "bigint"))
+        .when(wrapped, F.col("body.payload.localTimeStamp"))
         .otherwise(strict_json.as_number(F.col("body.localTimestamp"), "bigint"))
     )
 
@@ -100,9 +102,9 @@ def decode(log: DataFrame, topics: Mapping[str, str] = DEFAULT_TOPICS) -> DataFr
         ts_ms=client_time,
         visit_state=field("state"),
         bookmark_action=field("action"),
-        relevant=strict_json.as_boolean(field("relevant")),
-        user_made=strict_json.as_boolean(field("userMade")),
-        key_code=strict_json.as_integer(field("keyCode"), "int"),
+        relevant=field("relevant"),
+        user_made=field("userMade"),
+        key_code=field("keyCode"),
         query_text=field("query"),
         event_type=field("type"),
         event_source=field("source"),
@@ -125,6 +127,21 @@ def read_decoded(
     return require_valid(decoded) if strict else decoded
 
 
+def _typed_message(message: Column) -> Column:
+    """A message that was read with variants, with null for each field of the wrong type."""
+
+    def checked(fields: Column) -> Column:
+        return (
+            fields.withField("relevant", strict_json.as_boolean(fields["relevant"]))
+            .withField("userMade", strict_json.as_boolean(fields["userMade"]))
+            .withField("keyCode", strict_json.as_integer(fields["keyCode"], "int"))
+        )
+
+    payload = message["payload"]
+    time = strict_json.as_integer(payload["localTimeStamp"], "bigint")
+    return checked(message).withField("payload", checked(payload).withField("localTimeStamp", time))
+
+
 def _status() -> Column:
     complete = (
         reduce(and_, map(F.isnotnull, columns), F.col("source") == source)

@@ -6,7 +6,7 @@ A location is either a path or ``kafka://host:port[,host:port...]``. Kafka needs
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seektrail.sources.archive import table_path
@@ -22,6 +22,7 @@ RAW_COLUMNS = (*POSITION, "msg_ts", "msg_key", "msg_value")
 ORIGIN_TYPE = "struct<arrival_us: bigint, topic: string, msg_partition: int, msg_offset: bigint>"
 
 _KAFKA_PREFIX = "kafka://"
+_RUN_OFFSETS = 1024
 
 
 def activity_log(data_dir: str) -> str:
@@ -102,6 +103,18 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["msg_offset", "msg_partition", "topic"])
 
 
+def distinct_in_runs(log: DataFrame) -> DataFrame:
+    """Like `distinct_messages`, for messages that are then stored and read several times.
+
+    Short runs of consecutive offsets stay together, and each task's rows are sorted by topic. That
+    takes one sort instead of two, and a reader of one topic can skip the others' pages.
+    """
+    run = F.expr(f"msg_offset div {_RUN_OFFSETS}")
+    in_run = Window.partitionBy("topic", "msg_partition", run).orderBy("msg_offset")
+    is_first = F.row_number().over(in_run) == F.rank().over(in_run)
+    return log.withColumn("_first", is_first).where("_first").drop("_first")
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded messages that are valid."""
     return decoded.where("status = 'ok'")

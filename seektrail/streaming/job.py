@@ -329,7 +329,7 @@ class LogJob(StagedJob):
         delivered = TimedTable(self.spark, folder, _DELIVERED_SCHEMA, "arrival_ms")
         # A copy has its original's arrival time, so only that stretch needs to be checked.
         known = delivered.read(oldest_ms, range(batch_id)).where(F.col("arrival_ms") <= newest_ms)
-        new = log.distinct_messages(messages).join(known, list(log.POSITION), "left_anti")
+        new = log.distinct_in_runs(messages).join(known, list(log.POSITION), "left_anti")
         decoded = log.without_valid_bytes(self._decode(new))
         decoded = files.stage(self.spark, decoded, f"{self._staging_dir}/messages")
         if self.strict:

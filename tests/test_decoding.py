@@ -5,7 +5,9 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from seektrail.functions import strict_json
 from seektrail.plans import ingestion
 from seektrail.sources import activity_messages, log
 from tests.builders import T0, message, write_log
@@ -175,3 +177,18 @@ def test_kafka_records_take_the_shape_of_the_log(spark):
         "subscribe": "x,y",
         "startingOffsets": "earliest",
     }
+
+
+def test_only_mistyped_messages_are_read_through_variants(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(strict_json, "as_integer", lambda _, data_type: F.lit(-1).cast(data_type))
+    mistyped = WRAPPED_VISIT.replace('"url"', '"keyCode": "x", "url"')
+    write_log(tmp_path, [message("visits", 1, WRAPPED_VISIT), message("visits", 2, mistyped)])
+    decoded = activity_messages.read_decoded(spark, log.activity_log(str(tmp_path)))
+    assert_same_rows(decoded.select("msg_offset", "ts_ms"), [(1, 5), (2, -1)])
+
+
+def test_copies_are_dropped_within_runs_of_offsets(spark):
+    offsets = [None, -(2**63), -1024, -1, 0, 1, 1023, 1024, 2**63 - 1]
+    positions = [(topic, part, n) for topic in "ab" for part in (None, 0, 1) for n in offsets]
+    schema = "topic string, msg_partition int, msg_offset bigint"
+    assert_same_rows(log.distinct_in_runs(spark.createDataFrame(positions * 3, schema)), positions)
